@@ -1,0 +1 @@
+"""Views of the two stores that the store, market and model jobs share."""

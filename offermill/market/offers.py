@@ -1,0 +1,67 @@
+"""The stores reduced to one record per offer or per version."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from offermill.functions.dates import day_of, from_epoch_millis
+from offermill.functions.json import with_json_object
+from offermill.functions.offers import ad_fields, if_positive, phone_key, places, publication_day
+from offermill.functions.text import strip
+from offermill.operators.records import keep_first, keep_last, labelled_union
+from offermill.sources.schemas import LISTING_VERSION, STORE_ORDER
+
+# Both sites serve Vietnam, whose days begin seven hours before UTC's.
+LOCAL_UTC_OFFSET = 7
+
+
+def current_listings(store: DataFrame, *columns: Column | str) -> DataFrame:
+    """Each ``url``'s latest record: its time, its id and ``columns``."""
+    return keep_last(store.select("url", *STORE_ORDER, *columns), ["url"], STORE_ORDER)
+
+
+def listing_versions(store: DataFrame, *columns: Column | str) -> DataFrame:
+    """Each version's first record: its time, its id, ``columns``, and the version's number of ``copies``."""
+    records = store.select(*LISTING_VERSION, *STORE_ORDER, *columns)
+    return keep_first(records, LISTING_VERSION, STORE_ORDER, F.count("*").alias("copies"))
+
+
+def current_ads(store: DataFrame) -> DataFrame:
+    """Each ad's latest record, with its parsed ``document``."""
+    return with_json_object(keep_last(store, ["list_id"], STORE_ORDER), "document", F.col("doc"))
+
+
+def current_offers(listing_store: DataFrame, ad_store: DataFrame) -> DataFrame:
+    """The latest record of every offer of both sites, in common columns: billions of đồng and m²."""
+    kept = ("published_date", "title", "detail_location", "price", "area", "no_bedroom", "phone_number")
+    listings = current_listings(listing_store, *kept).withColumns(
+        {
+            "offer_id": F.col("url"),
+            "published_on": publication_day(),
+            "bedrooms": F.col("no_bedroom"),
+            **places(),
+        }
+    )
+    ads = current_ads(ad_store).withColumns(ad_fields("document")).withColumns(
+        {
+            "offer_id": F.col("list_id").cast("string"),
+            "published_on": day_of(from_epoch_millis(F.col("list_time")), LOCAL_UTC_OFFSET),
+            "title": F.col("subject"),
+            "price": F.col("price_vnd") / 1e9,
+            "area": F.col("size_m2"),
+            "bedrooms": F.col("rooms"),
+            "phone_number": F.col("seller_phone"),
+        }
+    )
+    common = (
+        "offer_id",
+        "published_on",
+        strip("title", " \n").alias("title"),
+        "province",
+        "district",
+        "ward",
+        if_positive(F.col("price")).alias("price"),
+        if_positive(F.col("area")).alias("area"),
+        F.col("bedrooms").cast("bigint"),
+        phone_key("phone_number").alias("phone_key"),
+    )
+    return labelled_union("site", {"listing": listings.select(*common), "ad": ads.select(*common)})
