@@ -1,6 +1,5 @@
 """Turns the texts that a listing page displays into typed values."""
 
-import unicodedata
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -26,8 +25,9 @@ ROOMS = "phòng"
 PROJECT_IN_ADDRESS = "Dự án"
 PROJECT_IN_URL = "-prj-"
 
-# The "show number" caption that follows a phone number.
-PHONE_CAPTION = " · Hiện số"
+# The characters of '· Hiện số' (show number), the caption after a phone number. The site writes its
+# tone marks either precomposed or as combining characters, which look alike and so are escaped.
+PHONE_CAPTION = " Hins\u00b7\u00ea\u00f4\u0301\u0323\u1ec7\u1ed1"
 
 
 def category(page_url: Column, slugs: Sequence[str]) -> Column:
@@ -92,8 +92,8 @@ def project_slug(url: Column) -> Column:
 
 
 def phone_without_caption(phone: Column) -> Column:
-    """The displayed number without its caption, composed or decomposed. Masks and inner spaces stay."""
-    return strip(strip(phone, " \n"), PHONE_CAPTION + unicodedata.normalize("NFD", PHONE_CAPTION))
+    """The displayed number without its caption. Masks and inner spaces stay."""
+    return strip(strip(phone, " \n"), PHONE_CAPTION)
 
 
 def _amount(text: Column, unit: str, dot_groups_thousands: bool) -> Column:
