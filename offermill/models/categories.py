@@ -1,5 +1,7 @@
 """Gives ads the categories that only listings have, by naive Bayes over the words of their texts."""
 
+import warnings
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
@@ -46,7 +48,12 @@ def ad_category_classify(
     result = ["site", "offer_id", "role", "actual_type"]
     offers = materialize(labelled_union("site", {"listing": listings, "ad": ads}).select(*result, _terms()))
 
-    fitted = _fit(offers.where(F.col("role") == TRAIN))
+    train = offers.where(F.col("role") == TRAIN)
+    categories = StringIndexer(inputCol="actual_type", outputCol="label").fit(train)
+    if not categories.labels:
+        warnings.warn("no listing is old enough to learn from; no category is predicted")
+        return offers.select(*result, F.lit(None).cast("string").alias("predicted_type"))
+    fitted = _classifier(categories.labels).fit(categories.transform(train))
     model = PipelineModel.load(workspace.snapshot("category_model").replace_with(fitted.save))
     scored = model.transform(offers).select(*result, "predicted_type")
     tested = scored.where(F.col("role") == TEST).groupBy("actual_type", "predicted_type")
@@ -66,13 +73,10 @@ def _terms() -> Column:
     return F.array_distinct(F.concat("body", words, pairs)).alias("terms")
 
 
-def _fit(train: DataFrame) -> PipelineModel:
-    indexer = StringIndexer(inputCol="actual_type", outputCol="label").fit(train)
-    if not indexer.labels:
-        raise ValueError("there is no listing old enough to learn from")
+def _classifier(categories: list[str]) -> Pipeline:
     stages = [
         HashingTF(numFeatures=HASHED_TERMS, binary=True, inputCol="terms", outputCol="features"),
         NaiveBayes(smoothing=0.1),
-        IndexToString(inputCol="prediction", outputCol="predicted_type", labels=indexer.labels),
+        IndexToString(inputCol="prediction", outputCol="predicted_type", labels=categories),
     ]
-    return Pipeline(stages=stages).fit(indexer.transform(train))
+    return Pipeline(stages=stages)

@@ -33,7 +33,7 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add a batch, unless one of that name is there already: replaying a write changes nothing."""
-        if not self.folder.exists(f"batch={batch}"):
+        if not self.has(batch):
             columns = rows.select(*StructType.fromDDL(self.schema).names)
             self.folder.publish(f"batch={batch}", columns.write.format(self.file_format).save)
 
@@ -42,6 +42,10 @@ class AppendTable:
         path = self.folder.path if batch is None else f"{self.folder.path}/batch={batch}"
         return self.spark.read.load(path, self.file_format, self.schema, recursiveFileLookup=True)
 
+    def has(self, batch: str) -> bool:
+        """Whether that batch is complete."""
+        return self.folder.exists(f"batch={batch}")
+
     def batches(self) -> list[str]:
         """The names of the complete batches."""
         return [name.removeprefix("batch=") for name in self.folder.children("batch=")]

@@ -70,5 +70,13 @@ def maintain(totals: DataFrame, keys: Sequence[str], workspace: Workspace, name:
     row per group, not per input row.
     """
     table = workspace.revised(name, totals.schema.toNullable().toDDL(), keys)
-    drain(totals, workspace.checkpoint(name), table.revise, mode="update")
+
+    def revise(rows: DataFrame, batch: str) -> None:
+        if table.revisions.has(batch):
+            # A replayed batch is written already, but its state advances only if its rows are computed.
+            rows.write.format("noop").mode("append").save()
+        else:
+            table.revise(rows, batch)
+
+    drain(totals, workspace.checkpoint(name), revise, mode="update")
     return table.read()

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from offermill import build_session
+from tests.support.awkward import write_awkward_tables
 from tests.support.tables import Tables
 
 
@@ -33,6 +34,12 @@ def sample(request):
     return str(Path(os.environ["TEST_DATA_DIR"], request.config.getoption("--sample")))
 
 
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory, request):
+    """A folder of generated tables full of odd rows and hot keys."""
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"), request.config.getoption("--awkward-seed"))
+
+
 @pytest.fixture
 def tables(tmp_path):
     """Empty input tables for the test to fill."""
@@ -44,6 +51,13 @@ def out(tmp_path):
     return str(tmp_path / "out")
 
 
+@pytest.fixture(params=["small", "as_if_huge"])
+def any_size(request):
+    """Run the test on both the plain paths and those for huge, skewed tables."""
+    if request.param == "as_if_huge":
+        request.getfixturevalue("as_if_huge")
+
+
 @pytest.fixture
 def as_if_huge(spark):
     """Make a few rows take the paths meant for hot keys and for tables too large to broadcast."""

@@ -51,6 +51,7 @@ class Tables:
         ]
         path = f"{self.folder}/{name}.parquet/part-{next(self.ids):06d}.parquet"
         pq.write_table(pa.Table.from_pylist(complete, schema), path)
+        return path
 
 
 def run_sql(folder, statement):
@@ -102,4 +103,4 @@ def _sort_key(row):
     def comparable(value):
         return (math.isnan(value), 0 if math.isnan(value) else float(f"{value:.7g}")) if isinstance(value, float) else value
 
-    return [(value is not None, comparable(value)) for value in row]
+    return [(value is not None, comparable(value)) for value in row], [v for v in row if isinstance(v, float)]
