@@ -5,6 +5,7 @@ import importlib
 import inspect
 import pkgutil
 import tomllib
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
@@ -51,7 +52,7 @@ def build_parser() -> argparse.ArgumentParser:
             action="append",
             default=[],
             metavar="TABLE=[FORMAT:]PATH",
-            help=f"read one table from elsewhere; FORMAT is one of {', '.join(FORMATS)}",
+            help=f"read a table from here, or from several places if repeated; formats: {', '.join(FORMATS)}",
         )
         command.add_argument("--out", required=True, metavar="FOLDER", help="folder for tables, queues and progress")
         command.add_argument("--config", type=Path, metavar="FILE", help="TOML file with [site], [api] or [profile]")
@@ -73,7 +74,10 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
             options[name] = getattr(arguments, name)
         elif name in config:
             options[name] = CONFIG_SECTIONS[name](config[name])
-    inputs = Inputs(spark, arguments.data, files_per_batch=arguments.files_per_batch, **dict(arguments.input))
+    locations = defaultdict(list)
+    for table, source in arguments.input:
+        locations[table].append(source)
+    inputs = Inputs(spark, arguments.data, files_per_batch=arguments.files_per_batch, **locations)
     if "out" in inspect.signature(function).parameters:
         return function(spark, inputs, arguments.out, **options)
     return Workspace(spark, arguments.out).snapshot(arguments.job).replace(function(spark, inputs, **options))
@@ -93,7 +97,8 @@ def _keyword_parameters(function: Callable) -> list[inspect.Parameter]:
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag, common = f"--{parameter.name.replace('_', '-')}", {"default": parameter.default, "help": "default: %(default)s"}
+    flag = f"--{parameter.name.replace('_', '-')}"
+    common = {"default": parameter.default, "help": "default: %(default)s"}
     if parameter.annotation is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, **common)
     elif parameter.annotation == date | None:

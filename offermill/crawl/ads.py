@@ -6,7 +6,16 @@ from pyspark.sql import functions as F
 from offermill.config import AdApi
 from offermill.crawl.responses import NO_RESPONSE, attach_responses, latest, timed_out
 from offermill.crawl.tasks import BAD_TASK, ad_key, is_ad_task
-from offermill.functions.json import array_at, integer_at, members, string_at, to_json_object, with_json_object
+from offermill.functions.columns import named
+from offermill.functions.json import (
+    array_at,
+    integer_at,
+    members,
+    string_at,
+    to_json_object,
+    value_at,
+    with_json_object,
+)
 from offermill.functions.text import fill_template
 from offermill.operators.fanout import explode_range
 from offermill.sources.schemas import AD_VERSION
@@ -43,7 +52,7 @@ def list_pages(captures: DataFrame) -> DataFrame:
 
     def entry(ad: Column) -> Column:
         rejected = F.when(~is_ad_task(ad), F.coalesce(F.to_json(ad), F.lit("null")))
-        return F.struct(*(value.alias(name) for name, value in ad_key(ad).items()), rejected.alias("rejected"))
+        return F.struct(*named(ad_key(ad)), rejected.alias("rejected"))
 
     ads = array_at("document", "$.ads")
     return latest(
@@ -91,17 +100,24 @@ def gate_ads(captures: DataFrame) -> DataFrame:
 
 
 def ad_responses(captures: DataFrame) -> DataFrame:
-    """Each captured ``url`` with its ``reason`` or its ``content``: the document less the two key names."""
-    content = F.map_filter(members(F.col("document")), lambda name, _: ~name.isin(*AD_VERSION))
-    return latest(gate_ads(captures), F.to_json(content).alias("content"), "reason")
+    """Each captured ``url`` with its ``reason`` or its ``content``.
+
+    The content is the body as it came, unless that has top-level keys of its own, which are taken out.
+    """
+    document = F.col("document")
+    has_own_key = F.coalesce(*(value_at(document, f"$.{name}") for name in AD_VERSION)).isNotNull()
+    without_key = F.to_json(F.map_filter(members(document), lambda name, _: ~name.isin(*AD_VERSION)))
+    content = F.when(F.col("reason").isNotNull(), None).when(has_own_key, without_key).otherwise(F.col("body"))
+    return latest(gate_ads(captures), content.alias("content"), "reason")
 
 
 def stamp_documents(answered_tasks: DataFrame) -> DataFrame:
     """Turn ``content`` into ``doc`` by writing the task's ``list_id`` and ``list_time`` into it."""
     key, content = to_json_object(*AD_VERSION), F.col("content")
-    # Spark wrote both objects, without padding, so they can be joined as text instead of parsed again.
-    merged = F.concat(F.rtrim(key, F.lit("}")), F.lit(","), F.substr(content, F.lit(2)))
-    return answered_tasks.withColumn("doc", F.when(content == "{}", key).otherwise(merged)).drop("content")
+    # Both are valid objects without a name in common, so they can be joined as text, without parsing.
+    merged = F.concat(F.rtrim(key, F.lit("}")), F.lit(","), F.substr(content, F.instr(content, "{") + 1))
+    is_empty = content.rlike(r"^\s*\{\s*\}")
+    return answered_tasks.withColumn("doc", F.when(is_empty, key).otherwise(merged)).drop("content")
 
 
 def describe_documents(ads: DataFrame) -> DataFrame:

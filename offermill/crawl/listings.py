@@ -47,9 +47,14 @@ def listing_records(captures: DataFrame, site: ListingSite) -> DataFrame:
     return latest(pages.withColumns(fields), *PAGE_FIELDS, "reason")
 
 
+def check_pages(captures: DataFrame, site: ListingSite) -> DataFrame:
+    """Every capture with the ``reason`` not to store its page, if any."""
+    return parse_pages(captures, site.profile(*_REQUIRED_ELEMENTS)).withColumn("reason", _rejection(site))
+
+
 def listing_verdicts(captures: DataFrame, site: ListingSite) -> DataFrame:
     """Each captured ``url`` with only the ``reason`` not to store it, if any."""
-    return latest(parse_pages(captures, site.profile(*_REQUIRED_ELEMENTS)), _rejection(site).alias("reason"))
+    return latest(check_pages(captures, site), "reason")
 
 
 def with_raw_facts(pages: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offermill.functions.columns import evaluated_once
 from offermill.functions.dates import DAY
 from offermill.functions.log_text import SEPARATOR, STATUS_COLUMNS, line_time, rounded_hours
 from offermill.functions.text import strip
@@ -10,16 +11,15 @@ from offermill.functions.text import strip
 
 def with_outcome(lines: DataFrame) -> DataFrame:
     """Add ``ts`` to every line, and ``real_estate_type``, ``status`` and ``detail`` to those of three pieces."""
-    pieces = F.split("line", SEPARATOR)
-    split = lines.withColumn("_pieces", F.when(F.size(pieces) == 3, pieces))
-    outcome = F.split(F.get("_pieces", 2), ":", 2)
+    pieces = F.when(F.size("_pieces") == 3, F.col("_pieces"))
+    outcome = F.split(pieces[2], ":", 2)
     fields = {
         "ts": line_time("line"),
-        "real_estate_type": F.get("_pieces", 1),
-        "status": strip(F.get(outcome, 0)),
+        "real_estate_type": pieces[1],
+        "status": strip(outcome[0]),
         "detail": strip(F.get(outcome, 1)),
     }
-    return split.withColumns(fields).drop("_pieces")
+    return lines.withColumn("_pieces", evaluated_once(F.split("line", SEPARATOR))).withColumns(fields).drop("_pieces")
 
 
 def parse_records(lines: DataFrame) -> DataFrame:

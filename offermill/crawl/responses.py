@@ -28,10 +28,9 @@ def timed_out() -> Column:
 
 
 def parse_pages(captures: DataFrame, profile: Profile) -> DataFrame:
-    """Every capture with one column per selector and a ``reason``, in place of its body."""
-    kept = [name for name in captures.columns if name != "body"]
-    parsed = captures.select(*kept, timed_out().alias("reason"), select_elements(F.col("body"), profile).alias("page"))
-    return parsed.select(*kept, "reason", "page.*")
+    """Every capture with a ``reason`` and one column per selector."""
+    parsed = captures.withColumns({"reason": timed_out(), "page": select_elements(F.col("body"), profile)})
+    return parsed.select(*captures.columns, "reason", "page.*")
 
 
 def latest(captures: DataFrame, *columns: Column | str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offermill.config import ListingSite
-from offermill.crawl.responses import attach_responses, latest, parse_pages
+from offermill.crawl.responses import accepted, attach_responses, latest, parse_pages
 from offermill.functions.listing_text import category
 from offermill.functions.text import non_empty, strip, to_integer
 from offermill.operators.fanout import explode_range
@@ -84,3 +84,8 @@ def explode_cards(pages: DataFrame, site: ListingSite) -> DataFrame:
 def captured_cards(captures: DataFrame, site: ListingSite) -> DataFrame:
     """The cards of all captured result pages, whether or not a seed leads to them."""
     return explode_cards(result_pages(captures, site), site)
+
+
+def linked_cards(captures: DataFrame, site: ListingSite) -> DataFrame:
+    """``page_url``, ``pos``, ``url`` and ``published_date`` of every captured card that has a link."""
+    return accepted(captured_cards(captures, site)).select("page_url", "pos", "url", "published_date")

@@ -16,12 +16,14 @@ from offermill.crawl.listings import TASK_FIELDS
 from offermill.crawl.responses import accepted, attach_responses
 from offermill.crawl.tasks import LISTINGS, PAGES, decode_tasks
 from offermill.crawl.versions import fetch_ads, fetch_listings, unseen
+from offermill.crawl.walks import card_failures
 from offermill.functions.json import to_json_object
 from offermill.operators.skew import lookup, measure_keys, prune
 from offermill.session import materialize
 from offermill.sources.inputs import Inputs
 from offermill.sources.schemas import AD_VERSION, LISTING_VERSION
-from offermill.sources.workspace import OfferStore, Workspace, failures_of
+from offermill.sources.stores import OfferStore
+from offermill.sources.workspace import Workspace, failures_of
 
 
 def queue_new_cards(messages: DataFrame, batch: str, inputs: Inputs, workspace: Workspace, site: ListingSite) -> None:
@@ -29,6 +31,9 @@ def queue_new_cards(messages: DataFrame, batch: str, inputs: Inputs, workspace:
 
     A task also records the message and the position that it came from.
     """
+    queue = workspace.queue(LISTINGS)
+    if queue.has(batch):
+        return
     wanted = sections.with_category(messages.select("message_id", F.col("body").alias("url")), site)
     load = measure_keys(wanted, ["url"])
     responses = sections.result_pages(prune(inputs.captures("result_captures"), wanted, load), site)
@@ -37,7 +42,7 @@ def queue_new_cards(messages: DataFrame, batch: str, inputs: Inputs, workspace:
     workspace.reject(batch, failures_of(pages, PAGES, F.col("url")), card_failures(cards))
     new = unseen(accepted(cards), workspace.listings(inputs).read(), LISTING_VERSION)
     tasks = new.select(to_json_object(*TASK_FIELDS, "message_id", "pos").alias("body"))
-    workspace.queue(LISTINGS).append(tasks, batch)
+    queue.append(tasks, batch)
 
 
 def store_listing_messages(
@@ -61,11 +66,6 @@ def store_ad_messages(messages: DataFrame, batch: str, inputs: Inputs, workspace
     _store(messages, batch, workspace, workspace.ads(inputs), AD_VERSION, fetch)
 
 
-def card_failures(cards: DataFrame) -> DataFrame:
-    """The dead letters of cards without a link, which only their page and position identify."""
-    return failures_of(cards, "cards", to_json_object("page_url", "pos", "published_date"))
-
-
 def _store(
     messages: DataFrame,
     batch: str,
@@ -74,6 +74,8 @@ def _store(
     version: tuple[str, str],
     fetch: Callable[[DataFrame], DataFrame],
 ) -> None:
+    if store.appended.has(batch):
+        return
     offer, posting = version
     tasks = materialize(decode_tasks(messages))
     load = measure_keys(tasks, [offer])

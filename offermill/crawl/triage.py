@@ -1,6 +1,6 @@
 """Decides for tasks of all three queues at once whether they are stored already, would fail, or are fine."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offermill.config import AdApi, ListingSite
@@ -34,7 +34,7 @@ class Triage:
         uncategorised = (F.col("queue_name") == PAGES) & category(F.col("url"), site.category_slugs).isNull()
         targets = {
             "url": F.coalesce("url", ad_url(api)),
-            "posting": F.array(F.coalesce("published_date", F.col("list_time").cast("string"))),
+            "posting": _posting("published_date", "list_time"),
             "reason": F.coalesce("reason", F.when(uncategorised, "unknown_category")),
         }
         self.tasks = materialize(decode_tasks(messages).withColumns(targets))
@@ -46,11 +46,14 @@ class Triage:
 
     def with_stored(self) -> DataFrame:
         """The tasks, with ``is_stored`` telling whether a store holds their version."""
-        listings = self.workspace.listings(self.inputs).read().withColumn("posting", F.array("published_date"))
-        ads = self.workspace.ads(self.inputs).read().withColumns(
-            {"url": ad_url(self.api), "posting": F.array(F.col("list_time").cast("string"))}
+        listings, ads = self.workspace.listings(self.inputs).read(), self.workspace.ads(self.inputs).read()
+        versions = labelled_union(
+            "queue_name",
+            {
+                LISTINGS: listings.select("url", _posting("published_date")),
+                ADS: ads.select(ad_url(self.api).alias("url"), _posting("list_time")),
+            },
         )
-        versions = labelled_union("queue_name", {LISTINGS: listings.select("url", "posting"), ADS: ads.select("url", "posting")})
         stored = self._wanted(versions).distinct().withColumn("is_stored", F.lit(True))
         return lookup(self.tasks, stored, TASK_VERSION, "left", self.load).fillna({"is_stored": False})
 
@@ -72,3 +75,8 @@ class Triage:
 
     def _wanted(self, table: DataFrame) -> DataFrame:
         return prune(table, self.tasks, self.load)
+
+
+def _posting(*names: str) -> Column:
+    """A version's date or time as text. It is wrapped in an array, where nulls compare equal."""
+    return F.array(F.coalesce(*(F.col(name).cast("string") for name in names))).alias("posting")

@@ -12,7 +12,6 @@ from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from html import unescape
-from operator import attrgetter
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -24,9 +23,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 # HTML elements that have no end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-_TAG_BODY = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+"""
+_TAG_BODY = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+)[^>=]*+)*+"""
 _RAW_TEXT = "|".join(
-    rf"(?i:{tag})(?=[\s/>]){_TAG_BODY}(?<!/)>.*?(?:</(?i:{tag})\s*>|\Z)" for tag in ("script", "style")
+    rf"[sS](?i:{tag[1:]})(?=[\s/>]){_TAG_BODY}(?<!/)>(?:[^<]++|<(?!/(?i:{tag})\s*>))*+" for tag in ("script", "style")
 )
 # A comment, a script or style, a tag (the only thing captured), a cut-off tag, or a declaration.
 _MARKUP = re.compile(
@@ -34,7 +33,6 @@ _MARKUP = re.compile(
 )
 _TAG_NAME = re.compile(r"/?([^\s/]+)")
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_START = attrgetter("start")
 
 
 @dataclass(frozen=True)
@@ -99,85 +97,87 @@ def select_elements(html: Column, profile: Profile) -> Column:
 
     @F.arrow_udf(result_type)
     def select_elements(bodies: pa.Array) -> pa.Array:
-        reader = _PageReader(page)
-        return pa.array([reader.read(body.as_py() or "") for body in bodies], to_arrow_type(result_type))
+        tags = _Tags(page)
+        return pa.array([_Page(body.as_py() or "", tags).value(page) for body in bodies], to_arrow_type(result_type))
 
     return select_elements(html)
 
 
-class _PageReader:
-    """One pass over a page's tags. It builds no tree and notes only where wanted elements lie."""
+class _Tags(dict):
+    """Maps a tag's source to its name, effect on nesting (1, 0 or -1), attributes and matching selectors' ids.
+
+    The pages of a site repeat the same few tags, so each spelling is decoded once per batch.
+    """
 
     def __init__(self, page: Selector):
-        self.page = page
-        self.selectors_by_tag = defaultdict(list)
-        for selector in {id(s): s for s in page.flattened() if s.tag}.values():
-            self.selectors_by_tag[selector.tag].append(selector)
-        # Pages of one site repeat the same few tags, so each spelling is decoded once per batch.
-        self.decoded = {}
-
-    def read(self, html: str) -> dict:
-        # Even places hold text, odd ones a tag, or None for markup without content.
-        pieces = _MARKUP.split(html)
-        matches, stack, open_tags = defaultdict(list), [], defaultdict(int)
-        for place in range(1, len(pieces), 2):
-            source = pieces[place]
-            if source is None:
-                continue
-            tag, is_end, is_void, attributes, selectors = self.decoded.get(source) or self._decode(source)
-            if is_end:
-                while open_tags[tag]:
-                    closed, element = stack.pop()
-                    open_tags[closed] -= 1
-                    if element:
-                        element.end = place
-                    if closed == tag:
-                        break
-                continue
-            element = _Element(place, place if is_void else len(pieces), attributes) if selectors else None
-            for selector in selectors:
-                matches[selector].append(element)
-            if not is_void:
-                stack.append((tag, element))
-                open_tags[tag] += 1
-        return _Element(-1, len(pieces), {}).value(self.page, pieces, matches)
+        super().__init__({None: ("", 0, {}, ())})
+        self.selectors_by_tag = defaultdict(dict)
+        for selector in page.flattened():
+            self.selectors_by_tag[(selector.tag or "").lower()][id(selector)] = selector
+
+    def __missing__(self, source: str) -> tuple:
+        self[source] = self._decode(source)
+        return self[source]
 
     def _decode(self, source: str) -> tuple:
-        name = _TAG_NAME.match(source)
-        tag, rest, attributes = name[1].lower(), name.end(), {}
-        for found in _ATTRIBUTE.finditer(source, rest):
-            attributes[found[1].lower()] = unescape(found[2] or found[3] or found[4] or "")
-            rest = found.end()
-        is_void = tag in VOID_TAGS or source.endswith("/", rest)
-        selectors = [id(s) for s in self.selectors_by_tag.get(tag, ()) if s.accepts(attributes)]
-        self.decoded[source] = (tag, source.startswith("/"), is_void, attributes, selectors)
-        return self.decoded[source]
-
-
-@dataclass
-class _Element:
-    """A wanted element: the places of its start and end among the page's pieces."""
-
-    start: int
-    end: int
-    attributes: Mapping[str, str]
-
-    def value(self, selector: Selector, pieces: list, matches: Mapping) -> dict | str | None:
-        if selector.fields:
-            return {name: self._inside(inner, pieces, matches) for name, inner in selector.fields.items()}
-        if selector.attribute:
-            return self.attributes.get(selector.attribute)
-        return "".join(map(unescape, pieces[self.start + 1 : self.end : 2]))
-
-    def _inside(self, selector: Selector, pieces: list, matches: Mapping) -> list | dict | str | None:
-        if selector.tag is None:
-            return self.value(selector, pieces, matches)
-        candidates = matches[id(selector)]
-        first = bisect_right(candidates, self.start, key=_START)
-        last = bisect_left(candidates, self.end, key=_START)
-        if selector.many:
-            return [element.value(selector, pieces, matches) for element in candidates[first:last]]
-        return candidates[first].value(selector, pieces, matches) if first < last else None
+        found = _TAG_NAME.match(source)
+        name, attributes = found[1].lower(), {}
+        selectors = self.selectors_by_tag[name]
+        if source.startswith("/"):
+            return name, -1, attributes, ()
+        if selectors or source.endswith("/"):
+            for found in _ATTRIBUTE.finditer(source, found.end()):
+                attributes[found[1].lower()] = unescape(found[2] or found[3] or found[4] or "")
+        is_void = name in VOID_TAGS or source.endswith("/", found.end())
+        ids = [key for key, selector in selectors.items() if selector.accepts(attributes)]
+        return name, 0 if is_void else 1, attributes, ids
+
+
+class _Page:
+    """A page as its sequence of tags. There is no tree: an element is the number of its start tag."""
+
+    def __init__(self, html: str, known: _Tags):
+        pieces = _MARKUP.split(html)
+        self.tags = list(map(known.__getitem__, pieces[1::2]))
+        self.text_after = pieces[2::2]
+        self.ends = ends = [len(self.tags)] * (len(self.tags) + 1)
+        self.matches = matches = defaultdict(list)
+        # The stack holds, for each open element, the list of open elements that have its name.
+        stack, open_by_name = [], defaultdict(list)
+        for number, (name, nesting, _, selector_ids) in enumerate(self.tags):
+            if nesting > 0:
+                namesakes = open_by_name[name]
+                namesakes.append(number)
+                stack.append(namesakes)
+            elif nesting == 0:
+                ends[number] = number
+            elif namesakes := open_by_name[name]:
+                while (innermost := stack.pop()) is not namesakes:
+                    ends[innermost.pop()] = number
+                ends[namesakes.pop()] = number
+            if selector_ids:
+                for key in selector_ids:
+                    matches[key].append(number)
+
+    def value(self, selector: Selector, element: int = -1) -> dict | str | None:
+        """What ``selector`` reads from an element; -1 is the whole page."""
+        end = self.ends[element]
+        if not selector.fields:
+            if selector.attribute:
+                return self.tags[element][2].get(selector.attribute)
+            text = "".join(self.text_after[element:end])
+            return "".join(map(unescape, self.text_after[element:end])) if "&" in text else text
+        values = {}
+        for name, inner in selector.fields.items():
+            found = self.matches[id(inner)]
+            first = bisect_right(found, element)
+            if inner.many:
+                values[name] = [self.value(inner, match) for match in found[first : bisect_left(found, end)]]
+            elif first < len(found) and found[first] < end:
+                values[name] = self.value(inner, found[first])
+            elif inner.tag is None:
+                values[name] = self.value(inner, element)
+        return values
 
 
 # Send this module's code along with the function, so executors need not have the package installed.

@@ -7,14 +7,7 @@ value's own type and tells a null from an absent name.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offermill.functions.text import mapped
-
-_NODES = "array<struct<path:string,value:variant>>"
-
-
-def evaluated_once(expression: Column) -> Column:
-    """Keep a costly expression from being copied into every filter and column that uses its result."""
-    return F.explode(F.array(expression))
+from offermill.functions.columns import evaluated_once
 
 
 def with_json_object(df: DataFrame, name: str, text: Column) -> DataFrame:
@@ -77,58 +70,3 @@ def members(document: Column) -> Column:
 def to_json_object(*columns: Column | str) -> Column:
     """The columns as one JSON object, with nulls spelled out."""
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
-
-
-def json_type(value: Column) -> Column:
-    """'object', 'array', 'string', 'boolean', 'null' or 'number'."""
-    by_first_character = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
-    return F.coalesce(mapped(F.to_json(value).substr(1, 1), by_first_character), F.lit("number"))
-
-
-def nested_values(document: Column, text: Column, *, number_elements: bool) -> Column:
-    """Every value below the root of a document, at any depth, as an array of (path, value).
-
-    Paths look like '$.ad.images[2]', or '$.ad.images[]' without ``number_elements``. The document is
-    opened level by level inside its row; the brackets in its ``text`` bound the number of levels.
-    """
-    nothing = F.array().cast(_NODES)
-
-    def node(value: Column, *path: Column) -> Column:
-        return F.struct(F.concat(*path).alias("path"), value.alias("value"))
-
-    def children(parent: Column) -> Column:
-        def member(entry: Column) -> Column:
-            return node(entry["value"], parent["path"], F.lit("."), entry["key"])
-
-        def element(value: Column, index: Column) -> Column:
-            number = index.cast("string") if number_elements else F.lit("")
-            return node(value, parent["path"], F.lit("["), number, F.lit("]"))
-
-        return F.coalesce(
-            F.transform(F.map_entries(members(parent["value"])), member),
-            F.transform(parent["value"].try_cast("array<variant>"), element),
-            nothing,
-        )
-
-    def descend(walk: Column, _: Column) -> Column:
-        deeper = F.struct(
-            F.flatten(F.transform(walk["level"], children)).alias("level"),
-            F.concat(walk["visited"], walk["level"]).alias("visited"),
-        )
-        return F.when(F.size(walk["level"]) == 0, walk).otherwise(deeper)
-
-    start = F.struct(children(node(document, F.lit("$"))).alias("level"), nothing.alias("visited"))
-    levels = F.array_repeat(F.lit(0), F.regexp_count(text, F.lit(r"[\[{]")))
-    return F.aggregate(levels, start, descend, lambda walk: walk["visited"])
-
-
-def leaf_text(value: Column) -> Column:
-    """One line of text that is equal for two JSON leaves exactly if type and value are; null for others."""
-    spelled = F.to_json(value)
-    number = value.try_cast("double")
-    # Doubles tell integers apart only up to 2^53. Adding zero turns -0.0 into 0.0.
-    digits = F.when(F.abs(number) >= 2.0**53, value.try_cast("decimal(38,0)").cast("string"))
-    return (
-        F.when(spelled.rlike(r'^["tfn]'), spelled)
-        .when(number.isNotNull(), F.coalesce(digits, (number + 0.0).cast("string")))
-    )

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from offermill.functions.dates import DAY, HOUR
+
 SEPARATOR = " - "
 
 # What a worker logs for a task: stored now, stored before, failed.
@@ -13,15 +15,17 @@ STATUS_COLUMNS = {FETCHED: "fetch_raw", ALREADY_STORED: "already_exist", FAILED:
 
 _MONTHS = "jan feb mar apr may jun jul aug sep oct nov dec".split()
 _TIME = rf"(?i)^[0-9]{{1,2}}-({'|'.join(_MONTHS)})-[0-9]{{2}} ([01]?[0-9]|2[0-3])(:[0-5]?[0-9]){{2}}\z"
+_START_OF_1969 = -365 * DAY
+_CENTURY = 36_525 * DAY
 
 
 def line_time(line: Column | str) -> Column:
     """The UTC time that a line starts with, or null. Years 69 to 99 lie in the 1900s."""
     text = F.substring_index(line, SEPARATOR, 1)
-    century = F.when(text.rlike("-(69|[7-9][0-9]) "), "-19$1 ").otherwise("-20$1 ")
-    with_century = F.regexp_replace(text, F.lit("-([0-9]{2}) "), century)
-    instant = F.try_to_timestamp(F.concat(with_century, F.lit("Z")), F.lit("d-MMM-yyyy H:m:sX"))
-    return F.when(text.rlike(_TIME), instant)
+    seconds = F.unix_seconds(F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("d-MMM-yy H:m:sX")))
+    # Spark puts every two-digit year after 2000, so times from 2069 on are wrapped back by a century.
+    wrapped = (seconds - _START_OF_1969) % _CENTURY + _START_OF_1969
+    return F.when(text.rlike(_TIME), F.timestamp_seconds(wrapped))
 
 
 def format_line(instant: Column, category: Column, status: Column, detail: Column) -> Column:
@@ -42,4 +46,4 @@ def rounded_hours(seconds: Column) -> Column:
 
     ``round`` and ``bround`` go by the shortest decimal spelling instead and turn 54 seconds into 0.02.
     """
-    return F.call_function("format_number", seconds / 3600, F.lit("0.00")).cast("double")
+    return F.call_function("format_number", seconds / HOUR, F.lit("0.00")).cast("double")

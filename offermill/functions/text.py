@@ -1,6 +1,5 @@
 """Trimming text, reading numbers out of it, and filling URL templates."""
 
-from collections.abc import Mapping
 from string import Formatter
 
 from pyspark.sql import Column
@@ -36,11 +35,6 @@ def non_empty(text: Column) -> Column:
     return F.when(text != "", text)
 
 
-def mapped(text: Column, values: Mapping[str, str | int]) -> Column:
-    """What a small dictionary holds for the text, or null."""
-    return F.try_element_at(F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values()))), text)
-
-
 def fill_template(template: str, **values: Column) -> Column:
     """``template`` with each ``{name}`` replaced by that column; null if one of those is null."""
     parts = []

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from offermill.functions.json import string_at
 from offermill.functions.vietnamese import fold_accents
-from offermill.market.offers import current_ads, current_listings
 from offermill.models.holdout import TEST, TRAIN, age_in_days, role_by_age
 from offermill.operators.records import labelled_union
 from offermill.registry import job
 from offermill.session import materialize
 from offermill.sources.inputs import Data, read_table
+from offermill.sources.stores import current_ads, current_listings
 from offermill.sources.workspace import Workspace
 
 HASHED_TERMS = 2**15

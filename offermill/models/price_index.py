@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offermill.functions.offers import is_positive, publication_day
-from offermill.market.offers import listing_versions
 from offermill.registry import job
 from offermill.sources.inputs import Data, read_table
+from offermill.sources.stores import listing_versions
 
 
 @job

@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offermill.functions.offers import is_positive, is_priced, places, unit_price
-from offermill.market.offers import current_listings
 from offermill.models.holdout import TEST, TRAIN, age_in_days, role_by_age
 from offermill.operators.skew import lookup
 from offermill.registry import job
 from offermill.session import materialize
 from offermill.sources.inputs import Data, read_table
+from offermill.sources.stores import current_listings
 from offermill.sources.workspace import Workspace
 
 # Hashing needs no list of places, so unseen and missing ones fall back on their surroundings.

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offermill.functions.offers import is_priced
-from offermill.market.offers import current_listings
 from offermill.registry import job
 from offermill.session import materialize
 from offermill.sources.inputs import Data, read_table
+from offermill.sources.stores import current_listings
 from offermill.sources.workspace import Workspace
 
 MODEL = "segment int, x double, y double, x_mean double, x_scale double, y_mean double, y_scale double"

@@ -118,4 +118,6 @@ def _over_ranges(
     )
     rows_of_range = Window.partitionBy("_group", "_range").orderBy(*order)
     values = {name: column.value(rows_of_range, F.col(f"_carry_{name}")) for name, column in columns.items()}
-    return ranged.join(carries, ["_group", "_range"]).withColumns(values).drop("_group", "_range", *carried)
+    # A hot group compresses well, so adaptive execution would otherwise merge its ranges into few tasks.
+    spread = ranged.repartition(ranges, "_group", "_range")
+    return spread.join(carries, ["_group", "_range"]).withColumns(values).drop("_group", "_range", *carried)

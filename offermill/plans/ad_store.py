@@ -1,11 +1,13 @@
 """Upkeep of the store of schemaless ad documents: a typed view, current state, fields and changes."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offermill.config import DEFAULT_API, AdApi
+from offermill.functions.columns import named
 from offermill.functions.dates import from_epoch_millis
-from offermill.functions.json import evaluated_once, json_type, leaf_text, nested_values, with_json_object
+from offermill.functions.json import with_json_object
+from offermill.functions.json_paths import changed_leaves, path_counts
 from offermill.functions.offers import ad_fields
 from offermill.operators.fanout import use_all_cores
 from offermill.operators.ordered import over_groups, previous_row
@@ -21,11 +23,12 @@ from offermill.sources.workspace import Workspace
 @job
 def ad_flatten(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
     """Write the usual fields of every stored ad document as a typed table."""
-    flat = _documents(spark, data).select(
+    store = use_all_cores(read_table(spark, data, "ad_store"), "record_id")
+    flat = with_json_object(store, "document", F.col("doc")).select(
         "record_id",
         "list_id",
         from_epoch_millis(F.col("list_time")).alias("listed_at"),
-        *(value.alias(name) for name, value in ad_fields("document").items()),
+        *named(ad_fields("document")),
     )
     return Workspace(spark, out).snapshot("flat_ads").replace(flat)
 
@@ -55,22 +58,13 @@ def ad_current_upsert(
 @job
 def ad_schema_profile(spark: SparkSession, data: Data) -> DataFrame:
     """List every path and type that occurs in the stored documents, how often, and from when to when."""
-    values = nested_values(F.col("document"), F.col("doc"), number_elements=False)
-    kinds = F.transform(values, lambda node: F.struct(node["path"].alias("path"), json_type(node["value"]).alias("json_type")))
-    ordered = _documents(spark, data).select("stored_at", evaluated_once(F.sort_array(kinds)).alias("kinds"))
-    # Marking a kind's first occurrence within its document saves a shuffle of record ids.
-    marked = F.transform(
-        "kinds", lambda kind, index: kind.withField("is_first", ~kind.eqNullSafe(F.get("kinds", index - 1)))
-    )
-    return (
-        ordered.select("stored_at", F.inline(marked))
-        .groupBy("path", "json_type")
-        .agg(
-            F.count("*").alias("occurrences"),
-            F.count_if("is_first").alias("records"),
-            F.min("stored_at").alias("first_stored_at"),
-            F.max("stored_at").alias("last_stored_at"),
-        )
+    store = use_all_cores(read_table(spark, data, "ad_store"), "record_id")
+    per_record = store.select("stored_at", F.inline(path_counts(F.col("doc"))))
+    return per_record.groupBy("path", "json_type").agg(
+        F.sum("occurrences").alias("occurrences"),
+        F.count("*").alias("records"),
+        F.min("stored_at").alias("first_stored_at"),
+        F.max("stored_at").alias("last_stored_at"),
     )
 
 
@@ -82,35 +76,11 @@ def ad_version_diff(spark: SparkSession, data: Data) -> DataFrame:
     """
     store = read_table(spark, data, "ad_store")
     pairs = over_groups(store, ["list_id"], STORE_ORDER, {"before": previous_row("record_id", "doc")})
-    pairs = pairs.where(F.col("doc") != F.col("before.doc"))
-    pairs = _with_leaves(_with_leaves(pairs, "old", F.col("before.doc")), "new", F.col("doc"))
-
-    def paths_only_in(these: str, others: str) -> Column:
-        return F.transform(F.array_except(these, others), lambda leaf: F.split(leaf, "\n", 2)[1])
-
-    sides = F.struct(paths_only_in("old", "new").alias("gone"), paths_only_in("new", "old").alias("came"))
-    gone, came = F.col("sides.gone"), F.col("sides.came")
-    changes = F.create_map(
-        *(F.lit("added"), F.array_except(came, gone)),
-        *(F.lit("removed"), F.array_except(gone, came)),
-        *(F.lit("changed"), F.array_intersect(gone, came)),
-    )
-    ids = ["list_id", F.col("before.record_id").alias("previous_record_id")]
-    return (
-        pairs.select("record_id", *ids, evaluated_once(sides).alias("sides"))
-        .select("*", F.explode(changes).alias("change", "paths"))
-        .select("record_id", F.explode("paths").alias("path"), "list_id", "previous_record_id", "change")
-        .where(F.col("path") != "$.list_time")
+    changes = pairs.where(F.col("doc") != F.col("before.doc")).select(
+        "record_id",
+        "list_id",
+        F.col("before.record_id").alias("previous_record_id"),
+        F.inline(changed_leaves(F.col("before.doc"), F.col("doc"))),
     )
-
-
-def _documents(spark: SparkSession, data: Data) -> DataFrame:
-    store = use_all_cores(read_table(spark, data, "ad_store"), "record_id")
-    return with_json_object(store, "document", F.col("doc"))
-
-
-def _with_leaves(df: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add a document's leaves as strings of value, line feed and path, since Spark hashes arrays of strings."""
-    values = nested_values(F.col(name), text, number_elements=True)
-    leaves = F.transform(values, lambda node: F.concat(leaf_text(node["value"]), F.lit("\n"), node["path"]))
-    return with_json_object(df, name, text).withColumn(name, evaluated_once(F.array_compact(leaves)))
+    relevant = changes.where(F.col("path") != "$.list_time")
+    return relevant.select("record_id", "path", "list_id", "previous_record_id", "change")

@@ -29,8 +29,8 @@ def html_snapshot_scan(spark: SparkSession, data: Data, out: str | None = None)
     The latest attempt counts even if it failed. Records that cannot be read go to a side table.
     """
     inputs, workspace = Inputs.of(spark, data), Workspace(spark, out)
-    unreadable = labelled_union("page_kind", {kind: inputs.unreadable_captures(name) for kind, name in PAGE_KINDS.items()})
-    workspace.snapshot("unreadable_captures").replace(unreadable)
+    unreadable = {kind: inputs.unreadable_captures(name) for kind, name in PAGE_KINDS.items()}
+    workspace.snapshot("unreadable_captures").replace(labelled_union("page_kind", unreadable))
     captures = labelled_union("page_kind", {kind: inputs.captures(name) for kind, name in PAGE_KINDS.items()})
     newest = keep_last(captures, ["page_kind", "url"], FETCH_ORDER, F.count("*").alias("attempts"))
     responses = workspace.snapshot("responses").replace(newest, partition_by=["page_kind"])

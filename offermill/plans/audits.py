@@ -1,7 +1,5 @@
 """Checks on the crawl itself: where it loses offers, wastes fetches, or no longer fits the site."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,17 +7,15 @@ from offermill.config import DEFAULT_API, DEFAULT_SITE, AdApi, ListingSite
 from offermill.crawl.ads import QUERY
 from offermill.crawl.listings import DETAIL_ELEMENTS, listing_verdicts
 from offermill.crawl.responses import accepted, attach_responses, latest, parse_pages
-from offermill.crawl.sections import explode_cards, split_page_url
+from offermill.crawl.sections import explode_cards, linked_cards, split_page_url
 from offermill.crawl.versions import unseen
+from offermill.crawl.walks import ListWalk, SectionWalk
 from offermill.functions.dates import day_of
 from offermill.functions.html import Selector
 from offermill.functions.offers import publication_day
 from offermill.operators.graph import breadth_first
 from offermill.operators.records import keep_last
 from offermill.operators.skew import lookup, measure_keys, prune
-from offermill.plans.api_crawl import ListWalk
-from offermill.plans.html_crawl import SectionWalk
-from offermill.plans.result_pages import linked_cards
 from offermill.registry import job
 from offermill.session import materialize
 from offermill.sources.inputs import Data, Inputs, read_captures, read_table
@@ -42,14 +38,16 @@ def crawl_funnel(spark: SparkSession, data: Data, *, site: ListingSite = DEFAULT
     load = measure_keys(versions, ["url"])
     new = materialize(unseen(versions, inputs.table("listing_store"), LISTING_VERSION, load))
     verdicts = listing_verdicts(prune(inputs.captures("detail_captures"), new, load), site)
-    steps = [
-        pages,
-        versions.groupBy("seed_url").agg(F.count("*").alias("versions")),
+    shown = versions.groupBy("seed_url").agg(F.count("*").alias("versions"))
+    checked = (
         attach_responses(new, verdicts, load)
         .groupBy("seed_url")
-        .agg(F.count("*").alias("new_versions"), F.count_if(is_good).alias("storable")),
-    ]
-    return reduce(lambda funnel, step: funnel.join(step, "seed_url", "left"), steps, walk.seeds.select("seed_url")).fillna(0)
+        .agg(F.count("*").alias("new_versions"), F.count_if(is_good).alias("storable"))
+    )
+    funnel = walk.seeds.select("seed_url")
+    for step in (pages, shown, checked):
+        funnel = funnel.join(step, "seed_url", "left")
+    return funnel.fillna(0)
 
 
 @job
@@ -83,10 +81,10 @@ def result_page_overlap(spark: SparkSession, data: Data, *, site: ListingSite =
 
     A page that shows nothing first is a fetch that the crawl could save.
     """
-    cards = linked_cards(spark, data, site).withColumns(split_page_url(F.col("page_url")))
+    cards = linked_cards(read_captures(spark, data, "result_captures"), site)
     page = ["page_url", "seed_url", "page"]
-    numbered = cards.where(F.col("page").isNotNull()).select(*page, F.struct(*LISTING_VERSION).alias("version"))
-    sightings = materialize(numbered.distinct())
+    numbered = cards.withColumns(split_page_url(F.col("page_url"))).where(F.col("page").isNotNull())
+    sightings = materialize(numbered.select(*page, F.struct(*LISTING_VERSION).alias("version")).distinct())
     load = measure_keys(sightings, ["version"])
     first_pages = sightings.groupBy("version", "seed_url").agg(F.min("page").alias("first_page"))
     spread = sightings.groupBy("version").agg((F.min("seed_url") < F.max("seed_url")).alias("is_shared"))
@@ -134,8 +132,8 @@ def delisting_candidates(spark: SparkSession, data: Data, *, site: ListingSite =
         F.min(publication_day()).alias("first_day"),
         F.max(publication_day()).alias("last_day"),
     )
-    shown = linked_cards(spark, data, site).select("url").distinct()
-    return listings.join(shown, "url", "left_anti").select(
+    cards = linked_cards(read_captures(spark, data, "result_captures"), site)
+    return listings.join(cards.select("url").distinct(), "url", "left_anti").select(
         "url",
         "real_estate_type",
         F.col("price").alias("last_price"),
@@ -149,7 +147,8 @@ def delisting_candidates(spark: SparkSession, data: Data, *, site: ListingSite =
 @job
 def related_link_depth(spark: SparkSession, data: Data, *, site: ListingSite = DEFAULT_SITE) -> DataFrame:
     """Follow related-listing links from the listings on result pages to those that no result page shows."""
-    shown = materialize(linked_cards(spark, data, site).select(F.col("url").alias("node")).distinct())
+    cards = linked_cards(read_captures(spark, data, "result_captures"), site)
+    shown = materialize(cards.select(F.col("url").alias("node")).distinct())
     details = parse_pages(read_captures(spark, data, "detail_captures"), site.profile("cards"))
     pages = materialize(latest(details, "cards", "reason"))
     links = accepted(explode_cards(pages, site)).select(F.col("page_url").alias("via"), F.col("url").alias("node"))

@@ -8,12 +8,10 @@ from offermill.crawl import ads, sections
 from offermill.crawl.listings import PAGE_FIELDS, TASK_FIELDS
 from offermill.crawl.responses import accepted, attach_responses, latest, timed_out
 from offermill.crawl.storing import store_ad_messages, store_listing_messages
-from offermill.crawl.tasks import ADS, LISTINGS, decode_tasks
+from offermill.crawl.tasks import ADS, LISTINGS, decode_tasks, pending_messages
 from offermill.crawl.versions import fetch_ads, unseen
 from offermill.operators.records import labelled_union
 from offermill.operators.skew import measure_keys, prune
-from offermill.plans.queues import pending_messages
-from offermill.plans.result_pages import linked_cards
 from offermill.registry import job
 from offermill.session import materialize
 from offermill.sources.inputs import Data, Inputs, read_captures, read_table
@@ -39,8 +37,9 @@ def detail_urls(
     spark: SparkSession, data: Data, *, site: ListingSite = DEFAULT_SITE, api: AdApi = DEFAULT_API
 ) -> DataFrame:
     """List the distinct detail URLs that the captured cards and the queued ad tasks point to."""
+    cards = sections.linked_cards(read_captures(spark, data, "result_captures"), site)
     urls = {
-        "listing": linked_cards(spark, data, site).select("url"),
+        "listing": cards.select("url"),
         "ad": _tasks(spark, data, ADS).select(ads.ad_url(api).alias("url")),
     }
     return labelled_union("site", urls).distinct()
@@ -58,7 +57,8 @@ def already_seen(spark: SparkSession, data: Data, *, site: ListingSite = DEFAULT
         tables = {"listing": as_text(listings, LISTING_VERSION), "ad": as_text(ad_rows, AD_VERSION)}
         return labelled_union("site", tables)
 
-    candidates = versions(linked_cards(spark, data, site), _tasks(spark, data, ADS))
+    cards = sections.linked_cards(read_captures(spark, data, "result_captures"), site)
+    candidates = versions(cards, _tasks(spark, data, ADS))
     stored = versions(read_table(spark, data, "listing_store"), read_table(spark, data, "ad_store"), "stored_at")
     sighted = candidates.groupBy(*key).agg(F.count("*").alias("sightings"))
     return sighted.join(stored.groupBy(*key).agg(F.min("stored_at").alias("first_stored_at")), key).select(

@@ -1,21 +1,23 @@
 """Ingests the ad queue day by day, as a nightly job does, with the store as the only memory."""
 
 from datetime import date, timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offermill.config import DEFAULT_API, AdApi
-from offermill.crawl.responses import accepted
-from offermill.crawl.tasks import ADS, decode_tasks
-from offermill.crawl.versions import fetch_ads, unseen
+from offermill.crawl.ads import ad_responses, ad_url, stamp_documents
+from offermill.crawl.responses import accepted, attach_responses
+from offermill.crawl.tasks import ADS, decode_tasks, pending_messages
+from offermill.crawl.versions import unseen
 from offermill.functions.dates import day_of, start_of_day
 from offermill.functions.json import to_json_object
+from offermill.operators.skew import KeyLoad, measure_keys, prune
 from offermill.registry import job
 from offermill.session import materialize
 from offermill.sources.inputs import Data, Inputs
 from offermill.sources.schemas import AD_VERSION
+from offermill.sources.stores import OfferStore
 from offermill.sources.tables import new_batch_name
 from offermill.sources.workspace import Workspace, failures_of
 
@@ -24,56 +26,53 @@ RUNS = (
     "failed bigint, store_records bigint"
 )
 
+_ONE_DAY = timedelta(days=1)
+
 
 @job
 def incremental_ingest(
-    spark: SparkSession,
-    data: Data,
-    out: str | None = None,
-    *,
-    day: date | None = None,
-    api: AdApi = DEFAULT_API,
+    spark: SparkSession, data: Data, out: str | None = None, *, day: date | None = None, api: AdApi = DEFAULT_API
 ) -> DataFrame:
     """Store the new ads queued on one UTC ``day``, or on each day in turn, and return a row per run.
 
     A run sees only the captures fetched before its day ends. A version that fails becomes a dead
-    letter and is tried again on the next day that queues it.
+    letter and is tried again on the next day that queues it. A day can be repeated at any time; it
+    then adds only what is still missing.
     """
     inputs, workspace = Inputs.of(spark, data), Workspace(spark, out)
-    messages = inputs.table("queue_messages").where(F.col("queue_name") == ADS)
-    runs = [_run(messages, run_day, inputs, workspace, api) for run_day in ([day] if day else _days(messages))]
-    return reduce(DataFrame.unionByName, runs, spark.createDataFrame([], RUNS).limit(0))
-
-
-def _days(messages: DataFrame) -> list[date]:
-    days = accepted(decode_tasks(messages)).select(day_of("enqueued_at")).distinct()
-    return sorted(day for (day,) in days.collect())
+    store, captures = workspace.ads(inputs), inputs.captures("api_ad_captures")
+    messages = pending_messages(inputs, ADS)
+    if day:
+        queued = F.col("enqueued_at")
+        messages = messages.where((queued >= start_of_day(day)) & (queued < start_of_day(day + _ONE_DAY)))
+    tasks = materialize(decode_tasks(messages).withColumns({"run_day": day_of("enqueued_at"), "url": ad_url(api)}))
+    workspace.reject(new_batch_name(), failures_of(tasks, ADS, F.col("body")))
+    load = measure_keys(tasks, ["url"])
+    versions = accepted(tasks).groupBy("run_day", "url", *AD_VERSION).count()
+    days = versions.groupBy("run_day").agg(F.sum("count"), F.count("*")).collect()
+    if day and not days:
+        days = [(day, 0, 0)]
 
+    runs, records = [], store.read().count()
+    for run_day, n_messages, n_versions in sorted(days):
+        due = versions.where(F.col("run_day") == run_day)
+        visible = captures.where(F.col("fetched_at") < start_of_day(run_day + _ONE_DAY))
+        appended, failed = _ingest(due, visible, load, store, workspace, api)
+        records += appended
+        runs.append((run_day, n_messages, n_versions, n_versions - appended - failed, appended, failed, records))
+    return spark.createDataFrame(runs, RUNS)
 
-def _run(messages: DataFrame, day: date, inputs: Inputs, workspace: Workspace, api: AdApi) -> DataFrame:
-    start, end = start_of_day(day), start_of_day(day + timedelta(days=1))
-    store, batch = workspace.ads(inputs), f"{day}-{new_batch_name()}"
-    queued = messages.where((F.col("enqueued_at") >= start) & (F.col("enqueued_at") < end))
-    tasks = materialize(decode_tasks(queued.select("message_id", "queue_name", "body").distinct()))
-    versions = accepted(tasks).groupBy(*AD_VERSION).agg(F.count("*").alias("messages"))
-    visible = inputs.captures("api_ad_captures").where(F.col("fetched_at") < end)
-    fetched = materialize(fetch_ads(unseen(versions, store.read(), AD_VERSION), visible, api))
-    workspace.reject(
-        batch, failures_of(tasks, ADS, F.col("body")), failures_of(fetched, ADS, to_json_object(*AD_VERSION))
-    )
-    store.append(accepted(fetched), batch)
 
-    new = fetched.agg(F.struct(F.count("*").alias("versions"), F.count("reason").alias("failed"))).scalar()
-    totals = versions.agg(F.coalesce(F.sum("messages"), F.lit(0)).alias("messages"), F.count("*").alias("versions"))
-    report = totals.withColumn("new", new).withColumns(
-        {
-            "run_day": F.lit(day),
-            "already_stored": F.col("versions") - F.col("new.versions"),
-            "appended": F.col("new.versions") - F.col("new.failed"),
-            "failed": F.col("new.failed"),
-            "store_records": store.read().agg(F.count("*")).scalar(),
-        }
-    )
-    runs = workspace.table("ingest_runs", RUNS)
-    runs.append(report, batch)
-    return runs.read(batch)
+def _ingest(
+    versions: DataFrame, captures: DataFrame, load: KeyLoad, store: OfferStore, workspace: Workspace, api: AdApi
+) -> tuple[int, int]:
+    """One day's run. Returns how many versions it appended and how many failed."""
+    new = unseen(versions, store.read().withColumn("url", ad_url(api)), ("url", "list_time"), load)
+    responses = ad_responses(prune(captures, versions, load))
+    fetched, batch = materialize(stamp_documents(attach_responses(new, responses, load))), new_batch_name()
+    appended, failed = fetched.agg(F.count_if(F.col("reason").isNull()), F.count("reason")).first()
+    if failed:
+        workspace.reject(batch, failures_of(fetched, ADS, to_json_object(*AD_VERSION)))
+    if appended:
+        store.append(accepted(fetched), batch)
+    return appended, failed

@@ -146,9 +146,11 @@ def listing_validate(
     spark: SparkSession, data: Data, out: str | None = None, *, site: ListingSite = DEFAULT_SITE
 ) -> DataFrame:
     """Give each captured listing the first reason why it cannot be stored, and quarantine those with one."""
-    verdicts = materialize(listings.listing_verdicts(read_captures(spark, data, "detail_captures"), site))
-    Workspace(spark, out).snapshot("quarantined_listings").replace(verdicts.where(F.col("reason").isNotNull()))
-    return verdicts
+    checked = listings.check_pages(read_captures(spark, data, "detail_captures"), site)
+    is_rejected = F.col("reason").isNotNull()
+    verdicts = materialize(latest(checked, "reason", "status", F.when(is_rejected, F.col("body")).alias("body")))
+    Workspace(spark, out).snapshot("quarantined_pages").replace(verdicts.where(is_rejected))
+    return verdicts.select("url", "reason")
 
 
 @job

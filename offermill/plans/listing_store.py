@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offermill.functions.columns import named
 from offermill.functions.dates import month_of, start_of_day
 from offermill.functions.offers import is_priced, phone_key, places, publication_day, unit_price
 from offermill.functions.text import to_decimal
-from offermill.market.offers import listing_versions
 from offermill.operators.ordered import next_row, over_groups, position, previous_row
 from offermill.operators.records import keep_last
 from offermill.operators.skew import measure_keys
@@ -17,6 +17,7 @@ from offermill.registry import job
 from offermill.session import materialize
 from offermill.sources.inputs import Data, read_table
 from offermill.sources.schemas import LISTING_VERSION, STORE_ORDER
+from offermill.sources.stores import listing_versions
 from offermill.sources.workspace import Workspace
 
 
@@ -112,7 +113,7 @@ def listing_store_quality(spark: SparkSession, data: Data, out: str | None = Non
         "no_phone": phone_key("phone_number").isNull(),
     }
     group = ["real_estate_type", "stored_month"]
-    own_faults = store.withColumns({"stored_month": month_of("stored_at"), **checks}).select("record_id", *group, *checks)
+    own_faults = store.withColumn("stored_month", month_of("stored_at")).select("record_id", *group, *named(checks))
     firsts = listing_versions(store).select("record_id", F.lit(False).alias("repeated_version"))
     checked = materialize(own_faults.join(firsts, "record_id", "left").fillna({"repeated_version": True}))
 
@@ -120,7 +121,8 @@ def listing_store_quality(spark: SparkSession, data: Data, out: str | None = Non
     failed = F.array_compact(F.array(*(F.when(F.col(name), name) for name in names)))
     failing = checked.where(F.greatest(*names)).select("record_id", failed.alias("failed_checks"))
     Workspace(spark, out).snapshot("failing_listings").replace(failing)
-    counts = checked.groupBy(*group).agg(F.count("*").alias("records"), *(F.count_if(name).alias(name) for name in names))
+    violations = (F.count_if(name).alias(name) for name in names)
+    counts = checked.groupBy(*group).agg(F.count("*").alias("records"), *violations)
     scores = counts.unpivot([*group, "records"], names, "check_name", "violations")
     return scores.select(*group, "check_name", "records", "violations")
 

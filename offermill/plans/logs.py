@@ -61,7 +61,8 @@ def crawl_report(spark: SparkSession, data: Data, out: str | None = None) -> Dat
 def log_failure_streaks(spark: SparkSession, data: Data, *, min_failures: int = 3) -> DataFrame:
     """Find outages and blocks as unbroken runs of failed tasks in a log, and tell whether the run recovered."""
     lines = read_table(spark, data, "log_lines")
-    records = accepted(parse_records(lines)).select("log_id", "line_no", "ts", (F.col("status") == FAILED).alias("failed"))
+    failed = (F.col("status") == FAILED).alias("failed")
+    records = accepted(parse_records(lines)).select("log_id", "line_no", "ts", failed)
     success = (~F.col("failed")).cast("int")
     counted = over_groups(
         records, ["log_id"], ["line_no"], {"successes": running_sum(success)}, measure_keys(lines, ["log_id"])

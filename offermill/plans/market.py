@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from offermill.functions.offers import is_priced, phone_key, places, publication_day, unit_price
+from offermill.functions.offers import phone_key, places, publication_day, unit_price
 from offermill.functions.text import non_empty
-from offermill.market.offers import current_listings, current_offers, listing_versions
 from offermill.operators.quantiles import exact_quantiles
 from offermill.operators.records import commonest, join_groups, keep_last
 from offermill.operators.skew import lookup
@@ -13,6 +12,7 @@ from offermill.registry import job
 from offermill.session import materialize
 from offermill.sources.inputs import Data, read_table
 from offermill.sources.schemas import STORE_ORDER
+from offermill.sources.stores import current_listings, current_offers, listing_versions
 from offermill.sources.workspace import Workspace
 
 
@@ -113,7 +113,8 @@ def active_supply_daily(spark: SparkSession, data: Data, *, active_days: int = 3
 def project_summary(spark: SparkSession, data: Data) -> DataFrame:
     """Profile each housing project, and rank it by its number of listings within its province."""
     listings = _current(spark, data, "project", "phone_number").where(F.col("project").isNotNull())
-    listings = materialize(listings.select("project", "province", "unit", "area", phone_key("phone_number").alias("phone")))
+    phone = phone_key("phone_number").alias("phone")
+    listings = materialize(listings.select("project", "province", "unit", "area", phone))
     supply = (
         listings.groupBy("project", "province")
         .count()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from offermill.config import DEFAULT_API, DEFAULT_SITE, AdApi, ListingSite
 from offermill.crawl.listings import TASK_FIELDS
 from offermill.crawl.responses import accepted
-from offermill.crawl.tasks import ADS, LISTINGS, PAGES
+from offermill.crawl.tasks import ADS, LISTINGS, PAGES, pending_messages
 from offermill.crawl.triage import CAPTURE_TABLES, TARGET, TASK_VERSION, Triage
 from offermill.crawl.versions import fetch_ads, fetch_listings
 from offermill.functions import log_text
@@ -125,8 +125,3 @@ def fetch_backlog(
     order = ["attempts", "waiting_since", "url"]
     ranked = over_groups(backlog, ["queue_name"], order, {"fetch_order": position()})
     return workspace.snapshot("fetch_lists").replace(ranked, partition_by=["queue_name"])
-
-
-def pending_messages(inputs: Inputs, *queues: str) -> DataFrame:
-    """The messages of these queues, once each however often they were delivered."""
-    return inputs.table("queue_messages").where(F.col("queue_name").isin(*queues)).distinct()

@@ -9,8 +9,8 @@ from offermill.crawl.listings import TASK_FIELDS
 from offermill.crawl.responses import accepted
 from offermill.crawl.tasks import LISTINGS
 from offermill.crawl.versions import unseen
+from offermill.crawl.walks import SectionWalk, probed_seeds
 from offermill.functions.json import to_json_object
-from offermill.plans.html_crawl import SectionWalk, probed_seeds
 from offermill.registry import job
 from offermill.session import materialize
 from offermill.sources.inputs import Data, Inputs, read_captures, read_table
@@ -62,7 +62,7 @@ def card_explode(spark: SparkSession, data: Data, *, site: ListingSite = DEFAULT
 @job
 def new_listings(spark: SparkSession, data: Data, *, site: ListingSite = DEFAULT_SITE) -> DataFrame:
     """List the cards whose version the listing store lacks, repeats included."""
-    cards = materialize(linked_cards(spark, data, site))
+    cards = materialize(sections.linked_cards(read_captures(spark, data, "result_captures"), site))
     return unseen(cards, read_table(spark, data, "listing_store"), LISTING_VERSION)
 
 
@@ -81,9 +81,3 @@ def task_publish(
     queue = workspace.queue(LISTINGS)
     queue.append(new.select(to_json_object(*TASK_FIELDS).alias("body")), batch)
     return queue.read(batch)
-
-
-def linked_cards(spark: SparkSession, data: Data, site: ListingSite) -> DataFrame:
-    """``page_url``, ``pos``, ``url`` and ``published_date`` of every captured card that has a link."""
-    cards = sections.captured_cards(read_captures(spark, data, "result_captures"), site)
-    return accepted(cards).select("page_url", "pos", *LISTING_VERSION)

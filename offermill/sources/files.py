@@ -1,36 +1,43 @@
 """File readers: numbered text lines, and folders as streams."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offermill.operators.ordered import over_groups, position
 from offermill.sources.folders import Folder
 
+# Sub-folders are batches, not partitions, and a carriage return inside a task does not end it.
+FOLDER_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name``, ``line_no`` (from 1) and ``line`` for a file or the files of a folder.
 
     A large file is read in splits. The offset of a split and the order within it give the line order.
     """
-    # Spark reports names percent-encoded, but leaves a plus sign as it is.
-    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     lines = spark.read.text(path).select(
-        file_name.alias("file_name"),
+        _file_name(),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("line"),
     )
-    order = ["file_path", "split_start", "read_order"]
-    return over_groups(lines, ["file_name"], order, {"line_no": position()}).select("file_name", "line_no", "line")
+    numbered = over_groups(lines, ["file_name"], ["file_path", "split_start", "read_order"], {"line_no": position()})
+    return numbered.select("file_name", "line_no", "line")
+
+
+def read_line_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """As ``read_lines``, for finished files that arrive in a folder. No stream needs ``line_no``, so it is null."""
+    lines = read_file_stream(spark, path, "text", "line string", files_per_batch)
+    without_return = F.regexp_replace("line", r"\r\z", "").alias("line")
+    return lines.select(_file_name(), F.lit(None).cast("bigint").alias("line_no"), without_return)
 
 
 def read_file_stream(
     spark: SparkSession, path: str, file_format: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A stream of one file, or of all files that arrive below a folder, however old their timestamps."""
-    reader = spark.readStream.format(file_format).schema(schema)
-    reader = reader.options(recursiveFileLookup=True, maxFileAge="36500d")
+    reader = spark.readStream.format(file_format).schema(schema).options(**FOLDER_OPTIONS, maxFileAge="36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if not Folder(spark, path).exists():
@@ -38,3 +45,8 @@ def read_file_stream(
     # The file source takes a folder or a pattern; as a pattern, the path may also name a single file.
     parent, slash, name = path.rstrip("/").rpartition("/")
     return reader.load(f"{parent}{slash}{{{name}}}")
+
+
+def _file_name() -> Column:
+    # Spark reports names percent-encoded, but leaves a plus sign as it is.
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")

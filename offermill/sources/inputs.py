@@ -1,15 +1,16 @@
 """Where a job's input tables come from."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from offermill.functions.json import to_json_object
 from offermill.operators.fanout import use_all_cores
 from offermill.sources import schemas
-from offermill.sources.files import read_file_stream, read_lines
+from offermill.sources.files import read_file_stream, read_line_stream, read_lines
 
 
 @dataclass(frozen=True)
@@ -20,10 +21,15 @@ class Source:
     format: str = "parquet"
 
 
+Location = Source | DataFrame
+
+
 class Inputs:
-    """The input tables: ``<folder>/<table>.parquet``, unless a keyword gives a Source or DataFrame.
+    """The input tables: ``<folder>/<table>.parquet``, unless a keyword argument says otherwise.
 
-    ``files_per_batch`` limits how many new files a streaming job takes at once.
+    A keyword takes a Source, a DataFrame (a streaming one for a table that is read as a stream), or a
+    list of them, which are read as one table. ``files_per_batch`` limits how many new files a
+    streaming job takes at once.
     """
 
     def __init__(
@@ -32,7 +38,7 @@ class Inputs:
         folder: str | None = None,
         *,
         files_per_batch: int | None = None,
-        **tables: Source | DataFrame,
+        **tables: Location | list[Location],
     ):
         unknown = sorted(set(tables) - set(schemas.TABLES))
         if unknown:
@@ -47,48 +53,58 @@ class Inputs:
         """``data`` itself, or the tables of the folder that it names."""
         return data if isinstance(data, Inputs) else cls(spark, str(data))
 
+    def paced(self, files_per_batch: int) -> "Inputs":
+        """The same tables, streamed at another pace."""
+        return Inputs(self.spark, self.folder, files_per_batch=files_per_batch, **self._tables)
+
     def table(self, name: str) -> DataFrame:
         """The table with its declared schema."""
-        source, schema = self._source(name), schemas.TABLES[name]
-        if isinstance(source, DataFrame):
-            return source
-        if source.format == "text":
-            return read_lines(self.spark, source.path).toDF(*StructType.fromDDL(schema).names)
-        return self.spark.read.format(source.format).schema(schema).load(source.path)
+        return self._union(name, self._read)
 
     def stream(self, name: str) -> DataFrame:
-        """The table as a stream of the files that arrive in its folder."""
-        source = self._source(name)
-        if isinstance(source, DataFrame):
-            return source
-        if source.format == "text":
-            raise ValueError(f"{name}: a stream of lines must be Parquet or JSON, with their line numbers")
-        return read_file_stream(self.spark, source.path, source.format, schemas.TABLES[name], self.files_per_batch)
+        """The table as a stream of the files that arrive in its folders."""
+        return self._union(name, self._read_stream)
 
     def captures(self, name: str) -> DataFrame:
         """The readable records of a capture table, spread out for parsing."""
-        readable = self._capture_records(name).where(_is_readable()).drop("_unparsed")
+        readable = self._union(name, self._read_captures).where(_is_readable()).drop("_bad")
         return use_all_cores(readable, "capture_id")
 
     def unreadable_captures(self, name: str) -> DataFrame:
         """The ``payload`` of each record that does not parse or lacks its id, URL or time."""
-        fields = to_json_object(*StructType.fromDDL(schemas.CAPTURES).names)
-        records = self._capture_records(name).where(~_is_readable())
-        return records.select(F.coalesce("_unparsed", fields).alias("payload"))
-
-    def _capture_records(self, name: str) -> DataFrame:
-        source = self._source(name)
-        if isinstance(source, Source) and source.format == "json":
-            schema = f"{schemas.CAPTURES}, _unparsed string"
-            return self.spark.read.json(source.path, schema, columnNameOfCorruptRecord="_unparsed")
-        return self.table(name).withColumn("_unparsed", F.lit(None).cast("string"))
-
-    def _source(self, name: str) -> Source | DataFrame:
+        fields = to_json_object(*schemas.column_names(schemas.CAPTURES))
+        records = self._union(name, self._read_captures).where(~_is_readable())
+        return records.select(F.coalesce("_bad", fields).alias("payload"))
+
+    def _union(self, name: str, read: Callable[[Location, str], DataFrame]) -> DataFrame:
         if name in self._tables:
-            return self._tables[name]
-        if self.folder is None:
+            given = self._tables[name]
+        elif self.folder is not None:
+            given = Source(f"{self.folder.rstrip('/')}/{name}.parquet")
+        else:
             raise ValueError(f"this job reads {name}: give its location or a data folder")
-        return Source(f"{self.folder.rstrip('/')}/{name}.parquet")
+        locations = given if isinstance(given, list) else [given]
+        return reduce(DataFrame.unionByName, (read(location, schemas.TABLES[name]) for location in locations))
+
+    def _read(self, location: Location, schema: str) -> DataFrame:
+        names = schemas.column_names(schema)
+        if isinstance(location, DataFrame):
+            return location.select(*names)
+        if location.format == "text":
+            return read_lines(self.spark, location.path).toDF(*names)
+        return self.spark.read.load(location.path, location.format, schema).select(*names)
+
+    def _read_stream(self, location: Location, schema: str) -> DataFrame:
+        if isinstance(location, DataFrame):
+            return self._read(location, schema)
+        if location.format == "text":
+            return read_line_stream(self.spark, location.path, self.files_per_batch).toDF(*schemas.column_names(schema))
+        return read_file_stream(self.spark, location.path, location.format, schema, self.files_per_batch)
+
+    def _read_captures(self, location: Location, schema: str) -> DataFrame:
+        if isinstance(location, Source) and location.format == "json":
+            return self.spark.read.json(location.path, f"{schema}, _bad string", columnNameOfCorruptRecord="_bad")
+        return self._read(location, schema).withColumn("_bad", F.lit(None).cast("string"))
 
 
 Data = str | Inputs
@@ -106,4 +122,4 @@ def read_captures(spark: SparkSession, data: Data, name: str) -> DataFrame:
 
 def _is_readable() -> Column:
     identified = F.col("capture_id").isNotNull() & F.col("url").isNotNull() & F.col("fetched_at").isNotNull()
-    return identified & F.col("_unparsed").isNull()
+    return identified & F.col("_bad").isNull()

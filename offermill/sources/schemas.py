@@ -1,5 +1,7 @@
 """The declared schemas of the input tables. Nothing is inferred, so a read starts no job."""
 
+from pyspark.sql.types import StructType
+
 CAPTURES = "capture_id bigint, url string, fetched_at timestamp, status int, body string"
 
 LISTING_STORE = (
@@ -33,3 +35,8 @@ AD_VERSION = ("list_id", "list_time")
 # The order in which records were stored and captures were fetched.
 STORE_ORDER = ("stored_at", "record_id")
 FETCH_ORDER = ("fetched_at", "capture_id")
+
+
+def column_names(schema: str) -> list[str]:
+    """The names in a schema string."""
+    return StructType.fromDDL(schema).names

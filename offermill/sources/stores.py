@@ -1,4 +1,4 @@
-"""The stores reduced to one record per offer or per version."""
+"""The two append-only stores, and their views with one record per offer or per version."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +9,30 @@ from offermill.functions.offers import ad_fields, if_positive, phone_key, places
 from offermill.functions.text import strip
 from offermill.operators.records import keep_first, keep_last, labelled_union
 from offermill.sources.schemas import LISTING_VERSION, STORE_ORDER
+from offermill.sources.tables import AppendTable
 
 # Both sites serve Vietnam, whose days begin seven hours before UTC's.
 LOCAL_UTC_OFFSET = 7
 
 
+class OfferStore:
+    """An append-only store: the records it started with, left where they are, plus appended batches."""
+
+    def __init__(self, initial: DataFrame, appended: AppendTable):
+        self.initial = initial
+        self.appended = appended
+
+    def read(self) -> DataFrame:
+        """All records stored so far."""
+        return self.initial.unionByName(self.appended.read())
+
+    def append(self, records: DataFrame, batch: str) -> None:
+        """Store records under the current time and new ids, greater than all earlier ones."""
+        last_id = self.read().agg(F.coalesce(F.max("record_id"), F.lit(0))).scalar()
+        stamps = {"record_id": last_id + 1 + F.monotonically_increasing_id(), "stored_at": F.current_timestamp()}
+        self.appended.append(records.withColumns(stamps), batch)
+
+
 def current_listings(store: DataFrame, *columns: Column | str) -> DataFrame:
     """Each ``url``'s latest record: its time, its id and ``columns``."""
     return keep_last(store.select("url", *STORE_ORDER, *columns), ["url"], STORE_ORDER)

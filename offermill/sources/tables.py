@@ -9,11 +9,11 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from offermill.operators.records import keep_last
-from offermill.sources.files import read_file_stream
+from offermill.sources.files import FOLDER_OPTIONS, read_file_stream
 from offermill.sources.folders import Folder
+from offermill.sources.schemas import column_names
 
 
 def new_batch_name() -> str:
@@ -34,13 +34,13 @@ class AppendTable:
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add a batch, unless one of that name is there already: replaying a write changes nothing."""
         if not self.has(batch):
-            columns = rows.select(*StructType.fromDDL(self.schema).names)
+            columns = rows.select(*column_names(self.schema))
             self.folder.publish(f"batch={batch}", columns.write.format(self.file_format).save)
 
     def read(self, batch: str | None = None) -> DataFrame:
         """One batch, or all batches that are complete now."""
         path = self.folder.path if batch is None else f"{self.folder.path}/batch={batch}"
-        return self.spark.read.load(path, self.file_format, self.schema, recursiveFileLookup=True)
+        return self.spark.read.load(path, self.file_format, self.schema, **FOLDER_OPTIONS)
 
     def has(self, batch: str) -> bool:
         """Whether that batch is complete."""

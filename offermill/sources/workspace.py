@@ -10,29 +10,12 @@ from offermill.functions.text import to_decimal
 from offermill.session import fresh_folder
 from offermill.sources import schemas
 from offermill.sources.inputs import Inputs
+from offermill.sources.stores import OfferStore
 from offermill.sources.tables import AppendTable, RevisedTable, SnapshotTable
 
 DEAD_LETTERS = "message_id bigint, stage string, payload string, reason string, rejected_at timestamp"
 
 
-class OfferStore:
-    """An append-only store: the records it started with, left where they are, plus appended batches."""
-
-    def __init__(self, initial: DataFrame, appended: AppendTable):
-        self.initial = initial
-        self.appended = appended
-
-    def read(self) -> DataFrame:
-        """All records stored so far."""
-        return self.initial.unionByName(self.appended.read())
-
-    def append(self, records: DataFrame, batch: str) -> None:
-        """Store records under the current time and new ids, greater than all earlier ones."""
-        last_id = self.read().agg(F.coalesce(F.max("record_id"), F.lit(0))).scalar()
-        stamps = {"record_id": last_id + 1 + F.monotonically_increasing_id(), "stored_at": F.current_timestamp()}
-        self.appended.append(records.withColumns(stamps), batch)
-
-
 class Workspace:
     """A folder that successive jobs share. Without a ``root`` it is a new one in the shared folder.
 

@@ -57,8 +57,7 @@ def receive(inbox: AppendTable, rows: DataFrame, batch: str, keys: Sequence[str]
     if inbox.batches():
         lowest, highest = rows.agg(F.min(keys[0]), F.max(keys[0])).first()
         known = inbox.read().where(F.col(keys[0]).between(lowest, highest))
-        fresh = fresh.join(known.select(*keys, F.lit(True).alias("_known")), list(keys), "left")
-        fresh = fresh.where(F.col("_known").isNull())
+        fresh = fresh.join(known, list(keys), "left_anti")
     inbox.append(fresh, batch)
     return inbox.read(batch)
 

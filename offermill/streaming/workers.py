@@ -4,6 +4,7 @@ A worker reads the table of queue messages or, with ``from_folder``, the task fo
 before it fills. A failing task becomes a dead letter and never stops the worker.
 """
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,9 +93,11 @@ def staged_crawl_restart(
     """
     inputs, workspace = Inputs.of(spark, data), Workspace(spark, out)
     seed_page_producer(spark, inputs, workspace.root, site=site)
-    for worker in (result_page_worker, listing_detail_worker):
-        worker(spark, inputs, workspace.root, site=site, from_folder=True, stop_before_commit=True)
-        worker(spark, inputs, workspace.root, site=site, from_folder=True)
+    for queue, worker in ((PAGES, result_page_worker), (LISTINGS, listing_detail_worker)):
+        # In two batches, the stop leaves both a batch to replay and work that has not begun.
+        in_halves = inputs.paced(math.ceil(len(workspace.queue(queue).read().inputFiles()) / 2))
+        worker(spark, in_halves, workspace.root, site=site, from_folder=True, stop_before_commit=True)
+        worker(spark, in_halves, workspace.root, site=site, from_folder=True)
     shown = ("title", "price", "area")
     appended = workspace.listings(inputs).appended.read().select(*LISTING_VERSION, *STORE_ORDER, *shown)
     versions = keep_first(appended, LISTING_VERSION, STORE_ORDER, F.count("*").alias("records"))

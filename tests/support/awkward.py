@@ -38,8 +38,10 @@ ADDRESSES = [
 PHONES = ["0000 000 001", "0000.000.001", "0000000002", "0000 000 ***", "00000000031", None]
 AREAS = [50.0, 50.5, 49.5, 50.5000004, 50.500002, 51.0, 70.1, 69.9, 70.0, 1.2, 0.0, None, math.inf, math.nan]
 PRICES = [2.0, 2.5, 1.0, 4.0, 4.5, 0.003, 900.0, 0.0, -1.0, None, None, None, math.inf, math.nan]
+BAD_PRICES = ["15 triệu/tháng", "1.200,5 tỷ", "5d tỷ", None]
 AD_TIMES = [None, 0, 1688144399999, 1688144400000, -5]
-BROKEN_JSON = ["", "null", "[]", "[1, 2]", "<html>", '{"ad": {', "{} x", "{}{}", "{}]", "{},1", "{'a': 1}", '{"a": NaN}']
+NO_OBJECTS = ["", "null", "[]", "[1, 2]", "<html>"]
+BROKEN_JSON = [*NO_OBJECTS, '{"ad": {', "{} x", "{}{}", "{}]", "{},1", "{'a': 1}", '{"a": NaN}']
 ODD_VALUES = [None, True, 0, -3, 7.5, "7", " 7.5 ", "70 m2", "", "1" * 19, 2**63, [], [[1], None], {}, {"a": {}}]
 
 
@@ -80,7 +82,9 @@ class _Maker(random.Random):
             "listing_store": [self.record() for _ in range(700)],
             "ad_store": [self.ad_record() for _ in range(160)],
             "log_lines": [self.log_line() | {"line_no": number} for number in range(1, 400)],
-            "pages": [{"html": self.often(self.detail_page() + "<div class='x ad'>b<a>c", None, "")} for _ in range(20)],
+            "pages": [
+                {"html": self.often(self.detail_page() + "<div class='x ad'>b<a>c", None, "")} for _ in range(20)
+            ],
         }
 
     def captures(self, urls, body):
@@ -103,7 +107,7 @@ class _Maker(random.Random):
         price = self.choice(["2,5 tỷ", "850 triệu", "40 triệu/m²", "Thỏa thuận", "1.200 tỷ", "\t2,\ttỷ", "", "0 triệu"])
         extra = self.choice(["~35,71 triệu/m²", "~2 tỷ~", "~850 nghìn/m²", "", None])
         parts = [
-            item("short_info", "Mức giá", self.often(price, price, "15 triệu/tháng", "1.200,5 tỷ", "5d tỷ", None), extra),
+            item("short_info", "Mức giá", self.often(price, price, *BAD_PRICES), extra),
             item("short_info", self.often("Mức giá ", "Mức giá", "Mức giá", None), "4 tỷ"),
             item("short_info", "Diện tích", self.often("50 m²", "1.200 m²", ",5m²", "1.200,5 m²", "1e3", None)),
             item("short_info", "Phòng ngủ", self.often("3 PN", "+2\nPN", "5+ PN", "٣", None, None)),
@@ -188,4 +192,5 @@ class _Maker(random.Random):
         status = self.skewed(["Fail", "Fail", "Fetch raw", " Already exist\t", "fail", ""])
         detail = self.choice([f": {HOST}{self.skewed(HREFS[::-1])} ", ": a - b", ":", ""])
         line = f"{time} - {self.often('nha_rieng', ' x', '', '-')} - {status}{detail}"
-        return {"log_id": self.skewed("abcdefghijklmnopqrst"), "line": self.often(line, "", time, f"{time} - Start", " - - - ")}
+        log_id = self.skewed("abcdefghijklmnopqrst")
+        return {"log_id": log_id, "line": self.often(line, "", time, f"{time} - Start", " - - - ")}

@@ -186,14 +186,15 @@ class BruteForce:
         return [record | {"records": 1} for record in self.html_ingest()]
 
     def repost_changes(self):
-        fields = "area description detail_location no_bedroom no_toilet phone_number price price_text published_by title"
+        numbers = ("area", "no_bedroom", "no_toilet", "price")
+        texts = ("description", "detail_location", "phone_number", "price_text", "published_by", "title")
 
         def rounded(value):
             return round(value, 6) if isinstance(value, float) else value
 
         for new in self.html_ingest():
             if old := self.latest("listing_store").get(new["url"]):
-                changed = [name for name in fields.split() if rounded(old[name]) != rounded(new[name])]
+                changed = [name for name in sorted(numbers + texts) if rounded(old[name]) != rounded(new[name])]
                 yield new | {
                     "previous_record_id": old["record_id"],
                     "old_price": old["price"],
@@ -215,7 +216,8 @@ class BruteForce:
     def price_normalize(self):
         for listing in self.price_slot_swap():
             price = rules.price(listing["price_raw"], listing["ext_raw"])
-            yield (dict.fromkeys(price) if price["reason"] else price) | {"url": listing["url"], "reason": price["reason"]}
+            values = dict.fromkeys(price) if price["reason"] else price
+            yield values | {"url": listing["url"], "reason": price["reason"]}
 
     def project_from_url(self):
         return [{"url": url, "project": rules.project(url)} for url in self.latest("detail_captures")]
@@ -226,7 +228,8 @@ class BruteForce:
                 items = rules.items(page, block)
                 for pos, (label, value, extra) in enumerate(items):
                     is_last = label is not None and all(later[0] != label for later in items[pos + 1 :])
-                    yield dict(url=url, block=block, pos=pos, label=label, fact_value=value, extra=extra, is_last=is_last)
+                    texts = {"label": label, "fact_value": value, "extra": extra}
+                    yield dict(url=url, block=block, pos=pos, is_last=is_last, **texts)
 
     def listing_validate(self):
         return [{"url": url, "reason": self.listing_reason(url)} for url in self.latest("detail_captures")]
@@ -353,7 +356,10 @@ class BruteForce:
         for row in target.values():
             subject, price = (rules.dig(row["doc"], "ad", name) for name in ("subject", "price"))
             is_whole = rules.is_json_integer(price) or isinstance(price, str) and re.fullmatch("[0-9]{1,18}", price)
-            yield row | {"subject": subject if isinstance(subject, str) else None, "price_vnd": int(price) if is_whole else None}
+            yield row | {
+                "subject": subject if isinstance(subject, str) else None,
+                "price_vnd": int(price) if is_whole else None,
+            }
 
     def ad_schema_profile(self):
         values = [
@@ -444,7 +450,8 @@ class BruteForce:
         for task in self.tasks("listings"):
             capture = self.latest("detail_captures").get(task["url"], {"status": None, "body": None})
             size = None if capture["body"] is None else len(capture["body"].encode())
-            yield task | {"status": capture["status"], "body_bytes": size, "reason": "no_response" if size is None else None}
+            reason = "no_response" if size is None else None
+            yield task | {"status": capture["status"], "body_bytes": size, "reason": reason}
 
     def ad_key_stamp(self):
         return self.documents(set(map(ad_version, self.tasks("ads"))))
@@ -557,7 +564,8 @@ class BruteForce:
         ]
         sightings = grouped(cards, "url", "published_date")
         for (page_url, seed, page), shown in grouped(cards, "page_url", "seed_url", "page").items():
-            places = [{(other["seed_url"], other["page"]) for other in sightings[key]} for key in set(map(version, shown))]
+            versions = set(map(version, shown))
+            places = [{(other["seed_url"], other["page"]) for other in sightings[key]} for key in versions]
             first_shown = sum(all(other != seed or number >= page for other, number in found) for found in places)
             yield shown[0] | {
                 "versions": len(places),
@@ -623,7 +631,8 @@ class BruteForce:
             urls[phone_key(record)].add(record["url"])
         for phone, phones in components(urls).items():
             listings = set().union(*(urls[member] for member in phones))
-            yield dict(phone_key=phone, network_key=min(phones), network_phones=len(phones), network_listings=len(listings))
+            sizes = {"network_phones": len(phones), "network_listings": len(listings)}
+            yield dict(phone_key=phone, network_key=min(phones), **sizes)
 
     def repeat_listing_index(self):
         firsts = [records[0] for records in self.stored_listings.values()]
@@ -636,7 +645,8 @@ class BruteForce:
         pairs = [(earlier, later, ratio) for earlier, later, ratio in pairs if earlier < later and 0.5 <= ratio <= 2]
         if not pairs:
             return []
-        touching = {month: [pair for pair in pairs if month in pair] for month in {m for pair in pairs for m in pair[:2]}}
+        all_months = {month for pair in pairs for month in pair[:2]}
+        touching = {month: [pair for pair in pairs if month in pair] for month in all_months}
         months = sorted(components(touching)[min(touching)])
         design = [[(month == later) - (month == earlier) for month in months[1:]] for earlier, later, _ in pairs]
         levels = [0, *np.linalg.lstsq(design, [math.log(ratio) for *_, ratio in pairs])[0]]

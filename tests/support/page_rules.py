@@ -186,4 +186,5 @@ def walk(value, numbered, path="$"):
 
 
 def json_type(value):
-    return {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}.get(type(value), "number")
+    names = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+    return names.get(type(value), "number")

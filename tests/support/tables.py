@@ -71,7 +71,8 @@ def rows_of(df):
 
 def tuples(df, *columns):
     """The rows as sorted tuples, nulls first."""
-    return sorted((tuple(row.values()) for row in rows_of(df.select(*columns or "*"))), key=_sort_key)
+    rows = (tuple(row.values()) for row in rows_of(df.select(*columns or "*")))
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
 def assert_same_rows(df, expected):
@@ -101,6 +102,8 @@ def _number(text):
 
 def _sort_key(row):
     def comparable(value):
-        return (math.isnan(value), 0 if math.isnan(value) else float(f"{value:.7g}")) if isinstance(value, float) else value
+        if not isinstance(value, float):
+            return value
+        return (True, 0) if math.isnan(value) else (False, float(f"{value:.7g}"))
 
-    return [(value is not None, comparable(value)) for value in row], [v for v in row if isinstance(v, float)]
+    return [(value is not None, comparable(value)) for value in row]

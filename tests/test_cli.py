@@ -64,6 +64,7 @@ def test_module_runs_a_job_on_a_text_file(tmp_path):
     (tmp_path / "seeds.txt").write_text(" first-seed\n\nfirst-seed\n")
     arguments = ["seed_scan", "--input", "start_url_lines=text:seeds.txt", "--out", "out"]
     environment = os.environ | {"PYTHONPATH": str(Path(offermill.__file__).parents[1])}
-    printed = subprocess.check_output([sys.executable, "-m", "offermill", *arguments], cwd=tmp_path, env=environment, text=True)
+    program = [sys.executable, "-m", "offermill"]
+    printed = subprocess.check_output([*program, *arguments], cwd=tmp_path, env=environment, text=True)
     assert "|first-seed|    2|" in printed
     assert list((tmp_path / "out" / "seed_scan").glob("snapshot=*/*.parquet"))

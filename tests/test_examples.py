@@ -82,7 +82,11 @@ def test_html_crawl_stores_one_full_record_and_accounts_for_the_rest(spark, tabl
     ]
     assert tuples(Workspace(spark, out).dead_letters().read(), "stage", "reason", "payload") == [
         ("cards", "missing_href", f'{{"page_url":"{SECTION}/p0","pos":3,"published_date":null}}'),
-        ("listings", "missing_title", f'{{"url":"{HOST}/untitled","published_date":null,"real_estate_type":"nha_rieng"}}'),
+        (
+            "listings",
+            "missing_title",
+            f'{{"url":"{HOST}/untitled","published_date":null,"real_estate_type":"nha_rieng"}}',
+        ),
         ("pages", "no_response", f"{SECTION}/p2"),
         ("pages", "unknown_category", "other/p0"),
         ("seeds", "no_response", "dead"),
@@ -118,7 +122,8 @@ def test_prices(spark, tables):
 @pytest.mark.parametrize(("dots", "areas"), [(False, [1.2, 70.5]), (True, [70.5, 1200.0, 1200.5])])
 def test_dots_group_thousands_only_on_request(spark, tables, dots, areas):
     texts = ("70,5 m²", "1.200 m²", "1.200,5 m²")
-    tables.add("detail_captures", *({"url": text, "body": detail_page(item("short_info", "Diện tích", text))} for text in texts))
+    pages = ({"url": text, "body": detail_page(item("short_info", "Diện tích", text))} for text in texts)
+    tables.add("detail_captures", *pages)
     records = detail_pages.listing_assemble(spark, tables.folder, site=ListingSite(dot_groups_thousands=dots))
     assert tuples(records, "area") == [(area,) for area in areas]
 

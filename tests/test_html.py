@@ -59,8 +59,9 @@ def test_fields_come_from_the_first_match_inside_even_if_it_lacks_the_attribute(
 
 
 def test_tag_soup_reads_as_with_the_standard_parser(spark):
+    endings = ("", " class=x", " class='y x' id=\"a>b\"", "/")
     pieces = [
-        *(f"<{tag}{rest}>" for tag in ("div", "SPAN", "br") for rest in ("", " class=x", " class='y x' id=\"a>b\"", "/")),
+        *(f"<{tag}{rest}>" for tag in ("div", "SPAN", "br") for rest in endings),
         *("</div>", "</span>", "</DIV >", "</b>", "a", " ", "&lt;", "1 < 2", "<!-- <div class=x> -->"),
         "<script>if (a<b) '</div>'</script>",
     ]

@@ -118,7 +118,8 @@ def test_ranges_are_whole_across_chunks_and_empty_when_reversed(spark):
 def test_neighbours_include_every_tie_and_weights_count_the_whole_band(spark, any_size):
     values = sorted({*(n / 10 for n in range(0, 300, 3)), *(12 + n * 2e-8 for n in range(20))})
     asked = [-5.0, 0.15, 11.5, 12.0, 12.0000002, 12.5, 12.500002, 99.0, 1e25]
-    candidates = spark.createDataFrame([("g", v, v, 2) for v in values], "group string, value double, payload double, weight long")
+    schema = "group string, value double, payload double, weight long"
+    candidates = spark.createDataFrame([("g", v, v, 2) for v in values], schema)
     subjects = spark.createDataFrame([*(("g", v) for v in asked), ("alone", 1.0)], "group string, value double")
     load = measure_keys(candidates, ["group"])
     near = grouped(rows_of(nearest_values(subjects, candidates, 3, load)), "value")

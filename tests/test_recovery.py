@@ -116,8 +116,10 @@ def test_producer_and_worker_store_what_the_api_crawl_stores(spark, awkward, out
     assert_right(workers.ad_detail_worker(spark, awkward, out, from_folder=True), awkward, "api_ingest")
 
 
-@pytest.mark.parametrize(("crawl", "store", "version"), [(html_ingest, "listings", LISTING_VERSION), (api_ingest, "ads", AD_VERSION)])
-def test_crawl_that_crashes_and_runs_again_stores_each_version_once(spark, awkward, out, despite_crashes, crawl, store, version):
+@pytest.mark.parametrize(
+    ("crawl", "store", "version"), [(html_ingest, "listings", LISTING_VERSION), (api_ingest, "ads", AD_VERSION)]
+)
+def test_crashed_and_repeated_crawl_stores_once(spark, awkward, out, despite_crashes, crawl, store, version):
     assert despite_crashes(crawl, spark, awkward, out).isEmpty()
     table = getattr(Workspace(spark, out), store)(Inputs(spark, awkward))
     assert_right(table.appended.read().select(*version), awkward, crawl.__name__)

@@ -17,7 +17,7 @@ from offermill.session import shared_folder
 from offermill.sources.files import read_lines
 from offermill.sources.workspace import Workspace
 from tests.support.expected import JOBS, assert_right, brute_force
-from tests.support.tables import assert_same_rows, tuples
+from tests.support.tables import assert_same_rows, rows_of, tuples
 
 
 def test_lines_keep_their_order_across_splits(spark, tmp_path, any_size):
@@ -32,7 +32,10 @@ def test_lines_keep_their_order_across_splits(spark, tmp_path, any_size):
     assert result == [(name, n, line) for name, lines in files.items() for n, line in enumerate(lines, start=1)]
 
 
-@pytest.mark.parametrize(("name", "table", "file"), [("html_ingest", "start_url_lines", "file_name"), ("crawl_report", "log_lines", "log_id")])
+@pytest.mark.parametrize(
+    ("name", "table", "file"),
+    [("html_ingest", "start_url_lines", "file_name"), ("crawl_report", "log_lines", "log_id")],
+)
 def test_text_files_give_the_same_result_as_the_table(spark, sample, tmp_path, name, table, file):
     for row in sorted(brute_force(sample).table(table), key=lambda row: row["line_no"]):
         with open(tmp_path / row[file], "a", encoding="utf-8") as text:
@@ -40,6 +43,19 @@ def test_text_files_give_the_same_result_as_the_table(spark, sample, tmp_path, n
     assert_right(JOBS[name](spark, Inputs(spark, sample, **{table: Source(str(tmp_path), "text")})), sample, name)
 
 
+def test_log_files_can_be_followed_as_text(spark, tmp_path):
+    (tmp_path / "a.log").write_bytes(b"05-Mar-23 08:00:00\r\n05-Mar-23 08:00:05 - x - Fetch raw: u\r\n")
+    sessions = JOBS["stream_worker_sessions"](spark, Inputs(spark, log_lines=Source(str(tmp_path), "text")))
+    assert tuples(sessions, "log_id", "n_lines", "fetched") == [("a.log", 2, 1)]
+
+
+def test_reports_and_streams_can_read_the_store_together_with_what_a_crawl_appended(spark, sample, out):
+    added = JOBS["html_ingest"](spark, sample, out).count()
+    both = Inputs(spark, listing_store=[Source(f"{sample}/listing_store.parquet"), Source(f"{out}/listings")])
+    assert JOBS["listing_version_history"](spark, both).count() == len(brute_force(sample).stored_listings) + added
+    assert JOBS["stream_price_changes"](spark, both).count() > JOBS["stream_price_changes"](spark, sample).count()
+
+
 def test_unreadable_json_captures_are_set_aside(spark, tables, tmp_path, out):
     good = {"capture_id": 1, "url": "u", "fetched_at": "2023-07-01T00:00:00Z", "status": 200, "body": "nhà"}
     broken = ['{"capture_id": 2, "url": "u", "fet', json.dumps(good | {"capture_id": 3, "status": "OK"})]
@@ -50,7 +66,8 @@ def test_unreadable_json_captures_are_set_aside(spark, tables, tmp_path, out):
     workspace = Workspace(spark, out)
     assert tuples(workspace.snapshot("responses").read(), "url", "status", "body") == [("u", 200, "nhà")]
     incomplete = '{"capture_id":4,"url":null,"fetched_at":null,"status":null,"body":null}'
-    assert tuples(workspace.snapshot("unreadable_captures").read()) == [(text,) for text in (*broken, incomplete)]
+    set_aside = workspace.snapshot("unreadable_captures").read()
+    assert tuples(set_aside) == [("detail", text) for text in (*broken, incomplete)]
     assert tuples(JOBS["project_from_url"](spark, inputs)) == [("u", None)]
 
 
@@ -86,7 +103,9 @@ def test_side_tables_list_what_the_results_count(spark, awkward, out):
     failing = workspace.snapshot("failing_listings").read().select(F.explode("failed_checks").alias("name"))
     assert tuples(failing.groupBy("name").count()) == tuples(scores)
     rejected = JOBS["listing_validate"](spark, awkward, out).dropna()
-    assert tuples(workspace.snapshot("quarantined_listings").read()) == tuples(rejected)
+    pages = brute_force(awkward).latest("detail_captures")
+    quarantined = workspace.snapshot("quarantined_pages").read()
+    assert_same_rows(quarantined, (pages[row["url"]] | row for row in rows_of(rejected)))
     crawl_report(spark, awkward, out)
     assert_right(workspace.snapshot("status_counts").read(), awkward, "status_counts")
     unknown = log_records(spark, awkward).dropna(subset="reason")
