@@ -42,13 +42,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = materialize(links)
     count = edges.count()
-    edges_per_task = int(links.sparkSession.conf.get(*EDGES_PER_TASK))
+    spark = links.sparkSession
+    cores, edges_per_task = spark.sparkContext.defaultParallelism, int(spark.conf.get(*EDGES_PER_TASK))
     schema = "node string, root string"
     while True:
         # Contracting each batch first leaves a node with one edge per batch, however many it had. The
         # sort makes a retried task form the same batches, and so send the same edges as its first attempt.
         combined = edges.sortWithinPartitions("node", "root").mapInArrow(contract_batches, schema)
-        dealt = combined.repartition(count // edges_per_task + 1, "node")
+        dealt = combined.repartition(max(cores, count // edges_per_task + 1), "node")
         stars = materialize(dealt.mapInArrow(contract_partition, schema))
         if _is_settled(stars):
             return stars

@@ -1,10 +1,9 @@
 """Where a job's input tables come from."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offermill.functions.json import to_json_object
@@ -58,53 +57,55 @@ class Inputs:
         return Inputs(self.spark, self.folder, files_per_batch=files_per_batch, **self._tables)
 
     def table(self, name: str) -> DataFrame:
-        """The table with its declared schema."""
-        return self._union(name, self._read)
+        """The table with its declared schema. Of captures, only the readable ones."""
+        return _readable(self._read(name, as_stream=False))
 
     def stream(self, name: str) -> DataFrame:
-        """The table as a stream of the files that arrive in its folders."""
-        return self._union(name, self._read_stream)
+        """The same rows as a stream of the files that arrive in the table's folders."""
+        return _readable(self._read(name, as_stream=True))
 
     def captures(self, name: str) -> DataFrame:
-        """The readable records of a capture table, spread out for parsing."""
-        readable = self._union(name, self._read_captures).where(_is_readable()).drop("_bad")
-        return use_all_cores(readable, "capture_id")
+        """A capture table, spread out for parsing."""
+        return use_all_cores(self.table(name), "capture_id")
 
     def unreadable_captures(self, name: str) -> DataFrame:
         """The ``payload`` of each record that does not parse or lacks its id, URL or time."""
-        fields = to_json_object(*schemas.column_names(schemas.CAPTURES))
-        records = self._union(name, self._read_captures).where(~_is_readable())
-        return records.select(F.coalesce("_bad", fields).alias("payload"))
+        return self._read(name, as_stream=False).where("is_damaged").select("payload")
 
-    def _union(self, name: str, read: Callable[[Location, str], DataFrame]) -> DataFrame:
+    def _read(self, name: str, as_stream: bool) -> DataFrame:
         if name in self._tables:
             given = self._tables[name]
         elif self.folder is not None:
             given = Source(f"{self.folder.rstrip('/')}/{name}.parquet")
         else:
             raise ValueError(f"this job reads {name}: give its location or a data folder")
+        schema = schemas.TABLES[name]
+        read = self._load_captures if schema == schemas.CAPTURES else self._load
         locations = given if isinstance(given, list) else [given]
-        return reduce(DataFrame.unionByName, (read(location, schemas.TABLES[name]) for location in locations))
+        return reduce(DataFrame.unionByName, (read(location, schema, as_stream) for location in locations))
 
-    def _read(self, location: Location, schema: str) -> DataFrame:
-        names = schemas.column_names(schema)
+    def _load(self, location: Location, schema: str, as_stream: bool) -> DataFrame:
+        spark, names, pace = self.spark, schemas.column_names(schema), self.files_per_batch
         if isinstance(location, DataFrame):
             return location.select(*names)
         if location.format == "text":
-            return read_lines(self.spark, location.path).toDF(*names)
-        return self.spark.read.load(location.path, location.format, schema).select(*names)
-
-    def _read_stream(self, location: Location, schema: str) -> DataFrame:
-        if isinstance(location, DataFrame):
-            return self._read(location, schema)
-        if location.format == "text":
-            return read_line_stream(self.spark, location.path, self.files_per_batch).toDF(*schemas.column_names(schema))
-        return read_file_stream(self.spark, location.path, location.format, schema, self.files_per_batch)
-
-    def _read_captures(self, location: Location, schema: str) -> DataFrame:
+            lines = read_line_stream(spark, location.path, pace) if as_stream else read_lines(spark, location.path)
+            return lines.toDF(*names)
+        if as_stream:
+            return read_file_stream(spark, location.path, location.format, schema, pace).select(*names)
+        return spark.read.load(location.path, location.format, schema).select(*names)
+
+    def _load_captures(self, location: Location, schema: str, as_stream: bool) -> DataFrame:
+        """Captures come from the fetcher and may be damaged, so they get ``is_damaged`` and their text."""
+        names = schemas.column_names(schema)
+        is_damaged = F.col("capture_id").isNull() | F.col("url").isNull() | F.col("fetched_at").isNull()
+        payload = to_json_object(*names)
         if isinstance(location, Source) and location.format == "json":
-            return self.spark.read.json(location.path, f"{schema}, _bad string", columnNameOfCorruptRecord="_bad")
-        return self._read(location, schema).withColumn("_bad", F.lit(None).cast("string"))
+            unparsed = self.spark.conf.get("spark.sql.columnNameOfCorruptRecord")
+            schema, payload = f"{schema}, {unparsed} string", F.coalesce(unparsed, payload)
+            is_damaged |= F.col(unparsed).isNotNull()
+        records = self._load(location, schema, as_stream)
+        return records.select(*names, is_damaged.alias("is_damaged"), payload.alias("payload"))
 
 
 Data = str | Inputs
@@ -120,6 +121,7 @@ def read_captures(spark: SparkSession, data: Data, name: str) -> DataFrame:
     return Inputs.of(spark, data).captures(name)
 
 
-def _is_readable() -> Column:
-    identified = F.col("capture_id").isNotNull() & F.col("url").isNotNull() & F.col("fetched_at").isNotNull()
-    return identified & F.col("_bad").isNull()
+def _readable(records: DataFrame) -> DataFrame:
+    if "is_damaged" not in records.columns:
+        return records
+    return records.where(~F.col("is_damaged")).drop("is_damaged", "payload")

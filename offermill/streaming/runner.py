@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offermill.session import setting, shuffle_partitions
 from offermill.sources.tables import AppendTable
 from offermill.sources.workspace import Workspace
 
@@ -77,5 +78,10 @@ def maintain(totals: DataFrame, keys: Sequence[str], workspace: Workspace, name:
         else:
             table.revise(rows, batch)
 
-    drain(totals, workspace.checkpoint(name), revise, mode="update")
+    # Every partition of the state commits files in every batch. The state is small, so one wave of
+    # tasks is enough, however many partitions the session needs for its large shuffles.
+    spark = workspace.spark
+    partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    with setting(spark, "spark.sql.shuffle.partitions", partitions):
+        drain(totals, workspace.checkpoint(name), revise, mode="update")
     return table.read()

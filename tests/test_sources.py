@@ -13,7 +13,7 @@ from offermill.plans.archive import html_snapshot_scan
 from offermill.plans.listing_store import listing_store_compact, listing_store_quality
 from offermill.plans.logs import crawl_report, log_records
 from offermill.plans.queues import outcome_log
-from offermill.session import shared_folder
+from offermill.session import setting, shared_folder
 from offermill.sources.files import read_lines
 from offermill.sources.workspace import Workspace
 from tests.support.expected import JOBS, assert_right, brute_force
@@ -24,11 +24,8 @@ def test_lines_keep_their_order_across_splits(spark, tmp_path, any_size):
     files = {"a+b c.log": [f"dòng {n % 7}" * (n % 3) for n in range(3000)], "short.log": ["", "x"]}
     for name, lines in files.items():
         (tmp_path / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
-    try:
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 2000):
         result = tuples(read_lines(spark, str(tmp_path)))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert result == [(name, n, line) for name, lines in files.items() for n, line in enumerate(lines, start=1)]
 
 
@@ -69,6 +66,7 @@ def test_unreadable_json_captures_are_set_aside(spark, tables, tmp_path, out):
     set_aside = workspace.snapshot("unreadable_captures").read()
     assert tuples(set_aside) == [("detail", text) for text in (*broken, incomplete)]
     assert tuples(JOBS["project_from_url"](spark, inputs)) == [("u", None)]
+    assert set(tuples(JOBS["stream_fetch_health"](spark, inputs), "fetches")) == {(1,)}
 
 
 def test_write_that_fails_midway_leaves_both_kinds_of_table_as_they_were(spark, out):
