@@ -47,7 +47,8 @@ def measure_keys(df: DataFrame, keys: Sequence[str]) -> KeyLoad:
     buckets = max(256, 8 * partitions)
     counts = dict(df.groupBy(_bucket(keys, buckets)).count().collect())
     rows = sum(counts.values())
-    limit = max(int(spark.conf.get(*HOT_KEY_ROWS)), 4 * rows // buckets)
+    # Half an average partition, which is at least four average buckets.
+    limit = max(int(spark.conf.get(*HOT_KEY_ROWS)), rows // (2 * partitions), 1)
     hot = {bucket: count for bucket, count in counts.items() if count > limit}
     splits = min(4 * partitions, 4 * sum(hot.values()) // limit)
     return KeyLoad(tuple(keys), rows, buckets, tuple(sorted(hot)), splits)
