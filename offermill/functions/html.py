@@ -5,34 +5,18 @@ so this one step runs in Python, on Arrow batches. It returns raw strings only:
 validation are Spark expressions.
 """
 
-import re
-import sys
-from bisect import bisect_left, bisect_right
-from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
-from html import unescape
 
+import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-# HTML elements that have no end tag.
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-
-_TAG_BODY = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+)[^>=]*+)*+"""
-_RAW_TEXT = "|".join(
-    rf"[sS](?i:{tag[1:]})(?=[\s/>]){_TAG_BODY}(?<!/)>(?:[^<]++|<(?!/(?i:{tag})\s*>))*+" for tag in ("script", "style")
-)
-# A comment, a script or style, a tag (the only thing captured), a cut-off tag, or a declaration.
-_MARKUP = re.compile(
-    rf"<(?:!--.*?(?:-->|\Z)|{_RAW_TEXT}|(/?[a-zA-Z]{_TAG_BODY})>|[a-zA-Z].*|[!?/][^>]*+>?)", re.DOTALL
-)
-_TAG_NAME = re.compile(r"/?([^\s/]+)")
-_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+from offermill.functions.html_batch import PageBatch, ranges
+from offermill.session import ship_with_tasks
 
 
 @dataclass(frozen=True)
@@ -67,12 +51,6 @@ class Selector:
         one = T.StructType(members) if members else T.StringType()
         return T.ArrayType(one) if self.many else one
 
-    def flattened(self) -> Iterator["Selector"]:
-        """This selector and all selectors below it."""
-        yield self
-        for inner in self.fields.values():
-            yield from inner.flattened()
-
 
 Profile = Mapping[str, Selector]
 
@@ -92,93 +70,46 @@ def select_elements(html: Column, profile: Profile) -> Column:
     styles hold neither text nor elements. An end tag closes everything back to its start tag, a stray
     one is ignored, and the end of the page closes the rest.
     """
-    page = Selector(fields=dict(profile))
-    result_type = page.spark_type()
+    result_type = Selector(fields=profile).spark_type()
 
     @F.arrow_udf(result_type)
     def select_elements(bodies: pa.Array) -> pa.Array:
-        tags = _Tags(page)
-        return pa.array([_Page(body.as_py() or "", tags).value(page) for body in bodies], to_arrow_type(result_type))
+        return _read_pages(bodies, profile).cast(to_arrow_type(result_type))
 
-    return select_elements(html)
+    return select_elements(F.make_valid_utf8(html))
 
 
-class _Tags(dict):
-    """Maps a tag's source to its name, effect on nesting (1, 0 or -1), attributes and matching selectors' ids.
+def _read_pages(bodies: pa.Array, profile: Profile) -> pa.Array:
+    pages = PageBatch(bodies)
+    values = [_read_between(pages, selector, pages.bounds[:-1], pages.bounds[1:]) for selector in profile.values()]
+    return pa.StructArray.from_arrays(values, list(profile))
+
+
+def _read_between(pages: PageBatch, selector: Selector, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
+    """What a selector finds in each of several ranges of tags."""
+    longest_class = max(selector.css_class.split(), key=len, default="")
+    elements, attributes = pages.find(selector.tag, longest_class, selector.accepts)
+    first, after_last = np.searchsorted(elements, starts), np.searchsorted(elements, np.maximum(starts, stops))
+    offsets, picked = ranges(first, after_last if selector.many else np.minimum(after_last, first + 1))
+    values = _read_elements(pages, selector, elements[picked], attributes[picked])
+    if selector.many:
+        return pa.LargeListArray.from_arrays(offsets, values)
+    return values.take(pa.array(offsets[:-1], mask=first == after_last))
+
+
+def _read_elements(pages: PageBatch, selector: Selector, elements: np.ndarray, attributes: np.ndarray) -> pa.Array:
+    """The fields, the attribute or the text of each element."""
+
+    def read_field(inner: Selector) -> pa.Array:
+        if inner.tag is None:
+            return _read_elements(pages, inner, elements, attributes)
+        return _read_between(pages, inner, elements + 1, pages.ends(elements))
+
+    if selector.fields:
+        return pa.StructArray.from_arrays(map(read_field, selector.fields.values()), list(selector.fields))
+    if selector.attribute:
+        return pa.array([each.get(selector.attribute) for each in attributes], pa.large_string())
+    return pages.texts(elements)
 
-    The pages of a site repeat the same few tags, so each spelling is decoded once per batch.
-    """
 
-    def __init__(self, page: Selector):
-        super().__init__({None: ("", 0, {}, ())})
-        self.selectors_by_tag = defaultdict(dict)
-        for selector in page.flattened():
-            self.selectors_by_tag[(selector.tag or "").lower()][id(selector)] = selector
-
-    def __missing__(self, source: str) -> tuple:
-        self[source] = self._decode(source)
-        return self[source]
-
-    def _decode(self, source: str) -> tuple:
-        found = _TAG_NAME.match(source)
-        name, attributes = found[1].lower(), {}
-        selectors = self.selectors_by_tag[name]
-        if source.startswith("/"):
-            return name, -1, attributes, ()
-        if selectors or source.endswith("/"):
-            for found in _ATTRIBUTE.finditer(source, found.end()):
-                attributes[found[1].lower()] = unescape(found[2] or found[3] or found[4] or "")
-        is_void = name in VOID_TAGS or source.endswith("/", found.end())
-        ids = [key for key, selector in selectors.items() if selector.accepts(attributes)]
-        return name, 0 if is_void else 1, attributes, ids
-
-
-class _Page:
-    """A page as its sequence of tags. There is no tree: an element is the number of its start tag."""
-
-    def __init__(self, html: str, known: _Tags):
-        pieces = _MARKUP.split(html)
-        self.tags = list(map(known.__getitem__, pieces[1::2]))
-        self.text_after = pieces[2::2]
-        self.ends = ends = [len(self.tags)] * (len(self.tags) + 1)
-        self.matches = matches = defaultdict(list)
-        # The stack holds, for each open element, the list of open elements that have its name.
-        stack, open_by_name = [], defaultdict(list)
-        for number, (name, nesting, _, selector_ids) in enumerate(self.tags):
-            if nesting > 0:
-                namesakes = open_by_name[name]
-                namesakes.append(number)
-                stack.append(namesakes)
-            elif nesting == 0:
-                ends[number] = number
-            elif namesakes := open_by_name[name]:
-                while (innermost := stack.pop()) is not namesakes:
-                    ends[innermost.pop()] = number
-                ends[namesakes.pop()] = number
-            if selector_ids:
-                for key in selector_ids:
-                    matches[key].append(number)
-
-    def value(self, selector: Selector, element: int = -1) -> dict | str | None:
-        """What ``selector`` reads from an element; -1 is the whole page."""
-        end = self.ends[element]
-        if not selector.fields:
-            if selector.attribute:
-                return self.tags[element][2].get(selector.attribute)
-            text = "".join(self.text_after[element:end])
-            return "".join(map(unescape, self.text_after[element:end])) if "&" in text else text
-        values = {}
-        for name, inner in selector.fields.items():
-            found = self.matches[id(inner)]
-            first = bisect_right(found, element)
-            if inner.many:
-                values[name] = [self.value(inner, match) for match in found[first : bisect_left(found, end)]]
-            elif first < len(found) and found[first] < end:
-                values[name] = self.value(inner, found[first])
-            elif inner.tag is None:
-                values[name] = self.value(inner, element)
-        return values
-
-
-# Send this module's code along with the function, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)

@@ -6,16 +6,16 @@ batches. The documents must be valid JSON, as those of the ad store are.
 """
 
 import json
-import sys
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from offermill.session import ship_with_tasks
+
 _JSON_TYPES = {
     dict: "object",
     list: "array",
@@ -79,5 +79,4 @@ def _values(text: str, element_path: str) -> Iterator[tuple[str, str, object]]:
             yield path, kind, value
 
 
-# Send this module's code along with the functions, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)

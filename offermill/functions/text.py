@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 # Every Unicode white-space character; the last one is U+3000.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
-# Spark's casts also accept '5d', '1e3' and 'NaN', so numbers are checked against these first.
-_INTEGER = r"^[+-]?[0-9]{1,9}\z"
-_DECIMAL = r"^[+-]?([0-9]++(\.[0-9]*+)?|\.[0-9]++)\z"
+# Spark's casts also accept '5d', '1e3' and 'NaN', so numbers must match these first.
+_PADDING = r"[\p{IsWhite_Space}\x1c-\x1f]*+"
+_INTEGER = rf"^{_PADDING}([+-]?[0-9]{{1,9}}){_PADDING}\z"
+_DECIMAL = rf"^{_PADDING}([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)){_PADDING}\z"
 
 
 def strip(text: Column | str, characters: str = WHITE_SPACE) -> Column:
@@ -18,16 +19,19 @@ def strip(text: Column | str, characters: str = WHITE_SPACE) -> Column:
     return F.btrim(text, F.lit(characters))
 
 
+def first_capture(text: Column | str, pattern: str) -> Column:
+    """The first group of the pattern's first match; null, not empty, without a match."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)
+
+
 def to_integer(text: Column | str) -> Column:
     """An optional sign and one to nine digits, ignoring white space around them; otherwise null."""
-    bare = strip(text)
-    return F.when(bare.rlike(_INTEGER), bare.try_cast("int"))
+    return first_capture(text, _INTEGER).cast("int")
 
 
 def to_decimal(text: Column | str) -> Column:
     """An optional sign, digits and at most one point, ignoring white space around them; otherwise null."""
-    bare = strip(text)
-    return F.when(bare.rlike(_DECIMAL), bare.try_cast("double"))
+    return first_capture(text, _DECIMAL).cast("double")
 
 
 def non_empty(text: Column) -> Column:

@@ -1,12 +1,12 @@
 """The step of connected components that runs inside a task: merging the edges it holds into stars."""
 
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
+
+from offermill.session import ship_with_tasks
 
 
 def contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -37,5 +37,4 @@ def _stars(edges: pa.Table) -> pa.Table:
     return pa.table({"node": names.take(moved), "root": names.take(root[moved])})
 
 
-# Send this module's code along with the functions, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)

@@ -16,6 +16,8 @@ TEXT_OF_FIRST_P = {
     "<p></p>": "",
     "<p/>a": "",
     "<p id=a/>b": "b",
+    "<p id=a />b": "",
+    '<p a=b="c d=">">e': "e",
     "<div><p>a<b>b</div>c": "ab",
     "<p>a</i></br>b</p>": "ab",
     "<p>a<p>b</p>c": "abc",
@@ -75,6 +77,23 @@ def test_tag_soup_reads_as_with_the_standard_parser(spark):
     assert read(spark, pages, {"divs": Selector("div", "x", many=True, fields=inner)}) == expected
 
 
+def test_no_page_reaches_into_the_next_one_of_its_batch(spark):
+    pages = ["<p>a", "b</p>", "<p>c<!-- ", "<p>d-->", "<p title='", "'>e", "<script>", "f<p>g"]
+    texts = ["a", None, "c", "d-->", None, None, None, "g"]
+    assert [page["p"] for page in read(spark, pages * 50, {"p": Selector("p")})] == texts * 50
+
+
+def test_bytes_that_are_not_utf8_become_replacement_characters(spark):
+    html = F.lit(b"<p title='\xff'>a\xc3</p>").cast("string")
+    profile = {"text": Selector("p"), "title": Selector("p", attribute="title")}
+    page = spark.range(1).select(select_elements(html, profile).alias("page"))
+    assert rows_of(page) == [{"page": {"text": "a\ufffd", "title": "\ufffd"}}]
+
+
+def test_only_the_first_of_many_nested_matches_is_read(spark):
+    assert read(spark, ["<p>a" * 200_000], {"p": Selector("p")}) == [{"p": "a" * 200_000}]
+
+
 @pytest.mark.parametrize("filler", ["<li></i>", "< ", "<a b='", "<!-"])
 def test_long_hostile_pages_are_read_to_their_end(spark, filler):
     assert read(spark, [filler * 200_000 + "'><p>end"], {"p": Selector("p")}) == [{"p": "end"}]
