@@ -14,6 +14,7 @@ from offermill.functions.json import (
     string_at,
     to_json_object,
     value_at,
+    with_json,
     with_json_object,
 )
 from offermill.functions.text import fill_template
@@ -99,8 +100,8 @@ def gate_ads(captures: DataFrame) -> DataFrame:
     return with_json_object(captures, "document", F.col("body")).withColumn("reason", reason)
 
 
-def ad_responses(captures: DataFrame) -> DataFrame:
-    """Each captured ``url`` with its ``reason`` or its ``content``.
+def with_content(captures: DataFrame) -> DataFrame:
+    """Add each capture's ``reason`` or its ``content``.
 
     The content is the body as it came, unless that has top-level keys of its own, which are taken out.
     """
@@ -108,7 +109,12 @@ def ad_responses(captures: DataFrame) -> DataFrame:
     has_own_key = F.coalesce(*(value_at(document, f"$.{name}") for name in AD_VERSION)).isNotNull()
     without_key = F.to_json(F.map_filter(members(document), lambda name, _: ~name.isin(*AD_VERSION)))
     content = F.when(F.col("reason").isNotNull(), None).when(has_own_key, without_key).otherwise(F.col("body"))
-    return latest(gate_ads(captures), content.alias("content"), "reason")
+    return gate_ads(captures).withColumn("content", content)
+
+
+def ad_responses(captures: DataFrame) -> DataFrame:
+    """Each captured ``url`` with its ``reason`` or its ``content``."""
+    return latest(with_content(captures), "content", "reason")
 
 
 def stamp_documents(answered_tasks: DataFrame) -> DataFrame:
@@ -122,7 +128,7 @@ def stamp_documents(answered_tasks: DataFrame) -> DataFrame:
 
 def describe_documents(ads: DataFrame) -> DataFrame:
     """Stored ads with the key, top-level names and subject that their documents really hold."""
-    return with_json_object(ads, "document", F.col("doc")).select(
+    return with_json(ads, "document", "doc").select(
         *AD_VERSION,
         "doc",
         *(value.alias(f"doc_{name}") for name, value in ad_key(F.col("document")).items()),

@@ -6,9 +6,10 @@ bytes, so they are parsed where they are read and only the extracted columns are
 Failures travel in a ``reason`` column, null for a good row. An earlier reason is never overwritten.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from offermill.functions.dates import day_of
 from offermill.functions.html import Profile, select_elements
 from offermill.operators.records import keep_last
 from offermill.operators.skew import KeyLoad, lookup
@@ -35,7 +36,22 @@ def parse_pages(captures: DataFrame, profile: Profile) -> DataFrame:
 
 def latest(captures: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per ``url``, with ``columns`` evaluated on its latest capture."""
-    return keep_last(captures.select("url", *FETCH_ORDER, *columns), ["url"], FETCH_ORDER).drop(*FETCH_ORDER)
+    attempts = captures.select("url", *FETCH_ORDER, *columns)
+    return keep_last(attempts, ["url"], FETCH_ORDER, join_follows=True).drop(*FETCH_ORDER)
+
+
+def responses_by_day(requests: DataFrame, captures: DataFrame, *columns: str) -> DataFrame:
+    """For each ``url`` and UTC ``day`` of ``requests``, the response as of that day's end: ``columns`` and ``reason``."""
+    key = ["url", "day"]
+    response = F.struct(*columns, "reason").alias("response")
+    attempts = captures.select("url", day_of("fetched_at").alias("day"), *FETCH_ORDER, response)
+    timeline = attempts.unionByName(requests.select(*key), allowMissingColumns=True)
+    days = keep_last(timeline, key, FETCH_ORDER, F.bool_or(F.col("capture_id").isNull()).alias("is_requested"))
+    # A URL now has one row per day, however often it was fetched or asked for.
+    known = F.last("response", ignorenulls=True).over(Window.partitionBy("url").orderBy("day"))
+    reason = F.when(F.col("response").isNull(), NO_RESPONSE).otherwise(F.col("response.reason"))
+    answered = days.withColumn("response", known).where("is_requested")
+    return answered.select(*key, *(f"response.{name}" for name in columns), reason.alias("reason"))
 
 
 def attach_responses(tasks: DataFrame, responses: DataFrame, load: KeyLoad | None = None) -> DataFrame:

@@ -47,11 +47,15 @@ def result_pages(captures: DataFrame, site: ListingSite) -> DataFrame:
     )
 
 
-def probe_seeds(distinct_seeds: DataFrame, captures: DataFrame, site: ListingSite) -> DataFrame:
+def first_pages(pages: DataFrame) -> DataFrame:
+    """The pages or captures that can answer a probe."""
+    return pages.where(F.col("url").endswith("/p0"))
+
+
+def probe_seeds(distinct_seeds: DataFrame, pages: DataFrame) -> DataFrame:
     """Add each seed's ``probe_url`` and either the ``max_page`` that its pager shows or a ``reason``."""
-    first_pages = result_pages(captures.where(F.col("url").endswith("/p0")), site)
     probes = distinct_seeds.withColumn("url", page_url(F.lit(0)))
-    probed = attach_responses(probes, first_pages.select("url", "max_page", "reason"))
+    probed = attach_responses(probes, first_pages(pages).select("url", "max_page", "reason"))
     reason = F.coalesce("reason", F.when(F.col("max_page").isNull(), "bad_pagination"))
     return probed.withColumn("reason", reason).withColumnRenamed("url", "probe_url")
 

@@ -6,8 +6,9 @@ nothing is lost or added twice.
 """
 
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offermill.config import AdApi, ListingSite
@@ -15,7 +16,7 @@ from offermill.crawl import sections
 from offermill.crawl.listings import TASK_FIELDS
 from offermill.crawl.responses import accepted, attach_responses
 from offermill.crawl.tasks import LISTINGS, PAGES, decode_tasks
-from offermill.crawl.versions import fetch_ads, fetch_listings, unseen
+from offermill.crawl.versions import fetch_ads, fetch_listings, new_versions, unseen
 from offermill.crawl.walks import card_failures
 from offermill.functions.json import to_json_object
 from offermill.operators.skew import lookup, measure_keys, prune
@@ -49,20 +50,14 @@ def store_listing_messages(
     messages: DataFrame, batch: str, inputs: Inputs, workspace: Workspace, site: ListingSite
 ) -> None:
     """Store each new version that ``messages`` name, once, and dead-letter every message that fails."""
-
-    def fetch(tasks: DataFrame) -> DataFrame:
-        versions = tasks.groupBy(*LISTING_VERSION).agg(F.min("real_estate_type").alias("real_estate_type"))
-        return fetch_listings(versions, inputs.captures("detail_captures"), site)
-
-    _store(messages, batch, workspace, workspace.listings(inputs), LISTING_VERSION, fetch)
+    fetch = partial(fetch_listings, captures=inputs.captures("detail_captures"), site=site)
+    category = F.min("real_estate_type").alias("real_estate_type")
+    _store(messages, batch, workspace, workspace.listings(inputs), LISTING_VERSION, fetch, category)
 
 
 def store_ad_messages(messages: DataFrame, batch: str, inputs: Inputs, workspace: Workspace, api: AdApi) -> None:
     """Store each new version that ``messages`` name, once, and dead-letter every message that fails."""
-
-    def fetch(tasks: DataFrame) -> DataFrame:
-        return fetch_ads(tasks.select(*AD_VERSION).distinct(), inputs.captures("api_ad_captures"), api)
-
+    fetch = partial(fetch_ads, captures=inputs.captures("api_ad_captures"), api=api)
     _store(messages, batch, workspace, workspace.ads(inputs), AD_VERSION, fetch)
 
 
@@ -73,13 +68,14 @@ def _store(
     store: OfferStore,
     version: tuple[str, str],
     fetch: Callable[[DataFrame], DataFrame],
+    *task_fields: Column,
 ) -> None:
     if store.appended.has(batch):
         return
     offer, posting = version
     tasks = materialize(decode_tasks(messages))
     load = measure_keys(tasks, [offer])
-    fetched = materialize(fetch(unseen(accepted(tasks), store.read(), version, load)))
+    fetched = materialize(fetch(new_versions(accepted(tasks), store.read(), version, *task_fields, load=load)))
     verdicts = fetched.where(F.col("reason").isNotNull()).select(offer, F.struct(posting).alias("posting"), "reason")
     failed = lookup(accepted(tasks).withColumn("posting", F.struct(posting)), verdicts, [offer, "posting"], load=load)
     workspace.reject(batch, *(failures_of(rows, F.col("queue_name"), F.col("body")) for rows in (tasks, failed)))

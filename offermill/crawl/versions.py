@@ -6,17 +6,33 @@ it is next queued.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offermill.config import AdApi, ListingSite
 from offermill.crawl.ads import ad_responses, ad_url, stamp_documents
 from offermill.crawl.listings import listing_records
 from offermill.crawl.responses import attach_responses
+from offermill.operators.records import hash_led
 from offermill.operators.skew import KeyLoad, lookup, measure_keys, prune
 from offermill.session import materialize
 
 
+def new_versions(
+    candidates: DataFrame, store: DataFrame, version: tuple[str, str], *totals: Column, load: KeyLoad | None = None
+) -> DataFrame:
+    """One row per version that is not stored, with ``totals`` over its candidates.
+
+    Candidates and stored keys meet in one grouping, which needs no join and shrinks a hot version before
+    the shuffle. Without the ``load`` of the version's first column, ``candidates`` is measured first.
+    """
+    load = load or measure_keys(candidates, version[:1])
+    stored = prune(store, candidates, load).select(*version, F.lit(True).alias("_stored"))
+    both = candidates.unionByName(stored, allowMissingColumns=True)
+    versions = both.groupBy(*hash_led(version)).agg(F.max("_stored").alias("_stored"), *totals)
+    return versions.where(F.col("_stored").isNull()).drop("_key_hash", "_stored")
+
+
 def unseen(
     candidates: DataFrame, store: DataFrame, version: tuple[str, str], load: KeyLoad | None = None
 ) -> DataFrame:

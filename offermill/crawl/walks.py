@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from offermill.config import AdApi, ListingSite
 from offermill.crawl import ads, sections
-from offermill.crawl.listings import TASK_FIELDS
 from offermill.crawl.responses import accepted, attach_responses
 from offermill.crawl.tasks import PAGES
+from offermill.crawl.versions import new_versions
 from offermill.functions.json import to_json_object
-from offermill.operators.records import keep_first
 from offermill.session import materialize
 from offermill.sources.inputs import Inputs
-from offermill.sources.schemas import LISTING_VERSION
+from offermill.sources.schemas import AD_VERSION, LISTING_VERSION
 from offermill.sources.workspace import failures_of
 
 
@@ -20,16 +19,17 @@ class SectionWalk:
     """The walk through all result pages: ``seeds``, ``pages`` and ``cards``, each row with its reason."""
 
     def __init__(self, inputs: Inputs, site: ListingSite):
-        self.seeds = materialize(probed_seeds(inputs, site))
+        responses = materialize(sections.result_pages(inputs.captures("result_captures"), site))
+        self.seeds = sections.probe_seeds(sections.seeds(inputs.table("start_url_lines")), responses)
         wanted = sections.with_category(sections.section_pages(self.seeds), site)
-        responses = sections.result_pages(inputs.captures("result_captures"), site)
         self.pages = materialize(attach_responses(wanted, responses))
         self.cards = sections.explode_cards(self.pages, site)
 
-    def versions(self) -> DataFrame:
-        """One listing task per version shown, with the category of the first page that shows it."""
-        shown = accepted(self.cards).select(*TASK_FIELDS, "seed_url", "page")
-        return keep_first(shown, LISTING_VERSION, ["seed_url", "page"]).select(*TASK_FIELDS)
+    def new_tasks(self, store: DataFrame) -> DataFrame:
+        """One listing task per version that is shown and not stored, with the category of its first page."""
+        first_page = F.min(F.struct("seed_url", "page", "real_estate_type"))
+        category = first_page["real_estate_type"].alias("real_estate_type")
+        return new_versions(accepted(self.cards), store, LISTING_VERSION, category)
 
     def failures(self) -> list[DataFrame]:
         """The dead letters of the three levels."""
@@ -50,6 +50,10 @@ class ListWalk:
         self.pages = materialize(attach_responses(wanted, responses.withColumnRenamed("total", "page_total")))
         self.entries = ads.explode_entries(self.pages)
 
+    def new_tasks(self, store: DataFrame) -> DataFrame:
+        """One ad task per version that is listed and not stored."""
+        return new_versions(accepted(self.entries), store, AD_VERSION)
+
     def failures(self) -> list[DataFrame]:
         """The dead letters of the three levels."""
         return [
@@ -60,9 +64,9 @@ class ListWalk:
 
 
 def probed_seeds(inputs: Inputs, site: ListingSite) -> DataFrame:
-    """The distinct seeds, each with its last page number or a reason."""
-    seeds = sections.seeds(inputs.table("start_url_lines"))
-    return sections.probe_seeds(seeds, inputs.captures("result_captures"), site)
+    """The distinct seeds, each with its last page number or a reason. Only first pages are parsed."""
+    responses = sections.result_pages(sections.first_pages(inputs.captures("result_captures")), site)
+    return sections.probe_seeds(sections.seeds(inputs.table("start_url_lines")), responses)
 
 
 def card_failures(cards: DataFrame) -> DataFrame:

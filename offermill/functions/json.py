@@ -10,21 +10,24 @@ from pyspark.sql import functions as F
 from offermill.functions.columns import evaluated_once
 
 
-def with_json_object(df: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add column ``name``: the text as a variant if it is exactly one JSON object, else null.
+def with_json(df: DataFrame, name: str, text: Column | str) -> DataFrame:
+    """Add column ``name``: the first JSON value of the text as a variant, or null. Enough for text checked before.
 
     Of a repeated name the last counts; Spark offers that only as a session setting, which this turns on.
     """
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return df.withColumn(name, evaluated_once(F.try_parse_json(text)))
+
+
+def with_json_object(df: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add column ``name``: the text as a variant if it is exactly one JSON object, else null."""
     # Spark stops reading after the first value. Put in an array in front of its own hash, a text with
     # anything after that value either fails to parse or displaces the hash.
     seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    parsed = F.when(text.rlike(r"^\s*\{"), F.try_parse_json(sealed))
+    opens_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+    sealed = F.when(opens_object, F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
     intact = F.try_variant_get(name, "$[1]", "bigint") == seal
-    return df.withColumn(name, evaluated_once(parsed)).withColumn(
-        name, evaluated_once(F.when(intact, value_at(name, "$[0]")))
-    )
+    return with_json(df, name, sealed).withColumn(name, evaluated_once(F.when(intact, value_at(name, "$[0]"))))
 
 
 def value_at(document: Column | str, path: str) -> Column:
@@ -37,31 +40,24 @@ def array_at(document: Column | str, path: str) -> Column:
     return F.try_variant_get(document, path, "array<variant>")
 
 
-def as_string(value: Column) -> Column:
-    """A JSON string; null for any other type."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+def string_at(document: Column | str, path: str) -> Column:
+    """The JSON string at ``path``; null if it is absent or of another type."""
+    # Any value can be cast to a string, but only a string to bytes.
+    return F.try_variant_get(document, path, "binary").cast("string")
 
 
-def as_integer(value: Column) -> Column:
-    """A JSON number that fits 64 bits and has neither point nor exponent; otherwise null."""
+def integer_at(document: Column | str, path: str) -> Column:
+    """The JSON number at ``path`` if it fits 64 bits and has neither point nor exponent; otherwise null."""
+    value = value_at(document, path)
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
 
 
-def as_number(value: Column) -> Column:
-    """Any JSON number, as a double; null for any other type."""
+def number_at(document: Column | str, path: str) -> Column:
+    """Any JSON number at ``path``, as a double; null if it is absent or of another type."""
+    value = value_at(document, path)
     return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
 
 
-def string_at(document: Column | str, path: str) -> Column:
-    """The JSON string at ``path``; null if it is absent or of another type."""
-    return as_string(value_at(document, path))
-
-
-def integer_at(document: Column | str, path: str) -> Column:
-    """The JSON integer at ``path``; null if it is absent or of another type."""
-    return as_integer(value_at(document, path))
-
-
 def members(document: Column) -> Column:
     """An object's names and values as a map; null for any other type."""
     return document.try_cast("map<string,variant>")

@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from offermill.functions.json import array_at, as_integer, as_number, as_string, string_at, value_at
-from offermill.functions.text import non_empty, to_decimal
+from offermill.functions.json import array_at, integer_at, number_at, string_at
+from offermill.functions.text import first_capture, non_empty, to_decimal
 
 
 def is_positive(number: Column | str) -> Column:
@@ -30,8 +30,9 @@ def unit_price() -> Column:
 
 def publication_day() -> Column:
     """A listing's ``published_date`` if it is a real date written exactly dd/MM/yyyy, else null."""
-    text, pattern = F.col("published_date"), r"^([0-9]{2})/([0-9]{2})/(?!0000)([0-9]{4})\z"
-    return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, "$3-$2-$1").try_cast("date"))
+    text = F.col("published_date")
+    year_first = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
+    return F.when(text.rlike(r"^[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}\z"), year_first.try_cast("date"))
 
 
 def places() -> dict[str, Column]:
@@ -53,11 +54,9 @@ def ad_fields(document: Column | str) -> dict[str, Column]:
     """The usual fields of a parsed ad document. One of the wrong type is null and spoils no other."""
 
     def whole_number(path: str) -> Column:
-        value = value_at(document, path)
-        quoted = as_string(value)
-        return F.coalesce(as_integer(value), F.when(quoted.rlike(r"^[0-9]{1,18}\z"), quoted.try_cast("bigint")))
+        quoted = first_capture(string_at(document, path), r"^([0-9]{1,18})\z")
+        return F.coalesce(integer_at(document, path), quoted.cast("bigint"))
 
-    size = value_at(document, "$.ad.size")
     directions = F.filter(array_at(document, "$.params"), lambda entry: string_at(entry, "$.id") == "direction")
     return {
         "subject": string_at(document, "$.ad.subject"),
@@ -68,7 +67,7 @@ def ad_fields(document: Column | str) -> dict[str, Column]:
         "price_vnd": whole_number("$.ad.price"),
         "rooms": whole_number("$.ad.rooms"),
         "seller_id": whole_number("$.ad.seller.id"),
-        "size_m2": F.coalesce(as_number(size), to_decimal(as_string(size))),
+        "size_m2": F.coalesce(number_at(document, "$.ad.size"), to_decimal(string_at(document, "$.ad.size"))),
         "n_images": F.array_size(array_at(document, "$.ad.images")),
         "direction": string_at(F.get(directions, 0), "$.value"),
     }

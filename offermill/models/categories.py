@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offermill.functions.json import string_at
-from offermill.functions.vietnamese import fold_accents
+from offermill.functions.vietnamese import word_hashes
 from offermill.models.holdout import TEST, TRAIN, age_in_days, role_by_age
 from offermill.operators.records import labelled_union
 from offermill.registry import job
@@ -27,23 +27,23 @@ def ad_category_classify(
 ) -> DataFrame:
     """Learn the property categories from the texts of older listings, and predict them for all offers.
 
-    The model is saved and applied as reloaded. For the listings of the last ``test_days``, the counts
-    by actual and predicted category are written as a table.
+    The model is saved and applied as reloaded. The predictions are written as a table, and so are the
+    counts by actual and predicted category for the listings of the last ``test_days``.
     """
     store, workspace = read_table(spark, data, "listing_store"), Workspace(spark, out)
     listings = current_listings(store, "real_estate_type", "title", "description").select(
         F.col("url").alias("offer_id"),
         role_by_age(age_in_days(store), test_days).alias("role"),
         F.col("real_estate_type").alias("actual_type"),
-        _words(F.col("title")).alias("title"),
-        _words(F.col("description")).alias("body"),
+        word_hashes(F.col("title")).alias("title"),
+        word_hashes(F.col("description")).alias("body"),
     )
     ads = current_ads(read_table(spark, data, "ad_store")).select(
         F.col("list_id").cast("string").alias("offer_id"),
         F.lit("apply").alias("role"),
         F.lit(None).cast("string").alias("actual_type"),
-        _words(string_at("document", "$.ad.subject")).alias("title"),
-        _words(string_at("document", "$.ad.body")).alias("body"),
+        word_hashes(string_at("document", "$.ad.subject")).alias("title"),
+        word_hashes(string_at("document", "$.ad.body")).alias("body"),
     )
     result = ["site", "offer_id", "role", "actual_type"]
     offers = materialize(labelled_union("site", {"listing": listings, "ad": ads}).select(*result, _terms()))
@@ -55,28 +55,23 @@ def ad_category_classify(
         return offers.select(*result, F.lit(None).cast("string").alias("predicted_type"))
     fitted = _classifier(categories.labels).fit(categories.transform(train))
     model = PipelineModel.load(workspace.snapshot("category_model").replace_with(fitted.save))
-    scored = model.transform(offers).select(*result, "predicted_type")
+    scored = workspace.snapshot("offer_categories").replace(model.transform(offers).select(*result, "predicted_type"))
     tested = scored.where(F.col("role") == TEST).groupBy("actual_type", "predicted_type")
     workspace.snapshot("category_model_confusion").replace(tested.agg(F.count("*").alias("listings")))
     return scored
 
 
-def _words(text: Column) -> Column:
-    """The words of a text, regardless of case, accents and Unicode form."""
-    return F.regexp_extract_all(fold_accents(F.coalesce(text, F.lit(""))), F.lit(r"\p{L}+"), 0)
-
-
 def _terms() -> Column:
     """The body's words, and the title's words and pairs of words: Vietnamese names have several syllables."""
-    words = F.transform("title", lambda word: F.concat(F.lit("title:"), word))
-    pairs = F.transform("title", lambda word, index: F.concat_ws(" ", word, F.get("title", index + 1), F.lit("")))
-    return F.array_distinct(F.concat("body", words, pairs)).alias("terms")
+    words = F.transform("title", lambda word: F.hash(word))
+    pairs = F.transform("title", lambda word, index: F.hash(word, F.get("title", index + 1)))
+    return F.concat("body", words, pairs).alias("terms")
 
 
 def _classifier(categories: list[str]) -> Pipeline:
     stages = [
         HashingTF(numFeatures=HASHED_TERMS, binary=True, inputCol="terms", outputCol="features"),
-        NaiveBayes(smoothing=0.1),
+        NaiveBayes(smoothing=0.1, rawPredictionCol="", probabilityCol=""),
         IndexToString(inputCol="prediction", outputCol="predicted_type", labels=categories),
     ]
     return Pipeline(stages=stages)

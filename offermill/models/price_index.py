@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offermill.functions.offers import is_positive, publication_day
+from offermill.operators.records import hash_led
 from offermill.registry import job
+from offermill.session import small_table
 from offermill.sources.inputs import Data, read_table
 from offermill.sources.stores import listing_versions
 
@@ -22,7 +24,7 @@ def repeat_listing_index(spark: SparkSession, data: Data) -> DataFrame:
     versions = listing_versions(read_table(spark, data, "listing_store"), "price").withColumn("day", publication_day())
     dated = versions.where(F.col("day").isNotNull() & is_positive("price")).withColumn("month", F.trunc("day", "month"))
     # A URL has one version per day, so the calendar bounds this window.
-    in_order = Window.partitionBy("url").orderBy("day")
+    in_order = Window.partitionBy(*hash_led(["url"])).orderBy("day")
     pairs = dated.withColumns({f"earlier_{name}": F.lag(name).over(in_order) for name in ("month", "price")})
     earlier_price = F.col("earlier_price")
     kept = pairs.where(
@@ -30,7 +32,7 @@ def repeat_listing_index(spark: SparkSession, data: Data) -> DataFrame:
     )
     # Least squares needs only these sums: one row per pair of months, however large the store is.
     sums = kept.groupBy("earlier_month", "month").agg(F.count("*"), F.sum(F.log(F.col("price") / earlier_price)))
-    return spark.createDataFrame(_solve(sums.collect()), "published_month date, pairs bigint, price_index double")
+    return small_table(spark, _solve(sums.collect()), "published_month date, pairs bigint, price_index double")
 
 
 def _solve(sums: Sequence[Row]) -> list[tuple]:

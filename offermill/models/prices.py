@@ -35,8 +35,8 @@ FALLBACK_UNIT_PRICE = 0.05
 def price_estimate(spark: SparkSession, data: Data, out: str | None = None, *, test_days: int = 60) -> DataFrame:
     """Learn asking prices from older listings, and estimate them for every listing that has an area.
 
-    The model is saved and applied as reloaded. Its median relative error on the listings of the last
-    ``test_days`` is written next to that of a baseline, the category's median unit price.
+    The model is saved and applied as reloaded, and the estimates are written as a table. So is the median
+    relative error on the listings of the last ``test_days``, next to that of the category's median unit price.
     """
     store, workspace = read_table(spark, data, "listing_store"), Workspace(spark, out)
     kept = ("real_estate_type", "detail_location", "project", "price", "area", "no_bedroom")
@@ -51,7 +51,8 @@ def price_estimate(spark: SparkSession, data: Data, out: str | None = None, *, t
     log_price = F.col("prediction") + F.log("area")
     # Beyond these bounds the exponential is zero or infinite.
     estimate = F.exp(F.least(F.greatest(log_price, F.lit(-700.0)), F.lit(700.0)))
-    scored = model.transform(listings).withColumn("estimate", estimate)
+    scored = model.transform(listings).select("url", "role", "category", "price", "area", estimate.alias("estimate"))
+    scored = workspace.snapshot("price_estimates").replace(scored)
     workspace.snapshot("price_model_errors").replace(_errors(scored))
     return scored.select("url", "role", "price", "estimate")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from offermill.functions.offers import is_priced
 from offermill.registry import job
-from offermill.session import materialize
+from offermill.session import materialize, small_table
 from offermill.sources.inputs import Data, read_table
 from offermill.sources.stores import current_listings
 from offermill.sources.workspace import Workspace
@@ -39,7 +39,7 @@ def market_segments(spark: SparkSession, data: Data, out: str | None = None, *,
     points = _standardised(priced, *scaling)
     centres = _refine(points, _best_start(points, segments), segments)
     rows = [(number, float(x), float(y), *scaling) for number, (x, y) in enumerate(centres)]
-    model = Workspace(spark, out).snapshot("segment_model").replace(spark.createDataFrame(rows, MODEL).repartition(1))
+    model = Workspace(spark, out).snapshot("segment_model").replace(small_table(spark, rows, MODEL))
     return assign_segments(priced, model).select("url", "x", "y", "segment")
 
 

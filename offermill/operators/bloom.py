@@ -15,13 +15,20 @@ PROBES = 7
 _MAX_SHARD_BYTES = 4096
 
 
+def shard_count(capacity: int) -> int:
+    """The number of shards of a filter for that many hashes."""
+    return math.ceil(_size(capacity) / _MAX_SHARD_BYTES)
+
+
 def build_filter(rows: DataFrame, key_hash: Column, capacity: int) -> DataFrame:
-    """A filter for up to ``capacity`` 64-bit hashes: ``shard``, the number of ``shards``, and ``bits``."""
-    size = max(1, capacity) * BITS_PER_KEY / 8
-    shards = math.ceil(size / _MAX_SHARD_BYTES)
-    shard_bytes = math.ceil(size / shards)
+    """A filter sized for ``capacity`` 64-bit hashes: ``shard``, the number of ``shards``, and ``bits``.
+
+    More hashes raise the share of false positives, but not the size.
+    """
+    shards = shard_count(capacity)
+    shard_bytes = math.ceil(_size(capacity) / shards)
     # Hashes are shuffled rather than bitmaps, of which every task would send one per shard. A shard
-    # gets about 1,600 distinct hashes, however often a key repeats.
+    # gets a few thousand distinct hashes, however often a key repeats.
     hashes = rows.groupBy(F.pmod(key_hash, F.lit(shards)).alias("shard")).agg(F.collect_set(key_hash).alias("hashes"))
     places = hashes.select("shard", F.explode("hashes").alias("hash")).select(
         "shard", F.explode(F.array(*_places(F.col("hash"), F.lit(shard_bytes)))).alias("place")
@@ -30,19 +37,21 @@ def build_filter(rows: DataFrame, key_hash: Column, capacity: int) -> DataFrame:
     return places.groupBy("shard").agg(F.lit(shards).alias("shards"), bits.alias("bits"))
 
 
-def probe_filter(rows: DataFrame, key_hash: Column, bloom: DataFrame, name: str) -> DataFrame:
+def probe_filter(rows: DataFrame, key_hash: Column, bloom: DataFrame, shards: int, name: str) -> DataFrame:
     """Add the boolean column ``name``: false only for rows whose hash is surely not in the filter."""
-    any_shard = bloom.select("shards").first()
-    shard = F.pmod(key_hash, F.lit(any_shard.shards if any_shard else 1))
 
     def is_set(place: Column) -> Column:
         byte = F.substring("bits", F.shiftright(place, 3).cast("int") + 1, 1)
         return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (place % 8).cast("int")) == 1
 
     all_set = reduce(and_, map(is_set, _places(key_hash, F.length("bits"))))
-    joined = rows.withColumn("shard", shard).join(bloom, "shard", "left")
+    joined = rows.withColumn("shard", F.pmod(key_hash, F.lit(shards))).join(bloom, "shard", "left")
     return joined.select(*rows.columns, F.coalesce(all_set, F.lit(False)).alias(name))
 
 
+def _size(capacity: int) -> float:
+    return max(1, capacity) * BITS_PER_KEY / 8
+
+
 def _places(key_hash: Column, shard_bytes: Column) -> list[Column]:
     return [F.pmod(F.xxhash64(key_hash, F.lit(probe)), shard_bytes * 8) for probe in range(PROBES)]

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offermill.operators.contraction import contract_batches, contract_partition
-from offermill.operators.skew import lookup, measure_keys, prune
+from offermill.operators.records import keep_first
+from offermill.operators.skew import lookup, measure_keys
 from offermill.session import materialize
 
 # Session setting and default: the edges that one task contracts in memory.
@@ -17,6 +18,10 @@ EDGES_PER_TASK = ("spark.offermill.edgesPerTask", "250000")
 
 _LEVELS_PER_UNION = 16
 
+# A level of a search is broadcast up to this size, counting each node's name and its entry in a hash table.
+_BROADCAST_BYTES = 32 * 2**20
+_ENTRY_BYTES = 64
+
 
 def groups_by_shared_value(memberships: DataFrame) -> DataFrame:
     """Group the string ``node``s that a chain of shared ``value``s connects.
@@ -69,20 +74,16 @@ def breadth_first(roots: DataFrame, links: DataFrame) -> DataFrame:
     onward = materialize(lookup(links, roots, ["node"], "left_anti"))
     start = roots.select("node", F.lit(0).alias("depth"), F.lit(None).cast("string").alias("via"))
     frontier, levels, depth = start, [], 0
-    while True:
-        sources = frontier.select(F.col("node").alias("via"))
-        load = measure_keys(sources, ["via"])
-        if load.rows == 0:
-            return reduce(DataFrame.unionByName, levels, start)
+    while size := frontier.agg(F.sum(F.octet_length("node") + _ENTRY_BYTES)).first()[0]:
         depth += 1
-        followed = prune(onward, sources, load).join(sources, "via", "left_semi")
-        reached = followed.groupBy("node").agg(F.lit(depth).alias("depth"), F.min("via").alias("via"))
+        sources = frontier.select(F.col("node").alias("via"))
+        followed = onward.join(F.broadcast(sources) if size <= _BROADCAST_BYTES else sources, "via", "left_semi")
         if len(levels) >= _LEVELS_PER_UNION:
             levels = [materialize(reduce(DataFrame.unionByName, levels))]
-        if levels:
-            reached = reached.join(reduce(DataFrame.unionByName, levels), "node", "left_anti")
-        frontier = materialize(reached)
+        ways = reduce(DataFrame.unionByName, levels, followed.withColumn("depth", F.lit(depth)))
+        frontier = materialize(keep_first(ways, ["node"], ["depth", "via"]).where(F.col("depth") == depth))
         levels.append(frontier)
+    return reduce(DataFrame.unionByName, levels, start)
 
 
 def _is_settled(edges: DataFrame) -> bool:

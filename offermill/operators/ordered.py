@@ -11,12 +11,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from offermill.operators.records import hash_led
 from offermill.operators.skew import KeyLoad, measure_keys
 from offermill.session import materialize
 
 _BEFORE = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
-_WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 @dataclass(frozen=True)
@@ -47,15 +47,6 @@ def position() -> WindowColumn:
     return running_sum(F.lit(1))
 
 
-def group_sum(amount: Column) -> WindowColumn:
-    """The sum over the row's whole group."""
-    return WindowColumn(
-        summary=lambda _: F.sum(amount),
-        carry=lambda sums, ranges: F.sum(sums).over(ranges.rowsBetween(*_WHOLE)),
-        value=lambda rows, carry: F.coalesce(carry, F.sum(amount).over(rows.rowsBetween(*_WHOLE))),
-    )
-
-
 def earlier_min(value: Column) -> WindowColumn:
     """The smallest value of all rows before the row."""
     return WindowColumn(
@@ -87,7 +78,7 @@ def over_groups(
     Without a ``load``, ``df`` is measured first.
     """
     load = load or measure_keys(df, keys)
-    group = Window.partitionBy(*keys).orderBy(*order)
+    group = Window.partitionBy(*hash_led(keys)).orderBy(*order)
     unsplit = {name: column.value(group, F.lit(None)) for name, column in columns.items()}
     if not load.hot_buckets:
         return df.withColumns(unsplit)

@@ -1,12 +1,17 @@
 """Exact quantiles per group. Spark's own ``percentile`` holds all values of a group in one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offermill.operators.ordered import group_sum, over_groups, running_sum
-from offermill.operators.skew import KeyLoad, measure_keys
+from offermill.operators.ordered import over_groups, running_sum
+from offermill.operators.records import hash_led
+from offermill.operators.skew import KeyLoad, lookup, measure_keys, prune
+from offermill.session import materialize
+
+# Bands are about 1.6% wide, so all doubles fall into fewer than 100,000 of them.
+_BANDS_PER_LOG_UNIT = 64
 
 
 def exact_quantiles(
@@ -15,22 +20,52 @@ def exact_quantiles(
     """One row per key that has a value, with a column for each entry ``name: (column, q)``.
 
     Quantile q is interpolated linearly at place q * (n - 1) of a column's sorted non-null values.
-    Equal values are counted before they are ranked. Without a ``load``, ``df`` is measured first.
+    Without a ``load``, ``df`` is measured first.
     """
     measures = sorted({column for column, _ in quantiles.values()})
-    values = df.select(*keys, F.posexplode(F.array(*measures)).alias("measure", "value"))
-    ranked = over_groups(
-        values.where(F.col("value").isNotNull()).groupBy(*keys, "measure", "value").count(),
-        [*keys, "measure"],
-        ["value"],
-        {"up_to": running_sum(F.col("count")), "n": group_sum(F.col("count"))},
-        load or measure_keys(df, keys),
-    )
-
-    def quantile(column: str, q: float) -> Column:
-        place = F.when(F.col("measure") == measures.index(column), q * (F.col("n") - 1))
+    values = df.select(*keys, F.posexplode(F.array(*measures)).alias("measure", "value")).dropna(subset="value")
+    places = {
+        name: F.when(F.col("measure") == measures.index(column), q * (F.col("n") - 1))
+        for name, (column, q) in quantiles.items()
+    }
+    series = [*keys, "measure"]
+    if (load or measure_keys(df, keys)).hot_buckets:
+        ranked = _rank_around(values, series, places.values())
+    else:
+        ranked = values.withColumns(_ranks(series, "value", F.lit(1)))
+
+    def quantile(place: Column) -> Column:
         below, above = (F.min(F.when(F.col("up_to") > whole(place), F.col("value"))) for whole in (F.floor, F.ceil))
         share = F.max(place - F.floor(place))
         return F.when(below == above, below).otherwise(below * (1 - share) + above * share)
 
-    return ranked.groupBy(*keys).agg(*(quantile(*wanted).alias(name) for name, wanted in quantiles.items()))
+    return ranked.groupBy(*keys).agg(*(quantile(place).alias(name) for name, place in places.items()))
+
+
+def _ranks(series: Sequence[str], order: str, count: Column) -> dict[str, Column]:
+    """The number of values ``up_to`` and including a row, and their number ``n`` in its whole series."""
+    in_order = Window.partitionBy(*hash_led(series)).orderBy(order)
+    ends = {"up_to": Window.currentRow, "n": Window.unboundedFollowing}
+    return {name: F.sum(count).over(in_order.rowsBetween(Window.unboundedPreceding, end)) for name, end in ends.items()}
+
+
+def _rank_around(values: DataFrame, series: Sequence[str], places: Iterable[Column]) -> DataFrame:
+    """Rank only the values near the wanted places, so that most values of a large series are never shuffled.
+
+    A histogram tells which narrow bands hold those places and how many values lie below each.
+    """
+    band, value = [*series, "band"], F.col("value")
+    banded = values.withColumn("band", F.rint(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT))
+    histogram = banded.groupBy(*band).count().withColumns(_ranks(series, "band", F.col("count")))
+    below = F.col("up_to") - F.col("count")
+    holds_place = F.array(*((below <= F.ceil(place)) & (F.floor(place) < F.col("up_to")) for place in places))
+    # Inside a struct, null keys compare equal.
+    cell = F.struct(*band).alias("cell")
+    wanted = materialize(histogram.where(F.array_contains(holds_place, True)).select(cell, below.alias("below"), "n"))
+
+    inside = prune(banded.select(cell, value), wanted, measure_keys(wanted, ["cell"]))
+    counted = materialize(inside.groupBy("cell", "value").count())
+    load = measure_keys(counted, ["cell"])
+    placed = lookup(counted, wanted, ["cell"], load=load)
+    summed = over_groups(placed, ["cell"], ["value"], {"so_far": running_sum(F.col("count"))}, load)
+    return summed.select("cell.*", value, (F.col("below") + F.col("so_far")).alias("up_to"), "n")

@@ -7,14 +7,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str], *totals: Column) -> DataFrame:
-    """The row with the greatest ``order`` for each key, plus any aggregates over all its rows."""
-    return _keep(df, keys, order, F.max, totals)
+def keep_last(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], *totals: Column, join_follows: bool = False
+) -> DataFrame:
+    """The row with the greatest ``order`` for each key, plus any aggregates over all its rows.
+
+    With ``join_follows``, the result is partitioned so that a join on the keys need not shuffle it again.
+    """
+    return _keep(df, keys, order, F.max, totals, join_follows)
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str], *totals: Column) -> DataFrame:
     """The row with the smallest ``order`` for each key, plus any aggregates over all its rows."""
-    return _keep(df, keys, order, F.min, totals)
+    return _keep(df, keys, order, F.min, totals, join_follows=False)
+
+
+def hash_led(keys: Sequence[Column | str]) -> list[Column | str]:
+    """The keys of a sort-based grouping, after their hash as ``_key_hash``.
+
+    Spark sorts on the first eight bytes of the first key, and compares whole rows where those tie.
+    URLs always tie.
+    """
+    return [F.xxhash64(*keys).alias("_key_hash"), *keys]
 
 
 def commonest(value: Column, count: Column) -> Column:
@@ -41,9 +55,11 @@ def _keep(
     order: Sequence[str],
     extreme: Callable[[Column], Column],
     totals: Sequence[Column],
+    join_follows: bool,
 ) -> DataFrame:
     # The remaining columns break ties, so a retried task picks the same row.
     rest = [name for name in df.columns if name not in (*keys, *order)]
-    picked = df.groupBy(*keys).agg(extreme(F.struct(*order, *rest)).alias("_row"), *totals)
-    restored = [name if name in keys else F.col("_row")[name].alias(name) for name in df.columns]
-    return picked.select(*restored, *picked.columns[len(keys) + 1 :])
+    grouping = keys if join_follows else hash_led(keys)
+    picked = df.groupBy(*grouping).agg(extreme(F.struct(*order, *rest)).alias("_row"), *totals)
+    restored = [name if name in keys else f"_row.{name}" for name in df.columns]
+    return picked.select(*restored, *picked.columns[len(grouping) + 1 :])

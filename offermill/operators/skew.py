@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offermill.operators.bloom import build_filter, probe_filter, shard_count
 from offermill.session import shuffle_partitions
 
 # Session settings and their defaults: the rows of one key that a task may take in any case, and the
@@ -17,6 +18,11 @@ from offermill.session import shuffle_partitions
 HOT_KEY_ROWS = ("spark.offermill.hotKeyRows", "50000")
 BROADCAST_KEYS = ("spark.offermill.broadcastKeys", "2000000")
 
+# In the memory that one broadcast hash takes, a Bloom filter has room for this many keys. Overfilled
+# by the second factor, it still turns away five of six other keys.
+_FILTER_KEYS_PER_HASH = 16
+_FILTER_OVERFILL = 4
+
 _EXACT_TYPES = ("string", "int", "bigint", "date", "timestamp")
 
 
@@ -78,14 +84,19 @@ def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
 def prune(table: DataFrame, wanted: DataFrame, load: KeyLoad) -> DataFrame:
     """Drop, during the scan, rows of a large table whose key no row of ``wanted`` has.
 
-    ``load`` bounds the size of ``wanted``. Beyond the broadcast limit nothing is dropped, so an
-    exact join must follow either way.
+    ``load`` bounds the size of ``wanted``. Few keys are broadcast as hashes, and more as a Bloom filter
+    of bounded size. With still more nothing is dropped, so an exact join must follow in any case.
     """
-    if load.rows > int(table.sparkSession.conf.get(*BROADCAST_KEYS)):
+    limit = int(table.sparkSession.conf.get(*BROADCAST_KEYS))
+    keys, key_hash = _typed_like(wanted, table, load.keys), F.xxhash64(*load.keys)
+    if load.rows <= limit:
+        hashes = keys.select(key_hash.alias("_wanted"))
+        return table.join(F.broadcast(hashes), key_hash == F.col("_wanted"), "left_semi")
+    capacity = min(load.rows, limit * _FILTER_KEYS_PER_HASH)
+    if load.rows > capacity * _FILTER_OVERFILL:
         return table
-    key_hash = F.xxhash64(*load.keys)
-    hashes = _typed_like(wanted, table, load.keys).select(key_hash.alias("_wanted"))
-    return table.join(F.broadcast(hashes), key_hash == F.col("_wanted"), "left_semi")
+    bloom = F.broadcast(build_filter(keys, key_hash, capacity))
+    return probe_filter(table, key_hash, bloom, shard_count(capacity), "_wanted").where("_wanted").drop("_wanted")
 
 
 def _salt(rows: DataFrame, table: DataFrame, load: KeyLoad, name: str) -> tuple[DataFrame, DataFrame, list[str]]:

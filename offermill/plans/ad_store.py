@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from offermill.config import DEFAULT_API, AdApi
 from offermill.functions.columns import named
 from offermill.functions.dates import from_epoch_millis
-from offermill.functions.json import with_json_object
+from offermill.functions.json import with_json
 from offermill.functions.json_paths import changed_leaves, path_counts
 from offermill.functions.offers import ad_fields
 from offermill.operators.fanout import use_all_cores
@@ -24,7 +24,7 @@ from offermill.sources.workspace import Workspace
 def ad_flatten(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
     """Write the usual fields of every stored ad document as a typed table."""
     store = use_all_cores(read_table(spark, data, "ad_store"), "record_id")
-    flat = with_json_object(store, "document", F.col("doc")).select(
+    flat = with_json(store, "document", "doc").select(
         "record_id",
         "list_id",
         from_epoch_millis(F.col("list_time")).alias("listed_at"),
@@ -46,12 +46,12 @@ def ad_current_upsert(
     store, table = workspace.ads(inputs), workspace.snapshot("current_ads")
 
     def newest(records: DataFrame) -> DataFrame:
-        return keep_last(records, ["list_id"], ["list_time", "record_id"])
+        return keep_last(records, ["list_id"], ["list_time", "record_id"], join_follows=True)
 
     target = table.read() if table.exists() else table.replace(initial_target(newest(store.initial), {}))
     api_ingest(spark, inputs, workspace.root, api=api)
     merged = table.replace(merge_newer(target, newest(store.appended.read()), "list_id", ["list_time"], {}))
-    typed = with_json_object(merged, "document", F.col("doc")).withColumns(ad_fields("document"))
+    typed = with_json(merged, "document", "doc").withColumns(ad_fields("document"))
     return typed.select(*AD_VERSION, "action", "subject", "price_vnd")
 
 

@@ -2,22 +2,21 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offermill.config import DEFAULT_API, AdApi
-from offermill.crawl.ads import ad_responses, ad_url, stamp_documents
-from offermill.crawl.responses import accepted, attach_responses
+from offermill.crawl.ads import ad_url, stamp_documents, with_content
+from offermill.crawl.responses import accepted, responses_by_day
 from offermill.crawl.tasks import ADS, decode_tasks, pending_messages
 from offermill.crawl.versions import unseen
 from offermill.functions.dates import day_of, start_of_day
 from offermill.functions.json import to_json_object
-from offermill.operators.skew import KeyLoad, measure_keys, prune
+from offermill.operators.skew import lookup, measure_keys, prune
 from offermill.registry import job
-from offermill.session import materialize
+from offermill.session import materialize, small_table
 from offermill.sources.inputs import Data, Inputs
 from offermill.sources.schemas import AD_VERSION
-from offermill.sources.stores import OfferStore
 from offermill.sources.tables import new_batch_name
 from offermill.sources.workspace import Workspace, failures_of
 
@@ -26,53 +25,52 @@ RUNS = (
     "failed bigint, store_records bigint"
 )
 
-_ONE_DAY = timedelta(days=1)
-
 
 @job
 def incremental_ingest(
     spark: SparkSession, data: Data, out: str | None = None, *, day: date | None = None, api: AdApi = DEFAULT_API
 ) -> DataFrame:
-    """Store the new ads queued on one UTC ``day``, or on each day in turn, and return a row per run.
+    """Store the new ads queued on one UTC ``day``, or catch up on all queued days; return a row per run.
 
     A run sees only the captures fetched before its day ends. A version that fails becomes a dead
     letter and is tried again on the next day that queues it. A day can be repeated at any time; it
-    then adds only what is still missing.
+    then adds only what is still missing. Catching up equals running the days in turn, but reads the
+    captures and the store only once.
     """
-    inputs, workspace = Inputs.of(spark, data), Workspace(spark, out)
-    store, captures = workspace.ads(inputs), inputs.captures("api_ad_captures")
-    messages = pending_messages(inputs, ADS)
+    inputs, workspace, batch = Inputs.of(spark, data), Workspace(spark, out), new_batch_name()
+    store, captures, messages = workspace.ads(inputs), inputs.captures("api_ad_captures"), pending_messages(inputs, ADS)
     if day:
-        queued = F.col("enqueued_at")
-        messages = messages.where((queued >= start_of_day(day)) & (queued < start_of_day(day + _ONE_DAY)))
-    tasks = materialize(decode_tasks(messages).withColumns({"run_day": day_of("enqueued_at"), "url": ad_url(api)}))
-    workspace.reject(new_batch_name(), failures_of(tasks, ADS, F.col("body")))
-    load = measure_keys(tasks, ["url"])
-    versions = accepted(tasks).groupBy("run_day", "url", *AD_VERSION).count()
-    days = versions.groupBy("run_day").agg(F.sum("count"), F.count("*")).collect()
-    if day and not days:
-        days = [(day, 0, 0)]
+        start, end = start_of_day(day), start_of_day(day + timedelta(days=1))
+        messages = messages.where((F.col("enqueued_at") >= start) & (F.col("enqueued_at") < end))
+        captures = captures.where(F.col("fetched_at") < end)
+    tasks = materialize(decode_tasks(messages).withColumns({"day": day_of("enqueued_at"), "url": ad_url(api)}))
+    due = accepted(tasks).groupBy("day", "url", *AD_VERSION).agg(F.count("*").alias("messages"))
+    stored = store.read().withColumn("url", ad_url(api))
+    attempts = materialize(_attempts(tasks, due, captures, stored))
+    runs = _runs(due, attempts, stored.count())
+    failed_versions = failures_of(attempts, ADS, to_json_object(*AD_VERSION, "day"))
+    workspace.reject(batch, failures_of(tasks, ADS, F.col("body")), failed_versions)
+    store.append(accepted(attempts), batch)
+    return runs
 
-    runs, records = [], store.read().count()
-    for run_day, n_messages, n_versions in sorted(days):
-        due = versions.where(F.col("run_day") == run_day)
-        visible = captures.where(F.col("fetched_at") < start_of_day(run_day + _ONE_DAY))
-        appended, failed = _ingest(due, visible, load, store, workspace, api)
-        records += appended
-        runs.append((run_day, n_messages, n_versions, n_versions - appended - failed, appended, failed, records))
-    return spark.createDataFrame(runs, RUNS)
+
+def _attempts(tasks: DataFrame, due: DataFrame, captures: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each day's try at each new version, with a ``doc`` or a ``reason``, up to the first that succeeds."""
+    load = measure_keys(tasks, ["url"])
+    new = unseen(due, stored, ("url", "list_time"), load)
+    responses = responses_by_day(accepted(tasks), with_content(prune(captures, tasks, load)), "content")
+    # A version has one row per day.
+    first_success = F.min(F.when(F.col("reason").isNull(), F.col("day"))).over(Window.partitionBy(*AD_VERSION))
+    answered = lookup(new, responses, ["url", "day"], load=load).withColumn("last_day", first_success)
+    return stamp_documents(answered.where(F.col("day") <= F.coalesce("last_day", "day")))
 
 
-def _ingest(
-    versions: DataFrame, captures: DataFrame, load: KeyLoad, store: OfferStore, workspace: Workspace, api: AdApi
-) -> tuple[int, int]:
-    """One day's run. Returns how many versions it appended and how many failed."""
-    new = unseen(versions, store.read().withColumn("url", ad_url(api)), ("url", "list_time"), load)
-    responses = ad_responses(prune(captures, versions, load))
-    fetched, batch = materialize(stamp_documents(attach_responses(new, responses, load))), new_batch_name()
-    appended, failed = fetched.agg(F.count_if(F.col("reason").isNull()), F.count("reason")).first()
-    if failed:
-        workspace.reject(batch, failures_of(fetched, ADS, to_json_object(*AD_VERSION)))
-    if appended:
-        store.append(accepted(fetched), batch)
-    return appended, failed
+def _runs(due: DataFrame, attempts: DataFrame, records: int) -> DataFrame:
+    """The report of each day's run on a store that had that many ``records`` before the first."""
+    queued = due.groupBy("day").agg(F.sum("messages"), F.count("*"))
+    tried = attempts.groupBy("day").agg(F.count("doc"), F.count("reason"))
+    runs = []
+    for day, messages, versions, appended, failed in sorted(queued.join(tried, "day", "left").fillna(0).collect()):
+        records += appended
+        runs.append((day, messages, versions, versions - appended - failed, appended, failed, records))
+    return small_table(due.sparkSession, runs, RUNS)

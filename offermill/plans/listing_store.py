@@ -73,7 +73,9 @@ def listing_current_upsert(
     if since is None and not table.exists():
         since = store.agg(month_of(F.max("stored_at"))).first()[0]
     is_new = F.col("stored_at") >= start_of_day(since) if since else F.lit(True)
-    older, newer = (keep_last(store.where(part), ["url"], STORE_ORDER) for part in (~is_new, is_new))
+    older, newer = (
+        keep_last(store.where(part), ["url"], STORE_ORDER, join_follows=True) for part in (~is_new, is_new)
+    )
     target = table.read() if table.exists() else table.replace(initial_target(older, remembered))
     merged = table.replace(merge_newer(target, newer, "url", STORE_ORDER, remembered))
     return merged.select("url", "record_id", "stored_at", "published_date", "price", "area", "action", *remembered)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from offermill.functions.offers import phone_key, places, publication_day, unit_price
 from offermill.functions.text import non_empty
 from offermill.operators.quantiles import exact_quantiles
-from offermill.operators.records import commonest, join_groups, keep_last
+from offermill.operators.records import commonest, hash_led, join_groups, keep_last
 from offermill.operators.skew import lookup
 from offermill.registry import job
 from offermill.session import materialize
@@ -37,15 +37,21 @@ def district_price_rollup(spark: SparkSession, data: Data) -> DataFrame:
         kept = (F.when(F.lit(place < depth), F.col(name)).alias(name) for place, name in enumerate(levels))
         return F.struct(F.lit(depth).alias("depth"), *kept)
 
-    rows = listings.select(F.explode(F.array(*map(group, range(len(levels) + 1)))).alias("group"), "price", "unit")
-    supply = rows.groupBy("group").agg(F.count("*").alias("listings"), F.count("unit").alias("priced"))
+    at_all_depths = F.explode(F.array(*map(group, range(len(levels) + 1))))
+    supply = (
+        listings.groupBy(*levels)
+        .agg(F.count("*").alias("listings"), F.count("unit").alias("priced"))
+        .withColumn("group", at_all_depths)
+        .groupBy("group")
+        .agg(F.sum("listings").alias("listings"), F.sum("priced").alias("priced"))
+    )
     wanted = {
         "median_price": ("price", 0.5),
         "p25_unit": ("unit", 0.25),
         "median_unit": ("unit", 0.5),
         "p75_unit": ("unit", 0.75),
     }
-    prices = exact_quantiles(rows.where(F.col("unit").isNotNull()), ["group"], wanted)
+    prices = exact_quantiles(listings.dropna(subset="unit").withColumn("group", at_all_depths), ["group"], wanted)
     return supply.join(prices, "group", "left").select("group.*", "listings", "priced", *wanted)
 
 
@@ -58,7 +64,7 @@ def monthly_price_trend(spark: SparkSession, data: Data) -> DataFrame:
     versions = listing_versions(dated, "real_estate_type", "province", "day", unit_price().alias("unit")).withColumns(
         {
             "published_month": F.trunc("day", "month"),
-            "is_repost": F.col("day") > F.min("day").over(Window.partitionBy("url")),
+            "is_repost": F.col("day") > F.min("day").over(Window.partitionBy(*hash_led(["url"]))),
         }
     )
     group = ["real_estate_type", "province", "published_month"]

@@ -119,7 +119,7 @@ def fetch_backlog(
     )
     captures = labelled_union("queue_name", {queue: triage.captures(queue) for queue in CAPTURE_TABLES})
     answers = captures.select(*TARGET, *FETCH_ORDER, F.col("body").isNotNull().alias("is_answered"))
-    tried = keep_last(answers, TARGET, FETCH_ORDER, F.count("*").alias("attempts"))
+    tried = keep_last(answers, TARGET, FETCH_ORDER, F.count("*").alias("attempts"), join_follows=True)
     waiting = needed.join(tried, TARGET, "left").fillna({"is_answered": False, "attempts": 0})
     backlog = materialize(waiting.where(~F.col("is_answered")).select(*needed.columns, "attempts"))
     order = ["attempts", "waiting_since", "url"]

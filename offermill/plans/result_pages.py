@@ -76,7 +76,7 @@ def task_publish(
     """
     inputs, workspace, batch = Inputs.of(spark, data), Workspace(spark, out), new_batch_name()
     walk = SectionWalk(inputs, site)
-    new = unseen(materialize(walk.versions()), workspace.listings(inputs).read(), LISTING_VERSION)
+    new = walk.new_tasks(workspace.listings(inputs).read())
     workspace.reject(batch, *walk.failures())
     queue = workspace.queue(LISTINGS)
     queue.append(new.select(to_json_object(*TASK_FIELDS).alias("body")), batch)

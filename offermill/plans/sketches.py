@@ -75,4 +75,6 @@ def approx_seen_filter(
         table.replace_with(bloom.write.option("parquet.column.statistics.enabled", "false").parquet)
     cards = linked_cards(read_captures(spark, data, "result_captures"), site)
     versions = cards.select(*LISTING_VERSION).distinct()
-    return probe_filter(versions, version_hash, table.read(), "maybe_stored")
+    written = table.read()
+    (shards,) = written.select("shards").first() or (1,)
+    return probe_filter(versions, version_hash, written, shards, "maybe_stored")

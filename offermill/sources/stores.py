@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offermill.functions.dates import day_of, from_epoch_millis
-from offermill.functions.json import with_json_object
+from offermill.functions.json import with_json
 from offermill.functions.offers import ad_fields, if_positive, phone_key, places, publication_day
 from offermill.functions.text import strip
 from offermill.operators.records import keep_first, keep_last, labelled_union
+from offermill.session import shuffle_partitions
 from offermill.sources.schemas import LISTING_VERSION, STORE_ORDER
 from offermill.sources.tables import AppendTable
 
@@ -29,8 +30,11 @@ class OfferStore:
     def append(self, records: DataFrame, batch: str) -> None:
         """Store records under the current time and new ids, greater than all earlier ones."""
         last_id = self.read().agg(F.coalesce(F.max("record_id"), F.lit(0))).scalar()
-        stamps = {"record_id": last_id + 1 + F.monotonically_increasing_id(), "stored_at": F.current_timestamp()}
-        self.appended.append(records.withColumns(stamps), batch)
+        # Spark's own ids leave 2^33 values between partitions, which frequent appends would use up.
+        writers = shuffle_partitions(records.sparkSession)
+        number = F.monotonically_increasing_id() % 2**33 * writers + F.spark_partition_id()
+        stamps = {"record_id": last_id + 1 + number, "stored_at": F.current_timestamp()}
+        self.appended.append(records.coalesce(writers).withColumns(stamps), batch)
 
 
 def current_listings(store: DataFrame, *columns: Column | str) -> DataFrame:
@@ -46,7 +50,7 @@ def listing_versions(store: DataFrame, *columns: Column | str) -> DataFrame:
 
 def current_ads(store: DataFrame) -> DataFrame:
     """Each ad's latest record, with its parsed ``document``."""
-    return with_json_object(keep_last(store, ["list_id"], STORE_ORDER), "document", F.col("doc"))
+    return with_json(keep_last(store, ["list_id"], STORE_ORDER), "document", "doc")
 
 
 def current_offers(listing_store: DataFrame, ad_store: DataFrame) -> DataFrame:

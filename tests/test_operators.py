@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from offermill.operators import ordered
-from offermill.operators.bloom import build_filter, probe_filter
+from offermill.operators.bloom import build_filter, probe_filter, shard_count
 from offermill.operators.fanout import explode_range
 from offermill.operators.graph import breadth_first, connected_components
 from offermill.operators.neighbours import nearest_values, weight_within
@@ -50,7 +50,6 @@ def test_window_columns_equal_plain_windows(skewed, any_size):
     columns = {
         "position": ordered.position(),
         "so_far": ordered.running_sum(F.col("id")),
-        "total": ordered.group_sum(F.col("id")),
         "low": ordered.earlier_min(F.col("value")),
         "before": ordered.previous_row("value"),
         "after": ordered.next_row("value"),
@@ -59,7 +58,6 @@ def test_window_columns_equal_plain_windows(skewed, any_size):
     plain = {
         "position": F.row_number().over(window),
         "so_far": F.sum("id").over(window),
-        "total": F.sum("id").over(Window.partitionBy("key")),
         "low": F.min("value").over(window.rowsBetween(Window.unboundedPreceding, -1)),
         "before": F.lag(F.struct("value")).over(window),
         "after": F.lead(F.struct("value")).over(window),
@@ -100,6 +98,15 @@ def test_prune_broadcasts_only_within_its_limit(spark, skewed, request):
     assert prune(skewed, wanted, load) is skewed
 
 
+@pytest.mark.parametrize(("keys", "let_through"), [(1_600, 0.01), (6_400, 0.2)])
+def test_prune_uses_a_filter_of_bounded_size_for_more_keys_than_it_may_broadcast(many_partitions, keys, let_through):
+    many_partitions.conf.set("spark.offermill.broadcastKeys", "100")
+    wanted = many_partitions.range(keys)
+    kept = prune(many_partitions.range(keys + 10_000), wanted, measure_keys(wanted, ["id"]))
+    assert kept.columns == ["id"] and kept.where(F.col("id") < keys).count() == keys
+    assert kept.count() - keys < 10_000 * let_through
+
+
 def test_quantiles_equal_numpy(skewed, any_size):
     wanted = {f"q{percent}": ("value", percent / 100) for percent in (0, 10, 25, 50, 100)}
     expected = [
@@ -109,6 +116,22 @@ def test_quantiles_equal_numpy(skewed, any_size):
     assert_same_rows(exact_quantiles(skewed, ["key"], wanted), expected)
 
 
+def test_quantiles_of_negative_far_apart_and_crowded_values(spark, any_size):
+    chance = random.Random(3)
+    series = {
+        "signed": [0.0, -0.0, -1e-9, *(chance.gauss(0, 0.05) for _ in range(200))],
+        "far apart": [1e-300, 1.0, 1e150, 1e300],
+        "crowded": [50 + chance.random() * 1e-9 for _ in range(300)],
+    }
+    rows = [(key, value) for key, values in series.items() for value in values]
+    wanted = {f"q{percent}": ("value", percent / 100) for percent in (0, 25, 50, 99)}
+    expected = [
+        {"key": key} | {name: np.quantile(values, q).item() for name, (_, q) in wanted.items()}
+        for key, values in series.items()
+    ]
+    assert_same_rows(exact_quantiles(spark.createDataFrame(rows, ["key", "value"]), ["key"], wanted), expected)
+
+
 def test_ranges_are_whole_across_chunks_and_empty_when_reversed(spark):
     ends = spark.createDataFrame([(None,), (-1,), (0,), (9_999,), (10_000,), (35_000,)], "last int")
     ranges = explode_range(ends, "n", 0, F.col("last")).groupBy("last").agg(F.count("n"), F.sum_distinct("n"))
@@ -157,6 +180,6 @@ def test_search_follows_a_long_chain_and_takes_the_shortest_way(spark):
 def test_filter_of_many_shards_has_no_false_negative_and_few_false_positives(spark):
     key_hash = F.xxhash64("id")
     bloom = build_filter(spark.range(20_000), key_hash, 20_000)
-    hits = probe_filter(spark.range(120_000), key_hash, bloom, "hit").where("hit")
+    hits = probe_filter(spark.range(120_000), key_hash, bloom, shard_count(20_000), "hit").where("hit")
     assert bloom.count() > 10 and hits.where("id < 20000").count() == 20_000
     assert hits.count() - 20_000 < 100

@@ -149,6 +149,25 @@ def test_failed_ad_is_tried_again_on_a_later_day_and_stored_once(spark, tables,
     assert tuples(Workspace(spark, out).dead_letters().read(), "reason") == [("no_response",)]
 
 
+def test_catching_up_equals_running_the_days_in_turn(spark, awkward, tmp_path):
+    at_once, in_turn = (Workspace(spark, str(tmp_path / name)) for name in ("at_once", "in_turn"))
+    runs = tuples(incremental_ingest(spark, awkward, at_once.root))
+    assert len(runs) > 2
+    assert [tuples(incremental_ingest(spark, awkward, in_turn.root, day=run[0]))[0] for run in runs] == runs
+    inputs = Inputs(spark, awkward)
+    stored = [tuples(each.ads(inputs).appended.read(), *AD_VERSION, "doc") for each in (at_once, in_turn)]
+    rejected = [tuples(each.dead_letters().read().drop("rejected_at")) for each in (at_once, in_turn)]
+    assert stored[0] == stored[1] and rejected[0] == rejected[1]
+
+
+def test_record_ids_leave_no_wide_gaps(spark, tables, out):
+    store = Workspace(spark, out).ads(Inputs(spark, tables.folder))
+    for batch in "ab":
+        store.append(spark.range(100, numPartitions=9).selectExpr("id list_id", "id list_time", "'{}' doc"), batch)
+    first, second = (tuples(store.appended.read(batch), "record_id") for batch in "ab")
+    assert len({*first, *second}) == 200 and max(first) < min(second) and max(second) < (1000,)
+
+
 def test_replay_keeps_what_it_recovers(spark, awkward, out):
     JOBS["dead_letter_replay"](spark, awkward, out)
     workspace, inputs = Workspace(spark, out), Inputs(spark, awkward)
