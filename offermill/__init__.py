@@ -3,6 +3,6 @@
 from offermill.config import AdApi, ListingSite
 from offermill.functions.html import Selector
 from offermill.session import build_session
-from offermill.sources.inputs import Inputs, Source
+from offermill.sources.inputs import Inputs, Pace, Source
 
-__all__ = ["AdApi", "Inputs", "ListingSite", "Selector", "Source", "build_session"]
+__all__ = ["AdApi", "Inputs", "ListingSite", "Pace", "Selector", "Source", "build_session"]

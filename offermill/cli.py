@@ -3,9 +3,9 @@
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 import tomllib
-from collections import defaultdict
 from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
@@ -17,7 +17,7 @@ from offermill.config import AdApi, ListingSite
 from offermill.functions.html import profile_from_dict
 from offermill.registry import JOBS
 from offermill.session import build_session
-from offermill.sources.inputs import Inputs, Source
+from offermill.sources.inputs import FORMATS, Inputs, Pace, Source
 from offermill.sources.workspace import Workspace
 
 # The job parameters that come from a section of the configuration file, and how each is built.
@@ -27,8 +27,6 @@ CONFIG_SECTIONS = {
     "profile": profile_from_dict,
 }
 
-FORMATS = ("parquet", "json", "text")
-
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job of the package, by name."""
@@ -54,9 +52,13 @@ def build_parser() -> argparse.ArgumentParser:
             metavar="TABLE=[FORMAT:]PATH",
             help=f"read a table from here, or from several places if repeated; formats: {', '.join(FORMATS)}",
         )
+        command.add_argument(
+            "--empty", action="append", default=[], metavar="TABLE", help="take a table as empty, as on a first crawl"
+        )
         command.add_argument("--out", required=True, metavar="FOLDER", help="folder for tables, queues and progress")
         command.add_argument("--config", type=Path, metavar="FILE", help="TOML file with [site], [api] or [profile]")
-        command.add_argument("--files-per-batch", type=int, metavar="N", help="pace of a streaming job")
+        command.add_argument("--files-per-batch", type=int, metavar="N", help="streams: most files per micro-batch")
+        command.add_argument("--poll-seconds", type=int, metavar="N", help="streams: keep running and poll this often")
         command.add_argument("--show", type=int, default=10, metavar="N", help="result rows to print")
         for parameter in _keyword_parameters(function):
             if parameter.name not in CONFIG_SECTIONS:
@@ -74,10 +76,10 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
             options[name] = getattr(arguments, name)
         elif name in config:
             options[name] = CONFIG_SECTIONS[name](config[name])
-    locations = defaultdict(list)
+    locations = {table: [] for table in arguments.empty}
     for table, source in arguments.input:
-        locations[table].append(source)
-    inputs = Inputs(spark, arguments.data, files_per_batch=arguments.files_per_batch, **locations)
+        locations.setdefault(table, []).append(source)
+    inputs = Inputs(spark, arguments.data, pace=Pace(arguments.files_per_batch, arguments.poll_seconds), **locations)
     if "out" in inspect.signature(function).parameters:
         return function(spark, inputs, arguments.out, **options)
     return Workspace(spark, arguments.out).snapshot(arguments.job).replace(function(spark, inputs, **options))
@@ -86,6 +88,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 def main(argv: Sequence[str] | None = None) -> None:
     """Start a session, run one job and print the start of its result."""
     arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("offermill").setLevel(logging.INFO)
     with build_session() as spark:
         result = run(spark, arguments)
         if arguments.show:

@@ -11,11 +11,12 @@ from offermill.functions.json import (
     array_at,
     integer_at,
     members,
+    merged_objects,
     string_at,
     to_json_object,
-    value_at,
     with_json,
     with_json_object,
+    without_names,
 )
 from offermill.functions.text import fill_template
 from offermill.operators.fanout import explode_range
@@ -105,10 +106,7 @@ def with_content(captures: DataFrame) -> DataFrame:
 
     The content is the body as it came, unless that has top-level keys of its own, which are taken out.
     """
-    document = F.col("document")
-    has_own_key = F.coalesce(*(value_at(document, f"$.{name}") for name in AD_VERSION)).isNotNull()
-    without_key = F.to_json(F.map_filter(members(document), lambda name, _: ~name.isin(*AD_VERSION)))
-    content = F.when(F.col("reason").isNotNull(), None).when(has_own_key, without_key).otherwise(F.col("body"))
+    content = F.when(F.col("reason").isNull(), without_names(F.col("document"), F.col("body"), AD_VERSION))
     return gate_ads(captures).withColumn("content", content)
 
 
@@ -119,11 +117,8 @@ def ad_responses(captures: DataFrame) -> DataFrame:
 
 def stamp_documents(answered_tasks: DataFrame) -> DataFrame:
     """Turn ``content`` into ``doc`` by writing the task's ``list_id`` and ``list_time`` into it."""
-    key, content = to_json_object(*AD_VERSION), F.col("content")
-    # Both are valid objects without a name in common, so they can be joined as text, without parsing.
-    merged = F.concat(F.rtrim(key, F.lit("}")), F.lit(","), F.substr(content, F.instr(content, "{") + 1))
-    is_empty = content.rlike(r"^\s*\{\s*\}")
-    return answered_tasks.withColumn("doc", F.when(is_empty, key).otherwise(merged)).drop("content")
+    stamped = merged_objects(to_json_object(*AD_VERSION), F.col("content"))
+    return answered_tasks.withColumn("doc", stamped).drop("content")
 
 
 def describe_documents(ads: DataFrame) -> DataFrame:

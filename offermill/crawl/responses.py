@@ -17,6 +17,16 @@ from offermill.sources.schemas import FETCH_ORDER
 
 NO_RESPONSE = "no_response"
 
+ENDPOINTS = {
+    "result": "result_captures",
+    "detail": "detail_captures",
+    "api_list": "api_list_captures",
+    "api_ad": "api_ad_captures",
+}
+
+# Forbidden, and Too Many Requests.
+BLOCKING_STATUSES = (403, 429)
+
 
 def accepted(rows: DataFrame) -> DataFrame:
     """The rows without a reason, and without that column."""
@@ -28,6 +38,15 @@ def timed_out() -> Column:
     return F.when(F.col("body").isNull(), NO_RESPONSE)
 
 
+def fetch_fault() -> Column:
+    """How a capture failed: 'timeout', 'blocked' or 'other_error'; null for a body under status 200."""
+    return (
+        F.when(F.col("body").isNull(), "timeout")
+        .when(F.col("status").isin(*BLOCKING_STATUSES), "blocked")
+        .when(~F.col("status").eqNullSafe(200), "other_error")
+    )
+
+
 def parse_pages(captures: DataFrame, profile: Profile) -> DataFrame:
     """Every capture with a ``reason`` and one column per selector."""
     parsed = captures.withColumns({"reason": timed_out(), "page": select_elements(F.col("body"), profile)})
@@ -41,7 +60,7 @@ def latest(captures: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def responses_by_day(requests: DataFrame, captures: DataFrame, *columns: str) -> DataFrame:
-    """For each ``url`` and UTC ``day`` of ``requests``, the response as of that day's end: ``columns`` and ``reason``."""
+    """For each ``url`` and UTC ``day`` of ``requests``, the ``columns`` and ``reason`` as of that day's end."""
     key = ["url", "day"]
     response = F.struct(*columns, "reason").alias("response")
     attempts = captures.select("url", day_of("fetched_at").alias("day"), *FETCH_ORDER, response)

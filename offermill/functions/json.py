@@ -4,6 +4,8 @@
 value's own type and tells a null from an absent name.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ def with_json_object(df: DataFrame, name: str, text: Column) -> DataFrame:
     # Spark stops reading after the first value. Put in an array in front of its own hash, a text with
     # anything after that value either fails to parse or displaces the hash.
     seal = F.xxhash64(text)
-    opens_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+    opens_object = text.startswith("{") | text.rlike(r"^\s+\{")
     sealed = F.when(opens_object, F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
     intact = F.try_variant_get(name, "$[1]", "bigint") == seal
     return with_json(df, name, sealed).withColumn(name, evaluated_once(F.when(intact, value_at(name, "$[0]"))))
@@ -66,3 +68,17 @@ def members(document: Column) -> Column:
 def to_json_object(*columns: Column | str) -> Column:
     """The columns as one JSON object, with nulls spelled out."""
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+
+
+def without_names(document: Column, text: Column, names: Sequence[str]) -> Column:
+    """A parsed object as JSON without these top-level names; its ``text`` as it is if it has none of them."""
+    has_one = F.coalesce(*(value_at(document, f"$.{name}") for name in names)).isNotNull()
+    others = F.map_filter(members(document), lambda name, _: ~name.isin(*names))
+    return F.when(has_one, F.to_json(others)).otherwise(text)
+
+
+def merged_objects(first: Column, second: Column) -> Column:
+    """The output of ``to_json_object`` and a valid object with other names as one object, without parsing."""
+    members_of_second = F.substr(second, F.instr(second, "{") + 1)
+    merged = F.concat(F.left(first, F.length(first) - 1), F.lit(","), members_of_second)
+    return F.when(second.rlike(r"^\s*\{\s*\}"), first).otherwise(merged)

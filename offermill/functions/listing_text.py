@@ -54,9 +54,9 @@ def names_price_unit(total: Column) -> Column:
 
 def price_in_billions(total: Column, dot_groups_thousands: bool) -> Column:
     """'2,5 tỷ' gives 2.5 and '850 triệu' 0.85. Rents, and texts without a unit, give null."""
-    billions = _amount(total, BILLION, dot_groups_thousands)
-    millions = _amount(total, MILLION, dot_groups_thousands)
-    return F.when(total.contains(BILLION), billions).when(total.contains(MILLION), millions / 1000)
+    in_billions = total.contains(BILLION)
+    unit = F.when(in_billions, f" {BILLION}").when(total.contains(MILLION), f" {MILLION}")
+    return _amount(strip(total, unit), dot_groups_thousands) / F.when(in_billions, 1).otherwise(1000)
 
 
 def unit_price_text(unit: Column) -> Column:
@@ -66,7 +66,7 @@ def unit_price_text(unit: Column) -> Column:
 
 def area_in_m2(text: Column, dot_groups_thousands: bool) -> Column:
     """'70,5 m²' gives 70.5."""
-    return _amount(text, SQUARE_METRES, dot_groups_thousands)
+    return _amount(strip(text, f" {SQUARE_METRES}"), dot_groups_thousands)
 
 
 def bedroom_count(text: Column) -> Column:
@@ -96,6 +96,7 @@ def phone_without_caption(phone: Column) -> Column:
     return strip(strip(phone, " \n"), PHONE_CAPTION)
 
 
-def _amount(text: Column, unit: str, dot_groups_thousands: bool) -> Column:
-    """The number in front of ``unit``, written with a decimal comma."""
-    return to_decimal(F.translate(strip(text, f" {unit}"), ",." if dot_groups_thousands else ",", "."))
+def _amount(text: Column, dot_groups_thousands: bool) -> Column:
+    """A number that is written with a decimal comma."""
+    digits = F.replace(text, F.lit(".")) if dot_groups_thousands else text
+    return to_decimal(F.replace(digits, F.lit(","), F.lit(".")))

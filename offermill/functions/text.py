@@ -14,7 +14,7 @@ _INTEGER = rf"^{_PADDING}([+-]?[0-9]{{1,9}}){_PADDING}\z"
 _DECIMAL = rf"^{_PADDING}([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)){_PADDING}\z"
 
 
-def strip(text: Column | str, characters: str = WHITE_SPACE) -> Column:
+def strip(text: Column | str, characters: Column | str = WHITE_SPACE) -> Column:
     """Remove any of ``characters`` from both ends; they are a set, not a suffix."""
     return F.btrim(text, F.lit(characters))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from offermill.operators.contraction import contract_batches, contract_partition
 from offermill.operators.records import keep_first
-from offermill.operators.skew import lookup, measure_keys
+from offermill.operators.skew import lookup, may_broadcast, measure_bytes, measure_keys
 from offermill.session import materialize
 
 # Session setting and default: the edges that one task contracts in memory.
@@ -18,10 +18,6 @@ EDGES_PER_TASK = ("spark.offermill.edgesPerTask", "250000")
 
 _LEVELS_PER_UNION = 16
 
-# A level of a search is broadcast up to this size, counting each node's name and its entry in a hash table.
-_BROADCAST_BYTES = 32 * 2**20
-_ENTRY_BYTES = 64
-
 
 def groups_by_shared_value(memberships: DataFrame) -> DataFrame:
     """Group the string ``node``s that a chain of shared ``value``s connects.
@@ -74,10 +70,12 @@ def breadth_first(roots: DataFrame, links: DataFrame) -> DataFrame:
     onward = materialize(lookup(links, roots, ["node"], "left_anti"))
     start = roots.select("node", F.lit(0).alias("depth"), F.lit(None).cast("string").alias("via"))
     frontier, levels, depth = start, [], 0
-    while size := frontier.agg(F.sum(F.octet_length("node") + _ENTRY_BYTES)).first()[0]:
+    while size := measure_bytes(frontier.select("node")):
         depth += 1
         sources = frontier.select(F.col("node").alias("via"))
-        followed = onward.join(F.broadcast(sources) if size <= _BROADCAST_BYTES else sources, "via", "left_semi")
+        if may_broadcast(roots.sparkSession, size):
+            sources = F.broadcast(sources)
+        followed = onward.join(sources, "via", "left_semi")
         if len(levels) >= _LEVELS_PER_UNION:
             levels = [materialize(reduce(DataFrame.unionByName, levels))]
         ways = reduce(DataFrame.unionByName, levels, followed.withColumn("depth", F.lit(depth)))

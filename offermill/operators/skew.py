@@ -7,22 +7,26 @@ other side is nearly always an aggregate on the join key, so hot keys are salted
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offermill.operators.bloom import build_filter, probe_filter, shard_count
-from offermill.session import shuffle_partitions
+from offermill.session import materialize, shuffle_partitions
 
-# Session settings and their defaults: the rows of one key that a task may take in any case, and the
-# number of 8-byte key hashes that may be broadcast.
+# Session settings and their defaults: the rows of one key that a task may take in any case, the
+# number of 8-byte key hashes that may be broadcast, and the size of a table that may be broadcast whole.
 HOT_KEY_ROWS = ("spark.offermill.hotKeyRows", "50000")
 BROADCAST_KEYS = ("spark.offermill.broadcastKeys", "2000000")
+BROADCAST_BYTES = ("spark.offermill.broadcastBytes", "32000000")
 
 # In the memory that one broadcast hash takes, a Bloom filter has room for this many keys. Overfilled
 # by the second factor, it still turns away five of six other keys.
 _FILTER_KEYS_PER_HASH = 16
 _FILTER_OVERFILL = 4
 
+# What a row costs in a broadcast hash table, besides its values.
+_ROW_OVERHEAD_BYTES = 64
+
 _EXACT_TYPES = ("string", "int", "bigint", "date", "timestamp")
 
 
@@ -60,6 +64,17 @@ def measure_keys(df: DataFrame, keys: Sequence[str]) -> KeyLoad:
     return KeyLoad(tuple(keys), rows, buckets, tuple(sorted(hot)), splits)
 
 
+def measure_bytes(df: DataFrame) -> int:
+    """About what ``df`` would take as a broadcast; 0 only if it is empty. It should be materialized."""
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
+    return df.agg(F.sum(row_bytes)).first()[0] or 0
+
+
+def may_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether a table of a measured size is within the broadcast limit."""
+    return size <= int(spark.conf.get(*BROADCAST_BYTES))
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", load: KeyLoad | None = None
 ) -> DataFrame:
@@ -73,6 +88,17 @@ def lookup(
     return rows.join(table, [*keys, *salts], how).drop(*salts)
 
 
+def lookup_small(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """``lookup`` for a table that tends to be small. If it measures small, ``rows`` are not shuffled at all.
+
+    Adaptive execution would find that out too, but only after it had shuffled them.
+    """
+    table = materialize(table)
+    if may_broadcast(table.sparkSession, measure_bytes(table)):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return lookup(rows, table, keys, how)
+
+
 def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join in which either side, or both, may have hot keys. Both sides are measured first."""
     left_load, right_load = measure_keys(left, keys), measure_keys(right, keys)

@@ -47,7 +47,7 @@ def incremental_ingest(
     due = accepted(tasks).groupBy("day", "url", *AD_VERSION).agg(F.count("*").alias("messages"))
     stored = store.read().withColumn("url", ad_url(api))
     attempts = materialize(_attempts(tasks, due, captures, stored))
-    runs = _runs(due, attempts, stored.count())
+    runs = _runs(due, attempts, stored.count(), day)
     failed_versions = failures_of(attempts, ADS, to_json_object(*AD_VERSION, "day"))
     workspace.reject(batch, failures_of(tasks, ADS, F.col("body")), failed_versions)
     store.append(accepted(attempts), batch)
@@ -65,12 +65,15 @@ def _attempts(tasks: DataFrame, due: DataFrame, captures: DataFrame, stored: Dat
     return stamp_documents(answered.where(F.col("day") <= F.coalesce("last_day", "day")))
 
 
-def _runs(due: DataFrame, attempts: DataFrame, records: int) -> DataFrame:
-    """The report of each day's run on a store that had that many ``records`` before the first."""
+def _runs(due: DataFrame, attempts: DataFrame, records: int, named_day: date | None) -> DataFrame:
+    """The report of the runs on a store that had that many ``records``. A named day has a row even if idle."""
     queued = due.groupBy("day").agg(F.sum("messages"), F.count("*"))
     tried = attempts.groupBy("day").agg(F.count("doc"), F.count("reason"))
+    days = queued.join(tried, "day", "left").fillna(0).collect()
+    if named_day and not days:
+        days = [(named_day, 0, 0, 0, 0)]
     runs = []
-    for day, messages, versions, appended, failed in sorted(queued.join(tried, "day", "left").fillna(0).collect()):
+    for day, messages, versions, appended, failed in sorted(days):
         records += appended
         runs.append((day, messages, versions, versions - appended - failed, appended, failed, records))
     return small_table(due.sparkSession, runs, RUNS)

@@ -17,7 +17,7 @@ from offermill.registry import job
 from offermill.session import materialize
 from offermill.sources.inputs import Data, read_table
 from offermill.sources.schemas import LISTING_VERSION, STORE_ORDER
-from offermill.sources.stores import listing_versions
+from offermill.sources.stores import listing_versions, with_copies
 from offermill.sources.workspace import Workspace
 
 
@@ -29,8 +29,7 @@ def listing_store_compact(spark: SparkSession, data: Data, out: str | None = Non
     written in one pass, and published together only if their rows add up to the store's.
     """
     store = read_table(spark, data, "listing_store")
-    # Only keys are aggregated; whole records are shuffled once, by their unique id.
-    marked = store.join(listing_versions(store).select("record_id", "copies"), "record_id", "left").withColumns(
+    marked = with_copies(store).withColumns(
         {
             "published_on": publication_day(),
             "price_per_m2_million": to_decimal("price_per_m2"),
@@ -107,6 +106,7 @@ def listing_store_quality(spark: SparkSession, data: Data, out: str | None = Non
     """Count the records that fail each basic check, per category and month, and write down which they are."""
     store, place = read_table(spark, data, "listing_store"), places()
     checks = {
+        "repeated_version": F.col("copies").isNull(),
         "missing_date": F.col("published_date").isNull(),
         "bad_date": F.col("published_date").isNotNull() & publication_day().isNull(),
         "not_priced": ~is_priced(),
@@ -115,11 +115,10 @@ def listing_store_quality(spark: SparkSession, data: Data, out: str | None = Non
         "no_phone": phone_key("phone_number").isNull(),
     }
     group = ["real_estate_type", "stored_month"]
-    own_faults = store.withColumn("stored_month", month_of("stored_at")).select("record_id", *group, *named(checks))
-    firsts = listing_versions(store).select("record_id", F.lit(False).alias("repeated_version"))
-    checked = materialize(own_faults.join(firsts, "record_id", "left").fillna({"repeated_version": True}))
+    records = with_copies(store).withColumn("stored_month", month_of("stored_at"))
+    checked = materialize(records.select("record_id", *group, *named(checks)))
 
-    names = ["repeated_version", *checks]
+    names = list(checks)
     failed = F.array_compact(F.array(*(F.when(F.col(name), name) for name in names)))
     failing = checked.where(F.greatest(*names)).select("record_id", failed.alias("failed_checks"))
     Workspace(spark, out).snapshot("failing_listings").replace(failing)

@@ -1,9 +1,10 @@
 """File readers: numbered text lines, and folders as streams."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from offermill.operators.ordered import over_groups, position
+from offermill.operators.skew import lookup_small
+from offermill.session import materialize
 from offermill.sources.folders import Folder
 
 # Sub-folders are batches, not partitions, and a carriage return inside a task does not end it.
@@ -13,8 +14,9 @@ FOLDER_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name``, ``line_no`` (from 1) and ``line`` for a file or the files of a folder.
 
-    A large file is read in splits. The offset of a split and the order within it give the line order.
+    A large file is read in splits. The line counts of the splits before it tell where each one's numbers start.
     """
+    split = ["file_name", "file_path", "split_start"]
     lines = spark.read.text(path).select(
         _file_name(),
         F.col("_metadata.file_path").alias("file_path"),
@@ -22,8 +24,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("line"),
     )
-    numbered = over_groups(lines, ["file_name"], ["file_path", "split_start", "read_order"], {"line_no": position()})
-    return numbered.select("file_name", "line_no", "line")
+    # Another scan could split the files differently, if executors have come or gone since.
+    lines = materialize(lines)
+    splits = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("read_order").alias("last_read"))
+    last_line = F.sum("lines").over(Window.partitionBy("file_name").orderBy("file_path", "split_start"))
+    numbered = lookup_small(lines, splits.select(*split, (last_line - F.col("last_read")).alias("shift")), split)
+    return numbered.select("file_name", (F.col("read_order") + F.col("shift")).alias("line_no"), "line")
 
 
 def read_line_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:

@@ -1,10 +1,14 @@
 """The few file-system calls that tables need, on whatever file system the session is set up for."""
 
+import logging
+import time
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+logger = logging.getLogger(__name__)
+
 
 class Folder:
     """A folder whose sub-folders appear whole or not at all. Nothing in it is ever removed."""
@@ -30,7 +34,9 @@ class Folder:
     def publish(self, child: str, write: Callable[[str], None]) -> str:
         """Let ``write`` fill a folder that readers ignore, then rename it to ``child``; return its path."""
         pending, final = f"{self.path}/_pending/{uuid.uuid4().hex}", f"{self.path}/{child}"
+        started = time.monotonic()
         write(pending)
         if self.exists(child) or not self._files.rename(self._as_path(pending), self._as_path(final)):
             raise OSError(f"could not publish {final}; is another job writing the same table?")
+        logger.info("wrote %s in %.1f s", final, time.monotonic() - started)
         return final

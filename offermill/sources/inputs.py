@@ -8,18 +8,36 @@ from pyspark.sql import functions as F
 
 from offermill.functions.json import to_json_object
 from offermill.operators.fanout import use_all_cores
+from offermill.session import small_table
 from offermill.sources import schemas
 from offermill.sources.files import read_file_stream, read_line_stream, read_lines
 
+FORMATS = ("parquet", "orc", "json", "text", "table")
+
 
 @dataclass(frozen=True)
 class Source:
-    """A file or folder, and its format: 'parquet', 'json' (lines), or 'text' for seeds and logs."""
+    """A file or folder and its format: 'parquet', 'orc', 'json' (lines), or 'text' for seeds, logs and dumps.
+
+    With the format 'table', the path is a name in the session's catalog.
+    """
 
     path: str
     format: str = "parquet"
 
 
+@dataclass(frozen=True)
+class Pace:
+    """How a streaming job takes its input. By default it takes everything that is pending, and ends.
+
+    files_per_batch: the most new files in one micro-batch.
+    poll_seconds: keep running, and look for new input this often.
+    """
+
+    files_per_batch: int | None = None
+    poll_seconds: int | None = None
+
+
 Location = Source | DataFrame
 
 
@@ -27,8 +45,8 @@ class Inputs:
     """The input tables: ``<folder>/<table>.parquet``, unless a keyword argument says otherwise.
 
     A keyword takes a Source, a DataFrame (a streaming one for a table that is read as a stream), or a
-    list of them, which are read as one table. ``files_per_batch`` limits how many new files a
-    streaming job takes at once.
+    list of them, which are read as one table. An empty list is an empty table, such as the store of a
+    first crawl.
     """
 
     def __init__(
@@ -36,15 +54,15 @@ class Inputs:
         spark: SparkSession,
         folder: str | None = None,
         *,
-        files_per_batch: int | None = None,
+        pace: Pace = Pace(),
         **tables: Location | list[Location],
     ):
-        unknown = sorted(set(tables) - set(schemas.TABLES))
+        unknown = sorted(set(tables) - set(schemas.INPUTS))
         if unknown:
             raise ValueError(f"unknown input tables: {', '.join(unknown)}")
         self.spark = spark
         self.folder = folder
-        self.files_per_batch = files_per_batch
+        self.pace = pace
         self._tables = tables
 
     @classmethod
@@ -52,9 +70,9 @@ class Inputs:
         """``data`` itself, or the tables of the folder that it names."""
         return data if isinstance(data, Inputs) else cls(spark, str(data))
 
-    def paced(self, files_per_batch: int) -> "Inputs":
+    def paced(self, pace: Pace) -> "Inputs":
         """The same tables, streamed at another pace."""
-        return Inputs(self.spark, self.folder, files_per_batch=files_per_batch, **self._tables)
+        return Inputs(self.spark, self.folder, pace=pace, **self._tables)
 
     def table(self, name: str) -> DataFrame:
         """The table with its declared schema. Of captures, only the readable ones."""
@@ -79,16 +97,18 @@ class Inputs:
             given = Source(f"{self.folder.rstrip('/')}/{name}.parquet")
         else:
             raise ValueError(f"this job reads {name}: give its location or a data folder")
-        schema = schemas.TABLES[name]
+        schema = schemas.INPUTS[name]
         read = self._load_captures if schema == schemas.CAPTURES else self._load
-        locations = given if isinstance(given, list) else [given]
+        locations = (given or [small_table(self.spark, [], schema)]) if isinstance(given, list) else [given]
         return reduce(DataFrame.unionByName, (read(location, schema, as_stream) for location in locations))
 
     def _load(self, location: Location, schema: str, as_stream: bool) -> DataFrame:
-        spark, names, pace = self.spark, schemas.column_names(schema), self.files_per_batch
+        spark, names, pace = self.spark, schemas.column_names(schema), self.pace.files_per_batch
         if isinstance(location, DataFrame):
             return location.select(*names)
-        if location.format == "text":
+        if location.format == "table":
+            return (spark.readStream if as_stream else spark.read).table(location.path).select(*names)
+        if location.format == "text" and "line_no" in names:
             lines = read_line_stream(spark, location.path, pace) if as_stream else read_lines(spark, location.path)
             return lines.toDF(*names)
         if as_stream:

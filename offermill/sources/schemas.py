@@ -28,6 +28,11 @@ TABLES = {
     "pages": "page_id bigint, url string, html string",
 }
 
+# Dumps of a document database, which only the import jobs read.
+DUMPS = {"listing_dump": "line string", "ad_dump": "line string"}
+
+INPUTS = TABLES | DUMPS
+
 # What identifies one posting of an offer. A repost keeps the first column and changes the second.
 LISTING_VERSION = ("url", "published_date")
 AD_VERSION = ("list_id", "list_time")

@@ -8,6 +8,7 @@ from offermill.functions.json import with_json
 from offermill.functions.offers import ad_fields, if_positive, phone_key, places, publication_day
 from offermill.functions.text import strip
 from offermill.operators.records import keep_first, keep_last, labelled_union
+from offermill.operators.skew import lookup_small
 from offermill.session import shuffle_partitions
 from offermill.sources.schemas import LISTING_VERSION, STORE_ORDER
 from offermill.sources.tables import AppendTable
@@ -48,6 +49,15 @@ def listing_versions(store: DataFrame, *columns: Column | str) -> DataFrame:
     return keep_first(records, LISTING_VERSION, STORE_ORDER, F.count("*").alias("copies"))
 
 
+def with_copies(store: DataFrame) -> DataFrame:
+    """Add ``copies``: on a version's first record, its number of records; on later records, null."""
+    records = store.withColumn("_version", F.struct(*LISTING_VERSION))
+    repeated = listing_versions(store).where(F.col("copies") > 1)
+    firsts = repeated.select(F.struct(*LISTING_VERSION).alias("_version"), F.col("record_id").alias("_first"), "copies")
+    copies = F.when(F.col("_first").isNull(), 1).when(F.col("_first") == F.col("record_id"), F.col("copies"))
+    return lookup_small(records, firsts, ["_version"], "left").select(*store.columns, copies.alias("copies"))
+
+
 def current_ads(store: DataFrame) -> DataFrame:
     """Each ad's latest record, with its parsed ``document``."""
     return with_json(keep_last(store, ["list_id"], STORE_ORDER), "document", "doc")

@@ -37,10 +37,10 @@ class AppendTable:
             columns = rows.select(*column_names(self.schema))
             self.folder.publish(f"batch={batch}", columns.write.format(self.file_format).save)
 
-    def read(self, batch: str | None = None) -> DataFrame:
-        """One batch, or all batches that are complete now."""
-        path = self.folder.path if batch is None else f"{self.folder.path}/batch={batch}"
-        return self.spark.read.load(path, self.file_format, self.schema, **FOLDER_OPTIONS)
+    def read(self, *batches: str) -> DataFrame:
+        """The named batches, or all batches that are complete now."""
+        paths = [f"{self.folder.path}/batch={batch}" for batch in batches] or self.folder.path
+        return self.spark.read.load(paths, self.file_format, self.schema, **FOLDER_OPTIONS)
 
     def has(self, batch: str) -> bool:
         """Whether that batch is complete."""
@@ -56,19 +56,38 @@ class AppendTable:
 
 
 class RevisedTable:
-    """A table with one row per key, kept up to date by appending only the rows that changed."""
+    """A table with one row per key, kept up to date by appending only the rows that changed.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+    Revisions are numbered from 0. Every ``full_every``-th holds the whole table, so a read opens no older ones.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], full_every: int = 50):
         self.keys = keys
+        self.full_every = full_every
         self.revisions = AppendTable(spark, path, f"{schema}, revision int")
 
+    def has(self, batch: str) -> bool:
+        """Whether that batch is a revision already."""
+        return any(name.partition("-")[2] == batch for name in self.revisions.batches())
+
     def revise(self, rows: DataFrame, batch: str) -> None:
         """Insert or replace these rows. Replaying a batch changes nothing."""
-        self.revisions.append(rows.withColumn("revision", F.lit(len(self.revisions.batches()))), batch)
+        if self.has(batch):
+            return
+        number = len(self.revisions.batches())
+        revised = rows.withColumn("revision", F.lit(number))
+        if number and number % self.full_every == 0:
+            earlier = self._since_full()
+            revised = keep_last(earlier.unionByName(revised.select(*earlier.columns)), self.keys, ["revision"])
+        self.revisions.append(revised, f"{number:08d}-{batch}")
 
     def read(self) -> DataFrame:
         """The newest row of each key."""
-        return keep_last(self.revisions.read(), self.keys, ["revision"]).drop("revision")
+        return keep_last(self._since_full(), self.keys, ["revision"]).drop("revision")
+
+    def _since_full(self) -> DataFrame:
+        names = self.revisions.batches()
+        return self.revisions.read(*names[(len(names) - 1) // self.full_every * self.full_every :])
 
 
 class SnapshotTable:

@@ -62,7 +62,7 @@ class Workspace:
     def reject(self, batch: str, *failures: DataFrame) -> None:
         """Add the results of ``failures_of`` to the dead-letter table, as one batch."""
         rows = reduce(DataFrame.unionByName, failures).withColumn("rejected_at", F.current_timestamp())
-        self.dead_letters().append(rows.hint("rebalance"), batch)
+        self.dead_letters().append(rows.hint("rebalance", "payload"), batch)
 
 
 def failures_of(rows: DataFrame, stage: Column | str, payload: Column) -> DataFrame:

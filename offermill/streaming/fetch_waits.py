@@ -41,7 +41,7 @@ def stream_task_capture_join(
         of_new_tasks = _pairs(new.where(is_task), nearby.where(~is_task), span)
         answers.append(of_new_tasks.union(_pairs(earlier_tasks, new.where(~is_task), span)), batch)
 
-    drain(_events(inputs), workspace.checkpoint("fetch_answers"), answer)
+    drain(_events(inputs), workspace.checkpoint("fetch_answers"), answer, inputs.pace)
     pairs = answers.read()
     tasks = events.read().where(is_task).select(F.col("id").alias("message_id"), "url")
     unanswered = tasks.join(pairs.select("message_id").distinct(), "message_id", "left_anti")

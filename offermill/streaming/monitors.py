@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offermill.crawl.logs import count_of, parse_records, with_outcome
-from offermill.crawl.responses import accepted
+from offermill.crawl.responses import ENDPOINTS, accepted, fetch_fault
 from offermill.functions.dates import period_number
 from offermill.functions.log_text import FAILED, FETCHED, STATUS_COLUMNS
 from offermill.operators.records import labelled_union
@@ -13,27 +13,18 @@ from offermill.sources.inputs import Data, Inputs
 from offermill.sources.workspace import Workspace
 from offermill.streaming.runner import maintain
 
-ENDPOINTS = {
-    "result": "result_captures",
-    "detail": "detail_captures",
-    "api_list": "api_list_captures",
-    "api_ad": "api_ad_captures",
-}
-
-# Forbidden, and Too Many Requests.
-BLOCKING_STATUSES = (403, 429)
-
 
 @job
 def stream_log_windows(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
     """Keep the outcomes and the failure rate per UTC hour and category up to date as log lines arrive."""
-    records = accepted(parse_records(Inputs.of(spark, data).stream("log_lines")))
+    inputs = Inputs.of(spark, data)
+    records = accepted(parse_records(inputs.stream("log_lines")))
     hours = records.groupBy(F.window("ts", "1 hour"), "real_estate_type").agg(
         *(count_of(status).alias(name) for status, name in STATUS_COLUMNS.items()),
         (count_of(FAILED) / F.count("*")).alias("fail_rate"),
     )
     totals = hours.select(F.col("window.start").alias("window_start"), *hours.columns[1:])
-    return maintain(totals, ["window_start", "real_estate_type"], Workspace(spark, out), "log_windows")
+    return maintain(totals, ["window_start", "real_estate_type"], Workspace(spark, out), "log_windows", inputs.pace)
 
 
 @job
@@ -41,23 +32,19 @@ def stream_fetch_health(spark: SparkSession, data: Data, out: str | None = None)
     """Keep timeouts, blocks and traffic per endpoint up to date, over an hour that slides by 15 minutes."""
     inputs = Inputs.of(spark, data)
     captures = labelled_union("endpoint", {endpoint: inputs.stream(name) for endpoint, name in ENDPOINTS.items()})
-    fault = (
-        F.when(F.col("body").isNull(), "timeouts")
-        .when(F.col("status").isin(*BLOCKING_STATUSES), "blocked")
-        .when(~F.col("status").eqNullSafe(200), "other_errors")
-    )
+    counters = {"timeout": "timeouts", "blocked": "blocked", "other_error": "other_errors"}
     size = F.coalesce(F.octet_length("body"), F.lit(0))
     hours = (
-        captures.select("endpoint", "fetched_at", fault.alias("fault"), size.alias("size"))
+        captures.select("endpoint", "fetched_at", fetch_fault().alias("fault"), size.alias("size"))
         .groupBy("endpoint", F.window("fetched_at", "1 hour", "15 minutes"))
         .agg(
             F.count("*").alias("fetches"),
-            *(F.count_if(F.col("fault") == name).alias(name) for name in ("timeouts", "blocked", "other_errors")),
+            *(F.count_if(F.col("fault") == fault).alias(name) for fault, name in counters.items()),
             F.sum("size").alias("body_bytes"),
         )
     )
     totals = hours.select("endpoint", F.col("window.start").alias("window_start"), *hours.columns[2:])
-    return maintain(totals, ["endpoint", "window_start"], Workspace(spark, out), "fetch_health")
+    return maintain(totals, ["endpoint", "window_start"], Workspace(spark, out), "fetch_health", inputs.pace)
 
 
 @job
@@ -70,14 +57,15 @@ def stream_worker_sessions(
     slot and a late line revises one row. Spark's session windows would either drop late lines or
     rewrite every session in each batch.
     """
-    lines = with_outcome(Inputs.of(spark, data).stream("log_lines")).where(F.col("ts").isNotNull())
+    inputs = Inputs.of(spark, data)
+    lines = with_outcome(inputs.stream("log_lines")).where(F.col("ts").isNotNull())
     totals = lines.groupBy("log_id", period_number("ts", max_gap_seconds).alias("slot")).agg(
         F.min("ts").alias("started_at"),
         F.max("ts").alias("ended_at"),
         F.count("*").alias("n_lines"),
         count_of(FETCHED).alias("fetched"),
     )
-    slots = maintain(totals, ["log_id", "slot"], Workspace(spark, out), "log_slots")
+    slots = maintain(totals, ["log_id", "slot"], Workspace(spark, out), "log_slots", inputs.pace)
 
     # A log's running time bounds its slots, however many lines it has.
     in_order = Window.partitionBy("log_id").orderBy("slot")

@@ -27,7 +27,7 @@ def stream_price_changes(spark: SparkSession, data: Data, out: str | None = None
     touches. From a listing's earliest new record on, rows are revised, or withdrawn by a revision
     without a direction.
     """
-    workspace = Workspace(spark, out)
+    inputs, workspace = Inputs.of(spark, data), Workspace(spark, out)
     history = workspace.table("price_history", PRICES)
     changes = workspace.revised("price_changes", CHANGES, ["record_id"])
 
@@ -55,6 +55,6 @@ def stream_price_changes(spark: SparkSession, data: Data, out: str | None = None
         )
         changes.revise(compared.where(F.col("direction").isNotNull() | (F.col("arrival") != batch)), batch)
 
-    records = Inputs.of(spark, data).stream("listing_store").where(is_positive("price"))
-    drain(records.select("url", *STORE_ORDER, "price"), workspace.checkpoint("price_changes"), revise)
+    records = inputs.stream("listing_store").where(is_positive("price"))
+    drain(records.select("url", *STORE_ORDER, "price"), workspace.checkpoint("price_changes"), revise, inputs.pace)
     return changes.read().where(F.col("direction").isNotNull())

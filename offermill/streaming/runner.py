@@ -1,4 +1,4 @@
-"""Runs a stream until its input is used up, with writes that a replay cannot repeat."""
+"""Runs a stream, by default until its input is used up, with writes that a replay cannot repeat."""
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offermill.session import setting, shuffle_partitions
+from offermill.sources.inputs import Pace
 from offermill.sources.tables import AppendTable
 from offermill.sources.workspace import Workspace
 
@@ -16,9 +17,15 @@ Handler = Callable[[DataFrame, str], None]
 
 
 def drain(
-    stream: DataFrame, checkpoint: str, handle: Handler, *, mode: str = "append", stop_before_commit: bool = False
+    stream: DataFrame,
+    checkpoint: str,
+    handle: Handler,
+    pace: Pace,
+    *,
+    mode: str = "append",
+    stop_before_commit: bool = False,
 ) -> None:
-    """Pass each pending micro-batch and its name to ``handle``, and return when none is left.
+    """Pass each micro-batch and its name to ``handle``, until none is left or, if polling, until stopped.
 
     A batch counts as done only once ``handle`` has returned. Until then it comes again after every
     restart, with the same rows and name. The name holds the checkpoint's id, because batch numbers
@@ -36,7 +43,8 @@ def drain(
             raise InterruptedError("stopped on request, before the batch was committed")
 
     writer = stream.writeStream.foreachBatch(run).outputMode(mode).option("checkpointLocation", checkpoint)
-    query = writer.trigger(availableNow=True).start()
+    trigger = {"processingTime": f"{pace.poll_seconds} seconds"} if pace.poll_seconds else {"availableNow": True}
+    query = writer.trigger(**trigger).start()
     stream_id.set_result(query.id)
     try:
         query.awaitTermination()
@@ -63,7 +71,7 @@ def receive(inbox: AppendTable, rows: DataFrame, batch: str, keys: Sequence[str]
     return inbox.read(batch)
 
 
-def maintain(totals: DataFrame, keys: Sequence[str], workspace: Workspace, name: str) -> DataFrame:
+def maintain(totals: DataFrame, keys: Sequence[str], workspace: Workspace, name: str, pace: Pace) -> DataFrame:
     """Keep a streaming aggregate up to date in the table ``name``, and return that table.
 
     There is no watermark, so a late row revises its own group however late it is. The state has one
@@ -72,7 +80,7 @@ def maintain(totals: DataFrame, keys: Sequence[str], workspace: Workspace, name:
     table = workspace.revised(name, totals.schema.toNullable().toDDL(), keys)
 
     def revise(rows: DataFrame, batch: str) -> None:
-        if table.revisions.has(batch):
+        if table.has(batch):
             # A replayed batch is written already, but its state advances only if its rows are computed.
             rows.write.format("noop").mode("append").save()
         else:
@@ -83,5 +91,5 @@ def maintain(totals: DataFrame, keys: Sequence[str], workspace: Workspace, name:
     spark = workspace.spark
     partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
     with setting(spark, "spark.sql.shuffle.partitions", partitions):
-        drain(totals, workspace.checkpoint(name), revise, mode="update")
+        drain(totals, workspace.checkpoint(name), revise, pace, mode="update")
     return table.read()

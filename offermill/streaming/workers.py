@@ -21,7 +21,7 @@ from offermill.operators.records import keep_first
 from offermill.plans.html_crawl import seed_page_producer
 from offermill.registry import job
 from offermill.session import materialize
-from offermill.sources.inputs import Data, Inputs
+from offermill.sources.inputs import Data, Inputs, Pace
 from offermill.sources.schemas import LISTING_VERSION, STORE_ORDER
 from offermill.sources.workspace import Workspace, failures_of
 from offermill.streaming.runner import Handler, drain, receive
@@ -95,7 +95,7 @@ def staged_crawl_restart(
     seed_page_producer(spark, inputs, workspace.root, site=site)
     for queue, worker in ((PAGES, result_page_worker), (LISTINGS, listing_detail_worker)):
         # In two batches, the stop leaves both a batch to replay and work that has not begun.
-        in_halves = inputs.paced(math.ceil(len(workspace.queue(queue).read().inputFiles()) / 2))
+        in_halves = inputs.paced(Pace(math.ceil(len(workspace.queue(queue).read().inputFiles()) / 2)))
         worker(spark, in_halves, workspace.root, site=site, from_folder=True, stop_before_commit=True)
         worker(spark, in_halves, workspace.root, site=site, from_folder=True)
     shown = ("title", "price", "area")
@@ -110,7 +110,7 @@ def task_stream_drain(spark: SparkSession, data: Data, out: str | None = None) -
     inputs, workspace = Inputs.of(spark, data), Workspace(spark, out)
     tasks = decode_tasks(inputs.stream("queue_messages")).drop("enqueued_at", "body")
     table = workspace.table("decoded_tasks", tasks.schema.toDDL())
-    drain(tasks, workspace.checkpoint("decoded_tasks"), lambda rows, batch: receive(table, rows, batch, ["message_id"]))
+    drain(tasks, workspace.checkpoint("decoded_tasks"), partial(receive, table, keys=["message_id"]), inputs.pace)
     return table.read()
 
 
@@ -136,7 +136,7 @@ def dead_letter_route(
         workspace.reject(batch, failures_of(judged, F.col("queue_name"), F.col("body")))
         passed.append(accepted(judged), batch)
 
-    _drain_messages(inputs.stream("queue_messages"), "router", route, workspace, stop_before_commit)
+    _drain_messages(inputs.stream("queue_messages"), "router", route, workspace, inputs.pace, stop_before_commit)
     return workspace.dead_letters().read().drop("rejected_at")
 
 
@@ -145,16 +145,17 @@ def _work(
 ) -> None:
     if not from_folder:
         messages = inputs.stream("queue_messages").where(F.col("queue_name") == queue)
-        _drain_messages(messages, f"{queue}_worker", handle, workspace, stop_before_commit)
+        _drain_messages(messages, f"{queue}_worker", handle, workspace, inputs.pace, stop_before_commit)
         return
     # A folder delivers each line once, so its tasks need no ids.
-    lines = workspace.queue(queue).stream(inputs.files_per_batch)
+    lines = workspace.queue(queue).stream(inputs.pace.files_per_batch)
     tasks = lines.withColumns({"message_id": F.lit(None).cast("bigint"), "queue_name": F.lit(queue)})
-    drain(tasks, workspace.checkpoint(f"{queue}_folder_worker"), handle, stop_before_commit=stop_before_commit)
+    checkpoint = workspace.checkpoint(f"{queue}_folder_worker")
+    drain(tasks, checkpoint, handle, inputs.pace, stop_before_commit=stop_before_commit)
 
 
 def _drain_messages(
-    messages: DataFrame, consumer: str, handle: Handler, workspace: Workspace, stop_before_commit: bool
+    messages: DataFrame, consumer: str, handle: Handler, workspace: Workspace, pace: Pace, stop_before_commit: bool
 ) -> None:
     """Drain a stream of messages, handling each ``message_id`` once however often it is delivered."""
     inbox = workspace.table(f"inboxes/{consumer}", MESSAGES)
@@ -162,4 +163,5 @@ def _drain_messages(
     def handle_first_deliveries(rows: DataFrame, batch: str) -> None:
         handle(receive(inbox, rows, batch, ["message_id"]), batch)
 
-    drain(messages, workspace.checkpoint(consumer), handle_first_deliveries, stop_before_commit=stop_before_commit)
+    checkpoint = workspace.checkpoint(consumer)
+    drain(messages, checkpoint, handle_first_deliveries, pace, stop_before_commit=stop_before_commit)

@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
         "spark.log.level": "FATAL",
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # No result may depend on the session's zone, so the tests use an unusual one.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
@@ -40,6 +41,12 @@ def awkward(tmp_path_factory, request):
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"), request.config.getoption("--awkward-seed"))
 
 
+@pytest.fixture(params=["sample", "awkward"])
+def folder(request):
+    """Run the test on both the sample and the odd tables."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def tables(tmp_path):
     """Empty input tables for the test to fill."""
@@ -61,7 +68,7 @@ def any_size(request):
 @pytest.fixture
 def as_if_huge(spark):
     """Make a few rows take the paths meant for hot keys and for tables too large to broadcast."""
-    limits = {"hotKeyRows": "3", "broadcastKeys": "0", "edgesPerTask": "20"}
+    limits = {"hotKeyRows": "3", "broadcastKeys": "0", "broadcastBytes": "0", "edgesPerTask": "20"}
     for name, value in limits.items():
         spark.conf.set(f"spark.offermill.{name}", value)
     yield

@@ -142,6 +142,22 @@ class BruteForce:
             reason = "no_response" if not page else "bad_pagination" if not numbers or None in numbers else None
             yield seed | {"probe_url": probe, "max_page": None if reason else max(numbers), "reason": reason}
 
+    def seed_audit(self):
+        for seed in self.max_page():
+            url = seed["seed_url"]
+            tidy = re.sub(r"^[\s/]+|[\s/]+\Z", "", url)
+            on_site, categories = tidy.startswith(f"{HOST}/"), [slug for slug in rules.SLUGS if slug in url]
+            applies = {
+                "not_on_site": not on_site,
+                "untidy": on_site and tidy != url,
+                "repeated": seed["lines"] > 1,
+                "unknown_category": not categories,
+                "several_categories": len(categories) > 1,
+                seed["reason"]: seed["reason"],
+            }
+            if findings := ",".join(filter(applies.get, applies)):
+                yield seed | {"findings": findings, "corrected_url": tidy if applies["untidy"] else None}
+
     def page_frontier(self):
         return [
             seed | {"page": page, "page_url": f"{seed['seed_url']}/p{page}"}

@@ -11,6 +11,7 @@ import offermill
 from offermill.cli import build_parser, run
 from offermill.sources.workspace import Workspace
 from tests.support.expected import JOBS
+from tests.support.page_rules import AD_URL, LIST_URL
 from tests.support.tables import tuples
 
 CONFIG = """
@@ -60,6 +61,18 @@ def test_keyword_parameters_become_options(spark, tables, out):
     assert tuples(command(spark, "incremental_ingest", *common, "--day", "2023-07-01"), "messages") == [(0,)]
 
 
+def test_table_can_be_taken_as_empty(spark, tables, out):
+    listed = '{"total": 1, "ads": [{"list_id": 7, "list_time": null}]}'
+    tables.add("api_queries", {"region_v2": 1, "cg": 2})
+    tables.add("api_list_captures", {"url": LIST_URL.format(1, 2, 0, 1), "body": listed})
+    tables.add("api_ad_captures", {"url": AD_URL.format(7), "body": "{}"})
+    tables.add("ad_store", {"list_id": 7, "doc": "{}"})
+    crawl = ("api_ingest", "--data", tables.folder, "--out", out)
+    assert command(spark, *crawl).isEmpty()
+    assert tuples(command(spark, *crawl, "--empty", "ad_store"), "list_id") == [(7,)]
+    assert command(spark, *crawl, "--empty", "ad_store").isEmpty()
+
+
 def test_module_runs_a_job_on_a_text_file(tmp_path):
     (tmp_path / "seeds.txt").write_text(" first-seed\n\nfirst-seed\n")
     arguments = ["seed_scan", "--input", "start_url_lines=text:seeds.txt", "--out", "out"]

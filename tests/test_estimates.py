@@ -20,11 +20,6 @@ from tests.support.brute_force import BruteForce, grouped, positive, version
 from tests.support.tables import at, rows_of, run_sql, tuples
 
 
-@pytest.fixture(params=["sample", "awkward"])
-def folder(request):
-    return request.getfixturevalue(request.param)
-
-
 def query(folder, statement):
     return run_sql(folder, f"WITH {LISTINGS} {statement}")[1]
 

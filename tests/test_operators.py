@@ -13,7 +13,7 @@ from offermill.operators.fanout import explode_range
 from offermill.operators.graph import breadth_first, connected_components
 from offermill.operators.neighbours import nearest_values, weight_within
 from offermill.operators.quantiles import exact_quantiles
-from offermill.operators.skew import join_many, lookup, measure_keys, prune
+from offermill.operators.skew import join_many, lookup, lookup_small, measure_keys, prune
 from tests.support.brute_force import components, grouped
 from tests.support.tables import assert_same_rows, rows_of, tuples
 
@@ -72,9 +72,10 @@ def test_hot_group_of_a_window_is_spread_over_tasks(many_partitions):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_lookup_equals_a_plain_join(spark, skewed, any_size, how):
+@pytest.mark.parametrize("join", [lookup, lookup_small])
+def test_lookup_equals_a_plain_join(spark, skewed, any_size, join, how):
     table = spark.createDataFrame([("hot", 1), ("hot", 2), ("7", 3), (None, 4), ("x", 5)], "key string, entry int")
-    assert tuples(lookup(skewed, table, ["key"], how)) == tuples(skewed.join(table, "key", how))
+    assert tuples(join(skewed, table, ["key"], how)) == tuples(skewed.join(table, "key", how))
 
 
 def test_hot_key_of_a_lookup_is_spread_over_tasks(many_partitions):
@@ -85,6 +86,14 @@ def test_hot_key_of_a_lookup_is_spread_over_tasks(many_partitions):
     assert largest_share(joined, "count") < 0.12 and joined.count() == 60_000
 
 
+def test_small_table_is_broadcast_only_within_its_limit(many_partitions, capsys):
+    rows, table = third_on_one_key(many_partitions), many_partitions.range(100).toDF("key")
+    for limit, is_broadcast in ((10_000, True), (1_000, False)):
+        many_partitions.conf.set("spark.offermill.broadcastBytes", limit)
+        lookup_small(rows, table, ["key"]).explain()
+        assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
+
+
 def test_join_with_hot_keys_on_both_sides(skewed, as_if_huge):
     other = skewed.where("id % 20 = 0").select("key", F.col("id").alias("other"))
     assert tuples(join_many(skewed, other, ["key"])) == tuples(skewed.join(other, "key"))

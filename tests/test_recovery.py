@@ -2,6 +2,8 @@
 
 import os
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from itertools import count, repeat
 from pathlib import Path
 
@@ -13,7 +15,7 @@ from offermill.plans.daily_ingest import incremental_ingest
 from offermill.plans.html_crawl import html_ingest
 from offermill.plans.listing_store import listing_current_upsert
 from offermill.sources.folders import Folder
-from offermill.sources.inputs import Inputs, Source
+from offermill.sources.inputs import Inputs, Pace, Source
 from offermill.sources.schemas import AD_VERSION, LISTING_VERSION
 from offermill.sources.workspace import Workspace
 from offermill.streaming import workers
@@ -84,7 +86,7 @@ def test_stream_is_right_when_rows_arrive_in_parts_and_it_crashes_after_every_wr
 
 
 def test_every_message_lands_in_exactly_one_output(spark, awkward, out):
-    inputs = Inputs(spark, awkward, files_per_batch=2)
+    inputs = Inputs(spark, awkward, pace=Pace(files_per_batch=2))
     workers.dead_letter_route(spark, inputs, out, stop_before_commit=True)
     failed = tuples(workers.dead_letter_route(spark, inputs, out), "message_id")
     passed = tuples(spark.read.parquet(f"{out}/passed_messages"), "message_id")
@@ -100,7 +102,7 @@ def test_the_three_workers_reject_what_the_router_rejects(spark, awkward, out):
 
 def test_stopping_the_stages_adds_no_dead_letters(spark, awkward, tmp_path):
     drilled, plain = str(tmp_path / "drilled"), str(tmp_path / "plain")
-    result = workers.staged_crawl_restart(spark, Inputs(spark, awkward, files_per_batch=2), drilled)
+    result = workers.staged_crawl_restart(spark, Inputs(spark, awkward, pace=Pace(files_per_batch=2)), drilled)
     assert_right(result, awkward, "staged_crawl_restart")
     JOBS["seed_page_producer"](spark, awkward, plain)
     workers.result_page_worker(spark, awkward, plain, from_folder=True)
@@ -180,6 +182,24 @@ def test_replay_keeps_what_it_recovers(spark, awkward, out):
         assert_same_rows(appended, (tasks[0] for tasks in grouped(recovered[queue], *version).values()))
 
 
+def test_polling_worker_takes_tasks_as_they_come_until_it_is_stopped(spark, tables, out):
+    inputs = Inputs(spark, tables.folder, pace=Pace(poll_seconds=1))
+    queue = Workspace(spark, out).queue("ads")
+    with ThreadPoolExecutor() as threads:
+        worker = threads.submit(workers.ad_detail_worker, spark, inputs, out, from_folder=True)
+        while not (spark.streams.active or worker.done()):
+            time.sleep(0.1)
+        (stream,) = spark.streams.active
+        try:
+            for ad in (1, 2):
+                tables.add("api_ad_captures", {"url": AD_URL.format(ad), "body": "{}"})
+                queue.append(spark.createDataFrame([(f'{{"list_id": {ad}, "list_time": 0}}',)], ["body"]), str(ad))
+                stream.processAllAvailable()
+        finally:
+            stream.stop()
+        assert tuples(worker.result(), "list_id") == [(1,), (2,)]
+
+
 def test_late_record_withdraws_a_price_change(spark, tables, out):
     def store(day, price):
         tables.add("listing_store", {"record_id": day, "url": "a", "stored_at": at(days=day), "price": price})

@@ -15,6 +15,7 @@ from offermill.plans.logs import crawl_report, log_records
 from offermill.plans.queues import outcome_log
 from offermill.session import setting, shared_folder
 from offermill.sources.files import read_lines
+from offermill.sources.tables import RevisedTable
 from offermill.sources.workspace import Workspace
 from tests.support.expected import JOBS, assert_right, brute_force
 from tests.support.tables import assert_same_rows, rows_of, tuples
@@ -85,6 +86,26 @@ def test_write_that_fails_midway_leaves_both_kinds_of_table_as_they_were(spark,
     assert snapshot.read().isEmpty()
 
 
+def test_revised_table_reads_only_from_its_last_full_revision(spark, out):
+    table, expected = RevisedTable(spark, out, "id bigint, value int", ["id"], full_every=3), {}
+    assert table.read().isEmpty()
+    for number, batch in enumerate("zyxwvut"):
+        for replayed in (False, True):
+            table.revise(spark.range(number, number + 2).withColumn("value", F.lit(number + replayed)), batch)
+        expected |= {number: number, number + 1: number}
+        assert dict(tuples(table.read())) == expected
+        assert len({Path(file).parent for file in table.read().inputFiles()}) == number % 3 + 1
+
+
+def test_inputs_can_be_orc_files_or_catalog_tables(spark, sample, tmp_path):
+    lines = Inputs(spark, sample).table("log_lines")
+    lines.write.orc(str(tmp_path / "lines"))
+    lines.write.saveAsTable("crawl_log")
+    for source in (Source(str(tmp_path / "lines"), "orc"), Source("crawl_log", "table")):
+        for name in ("run_duration", "stream_log_windows"):
+            assert_right(JOBS[name](spark, Inputs(spark, log_lines=source)), sample, name)
+
+
 def test_compaction_splits_the_store_and_a_second_one_removes_nothing(spark, sample, out):
     store, table = Inputs(spark, sample).table("listing_store"), Workspace(spark, out).snapshot("compacted_listings")
     versions = listing_store_compact(spark, sample, out).count()
