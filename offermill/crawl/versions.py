@@ -13,7 +13,6 @@ from offermill.config import AdApi, ListingSite
 from offermill.crawl.ads import ad_responses, ad_url, stamp_documents
 from offermill.crawl.listings import listing_records
 from offermill.crawl.responses import attach_responses
-from offermill.operators.records import hash_led
 from offermill.operators.skew import KeyLoad, lookup, measure_keys, prune
 from offermill.session import materialize
 
@@ -29,8 +28,8 @@ def new_versions(
     load = load or measure_keys(candidates, version[:1])
     stored = prune(store, candidates, load).select(*version, F.lit(True).alias("_stored"))
     both = candidates.unionByName(stored, allowMissingColumns=True)
-    versions = both.groupBy(*hash_led(version)).agg(F.max("_stored").alias("_stored"), *totals)
-    return versions.where(F.col("_stored").isNull()).drop("_key_hash", "_stored")
+    versions = both.groupBy(*version).agg(F.max("_stored").alias("_stored"), *totals)
+    return versions.where(F.col("_stored").isNull()).drop("_stored")
 
 
 def unseen(

@@ -7,6 +7,7 @@ validation are Spark expressions.
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from offermill.functions.html_batch import PageBatch, ranges
 from offermill.session import ship_with_tasks
 
+# Reading takes about ten times the pages' size in memory, so a batch is read in slices.
+_SLICE_BYTES = 6_000_000
+
 
 @dataclass(frozen=True)
 class Selector:
@@ -74,7 +78,9 @@ def select_elements(html: Column, profile: Profile) -> Column:
 
     @F.arrow_udf(result_type)
     def select_elements(bodies: pa.Array) -> pa.Array:
-        return _read_pages(bodies, profile).cast(to_arrow_type(result_type))
+        cuts = np.linspace(0, len(bodies), bodies.nbytes // _SLICE_BYTES + 2, dtype=int)
+        slices = [_read_pages(bodies[start:stop], profile) for start, stop in pairwise(cuts)]
+        return pa.concat_arrays(slices).cast(to_arrow_type(result_type))
 
     return select_elements(F.make_valid_utf8(html))
 

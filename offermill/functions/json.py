@@ -22,7 +22,10 @@ def with_json(df: DataFrame, name: str, text: Column | str) -> DataFrame:
 
 
 def with_json_object(df: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add column ``name``: the text as a variant if it is exactly one JSON object, else null."""
+    """Add column ``name``: the text as a variant if it is exactly one JSON object, else null.
+
+    ``text`` is evaluated several times, so it should be cheap.
+    """
     # Spark stops reading after the first value. Put in an array in front of its own hash, a text with
     # anything after that value either fails to parse or displaces the hash.
     seal = F.xxhash64(text)

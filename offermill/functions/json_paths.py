@@ -2,7 +2,7 @@
 
 Spark has no recursive expression. Opening a variant level by level with higher-order functions
 works, but copies every subtree at every level and is several times slower than this walk over Arrow
-batches. The documents must be valid JSON, as those of the ad store are.
+batches. A text that is no JSON object counts as an empty one.
 """
 
 import json
@@ -63,9 +63,17 @@ def changed_leaves(before: Column, after: Column) -> Column:
     return changed_leaves(before, after)
 
 
+def _parsed_object(text: str) -> dict:
+    try:
+        document = json.loads(text)
+    except (ValueError, RecursionError):
+        return {}
+    return document if isinstance(document, dict) else {}
+
+
 def _values(text: str, element_path: str) -> Iterator[tuple[str, str, object]]:
     """The path, type and value of everything below a document's root."""
-    containers = [("$", json.loads(text))]
+    containers = [("$", _parsed_object(text))]
     for parent, container in containers:
         is_object = isinstance(container, dict)
         for key, value in container.items() if is_object else enumerate(container):

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offermill.operators.ordered import over_groups, running_sum
-from offermill.operators.records import hash_led
 from offermill.operators.skew import KeyLoad, lookup, measure_keys, prune
 from offermill.session import materialize
 
@@ -44,7 +43,7 @@ def exact_quantiles(
 
 def _ranks(series: Sequence[str], order: str, count: Column) -> dict[str, Column]:
     """The number of values ``up_to`` and including a row, and their number ``n`` in its whole series."""
-    in_order = Window.partitionBy(*hash_led(series)).orderBy(order)
+    in_order = Window.partitionBy(*series).orderBy(order)
     ends = {"up_to": Window.currentRow, "n": Window.unboundedFollowing}
     return {name: F.sum(count).over(in_order.rowsBetween(Window.unboundedPreceding, end)) for name, end in ends.items()}
 

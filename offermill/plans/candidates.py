@@ -48,26 +48,12 @@ def detail_urls(
 @job
 def already_seen(spark: SparkSession, data: Data, *, site: ListingSite = DEFAULT_SITE) -> DataFrame:
     """Report the cards and ad tasks that a crawl skips because their version is stored, and since when."""
-    key = ["site", "version"]
-
-    def versions(listings: DataFrame, ad_rows: DataFrame, *kept: str) -> DataFrame:
-        def as_text(rows: DataFrame, version: tuple[str, str]) -> DataFrame:
-            return rows.select(F.array(*version).cast("array<string>").alias("version"), *kept)
-
-        tables = {"listing": as_text(listings, LISTING_VERSION), "ad": as_text(ad_rows, AD_VERSION)}
-        return labelled_union("site", tables)
-
     cards = sections.linked_cards(read_captures(spark, data, "result_captures"), site)
-    candidates = versions(cards, _tasks(spark, data, ADS))
-    stored = versions(read_table(spark, data, "listing_store"), read_table(spark, data, "ad_store"), "stored_at")
-    sighted = candidates.groupBy(*key).agg(F.count("*").alias("sightings"))
-    return sighted.join(stored.groupBy(*key).agg(F.min("stored_at").alias("first_stored_at")), key).select(
-        "site",
-        F.col("version")[0].alias("offer_id"),
-        F.col("version")[1].alias("offer_version"),
-        "sightings",
-        "first_stored_at",
-    )
+    seen = {
+        "listing": _seen(cards, read_table(spark, data, "listing_store"), LISTING_VERSION),
+        "ad": _seen(_tasks(spark, data, ADS), read_table(spark, data, "ad_store"), AD_VERSION),
+    }
+    return labelled_union("site", seen)
 
 
 @job
@@ -120,5 +106,15 @@ def ad_append(spark: SparkSession, data: Data, out: str | None = None, *, api: A
     return workspace.ads(inputs).appended.read(batch).select(*AD_VERSION, "doc")
 
 
+def _seen(candidates: DataFrame, store: DataFrame, version: tuple[str, str]) -> DataFrame:
+    both = store.select(*version, "stored_at").unionByName(candidates.select(*version), allowMissingColumns=True)
+    totals = both.groupBy(*version).agg(
+        F.count_if(F.col("stored_at").isNull()).alias("sightings"), F.min("stored_at").alias("first_stored_at")
+    )
+    seen = totals.where((F.col("sightings") > 0) & F.col("first_stored_at").isNotNull())
+    offer, posting = (F.col(name).cast("string") for name in version)
+    return seen.select(offer.alias("offer_id"), posting.alias("offer_version"), "sightings", "first_stored_at")
+
+
 def _tasks(spark: SparkSession, data: Data, queue: str) -> DataFrame:
     return accepted(decode_tasks(pending_messages(Inputs.of(spark, data), queue)))

@@ -12,14 +12,14 @@ from pyspark.sql.types import StructType
 
 from offermill.crawl.responses import accepted
 from offermill.crawl.tasks import ad_key, is_ad_task
-from offermill.functions.columns import named
+from offermill.functions.columns import evaluated_once, named
 from offermill.functions.json import (
     integer_at,
+    members,
     merged_objects,
     number_at,
     string_at,
     to_json_object,
-    value_at,
     with_json,
     with_json_object,
     without_names,
@@ -47,14 +47,11 @@ def listing_import(spark: SparkSession, data: Data, out: str | None = None) -> D
     fields = [field for field in StructType.fromDDL(schemas.LISTING_STORE) if field.name not in STORE_ORDER]
     values = {field.name: _typed(f"$.{field.name}", field.dataType.simpleString()) for field in fields}
     values["price_text"] = string_at("document", "$.price")
-
-    def is_mistyped(name: str) -> Column:
-        is_given = ~F.is_variant_null(value := value_at("document", f"$.{name}")) & value.isNotNull()
-        is_read = F.col(name).isNotNull() | (F.col("price_text").isNotNull() & F.lit(name == "price"))
-        return is_given & ~is_read
-
+    names = [name for name in values if name != "price_text"]
+    given = F.map_filter(members(F.col("document")), lambda name, value: name.isin(names) & ~F.is_variant_null(value))
+    has_unread_field = F.size(given) > sum(F.isnotnull(name).cast("int") for name in values)
     lacks_field = F.greatest(*map(F.isnull, REQUIRED_LISTING_FIELDS))
-    reason = F.when(F.greatest(*map(is_mistyped, values)), "bad_field").when(lacks_field, "missing_field")
+    reason = F.when(has_unread_field, "bad_field").when(lacks_field, "missing_field")
     return _import(read_table(spark, data, "listing_dump"), values, reason, Workspace(spark, out), "listing")
 
 
@@ -65,7 +62,7 @@ def ad_import(spark: SparkSession, data: Data, out: str | None = None) -> DataFr
     A line without an integer ``list_id`` and a ``list_time`` is set aside whole.
     """
     document = F.col("document")
-    values = {**ad_key(document), "doc": without_names(document, F.col("line"), ["_id"])}
+    values = {**ad_key(document), "doc": without_names(document, F.col("text"), ["_id"])}
     reason = F.when(~is_ad_task(document), "missing_field")
     return _import(read_table(spark, data, "ad_dump"), values, reason, Workspace(spark, out), "ad")
 
@@ -92,16 +89,18 @@ def _import(
     lines: DataFrame, values: Mapping[str, Column], fault: Column, workspace: Workspace, kind: str
 ) -> DataFrame:
     """Write the good lines as ``<kind>_store``, numbered in the dump's order, and the others as a side table."""
-    plain = F.regexp_replace("line", _WRAPPED_NUMBER, "$1")
+    line = F.col("line")
+    plain = F.when(line.contains("$number"), F.regexp_replace(line, _WRAPPED_NUMBER, "$1")).otherwise(line)
+    texts = lines.where(F.trim(line) != "").withColumn("text", evaluated_once(plain))
     second = first_capture(string_at("document", "$._id['$oid']"), r"^(\p{XDigit}{8})\p{XDigit}{16}\z")
     stamps = {
         "record_id": F.monotonically_increasing_id(),
         "stored_at": F.timestamp_seconds(F.conv(second, 16, 10).cast("bigint")),
     }
     reason = F.when(F.isnull("document"), "bad_json").when(F.isnull("stored_at"), "bad_id").otherwise(fault)
-    parsed = with_json_object(lines.where(F.trim("line") != ""), "document", plain)
+    parsed = with_json_object(texts, "document", F.col("text"))
     checked = parsed.select(*named(stamps | values), "line", "document").withColumn("reason", reason)
-    records = materialize(checked.withColumn("line", F.when(F.isnotnull("reason"), F.col("line"))).drop("document"))
+    records = materialize(checked.withColumn("line", F.when(F.isnotnull("reason"), line)).drop("document"))
     workspace.snapshot(f"unreadable_{kind}_documents").replace(records.select("line", "reason").dropna())
     return workspace.snapshot(f"{kind}_store").replace(accepted(records).drop("line"))
 

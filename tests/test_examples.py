@@ -197,3 +197,10 @@ def test_prices_on_a_bound_are_no_outliers(spark, tables):
     prices = [2.0] * 6 + [8.0, 8.01, 0.5, 0.49]
     tables.add("listing_store", *(market_fields | {"url": str(n), "price": price} for n, price in enumerate(prices)))
     assert tuples(matching.price_outliers(spark, tables.folder), "url", "direction") == [("7", "high"), ("9", "low")]
+
+
+def test_damaged_stored_document_counts_as_empty(spark, tables):
+    tables.add("ad_store", *({"list_id": 1, "doc": doc} for doc in ('{"a": 1}', '{"a": ', "7")))
+    assert tuples(ad_store.ad_schema_profile(spark, tables.folder), "path", "records") == [("$.a", 1)]
+    assert tuples(ad_store.ad_version_diff(spark, tables.folder), "path", "change") == [("$.a", "removed")]
+    assert tuples(ad_store.ad_flatten(spark, tables.folder), "subject") == [(None,)] * 3

@@ -83,6 +83,13 @@ def test_no_page_reaches_into_the_next_one_of_its_batch(spark):
     assert [page["p"] for page in read(spark, pages * 50, {"p": Selector("p")})] == texts * 50
 
 
+def test_pages_keep_their_places_when_a_large_batch_is_read_in_slices(spark):
+    padding = F.repeat(F.lit(" "), F.when(F.col("id") == 1, 30_000_000).otherwise(10))
+    html = F.concat(padding, F.format_string("<p>%d", "id"))
+    pages = spark.range(4, numPartitions=1).select(select_elements(html, {"p": Selector("p")})["p"].alias("p"))
+    assert [row["p"] for row in rows_of(pages)] == ["0", "1", "2", "3"]
+
+
 def test_bytes_that_are_not_utf8_become_replacement_characters(spark):
     html = F.lit(b"<p title='\xff'>a\xc3</p>").cast("string")
     profile = {"text": Selector("p"), "title": Selector("p", attribute="title")}
