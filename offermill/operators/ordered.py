@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from offermill.operators.skew import KeyLoad, measure_keys
-from offermill.session import materialize
+from offermill.session import materialize, shuffle_partitions
 
 _BEFORE = (Window.unboundedPreceding, -1)
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -81,7 +81,8 @@ def over_groups(
     unsplit = {name: column.value(group, F.lit(None)) for name, column in columns.items()}
     if not load.hot_buckets:
         return df.withColumns(unsplit)
-    split = _over_ranges(df.where(load.is_hot()), keys, order, columns, load.splits)
+    ranges = min(sum(load.hot_buckets.values()), 4 * shuffle_partitions(df.sparkSession))
+    split = _over_ranges(df.where(load.is_hot()), keys, order, columns, ranges)
     return df.where(~load.is_hot()).withColumns(unsplit).unionByName(split)
 
 

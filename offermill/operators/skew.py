@@ -4,7 +4,8 @@ Adaptive execution splits a skewed join only if both sides come straight from a
 other side is nearly always an aggregate on the join key, so hot keys are salted explicitly.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,18 +38,26 @@ class KeyLoad:
     A load is an upper bound, so it also holds for any subset or aggregate of the measured rows and
     for any key that extends ``keys``. Keys that share a bucket with a hot one count as hot, which
     costs a little time and changes no result.
+
+    hot_buckets: for each overloaded bucket, the number of shares to split it into; a power of two.
     """
 
     keys: tuple[str, ...]
     rows: int
     buckets: int
-    hot_buckets: tuple[int, ...]
-    splits: int
+    hot_buckets: Mapping[int, int]
 
     def is_hot(self) -> Column:
         """Whether a row's key may have too many rows for one task."""
         return _bucket(self.keys, self.buckets).isin(*self.hot_buckets)
 
+    def shares(self) -> Column:
+        """The number of shares of a row's key; 1 unless it is hot."""
+        bucket, alike = _bucket(self.keys, self.buckets), defaultdict(list)
+        for number, shares in self.hot_buckets.items():
+            alike[shares].append(number)
+        return F.coalesce(*(F.when(bucket.isin(numbers), shares) for shares, numbers in alike.items()), F.lit(1))
+
 
 def measure_keys(df: DataFrame, keys: Sequence[str]) -> KeyLoad:
     """Count the rows per bucket of keys in one pass. ``df`` should be a scan or materialized."""
@@ -59,9 +68,10 @@ def measure_keys(df: DataFrame, keys: Sequence[str]) -> KeyLoad:
     rows = sum(counts.values())
     # Half an average partition, which is at least four average buckets.
     limit = max(int(spark.conf.get(*HOT_KEY_ROWS)), rows // (2 * partitions), 1)
-    hot = {bucket: count for bucket, count in counts.items() if count > limit}
-    splits = min(4 * partitions, 4 * sum(hot.values()) // limit)
-    return KeyLoad(tuple(keys), rows, buckets, tuple(sorted(hot)), splits)
+    # Shares are in proportion to rows, so they sum to at most the number of buckets. Copying a table's
+    # entries to every share therefore at most doubles it, however many keys are hot.
+    hot = {bucket: 2 ** (2 * count // limit).bit_length() for bucket, count in sorted(counts.items()) if count > limit}
+    return KeyLoad(tuple(keys), rows, buckets, hot)
 
 
 def measure_bytes(df: DataFrame) -> int:
@@ -131,8 +141,8 @@ def _salt(rows: DataFrame, table: DataFrame, load: KeyLoad, name: str) -> tuple[
         return rows, table, []
     # A retried task must salt its rows as before, so neither row order nor computed doubles take part.
     exact = [column for column, kind in rows.dtypes if kind in _EXACT_TYPES]
-    share = F.pmod(F.hash(F.spark_partition_id(), *exact), F.lit(load.splits))
-    all_shares = F.sequence(F.lit(0), F.when(load.is_hot(), load.splits - 1).otherwise(0))
+    share = F.pmod(F.hash(F.spark_partition_id(), *exact), load.shares())
+    all_shares = F.sequence(F.lit(0), load.shares() - 1)
     salted = rows.withColumn(name, F.when(load.is_hot(), share).otherwise(0))
     return salted, _typed_like(table, rows, load.keys).withColumn(name, F.explode(all_shares)), [name]
 

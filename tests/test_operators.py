@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from offermill.operators import ordered
+from offermill.operators import ordered, skew
 from offermill.operators.bloom import build_filter, probe_filter, shard_count
 from offermill.operators.fanout import explode_range
 from offermill.operators.graph import breadth_first, connected_components
@@ -86,6 +86,15 @@ def test_hot_key_of_a_lookup_is_spread_over_tasks(many_partitions):
     assert largest_share(joined, "count") < 0.12 and joined.count() == 60_000
 
 
+def test_many_hot_keys_do_not_multiply_the_table(many_partitions):
+    rows = many_partitions.range(60_000).withColumn("key", F.col("id") % 25)
+    table = many_partitions.range(60_000).toDF("key")
+    load = measure_keys(rows, ["key"])
+    _, copied, _ = skew._salt(rows, table, load, "salt")
+    assert len(load.hot_buckets) > 20 and copied.count() < 2 * table.count()
+    assert largest_share(lookup(rows, table, ["key"], load=load), "id") < 0.12
+
+
 def test_small_table_is_broadcast_only_within_its_limit(many_partitions, capsys):
     rows, table = third_on_one_key(many_partitions), many_partitions.range(100).toDF("key")
     for limit, is_broadcast in ((10_000, True), (1_000, False)):
