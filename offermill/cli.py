@@ -43,23 +43,11 @@ def build_parser() -> argparse.ArgumentParser:
     for name, function in all_jobs().items():
         about = inspect.getdoc(function)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
-        command.add_argument("--data", metavar="FOLDER", help="folder that holds the inputs as <table>.parquet")
-        command.add_argument(
-            "--input",
-            type=_input_option,
-            action="append",
-            default=[],
-            metavar="TABLE=[FORMAT:]PATH",
-            help=f"read a table from here, or from several places if repeated; formats: {', '.join(FORMATS)}",
-        )
-        command.add_argument(
-            "--empty", action="append", default=[], metavar="TABLE", help="take a table as empty, as on a first crawl"
-        )
-        command.add_argument("--out", required=True, metavar="FOLDER", help="folder for tables, queues and progress")
-        command.add_argument("--config", type=Path, metavar="FILE", help="TOML file with [site], [api] or [profile]")
-        command.add_argument("--files-per-batch", type=int, metavar="N", help="streams: most files per micro-batch")
-        command.add_argument("--poll-seconds", type=int, metavar="N", help="streams: keep running and poll this often")
-        command.add_argument("--show", type=int, default=10, metavar="N", help="result rows to print")
+        _add_common_options(command)
+        if function.__module__.startswith(streaming.__name__):
+            command.add_argument("--files-per-batch", type=int, metavar="N", help="most files per micro-batch")
+            command.add_argument("--poll-seconds", type=int, metavar="N", help="keep running, and poll this often")
+        command.set_defaults(files_per_batch=None, poll_seconds=None)
         for parameter in _keyword_parameters(function):
             if parameter.name not in CONFIG_SECTIONS:
                 _add_option(command, parameter)
@@ -90,12 +78,29 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("offermill").setLevel(logging.INFO)
-    with build_session() as spark:
+    with build_session(settings=dict(arguments.set)) as spark:
         result = run(spark, arguments)
         if arguments.show:
             result.show(arguments.show)
 
 
+def _add_common_options(command: argparse.ArgumentParser) -> None:
+    repeated = {"action": "append", "default": []}
+    command.add_argument("--data", metavar="FOLDER", help="folder that holds the inputs as <table>.parquet")
+    command.add_argument(
+        "--input",
+        type=_input_option,
+        metavar="TABLE=[FORMAT:]PATH",
+        help=f"read a table from here, or from several places if repeated; formats: {', '.join(FORMATS)}",
+        **repeated,
+    )
+    command.add_argument("--empty", metavar="TABLE", help="take a table as empty, as on a first crawl", **repeated)
+    command.add_argument("--out", required=True, metavar="FOLDER", help="folder for tables, queues and progress")
+    command.add_argument("--config", type=Path, metavar="FILE", help="TOML file with [site], [api] or [profile]")
+    command.add_argument("--set", type=_assignment, metavar="KEY=VALUE", help="a Spark setting", **repeated)
+    command.add_argument("--show", type=int, default=10, metavar="N", help="result rows to print")
+
+
 def _keyword_parameters(function: Callable) -> list[inspect.Parameter]:
     return [each for each in inspect.signature(function).parameters.values() if each.kind is each.KEYWORD_ONLY]
 
@@ -111,9 +116,14 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, type=parameter.annotation, metavar="N", **common)
 
 
-def _input_option(text: str) -> tuple[str, Source]:
-    table, equals, location = text.partition("=")
+def _assignment(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
     if not equals:
-        raise argparse.ArgumentTypeError("expected TABLE=PATH or TABLE=FORMAT:PATH")
+        raise argparse.ArgumentTypeError(f"{text!r} lacks an '='")
+    return name, value
+
+
+def _input_option(text: str) -> tuple[str, Source]:
+    table, location = _assignment(text)
     file_format, _, path = location.partition(":")
     return table, Source(path, file_format) if file_format in FORMATS else Source(location)

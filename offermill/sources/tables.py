@@ -22,9 +22,9 @@ def new_batch_name() -> str:
 
 
 class AppendTable:
-    """A table that grows by named batches, ``<path>/batch=<name>/``."""
+    """A table that grows by named batches, ``<path>/batch=<name>/``. Reading Parquet needs no ``schema``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, path: str, schema: str | None, file_format: str = "parquet"):
         self.spark = spark
         self.schema = schema
         self.file_format = file_format
@@ -61,10 +61,10 @@ class RevisedTable:
     Revisions are numbered from 0. Every ``full_every``-th holds the whole table, so a read opens no older ones.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], full_every: int = 50):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str | None, full_every: int = 50):
         self.keys = keys
         self.full_every = full_every
-        self.revisions = AppendTable(spark, path, f"{schema}, revision int")
+        self.revisions = AppendTable(spark, path, schema and f"{schema}, revision int")
 
     def has(self, batch: str) -> bool:
         """Whether that batch is a revision already."""

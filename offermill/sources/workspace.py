@@ -34,9 +34,9 @@ class Workspace:
         """A table that each run or micro-batch adds to."""
         return AppendTable(self.spark, f"{self.root}/{name}", schema, file_format)
 
-    def revised(self, name: str, schema: str, keys: Sequence[str]) -> RevisedTable:
-        """A table whose rows later micro-batches may replace."""
-        return RevisedTable(self.spark, f"{self.root}/{name}", schema, keys)
+    def revised(self, name: str, keys: Sequence[str], schema: str | None = None) -> RevisedTable:
+        """A table whose rows later micro-batches may replace. Only its writer needs the ``schema``."""
+        return RevisedTable(self.spark, f"{self.root}/{name}", keys, schema)
 
     def queue(self, name: str) -> AppendTable:
         """A durable task folder with one message ``body`` per line."""

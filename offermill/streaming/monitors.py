@@ -66,7 +66,11 @@ def stream_worker_sessions(
         count_of(FETCHED).alias("fetched"),
     )
     slots = maintain(totals, ["log_id", "slot"], Workspace(spark, out), "log_slots", inputs.pace)
+    return sessions_of(slots, max_gap_seconds)
 
+
+def sessions_of(slots: DataFrame, max_gap_seconds: int) -> DataFrame:
+    """Join the rows of the ``log_slots`` table into sessions. The stream may still be running."""
     # A log's running time bounds its slots, however many lines it has.
     in_order = Window.partitionBy("log_id").orderBy("slot")
     pause = F.unix_seconds("started_at") - F.unix_seconds(F.lag("ended_at").over(in_order))

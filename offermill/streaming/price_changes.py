@@ -29,7 +29,7 @@ def stream_price_changes(spark: SparkSession, data: Data, out: str | None = None
     """
     inputs, workspace = Inputs.of(spark, data), Workspace(spark, out)
     history = workspace.table("price_history", PRICES)
-    changes = workspace.revised("price_changes", CHANGES, ["record_id"])
+    changes = workspace.revised("price_changes", ["record_id"], CHANGES)
 
     def revise(rows: DataFrame, batch: str) -> None:
         history.append(rows.withColumn("arrival", F.lit(batch)), batch)

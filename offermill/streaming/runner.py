@@ -77,7 +77,7 @@ def maintain(totals: DataFrame, keys: Sequence[str], workspace: Workspace, name:
     There is no watermark, so a late row revises its own group however late it is. The state has one
     row per group, not per input row.
     """
-    table = workspace.revised(name, totals.schema.toNullable().toDDL(), keys)
+    table = workspace.revised(name, keys, totals.schema.toNullable().toDDL())
 
     def revise(rows: DataFrame, batch: str) -> None:
         if table.has(batch):

@@ -76,8 +76,9 @@ def test_table_can_be_taken_as_empty(spark, tables, out):
 def test_module_runs_a_job_on_a_text_file(tmp_path):
     (tmp_path / "seeds.txt").write_text(" first-seed\n\nfirst-seed\n")
     arguments = ["seed_scan", "--input", "start_url_lines=text:seeds.txt", "--out", "out"]
+    arguments += ["--set", "spark.sql.parquet.compression.codec=gzip"]
     environment = os.environ | {"PYTHONPATH": str(Path(offermill.__file__).parents[1])}
     program = [sys.executable, "-m", "offermill"]
     printed = subprocess.check_output([*program, *arguments], cwd=tmp_path, env=environment, text=True)
     assert "|first-seed|    2|" in printed
-    assert list((tmp_path / "out" / "seed_scan").glob("snapshot=*/*.parquet"))
+    assert list((tmp_path / "out" / "seed_scan").glob("snapshot=*/*.gz.parquet"))

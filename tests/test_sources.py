@@ -87,7 +87,7 @@ def test_write_that_fails_midway_leaves_both_kinds_of_table_as_they_were(spark,
 
 
 def test_revised_table_reads_only_from_its_last_full_revision(spark, out):
-    table, expected = RevisedTable(spark, out, "id bigint, value int", ["id"], full_every=3), {}
+    table, expected = RevisedTable(spark, out, ["id"], "id bigint, value int", full_every=3), {}
     assert table.read().isEmpty()
     for number, batch in enumerate("zyxwvut"):
         for replayed in (False, True):
@@ -97,6 +97,19 @@ def test_revised_table_reads_only_from_its_last_full_revision(spark, out):
         assert len({Path(file).parent for file in table.read().inputFiles()}) == number % 3 + 1
 
 
+def test_live_table_can_be_read_from_outside_its_job(spark, sample, out):
+    JOBS["stream_log_windows"](spark, sample, out)
+    table = Workspace(spark, out).revised("log_windows", ["window_start", "real_estate_type"])
+    assert_right(table.read(), sample, "stream_log_windows")
+
+
+def test_table_of_responses_can_stand_in_for_the_whole_archive(spark, awkward, out):
+    html_snapshot_scan(spark, awkward, out)
+    path = Workspace(spark, out).snapshot("responses").current_path()
+    latest = {f"{kind}_captures": Source(f"{path}/page_kind={kind}") for kind in ("result", "detail")}
+    assert_right(JOBS["html_ingest"](spark, Inputs(spark, awkward, **latest)), awkward, "html_ingest")
+
+
 def test_inputs_can_be_orc_files_or_catalog_tables(spark, sample, tmp_path):
     lines = Inputs(spark, sample).table("log_lines")
     lines.write.orc(str(tmp_path / "lines"))
