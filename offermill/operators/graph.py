@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from offermill.operators.contraction import contract_batches, contract_partition
 from offermill.operators.records import keep_first
-from offermill.operators.skew import lookup, may_broadcast, measure_bytes, measure_keys
+from offermill.operators.skew import lookup, lookup_small, measure_bytes
 from offermill.session import materialize
 
 # Session setting and default: the edges that one task contracts in memory.
@@ -39,25 +39,17 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     This alternates the small-star and large-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), so a chain takes about logarithmically many passes. The small-star
-    step merges everything that a task can see, which saves most of those passes.
+    step merges everything that a task can see, which saves most of those passes. Only the edges at which
+    stars still touch go into the next pass; the others follow their roots at the end.
     """
-    edges = materialize(links)
-    count = edges.count()
-    spark = links.sparkSession
-    cores, edges_per_task = spark.sparkContext.defaultParallelism, int(spark.conf.get(*EDGES_PER_TASK))
-    schema = "node string, root string"
-    while True:
-        # Contracting each batch first leaves a node with one edge per batch, however many it had. The
-        # sort makes a retried task form the same batches, and so send the same edges as its first attempt.
-        combined = edges.sortWithinPartitions("node", "root").mapInArrow(contract_batches, schema)
-        dealt = combined.repartition(max(cores, count // edges_per_task + 1), "node")
-        stars = materialize(dealt.mapInArrow(contract_partition, schema))
-        if _is_settled(stars):
-            return stars
-        load = measure_keys(stars, ["root"])
-        next_roots = stars.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("next_root"))
-        jumped = lookup(stars, next_roots, ["root"], "left", load)
-        edges, count = jumped.select("node", F.coalesce("next_root", "root").alias("root")), load.rows
+    stars, earlier_passes = _contract(links, links.sparkSession.sparkContext.defaultParallelism), []
+    while size := measure_bytes(junctions := materialize(_junctions(stars))):
+        earlier_passes.append(stars)
+        touching = lookup_small(stars, junctions, ["node"], "left_semi", size)
+        stars = _contract(_follow_roots(touching, junctions, size), min_tasks=1)
+    for earlier in reversed(earlier_passes):
+        stars = materialize(_follow_roots(earlier, stars, measure_bytes(stars)).union(stars).distinct())
+    return stars
 
 
 def breadth_first(roots: DataFrame, links: DataFrame) -> DataFrame:
@@ -72,10 +64,7 @@ def breadth_first(roots: DataFrame, links: DataFrame) -> DataFrame:
     frontier, levels, depth = start, [], 0
     while size := measure_bytes(frontier.select("node")):
         depth += 1
-        sources = frontier.select(F.col("node").alias("via"))
-        if may_broadcast(roots.sparkSession, size):
-            sources = F.broadcast(sources)
-        followed = onward.join(sources, "via", "left_semi")
+        followed = lookup_small(onward, frontier.select(F.col("node").alias("via")), ["via"], "left_semi", size)
         if len(levels) >= _LEVELS_PER_UNION:
             levels = [materialize(reduce(DataFrame.unionByName, levels))]
         ways = reduce(DataFrame.unionByName, levels, followed.withColumn("depth", F.lit(depth)))
@@ -84,9 +73,29 @@ def breadth_first(roots: DataFrame, links: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, levels, start)
 
 
-def _is_settled(edges: DataFrame) -> bool:
-    """Whether every node has one root, and no root has a root of its own."""
-    as_node = edges.select("node", F.lit(1).alias("roots"), F.lit(0).alias("is_root"))
-    as_root = edges.select("root", F.lit(0), F.lit(1))
-    roles = as_node.union(as_root).groupBy("node").agg((F.sum("roots") + F.max("is_root")).alias("roles"))
-    return roles.where(F.col("roles") > 1).isEmpty()
+def _contract(links: DataFrame, min_tasks: int) -> DataFrame:
+    """Deal the links out by node, a bounded number to each task, and merge each task's share into stars."""
+    edges, schema = materialize(links), "node string, root string"
+    tasks = max(min_tasks, edges.count() // int(links.sparkSession.conf.get(*EDGES_PER_TASK)) + 1)
+    # Contracting each batch first leaves a node with one edge per batch, however many it had. The
+    # sort makes a retried task form the same batches, and so send the same edges as its first attempt.
+    combined = edges.sortWithinPartitions("node", "root").mapInArrow(contract_batches, schema)
+    return materialize(combined.repartition(tasks, "node").mapInArrow(contract_partition, schema))
+
+
+def _follow_roots(edges: DataFrame, moved: DataFrame, size: int) -> DataFrame:
+    """Replace each edge's root by the one root that it has in ``moved``, if any."""
+    joined = lookup_small(edges, moved.toDF("root", "next_root"), ["root"], "left", size)
+    return joined.select("node", F.coalesce("next_root", "root").alias("root"))
+
+
+def _junctions(edges: DataFrame) -> DataFrame:
+    """The nodes at which stars still touch, each with its smallest ``root``: they have several, or are one too."""
+    as_node = edges.withColumn("is_root", F.lit(0))
+    as_root = edges.select(F.col("root").alias("node"), F.lit(1).alias("is_root"))
+    roles = (
+        as_node.unionByName(as_root, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(F.min("root").alias("root"), (F.count("root") + F.max("is_root")).alias("stars"))
+    )
+    return roles.where(F.col("stars") > 1).drop("stars")

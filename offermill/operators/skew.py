@@ -8,7 +8,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offermill.operators.bloom import build_filter, probe_filter, shard_count
@@ -80,11 +80,6 @@ def measure_bytes(df: DataFrame) -> int:
     return df.agg(F.sum(row_bytes)).first()[0] or 0
 
 
-def may_broadcast(spark: SparkSession, size: int) -> bool:
-    """Whether a table of a measured size is within the broadcast limit."""
-    return size <= int(spark.conf.get(*BROADCAST_BYTES))
-
-
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", load: KeyLoad | None = None
 ) -> DataFrame:
@@ -98,13 +93,18 @@ def lookup(
     return rows.join(table, [*keys, *salts], how).drop(*salts)
 
 
-def lookup_small(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """``lookup`` for a table that tends to be small. If it measures small, ``rows`` are not shuffled at all.
+def lookup_small(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", size: int | None = None
+) -> DataFrame:
+    """``lookup`` for a table that tends to be small. If it is, ``rows`` are not shuffled at all.
 
-    Adaptive execution would find that out too, but only after it had shuffled them.
+    Adaptive execution would find that out too, but only after it had shuffled them. Without its ``size``
+    in bytes, the table is materialized and measured first.
     """
-    table = materialize(table)
-    if may_broadcast(table.sparkSession, measure_bytes(table)):
+    if size is None:
+        table = materialize(table)
+        size = measure_bytes(table)
+    if size <= int(table.sparkSession.conf.get(*BROADCAST_BYTES)):
         return rows.join(F.broadcast(table), list(keys), how)
     return lookup(rows, table, keys, how)
 

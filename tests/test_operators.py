@@ -1,6 +1,7 @@
 """The general operators against plain Spark or plain Python, and their balance under a hot key."""
 
 import random
+from itertools import chain
 
 import numpy as np
 import pytest
@@ -186,6 +187,15 @@ def test_components_of_long_chains_hubs_and_cycles(spark, any_size):
     assert tuples(stars) == sorted((node, min(group)) for node, group in groups.items() if node != min(group))
 
 
+@pytest.mark.parametrize("edges", [300, 600, 1500])
+def test_components_of_random_graphs(spark, any_size, edges):
+    chance = random.Random(edges)
+    links = [(str(chance.randrange(1000)), str(chance.randrange(1000))) for _ in range(edges)]
+    groups = components({node: [link for link in links if node in link] for node in {*chain(*links)}})
+    stars = connected_components(spark.createDataFrame(links, "node string, root string"))
+    assert tuples(stars) == sorted((node, min(group)) for node, group in groups.items() if node != min(group))
+
+
 def test_search_follows_a_long_chain_and_takes_the_shortest_way(spark):
     chain = [(f"n{n:02d}", f"n{n + 1:02d}") for n in range(20)]
     links = [*chain, ("n20", "n00"), ("n19", "n02"), ("n05", "n05"), ("a", "n01"), ("far", "n09")]
