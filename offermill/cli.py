@@ -18,6 +18,7 @@ from offermill.functions.html import profile_from_dict
 from offermill.registry import JOBS
 from offermill.session import build_session
 from offermill.sources.inputs import FORMATS, Inputs, Pace, Source
+from offermill.sources.schemas import INPUTS
 from offermill.sources.workspace import Workspace
 
 # The job parameters that come from a section of the configuration file, and how each is built.
@@ -94,7 +95,7 @@ def _add_common_options(command: argparse.ArgumentParser) -> None:
         help=f"read a table from here, or from several places if repeated; formats: {', '.join(FORMATS)}",
         **repeated,
     )
-    command.add_argument("--empty", metavar="TABLE", help="take a table as empty, as on a first crawl", **repeated)
+    command.add_argument("--empty", type=_table_name, metavar="TABLE", help="take a table as empty", **repeated)
     command.add_argument("--out", required=True, metavar="FOLDER", help="folder for tables, queues and progress")
     command.add_argument("--config", type=Path, metavar="FILE", help="TOML file with [site], [api] or [profile]")
     command.add_argument("--set", type=_assignment, metavar="KEY=VALUE", help="a Spark setting", **repeated)
@@ -123,7 +124,13 @@ def _assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _table_name(text: str) -> str:
+    if text not in INPUTS:
+        raise argparse.ArgumentTypeError(f"{text!r} is none of {', '.join(INPUTS)}")
+    return text
+
+
 def _input_option(text: str) -> tuple[str, Source]:
     table, location = _assignment(text)
     file_format, _, path = location.partition(":")
-    return table, Source(path, file_format) if file_format in FORMATS else Source(location)
+    return _table_name(table), Source(path, file_format) if file_format in FORMATS else Source(location)

@@ -81,8 +81,16 @@ def listing_export(spark: SparkSession, data: Data, out: str | None = None) -> D
 def ad_export(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
     """Write the ad store as a dump that a document database can load, and return its lines."""
     ads = with_json(read_table(spark, data, "ad_store"), "document", "doc")
-    content = without_names(F.col("document"), F.col("doc"), ["_id", *AD_VERSION])
-    return _export(ads, merged_objects(to_json_object(_object_id(), *AD_VERSION), content), Workspace(spark, out), "ad")
+    document = F.col("document")
+
+    def with_members(*names: str) -> Column:
+        content = without_names(document, F.col("doc"), ["_id", *names])
+        return merged_objects(to_json_object(_object_id(), *names), content)
+
+    # Nearly every document holds its record's key already, and so need not be rewritten.
+    has_key = is_ad_task(document) & (F.struct(*named(ad_key(document))) == F.struct(*AD_VERSION))
+    line = F.when(has_key, with_members()).otherwise(with_members(*AD_VERSION))
+    return _export(ads, line, Workspace(spark, out), "ad")
 
 
 def _import(

@@ -41,6 +41,20 @@ def test_every_job_has_help(capsys):
         assert stop.value.code == 0 and "usage" in capsys.readouterr().out
 
 
+def test_every_job_is_in_the_documents():
+    root = Path(offermill.__file__).parents[1]
+    for document in ("README.md", "docs/jobs.md"):
+        text = (root / document).read_text(encoding="utf-8")
+        assert [name for name in JOBS if f"`{name}`" not in text] == []
+
+
+@pytest.mark.parametrize("option", [("--empty", "ad_stor"), ("--input", "ad_stor=/x"), ("--input", "ad_stor")])
+def test_mistyped_table_is_refused_before_spark_starts(capsys, option):
+    with pytest.raises(SystemExit):
+        build_parser().parse_args(["api_ingest", "--out", "out", *option])
+    assert "'ad_stor'" in capsys.readouterr().err
+
+
 def test_configuration_describes_another_site(spark, tables, tmp_path, out):
     config = tmp_path / "site.toml"
     config.write_text(CONFIG)
