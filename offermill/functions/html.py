@@ -74,6 +74,8 @@ def select_elements(html: Column, profile: Profile) -> Column:
     styles hold neither text nor elements. An end tag closes everything back to its start tag, a stray
     one is ignored, and the end of the page closes the rest.
     """
+    if untagged := [name for name, selector in profile.items() if selector.tag is None]:
+        raise ValueError(f"these selectors need a tag: {', '.join(untagged)}")
     result_type = Selector(fields=profile).spark_type()
 
     @F.arrow_udf(result_type)

@@ -48,8 +48,9 @@ class PageBatch:
         starts, stops, self._spellings, self._spelling_of = _find_markup(data, page_starts)
         self.bounds = np.searchsorted(starts, page_starts)
         self._page_of = np.repeat(np.arange(len(pages)), np.diff(self.bounds))
-        next_starts = np.append(starts, page_starts[-1])[1:]
-        self._texts = _cut(data, stops, np.minimum(next_starts, page_starts[self._page_of + 1]))
+        text_stops = np.minimum(np.append(starts, page_starts[-1])[1:], page_starts[self._page_of + 1])
+        self._before_text = np.flatnonzero(stops < text_stops)
+        self._texts = _cut(data, stops[self._before_text], text_stops[self._before_text])
 
         slashes, names = pc.extract_regex(self._spellings, _TAG_START).flatten()
         self._names, self._is_start = pc.ascii_lower(names), _mask(pc.equal(slashes, ""))
@@ -82,11 +83,11 @@ class PageBatch:
         return self._ends[elements]
 
     def texts(self, elements: np.ndarray) -> pa.Array:
-        """All text inside each element, with entities decoded."""
-        offsets, tags = ranges(elements, self.ends(elements))
-        pieces = self._texts.take(2 * tags + 1)
+        """All text inside each element, with entities decoded. Tags that no text follows cost nothing."""
+        offsets, numbers = ranges(*np.searchsorted(self._before_text, [elements, self.ends(elements)]))
+        pieces = self._texts.take(numbers)
         escaped = _matches(pieces, "&")
-        decoded = pa.array(map(unescape, _strings(pieces, escaped)), pieces.type)
+        decoded = pa.array(map(_decoded, _strings(pieces, escaped)), pieces.type)
         lists = pa.LargeListArray.from_arrays(offsets, pc.replace_with_mask(pieces, pa.array(escaped), decoded))
         return pc.binary_join(lists, pa.scalar("", pieces.type))
 
@@ -105,7 +106,7 @@ def _find_markup(data: pa.Buffer, page_starts: np.ndarray) -> tuple[np.ndarray,
     starts = brackets[opens]
     page_stops = np.repeat(page_starts[1:], np.diff(np.searchsorted(starts, page_starts)))
     stops = np.minimum(np.append(brackets + ~opens, len(octets))[1:][opens], page_stops)
-    spellings, spelling_of = _distinct(_cut(data, starts, stops)[1::2])
+    spellings, spelling_of = _distinct(_cut(data, starts, stops))
     is_plain_tag = _matches(spellings, _WHOLE_TAG) & ~_matches(spellings, _STARTS_RAW_TEXT)
 
     # The few other cases can hide what follows them, so they are read in order.
@@ -122,7 +123,15 @@ def _find_markup(data: pa.Buffer, page_starts: np.ndarray) -> tuple[np.ndarray,
 
 
 def _attributes(text: str) -> dict[str, str]:
-    return {name.lower(): unescape(double or single or bare) for name, double, single, bare in _ATTRIBUTE.findall(text)}
+    return {name.lower(): _decoded(double or single or bare) for name, double, single, bare in _ATTRIBUTE.findall(text)}
+
+
+def _decoded(text: str) -> str:
+    try:
+        return unescape(text)
+    except ValueError:
+        # Python refuses a number of thousands of digits. Its first eight are beyond Unicode as well.
+        return unescape(re.sub("&#0*([0-9]{1,8})[0-9]*", r"&#\1", text))
 
 
 def _pair_well_formed(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -155,9 +164,10 @@ def _close_in_order(tags: np.ndarray, codes: np.ndarray, page_ends: np.ndarray)
 
 
 def _cut(data: pa.Buffer, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
-    """The bytes, uncopied, cut at ascending ranges. Range ``n`` is the string at ``2 * n + 1``."""
+    """The strings at ascending ranges of bytes."""
     offsets = np.append(0, np.column_stack([starts, stops]))
-    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), data)
+    with_gaps = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), data)
+    return with_gaps[1::2]
 
 
 def _distinct(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from offermill.functions.offers import is_positive, is_priced, places, unit_price
 from offermill.models.holdout import TEST, TRAIN, age_in_days, role_by_age
-from offermill.operators.skew import lookup
+from offermill.operators.skew import lookup_small
 from offermill.registry import job
 from offermill.session import materialize
 from offermill.sources.inputs import Data, read_table
@@ -87,7 +87,7 @@ def _fit(train: DataFrame, features: list[str]) -> PipelineModel:
 def _errors(scored: DataFrame) -> DataFrame:
     train, median_unit = scored.where(F.col("role") == TRAIN), F.percentile_approx(unit_price(), 0.5)
     by_category = train.groupBy("category").agg(median_unit.alias("median_unit"))
-    test = lookup(scored.where(F.col("role") == TEST), by_category, ["category"], "left")
+    test = lookup_small(scored.where(F.col("role") == TEST), by_category, ["category"], "left")
     baseline = F.col("area") * F.coalesce("median_unit", train.agg(median_unit).scalar()) / 1000
 
     def median_error(estimate: str) -> Column:

@@ -23,6 +23,7 @@ TEXT_OF_FIRST_P = {
     "<p>a<p>b</p>c": "abc",
     "<p>a &amp; b &#xEA; &copy &nope; <5 > 🏠": "a & b ê © &nope; <5 > 🏠",
     "<p>&am<b>p;": "&amp;",
+    f"<p>&#{'9' * 5000};&#{'0' * 5000}65;": "\ufffdA",
     "<p title='a>b' alt=\"</p>\">c</p>": "c",
     "<p it's>a</p>b's": "a",
     "<!-- <p>a</p> --><p>b<!-- </p> -->c</p>": "bc",
@@ -101,6 +102,15 @@ def test_only_the_first_of_many_nested_matches_is_read(spark):
     assert read(spark, ["<p>a" * 200_000], {"p": Selector("p")}) == [{"p": "a" * 200_000}]
 
 
+def test_many_nested_matches_cost_no_more_than_their_texts(spark):
+    assert read(spark, ["<p><br>" * 100_000 + "a"], {"p": Selector("p", many=True)}) == [{"p": ["a"] * 100_000}]
+
+
+def test_selector_of_a_page_needs_a_tag(spark):
+    with pytest.raises(ValueError, match="price"):
+        select_elements(F.lit(""), {"price": Selector(css_class="price")})
+
+
 @pytest.mark.parametrize("filler", ["<li></i>", "< ", "<a b='", "<!-"])
 def test_long_hostile_pages_are_read_to_their_end(spark, filler):
     assert read(spark, [filler * 200_000 + "'><p>end"], {"p": Selector("p")}) == [{"p": "end"}]
