@@ -1,6 +1,7 @@
 """Small helpers for building column expressions."""
 
-from collections.abc import Mapping
+import json
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,3 +23,27 @@ def mapped(key: Column, values: Mapping[str, str | int]) -> Column:
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """The columns under their names, for ``select``, ``agg`` or ``struct``."""
     return [column.alias(name) for name, column in columns.items()]
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, however often the body or its lambdas use it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def constant_array(values: Sequence, element_type: str) -> Column:
+    """A literal array that reaches the JVM in one call, however long it is. Structs are given as dicts."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def count_below(ascending: Column, value: Column) -> Column:
+    """How many elements of a sorted array are smaller than the value, by binary search.
+
+    Both are evaluated at every step, so they should be columns, constants or bound by ``let``.
+    """
+
+    def advance(count: Column, bit: Column) -> Column:
+        further = count + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(ascending, further - 1) < value, further).otherwise(count)
+
+    top_bit = F.log2(F.size(ascending) + 1).cast("int")
+    return F.aggregate(F.sequence(top_bit, F.lit(0)), F.lit(0), advance)

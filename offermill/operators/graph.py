@@ -35,7 +35,7 @@ def groups_by_shared_value(memberships: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Reduce undirected links between the strings ``node`` and ``root`` to one star per component.
+    """Reduce undirected links between ``node`` and ``root``, strings or integers, to one star per component.
 
     This alternates the small-star and large-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), so a chain takes about logarithmically many passes. The small-star
@@ -75,7 +75,8 @@ def breadth_first(roots: DataFrame, links: DataFrame) -> DataFrame:
 
 def _contract(links: DataFrame, min_tasks: int) -> DataFrame:
     """Deal the links out by node, a bounded number to each task, and merge each task's share into stars."""
-    edges, schema = materialize(links), "node string, root string"
+    edges, kind = materialize(links), links.schema["node"].dataType.simpleString()
+    schema = f"node {kind}, root {kind}"
     tasks = max(min_tasks, edges.count() // int(links.sparkSession.conf.get(*EDGES_PER_TASK)) + 1)
     # Contracting each batch first leaves a node with one edge per batch, however many it had. The
     # sort makes a retried task form the same batches, and so send the same edges as its first attempt.

@@ -85,9 +85,14 @@ def fresh_folder(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, where it outlives any executor."""
+    """Compute ``df`` once into the shared folder, where it outlives any executor.
+
+    Its shuffle files are released at once. Spark would keep them until the next garbage collection.
+    """
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    with setting(df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        self_cleaning = df.select("*")
+    return self_cleaning.checkpoint()
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

@@ -3,10 +3,13 @@
 import logging
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from offermill.session import fresh_folder
+
 logger = logging.getLogger(__name__)
 
 
@@ -40,3 +43,14 @@ class Folder:
             raise OSError(f"could not publish {final}; is another job writing the same table?")
         logger.info("wrote %s in %.1f s", final, time.monotonic() - started)
         return final
+
+    @classmethod
+    @contextmanager
+    def scratch(cls, spark: SparkSession) -> Iterator[str]:
+        """Make a new folder inside the shared one, and remove it with its contents after the block."""
+        folder = cls(spark, fresh_folder(spark))
+        folder.create()
+        try:
+            yield folder.path
+        finally:
+            folder._files.delete(folder._as_path(folder.path), True)
