@@ -59,7 +59,7 @@ class RandomnessRules:
 
     min_chars: int = 16
     max_chars_per_token: float = 2.0
-    max_chars_per_word_token: float = 1.6
+    max_chars_per_word_token: float = 1.5
 
 
 def scan_secrets(docs: DataFrame, vocabulary: Encoding, rules: RandomnessRules = RandomnessRules()) -> DataFrame:

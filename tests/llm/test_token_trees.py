@@ -12,7 +12,7 @@ from offermill.session import small_table
 from tests.llm.support import LONG_TEXT, ODD_ROWS, ordered, rows_of, table, with_clashing_columns
 
 EDITS = "array<struct<start: int, end: int, replacement: string>>"
-PIECES = ["the", "ing", " ", " ", "  ", "\n", "\n\n", "\t", "'s", "'", "ll", ".", ",", "12", "é", "😀", "中", "。", "\x1c", "\xa0"]
+PIECES = ["the", "ing", "  ", "\n\n", "'s", "ll", "12", *"  \n\t'.,é😀中。\x1c\xa0"]
 
 
 def plain_counts(texts):
