@@ -25,6 +25,7 @@ TABLES = {
     "listing_store": LISTING_STORE,
     "ad_store": AD_STORE,
     "log_lines": "log_id string, line_no bigint, line string",
+    "typed_offers": "typed_id bigint, address string, title string, description string",
     "pages": "page_id bigint, url string, html string",
 }
 
