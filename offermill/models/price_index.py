@@ -1,27 +1,31 @@
 """A repeat-listing price index, after Bailey, Muth and Nourse's repeat-sales regression (1963)."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
+from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from offermill.functions.columns import constant_array
 from offermill.functions.offers import is_positive, publication_day
 from offermill.registry import job
-from offermill.session import small_table
+from offermill.session import materialize, small_table
 from offermill.sources.inputs import Data, read_table
 from offermill.sources.stores import listing_versions
 
 
 @job
-def repeat_listing_index(spark: SparkSession, data: Data) -> DataFrame:
+def repeat_listing_index(spark: SparkSession, data: Data, *, max_local_pairs: int = 1_000_000) -> DataFrame:
     """Fit a monthly asking-price index to reposts of the same listing, free of changes in the mix of homes.
 
     Reposts that more than halve or double the price are taken for typing errors. The earliest month
-    is 100, and a month that no chain of reposts ties to it has no row.
+    is 100, and a month that no chain of reposts ties to it has no row. Up to ``max_local_pairs`` pairs of months
+    are solved in memory, and more by Spark jobs, with the same result.
     """
     versions = listing_versions(read_table(spark, data, "listing_store"), "price").withColumn("day", publication_day())
-    dated = versions.where(F.col("day").isNotNull() & is_positive("price")).withColumn("month", F.trunc("day", "month"))
+    dated = versions.where(F.col("day").isNotNull() & is_positive("price"))
+    dated = dated.withColumn("month", F.year("day") * 12 + F.month("day") - 1)
     # A URL has one version per day, so the calendar bounds this window.
     in_order = Window.partitionBy("url").orderBy("day")
     pairs = dated.withColumns({f"earlier_{name}": F.lag(name).over(in_order) for name in ("month", "price")})
@@ -29,26 +33,56 @@ def repeat_listing_index(spark: SparkSession, data: Data) -> DataFrame:
     kept = pairs.where(
         (F.col("earlier_month") < F.col("month")) & F.col("price").between(earlier_price / 2, earlier_price * 2)
     )
-    # Least squares needs only these sums: one row per pair of months, however large the store is.
-    sums = kept.groupBy("earlier_month", "month").agg(F.count("*"), F.sum(F.log(F.col("price") / earlier_price)))
-    return small_table(spark, _solve(sums.collect()), "published_month date, pairs bigint, price_index double")
+    # Least squares needs only these sums: two rows per pair of months, however large the store is.
+    change = F.log(F.col("price") / earlier_price)
+    both_ways = F.array(_edge("month", "earlier_month", change), _edge("earlier_month", "month", -change))
+    sums = (F.count("*").alias("pairs"), F.sum("change").alias("change"))
+    edges = materialize(kept.select(F.inline(both_ways)).groupBy("month", "other").agg(*sums))
+    return small_table(spark, _solve(edges, max_local_pairs), "published_month date, pairs bigint, price_index double")
 
 
-def _solve(sums: Sequence[Row]) -> list[tuple]:
-    """Solve the normal equations, whose matrix is the Laplacian of the graph of months."""
-    if not sums:
+def _edge(month: str, other: str, change: Column) -> Column:
+    return F.struct(F.col(month).alias("month"), F.col(other).alias("other"), change.alias("change"))
+
+
+def _solve(edges: DataFrame, max_local_pairs: int) -> list[tuple]:
+    """Solve the normal equations, whose matrix is the Laplacian of the graph of months, by conjugate gradients.
+
+    The matrix is never built. A vector has an entry per month, so the calendar bounds it.
+    """
+    totals = edges.groupBy("month").agg(F.count("*"), F.sum("pairs"), F.sum("change")).toArrow().sort_by("month")
+    months, partners, pairs, changes = (column.to_numpy() for column in totals.columns)
+    if not len(months):
         return []
-    months = sorted({month for row in sums for month in row[:2]})
-    number = {month: place for place, month in enumerate(months)}
-    laplacian, log_changes = np.zeros((len(months), len(months))), np.zeros(len(months))
-    for earlier, later, pairs, log_change in sums:
-        ends = [number[earlier], number[later]]
-        laplacian[np.ix_(ends, ends)] += [[pairs, -pairs], [-pairs, pairs]]
-        log_changes[ends] += [-log_change, log_change]
-
-    tied = np.array([0])
-    while len(wider := np.flatnonzero(laplacian[tied].any(axis=0))) > len(tied):
-        tied = wider
-    levels, free = np.zeros(len(months)), tied[1:]
-    levels[free] = np.linalg.solve(laplacian[np.ix_(free, free)], log_changes[free])
-    return [(months[at], int(laplacian[at, at]), float(100 * np.exp(levels[at]))) for at in tied]
+    neighbour_sums = _neighbour_sums(edges, months, in_memory=partners.sum() <= 2 * max_local_pairs)
+    tied = months == months[0]
+    while (added := (neighbour_sums(tied * 1.0) > 0) & ~tied).any():
+        tied |= added
+
+    free = tied & (months > months[0])
+    levels, residual = np.zeros(len(months)), changes * free
+    direction = residual / pairs
+    error = first_error = residual @ direction
+    while error > 1e-26 * first_error:
+        image = (pairs * direction - neighbour_sums(direction)) * free
+        step = error / (direction @ image)
+        levels, residual = levels + step * direction, residual - step * image
+        error, earlier_error = residual @ (residual / pairs), error
+        direction = residual / pairs + error / earlier_error * direction
+    solved = zip(months[tied].tolist(), pairs[tied].tolist(), (100 * np.exp(levels[tied])).tolist())
+    return [(date(month // 12, month % 12 + 1, 1), count, index) for month, count, index in solved]
+
+
+def _neighbour_sums(edges: DataFrame, months: np.ndarray, in_memory: bool) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that sums, for each month, a vector's entries at the other ends of its pairs."""
+
+    def by_spark(vector: np.ndarray) -> np.ndarray:
+        entry = constant_array(np.bincount(months, vector).tolist(), "double")[F.col("other")]
+        return edges.groupBy("month").agg(F.sum(F.col("pairs") * entry)).toArrow().sort_by("month")[1].to_numpy()
+
+    if not in_memory:
+        return by_spark
+    table = edges.toArrow()
+    rows, columns = (np.searchsorted(months, table[end].to_numpy()) for end in ("month", "other"))
+    pairs = table["pairs"].to_numpy()
+    return lambda vector: np.bincount(rows, pairs * vector[columns])

@@ -1,6 +1,5 @@
-"""Estimates asking prices by a ridge regression of the log unit price on place, category, size and time."""
+"""Estimates asking prices by a robust ridge regression of the log unit price on place, category, size and time."""
 
-import math
 import warnings
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -13,7 +12,7 @@ from offermill.functions.offers import is_positive, is_priced, places, unit_pric
 from offermill.models.holdout import TEST, TRAIN, age_in_days, role_by_age
 from offermill.operators.skew import lookup_small
 from offermill.registry import job
-from offermill.session import materialize
+from offermill.session import materialize, small_table
 from offermill.sources.inputs import Data, read_table
 from offermill.sources.stores import current_listings
 from offermill.sources.workspace import Workspace
@@ -24,19 +23,30 @@ HASHED_FEATURES = 2**16
 # A place or project must have about this many listings before half of its own effect is believed.
 PRIOR_LISTINGS = 2.0
 
-# Unit prices further than this factor from the overall median are taken for typing errors.
-MISTYPED_FACTOR = 8.0
+# Huber's loss: a listing whose log unit price lies further than this from its own estimate loses weight in
+# proportion. Typing errors then count for little, while a whole cheap or dear market is fitted like any other.
+HUBER_DISTANCE = 0.3
+REWEIGHTINGS = 2
 
-# Billions per m²: a placeholder of the right magnitude for a store too young to learn from.
-FALLBACK_UNIT_PRICE = 0.05
+FIT_REPORT = "train_rows bigint, used_prior boolean, iterations int, converged boolean"
 
 
 @job
-def price_estimate(spark: SparkSession, data: Data, out: str | None = None, *, test_days: int = 60) -> DataFrame:
-    """Learn asking prices from older listings, and estimate them for every listing that has an area.
+def price_estimate(
+    spark: SparkSession,
+    data: Data,
+    out: str | None = None,
+    *,
+    test_days: int = 60,
+    max_iterations: int = 200,
+    prior_unit_price: float = 0.05,
+) -> DataFrame:
+    """Learn asking prices from all older listings, and estimate them for every listing that has an area.
 
     The model is saved and applied as reloaded, and the estimates are written as a table. So is the median
     relative error on the listings of the last ``test_days``, next to that of the category's median unit price.
+    A store too young to learn from gets ``prior_unit_price``, in billions per m². The table ``price_model_fit``
+    says whether that happened, and whether the fit converged within ``max_iterations``.
     """
     store, workspace = read_table(spark, data, "listing_store"), Workspace(spark, out)
     kept = ("real_estate_type", "detail_location", "project", "price", "area", "no_bedroom")
@@ -46,7 +56,8 @@ def price_estimate(spark: SparkSession, data: Data, out: str | None = None, *, t
     listings = current_listings(store, *kept).where(is_positive("area"))
     listings = materialize(listings.withColumns({**features, "role": role}).drop("detail_location"))
 
-    fitted = _fit(listings.where(F.col("role") == TRAIN), list(features))
+    fitted, report = _fit(listings.where(F.col("role") == TRAIN), list(features), max_iterations, prior_unit_price)
+    workspace.snapshot("price_model_fit").replace(small_table(spark, [report], FIT_REPORT))
     model = PipelineModel.load(workspace.snapshot("price_model").replace_with(fitted.save))
     log_price = F.col("prediction") + F.log("area")
     # Beyond these bounds the exponential is zero or infinite.
@@ -71,17 +82,23 @@ def _features(age: Column) -> dict[str, Column]:
     }
 
 
-def _fit(train: DataFrame, features: list[str]) -> PipelineModel:
+def _fit(train: DataFrame, features: list[str], max_iterations: int, prior: float) -> tuple[PipelineModel, tuple]:
+    """The model by iteratively reweighted least squares, and its row of ``FIT_REPORT``."""
     labelled = train.select(*features, (F.log("price") - F.log("area")).alias("label"))
-    count, median = labelled.agg(F.count("*"), F.percentile_approx("label", 0.5)).first()
-    if not count:
-        warnings.warn(f"no priced listing is old enough to learn from; assuming {FALLBACK_UNIT_PRICE} per m²")
-        count, median = 1, math.log(FALLBACK_UNIT_PRICE)
-        labelled = labelled.agg(*(F.first(name).alias(name) for name in features), F.lit(median).alias("label"))
-    plausible = labelled.where(F.abs(F.col("label") - median) <= math.log(MISTYPED_FACTOR))
+    if not (count := labelled.count()):
+        warnings.warn(f"no priced listing is old enough to learn from; assuming {prior} per m²")
+        labelled = labelled.agg(*(F.first(name).alias(name) for name in features), F.log(F.lit(prior)).alias("label"))
     hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=features, outputCol="features")
-    ridge = LinearRegression(regParam=PRIOR_LISTINGS / count, standardization=False, maxIter=30, tol=1e-4)
-    return Pipeline(stages=[hasher, ridge]).fit(plausible)
+    ridge = LinearRegression(regParam=PRIOR_LISTINGS / max(count, 1), standardization=False, weightCol="weight")
+    regression = Pipeline(stages=[hasher, ridge.setMaxIter(max_iterations).setTol(1e-3)])
+    fitted = regression.fit(labelled.withColumn("weight", F.lit(1.0)))
+    weight = HUBER_DISTANCE / F.greatest(F.abs(F.col("label") - F.col("prediction")), F.lit(HUBER_DISTANCE))
+    for _ in range(REWEIGHTINGS):
+        fitted = regression.fit(fitted.transform(labelled).select(*labelled.columns, weight.alias("weight")))
+    iterations = fitted.stages[-1].summary.totalIterations
+    if iterations >= max_iterations:
+        warnings.warn(f"the price model has not converged after {max_iterations} iterations")
+    return fitted, (count, not count, iterations, iterations < max_iterations)
 
 
 def _errors(scored: DataFrame) -> DataFrame:

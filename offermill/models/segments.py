@@ -4,6 +4,8 @@ Mistyped prices lie far out and trap k-means in poor optima, so it needs many st
 grid summary of bounded size; only the best is refined by passes over all listings.
 """
 
+import warnings
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,32 +23,37 @@ MODEL = "segment int, x double, y double, x_mean double, x_scale double, y_mean
 # which lie within 10^6 deviations, fill fewer than 300 by 300 of them.
 CELLS_PER_DEVIATION = 10
 STARTS = 20
-MAX_PASSES = 100
 
 # The centres count as settled when a pass moves at most this share of the listings.
 SETTLED_SHARE = 0.005
 
 
 @job
-def market_segments(spark: SparkSession, data: Data, out: str | None = None, *, segments: int = 6) -> DataFrame:
+def market_segments(
+    spark: SparkSession, data: Data, out: str | None = None, *, segments: int = 6, max_passes: int = 100
+) -> DataFrame:
     """Divide the priced listings into segments of similar size (x) and price level (y).
 
     The centres and the scaling are written as a table, with which ``assign_segments`` places new listings.
+    That table also says whether the centres ``converged`` within ``max_passes`` over the listings.
     """
     listings = current_listings(read_table(spark, data, "listing_store"), "price", "area")
     priced = materialize(listings.where(is_priced()).select("url", "price", "area"))
     scaling = _scaling(priced)
     points = _standardised(priced, *scaling)
-    centres = _refine(points, _best_start(points, segments), segments)
+    centres, converged = _refine(points, _best_start(points, segments), segments, max_passes)
+    if not converged:
+        warnings.warn(f"the segments have not converged after {max_passes} passes")
     rows = [(number, float(x), float(y), *scaling) for number, (x, y) in enumerate(centres)]
-    model = Workspace(spark, out).snapshot("segment_model").replace(small_table(spark, rows, MODEL))
+    fitted = small_table(spark, rows, MODEL).withColumn("converged", F.lit(converged))
+    model = Workspace(spark, out).snapshot("segment_model").replace(fitted)
     return assign_segments(priced, model).select("url", "x", "y", "segment")
 
 
 def assign_segments(listings: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``x``, ``y`` and the nearest ``segment`` of a written model to listings with a price and an area."""
     centres = sorted(model.collect())
-    scaling = centres[0][3:] if centres else (0.0, 0.0, 0.0, 0.0)
+    scaling = centres[0][3:7] if centres else (0.0, 0.0, 0.0, 0.0)
     nearest = _nearest([(centre.x, centre.y) for centre in centres] or [(0.0, 0.0)])
     return _standardised(listings, *scaling).withColumn("segment", nearest["segment"])
 
@@ -110,12 +117,12 @@ def _weighted_kmeans(cells: np.ndarray, weights: np.ndarray, k: int, random: np.
     return float(weights @ distances(centres).min(axis=1)), sorted(centres.tolist())
 
 
-def _refine(points: DataFrame, centres: list, segments: int) -> list:
-    """Move the centres to the means of their listings until few listings change sides.
+def _refine(points: DataFrame, centres: list, segments: int, max_passes: int) -> tuple[list, bool]:
+    """Move the centres to the means of their listings until few listings change sides; say if that happened.
 
     A missing or empty segment is started again at the listing that is farthest from its centre.
     """
-    for _ in range(MAX_PASSES if centres else 0):
+    for _ in range(max_passes if centres else 0):
         nearest = _nearest(centres)
         farthest = F.max(F.struct(nearest["distance"], "x", "y"))
         groups = sorted(points.groupBy(nearest["segment"]).agg(F.avg("x"), F.avg("y"), farthest).collect())
@@ -126,6 +133,6 @@ def _refine(points: DataFrame, centres: list, segments: int) -> list:
             continue
         moved = (nearest["segment"] != _nearest(means)["segment"]).cast("int")
         if points.agg(F.avg(moved)).first()[0] <= SETTLED_SHARE:
-            break
+            return centres, True
         centres = means
-    return centres
+    return centres, not centres

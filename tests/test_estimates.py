@@ -163,6 +163,27 @@ def test_segments_of_few_or_crowded_points(spark, tables, prices, used):
     check_segments(rows, used)
 
 
+def test_markets_twenty_times_apart_are_both_learned_despite_typing_errors(spark, tables, out):
+    city = {"detail_location": "Quận 1, Huế", "price": 10.0, "area": 100.0}
+    rural = {"detail_location": "Huyện Xa, Lào Cai", "price": 0.5, "area": 100.0, "real_estate_type": "dat_dat_nen"}
+    homes = [city] * 1500 + [rural] * 700 + [city | {"price": 10_000.0}] * 60
+    tables.add("listing_store", *(home | {"url": str(n), "stored_at": at(days=-99)} for n, home in enumerate(homes)))
+    tables.add("listing_store", city | {"url": "city"}, rural | {"url": "rural"})
+    estimates = dict(tuples(price_estimate(spark, tables.folder, out).where("role = 'test'"), "url", "estimate"))
+    assert estimates == pytest.approx({"city": 10.0, "rural": 0.5}, rel=0.05)
+    report = Workspace(spark, out).snapshot("price_model_fit").read()
+    assert tuples(report, "train_rows", "used_prior", "converged") == [(len(homes), False, True)]
+
+
+def test_fits_that_are_cut_short_say_so(spark, sample, out):
+    with pytest.warns(UserWarning, match="not converged"):
+        price_estimate(spark, sample, out, max_iterations=2)
+    with pytest.warns(UserWarning, match="not converged"):
+        market_segments(spark, sample, out, max_passes=0)
+    for table in ("price_model_fit", "segment_model"):
+        assert set(tuples(Workspace(spark, out).snapshot(table).read(), "converged")) == {(False,)}
+
+
 def test_models_warn_when_the_store_is_too_young_to_learn_from(spark, tables):
     tables.add("listing_store", {"url": "1", "price": 9.0, "area": 40.0})
     with pytest.warns(UserWarning, match="old enough"):
