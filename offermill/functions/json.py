@@ -9,7 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offermill.functions.columns import evaluated_once
+from offermill.functions.columns import evaluated_once, let
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_TOKEN = _STRING + r'|[{}\[\],]|[^"{}\[\],]++'
 
 
 def with_json(df: DataFrame, name: str, text: Column | str) -> DataFrame:
@@ -74,10 +77,15 @@ def to_json_object(*columns: Column | str) -> Column:
 
 
 def without_names(document: Column, text: Column, names: Sequence[str]) -> Column:
-    """A parsed object as JSON without these top-level names; its ``text`` as it is if it has none of them."""
+    """The ``text`` of a parsed object without these top-level members. All others keep their exact spelling."""
+
+    def is_kept(member: Column) -> Column:
+        name = string_at(F.try_parse_json(F.regexp_extract(member, _STRING, 0)), "$")
+        return ~name.isin(*names)
+
     has_one = F.coalesce(*(value_at(document, f"$.{name}") for name in names)).isNotNull()
-    others = F.map_filter(members(document), lambda name, _: ~name.isin(*names))
-    return F.when(has_one, F.to_json(others)).otherwise(text)
+    others = F.filter(let(F.regexp_extract_all(text, F.lit(_TOKEN), 0), _member_texts), is_kept)
+    return F.when(has_one, F.concat(F.lit("{"), F.array_join(others, ","), F.lit("}"))).otherwise(text)
 
 
 def merged_objects(first: Column, second: Column) -> Column:
@@ -85,3 +93,21 @@ def merged_objects(first: Column, second: Column) -> Column:
     members_of_second = F.substr(second, F.instr(second, "{") + 1)
     merged = F.concat(F.left(first, F.length(first) - 1), F.lit(","), members_of_second)
     return F.when(second.rlike(r"^\s*\{\s*\}"), first).otherwise(merged)
+
+
+def _member_texts(tokens: Column) -> Column:
+    """Cut the tokens of an object at its own braces and commas, and join those of each member."""
+
+    def scan(state: Column, place: Column) -> Column:
+        token, depth = tokens[place], state["depth"]
+        after = depth + F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+        is_cut = (depth + after == 1) | ((depth == 1) & (token == ","))
+        cuts = F.when(is_cut, F.array_append(state["cuts"], place)).otherwise(state["cuts"])
+        return F.struct(after.alias("depth"), cuts.alias("cuts"))
+
+    def between_cuts(state: Column) -> Column:
+        starts, ends = (F.slice(state["cuts"], first, F.size(state["cuts"]) - 1) for first in (1, 2))
+        return F.zip_with(starts, ends, lambda at, end: F.array_join(F.slice(tokens, at + 2, end - at - 1), ""))
+
+    outside = F.struct(F.lit(0).alias("depth"), F.array().cast("array<int>").alias("cuts"))
+    return F.aggregate(F.sequence(F.lit(0), F.size(tokens) - 1), outside, scan, between_cuts)

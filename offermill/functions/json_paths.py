@@ -1,57 +1,73 @@
 """Walks JSON documents to any depth.
 
-Spark has no recursive expression. Opening a variant level by level with higher-order functions
-works, but copies every subtree at every level and is several times slower than this walk over Arrow
-batches. A text that is no JSON object counts as an empty one.
+Spark has no recursive expression. Opening a variant level by level works, but copies every subtree at
+every level, rounds long numbers, and is slower than this walk over Arrow batches.
+
+A document is unreadable if it is no JSON object, is nested many thousand levels deep, or holds a number
+with an exponent of more than 18 digits.
 """
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from decimal import Decimal
 from functools import lru_cache
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from offermill.session import ship_with_tasks
 
-_JSON_TYPES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    int: "number",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-}
+_JSON_TYPES = {dict: "object", list: "array", str: "string", Decimal: "number", bool: "boolean", type(None): "null"}
+
+_PATH_COUNTS = pa.schema(
+    {"path": pa.string(), "json_type": pa.string()}
+    | dict.fromkeys(("occurrences", "records", "first", "last", "unreadable_id"), pa.int64())
+)
 
 
-def path_counts(document: Column) -> Column:
-    """An array of ``path``, ``json_type`` and ``occurrences``; paths look like '$.params[].id'."""
-    result = pa.list_(pa.struct({"path": pa.string(), "json_type": pa.string(), "occurrences": pa.int64()}))
+def path_counts(documents: DataFrame) -> DataFrame:
+    """Partial counts over ``record_id``, ``doc`` and an integer ``time``; paths look like '$.params[].id'.
 
-    def count(text: str) -> list[tuple]:
-        kinds = Counter((path, kind) for path, kind, _ in _values(text, "{}[]"))
-        return [(path, kind, occurrences) for (path, kind), occurrences in kinds.items()]
+    Each batch gives a row per ``path`` and ``json_type``, with its ``occurrences``, ``records``, and ``first`` and
+    ``last`` time. An unreadable document gives a row with nothing but its ``unreadable_id``.
+    """
 
-    @F.arrow_udf("array<struct<path: string, json_type: string, occurrences: bigint>>")
-    def path_counts(texts: pa.Array) -> pa.Array:
-        return pa.array(map(count, texts.to_pylist()), result)
+    def count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            occurrences, times, rows = Counter(), defaultdict(list), []
+            for record_id, text, time in zip(*batch.to_pydict().values()):
+                document = _parsed_object(text)
+                if document is None:
+                    rows.append((*[None] * 6, record_id))
+                kinds = [value[:2] for value in _values(document or {}, "{}[]")]
+                occurrences.update(kinds)
+                for kind in set(kinds):
+                    times[kind].append(time)
+            rows += [(*kind, occurrences[kind], len(seen), min(seen), max(seen), None) for kind, seen in times.items()]
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_PATH_COUNTS)))
 
-    return path_counts(document)
+    return documents.select("record_id", "doc", "time").mapInArrow(count_paths, from_arrow_schema(_PATH_COUNTS))
 
 
 def changed_leaves(before: Column, after: Column) -> Column:
-    """An array of ``path`` and ``change`` ('added', 'removed', 'changed'); paths look like '$.ad.images[2]'."""
+    """An array of ``path`` and ``change`` ('added', 'removed', 'changed'); paths look like '$.ad.images[2]'.
+
+    Numbers compare by their exact value. The array is null if either document is unreadable.
+    """
     result = pa.list_(pa.struct({"path": pa.string(), "change": pa.string()}))
 
-    def leaves(text: str) -> dict[str, tuple]:
-        values = _values(text, "{}[{}]")
-        return {path: (kind, value) for path, kind, value in values if kind not in ("object", "array")}
+    def leaves(text: str) -> dict[str, tuple] | None:
+        document = _parsed_object(text)
+        values = _values(document, "{}[{}]")
+        return document and {path: (kind, value) for path, kind, value in values if kind not in ("object", "array")}
 
-    def compare(old: dict[str, tuple], new: dict[str, tuple]) -> list[tuple]:
-        paths = sorted({path for path, _ in old.items() ^ new.items()})
+    def compare(old: dict[str, tuple] | None, new: dict[str, tuple] | None) -> list[tuple] | None:
+        if old is None or new is None:
+            return None
+        paths = sorted(path for path in old.keys() | new.keys() if old.get(path) != new.get(path))
         return [(path, "added" if path not in old else "changed" if path in new else "removed") for path in paths]
 
     @F.arrow_udf("array<struct<path: string, change: string>>")
@@ -63,17 +79,17 @@ def changed_leaves(before: Column, after: Column) -> Column:
     return changed_leaves(before, after)
 
 
-def _parsed_object(text: str) -> dict:
+def _parsed_object(text: str) -> dict | None:
     try:
-        document = json.loads(text)
-    except (ValueError, RecursionError):
-        return {}
-    return document if isinstance(document, dict) else {}
+        document = json.loads(text, parse_int=Decimal, parse_float=Decimal, parse_constant=Decimal)
+    except (ValueError, ArithmeticError, RecursionError):
+        return None
+    return document if isinstance(document, dict) else None
 
 
-def _values(text: str, element_path: str) -> Iterator[tuple[str, str, object]]:
+def _values(document: dict, element_path: str) -> Iterator[tuple[str, str, object]]:
     """The path, type and value of everything below a document's root."""
-    containers = [("$", _parsed_object(text))]
+    containers = [("$", document)]
     for parent, container in containers:
         is_object = isinstance(container, dict)
         for key, value in container.items() if is_object else enumerate(container):

@@ -1,5 +1,6 @@
 """Turns the texts that a listing page displays into typed values."""
 
+import unicodedata
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -27,6 +28,7 @@ PROJECT_IN_URL = "-prj-"
 
 # The characters of '· Hiện số' (show number), the caption after a phone number. The site writes its
 # tone marks either precomposed or as combining characters, which look alike and so are escaped.
+SHOW_NUMBER = "Hiện số"
 PHONE_CAPTION = " Hins\u00b7\u00ea\u00f4\u0301\u0323\u1ec7\u1ed1"
 
 
@@ -93,7 +95,8 @@ def project_slug(url: Column) -> Column:
 
 def phone_without_caption(phone: Column) -> Column:
     """The displayed number without its caption. Masks and inner spaces stay."""
-    return strip(strip(phone, " \n"), PHONE_CAPTION)
+    composed = F.replace(phone, F.lit(unicodedata.normalize("NFD", SHOW_NUMBER)), F.lit(SHOW_NUMBER))
+    return strip(strip(composed, " \n"), PHONE_CAPTION)
 
 
 def _amount(text: Column, dot_groups_thousands: bool) -> Column:

@@ -15,6 +15,7 @@ from offermill.operators.records import keep_last
 from offermill.operators.upsert import initial_target, merge_newer
 from offermill.plans.api_crawl import api_ingest
 from offermill.registry import job
+from offermill.session import materialize
 from offermill.sources.inputs import Data, Inputs, read_table
 from offermill.sources.schemas import AD_VERSION, STORE_ORDER
 from offermill.sources.workspace import Workspace
@@ -56,31 +57,45 @@ def ad_current_upsert(
 
 
 @job
-def ad_schema_profile(spark: SparkSession, data: Data) -> DataFrame:
-    """List every path and type that occurs in the stored documents, how often, and from when to when."""
-    store = use_all_cores(read_table(spark, data, "ad_store"), "record_id")
-    per_record = store.select("stored_at", F.inline(path_counts(F.col("doc"))))
-    return per_record.groupBy("path", "json_type").agg(
+def ad_schema_profile(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
+    """List every path and type that occurs in the stored documents, how often, and from when to when.
+
+    The ids of documents that cannot be read go to a side table.
+    """
+    store, workspace = use_all_cores(read_table(spark, data, "ad_store"), "record_id"), Workspace(spark, out)
+    counts = materialize(path_counts(store.withColumn("time", F.unix_micros("stored_at"))))
+    _set_aside(counts.select(F.col("unreadable_id").alias("record_id")).dropna(), workspace, "unprofiled_ads")
+    profile = counts.dropna(subset="path").groupBy("path", "json_type").agg(
         F.sum("occurrences").alias("occurrences"),
-        F.count("*").alias("records"),
-        F.min("stored_at").alias("first_stored_at"),
-        F.max("stored_at").alias("last_stored_at"),
+        F.sum("records").alias("records"),
+        F.timestamp_micros(F.min("first")).alias("first_stored_at"),
+        F.timestamp_micros(F.max("last")).alias("last_stored_at"),
     )
+    return workspace.snapshot("ad_schema_profile").replace(profile)
 
 
 @job
-def ad_version_diff(spark: SparkSession, data: Data) -> DataFrame:
+def ad_version_diff(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
     """List the leaves that were added, removed or changed between successive documents of an ad.
 
-    Name order, escapes and the spelling of numbers do not count, nor does the version's own time.
+    Name order, escapes and the spelling of numbers do not count, nor does the version's own time. Two
+    documents of which one cannot be read go to a side table.
     """
-    store = read_table(spark, data, "ad_store")
+    store, workspace = read_table(spark, data, "ad_store"), Workspace(spark, out)
     pairs = over_groups(store, ["list_id"], STORE_ORDER, {"before": previous_row("record_id", "doc")})
-    changes = pairs.where(F.col("doc") != F.col("before.doc")).select(
-        "record_id",
-        "list_id",
-        F.col("before.record_id").alias("previous_record_id"),
-        F.inline(changed_leaves(F.col("before.doc"), F.col("doc"))),
+    compared = materialize(
+        pairs.where(F.col("doc") != F.col("before.doc")).select(
+            "record_id",
+            "list_id",
+            F.col("before.record_id").alias("previous_record_id"),
+            changed_leaves(F.col("before.doc"), F.col("doc")).alias("changes"),
+        )
     )
-    relevant = changes.where(F.col("path") != "$.list_time")
-    return relevant.select("record_id", "path", "list_id", "previous_record_id", "change")
+    _set_aside(compared.where(F.col("changes").isNull()).drop("changes"), workspace, "uncompared_ads")
+    relevant = compared.select("*", F.inline("changes")).where(F.col("path") != "$.list_time")
+    changes = relevant.select("record_id", "path", "list_id", "previous_record_id", "change")
+    return workspace.snapshot("ad_version_diff").replace(changes)
+
+
+def _set_aside(records: DataFrame, workspace: Workspace, name: str) -> None:
+    workspace.snapshot(name).replace(records.withColumn("reason", F.lit("bad_json")))

@@ -1,7 +1,7 @@
 """Moves the two stores to and from dumps of a document database: Extended JSON, one document per line.
 
-A document's ``_id`` starts with the second in which it was stored. A listing document has a single
-``price``, which is either a number or the displayed text.
+A document's ``_id`` starts with the second in which it was stored, and the rest of it orders the documents
+of one second. A listing document has a single ``price``, which is either a number or the displayed text.
 """
 
 from collections.abc import Mapping
@@ -25,6 +25,7 @@ from offermill.functions.json import (
     without_names,
 )
 from offermill.functions.text import first_capture
+from offermill.operators.ordered import over_groups, position
 from offermill.registry import job
 from offermill.session import materialize
 from offermill.sources import schemas
@@ -96,21 +97,21 @@ def ad_export(spark: SparkSession, data: Data, out: str | None = None) -> DataFr
 def _import(
     lines: DataFrame, values: Mapping[str, Column], fault: Column, workspace: Workspace, kind: str
 ) -> DataFrame:
-    """Write the good lines as ``<kind>_store``, numbered in the dump's order, and the others as a side table."""
+    """Write the good lines as ``<kind>_store``, numbered in order of ``_id``, and the others as a side table."""
     line = F.col("line")
     plain = F.when(line.contains("$number"), F.regexp_replace(line, _WRAPPED_NUMBER, "$1")).otherwise(line)
     texts = lines.where(F.trim(line) != "").withColumn("text", evaluated_once(plain))
-    second = first_capture(string_at("document", "$._id['$oid']"), r"^(\p{XDigit}{8})\p{XDigit}{16}\z")
-    stamps = {
-        "record_id": F.monotonically_increasing_id(),
-        "stored_at": F.timestamp_seconds(F.conv(second, 16, 10).cast("bigint")),
-    }
+    object_id = F.lower(first_capture(string_at("document", "$._id['$oid']"), r"^(\p{XDigit}{24})\z"))
+    second = F.conv(F.substring(object_id, 1, 8), 16, 10).cast("bigint")
+    stamps = {"_id": object_id, "_read_order": F.monotonically_increasing_id(), "stored_at": F.timestamp_seconds(second)}
     reason = F.when(F.isnull("document"), "bad_json").when(F.isnull("stored_at"), "bad_id").otherwise(fault)
     parsed = with_json_object(texts, "document", F.col("text"))
     checked = parsed.select(*named(stamps | values), "line", "document").withColumn("reason", reason)
     records = materialize(checked.withColumn("line", F.when(F.isnotnull("reason"), line)).drop("document"))
     workspace.snapshot(f"unreadable_{kind}_documents").replace(records.select("line", "reason").dropna())
-    return workspace.snapshot(f"{kind}_store").replace(accepted(records).drop("line"))
+    whole = accepted(records).withColumn("_dump", F.lit(kind))
+    numbered = over_groups(whole, ["_dump"], ["_id", "_read_order"], {"record_id": position()})
+    return workspace.snapshot(f"{kind}_store").replace(numbered.select("record_id", "stored_at", *values))
 
 
 def _export(records: DataFrame, line: Column, workspace: Workspace, kind: str) -> DataFrame:
@@ -133,7 +134,9 @@ def _extended_number(name: str) -> Column:
 
 
 def _object_id() -> Column:
-    digits = F.format_string("%08x%016x", F.unix_seconds("stored_at"), "record_id")
+    """The second, the microsecond and the last 44 bits of the record's id, so that ids sort as records do."""
+    microsecond, number = F.pmod(F.unix_micros("stored_at"), F.lit(10**6)), F.pmod("record_id", F.lit(2**44))
+    digits = F.format_string("%08x%05x%011x", F.unix_seconds("stored_at"), microsecond, number)
     return F.struct(digits.alias("$oid")).alias("_id")
 
 

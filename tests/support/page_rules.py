@@ -106,6 +106,7 @@ def listing(url, page):
     absent = (None, None)
     shown = {name: page.first(*MARKUP[name]) for name in ("title", "address", "description", "phone")}
     address, phone = shown["address"], shown["phone"]
+    phone = phone and phone.replace("Hie\u0323\u0302n so\u0302\u0301", "Hi\u1ec7n s\u1ed1")
     price_texts = summary.get("Mức giá", absent)
     area, bedrooms = (summary.get(label, absent)[0] for label in ("Diện tích", "Phòng ngủ"))
     toilets = specs.get("Số toilet", absent)[0]

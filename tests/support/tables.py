@@ -82,7 +82,7 @@ def assert_same_rows(df, expected):
 
     def plain(value):
         if isinstance(value, dict):
-            return json.dumps(json.loads(json.dumps(value), parse_float=_number), sort_keys=True)
+            return json.dumps(value, sort_keys=True)
         return value.replace(tzinfo=None) if isinstance(value, datetime) else value
 
     actual = [row | {name: json.loads(row[name]) for name in documents} for row in rows_of(df)]
@@ -96,10 +96,6 @@ def assert_same_rows(df, expected):
     assert len(got) == len(wanted)
 
 
-def _number(text):
-    return int(value) if (value := float(text)).is_integer() else value
-
-
 def _sort_key(row):
     def comparable(value):
         if not isinstance(value, float):

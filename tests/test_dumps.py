@@ -8,7 +8,7 @@ from offermill.plans.dumps import ad_export, ad_import, listing_export, listing_
 from offermill.plans.html_crawl import html_ingest
 from offermill.sources.workspace import Workspace
 from tests.support.expected import assert_right, brute_force
-from tests.support.tables import START, assert_same_rows, tuples
+from tests.support.tables import START, assert_same_rows, at, tuples
 
 ID = {"_id": {"$oid": f"{int(START.timestamp()):08x}" + "0a" * 8}}
 LISTING = ID | {"url": "u", "real_estate_type": "nha_rieng", "detail_location": "", "title": "Nhà"}
@@ -43,6 +43,14 @@ def test_ads_survive_a_round_trip(spark, folder):
     assert imported.dtypes == Inputs(spark, folder).table("ad_store").dtypes
 
 
+def test_a_round_trip_keeps_the_order_of_records_within_a_second(spark, tables, any_size):
+    order = [(at(microseconds=5), 8), (at(microseconds=900), 2), (at(microseconds=900), 3), (at(seconds=1), 1)]
+    records = [{"stored_at": time, "record_id": n, "url": "u", "price": float(n)} for time, n in order]
+    tables.add("listing_store", *reversed(records))
+    imported = listing_import(spark, Inputs(spark, listing_dump=listing_export(spark, tables.folder)))
+    assert [price for *_, price in tuples(imported, "stored_at", "record_id", "price")] == [8, 2, 3, 1]
+
+
 def test_crawl_goes_on_from_an_imported_store(spark, sample, out):
     listing_import(spark, Inputs(spark, listing_dump=listing_export(spark, sample)), out)
     imported = Source(Workspace(spark, out).snapshot("listing_store").current_path())
