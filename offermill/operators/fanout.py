@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 _CHUNK = 10_000
 
 
-def explode_range(df: DataFrame, name: str, first: int, last: Column) -> DataFrame:
+def explode_range(df: DataFrame, name: str, first: int, last: Column, kind: str = "int") -> DataFrame:
     """One row for each integer from ``first`` to ``last``; none if ``last`` is smaller or null.
 
     Long ranges are dealt out in chunks, so that no task generates a huge one alone.
     """
     end = last.cast("bigint")
     chunks = df.where(end >= first).withColumn("_start", F.explode(F.sequence(F.lit(first), end, F.lit(_CHUNK))))
-    numbers = F.sequence("_start", F.least(F.col("_start") + (_CHUNK - 1), end)).cast("array<int>")
+    numbers = F.sequence("_start", F.least(F.col("_start") + (_CHUNK - 1), end)).cast(f"array<{kind}>")
     dealt = chunks.repartition(df.sparkSession.sparkContext.defaultParallelism, *chunks.columns)
     return dealt.withColumn(name, F.explode(numbers)).drop("_start")
 
@@ -22,3 +22,8 @@ def use_all_cores(scan: DataFrame, unique_key: str) -> DataFrame:
     """Repartition a scan before costly per-row work, but only if it would leave most cores idle."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores, unique_key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
+def file_count(scan: DataFrame) -> int:
+    """The number of files behind a table. ``inputFiles`` would fetch each of their names from the JVM."""
+    return len(scan._jdf.inputFiles())

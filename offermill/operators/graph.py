@@ -3,20 +3,19 @@
 Every pass ends in a checkpoint, so plans stay short and a lost executor costs one pass at most.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offermill.operators.contraction import contract_batches, contract_partition
-from offermill.operators.records import keep_first
+from offermill.operators.records import union_all
 from offermill.operators.skew import lookup, lookup_small, measure_bytes
 from offermill.session import materialize
 
 # Session setting and default: the edges that one task contracts in memory.
 EDGES_PER_TASK = ("spark.offermill.edgesPerTask", "250000")
 
-_LEVELS_PER_UNION = 16
+# A search rewrites its remaining links after this many levels.
+_LEVELS_PER_REWRITE = 4
 
 
 def groups_by_shared_value(memberships: DataFrame) -> DataFrame:
@@ -58,19 +57,23 @@ def breadth_first(roots: DataFrame, links: DataFrame) -> DataFrame:
     Returns ``node``, its smallest ``depth``, and ``via``, the smallest node of the depth before that
     links to it. Both inputs should be materialized. A node may have any number of incoming links.
     """
-    # With no link leading back to a root, later levels need no check against the largest one.
+    # Links into visited nodes are shed, so a level is checked only against those found since the last shedding.
     onward = materialize(lookup(links, roots, ["node"], "left_anti"))
-    start = roots.select("node", F.lit(0).alias("depth"), F.lit(None).cast("string").alias("via"))
-    frontier, levels, depth = start, [], 0
-    while size := measure_bytes(frontier.select("node")):
-        depth += 1
+    frontier = roots.select("node", F.lit(0).alias("depth"), F.lit(None).cast("string").alias("via"))
+    levels, recent, recent_size = [frontier], [], 0
+    size = measure_bytes(frontier.select("node"))
+    while size:
         followed = lookup_small(onward, frontier.select(F.col("node").alias("via")), ["via"], "left_semi", size)
-        if len(levels) >= _LEVELS_PER_UNION:
-            levels = [materialize(reduce(DataFrame.unionByName, levels))]
-        ways = reduce(DataFrame.unionByName, levels, followed.withColumn("depth", F.lit(depth)))
-        frontier = materialize(keep_first(ways, ["node"], ["depth", "via"]).where(F.col("depth") == depth))
-        levels.append(frontier)
-    return reduce(DataFrame.unionByName, levels, start)
+        if recent:
+            followed = lookup_small(followed, union_all(*recent), ["node"], "left_anti", recent_size)
+        depth = F.lit(len(levels)).alias("depth")
+        frontier = materialize(followed.groupBy("node").agg(depth, F.min("via").alias("via")))
+        size = measure_bytes(frontier.select("node"))
+        levels, recent, recent_size = [*levels, frontier], [*recent, frontier.select("node")], recent_size + size
+        if size and len(recent) == _LEVELS_PER_REWRITE:
+            onward = materialize(lookup_small(onward, union_all(*recent), ["node"], "left_anti", recent_size))
+            recent, recent_size = [], 0
+    return union_all(*levels)
 
 
 def _contract(links: DataFrame, min_tasks: int) -> DataFrame:

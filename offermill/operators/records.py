@@ -29,6 +29,11 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def union_all(*tables: DataFrame) -> DataFrame:
+    """The rows of tables that have the same columns."""
+    return reduce(DataFrame.unionByName, tables)
+
+
 def labelled_union(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """The union of equally shaped tables, with each one's name in a first column called ``label``."""
     named = (table.select(F.lit(name).alias(label), "*") for name, table in tables.items())

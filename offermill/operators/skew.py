@@ -117,22 +117,24 @@ def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     return left.join(right, [*keys, *left_salts, *right_salts]).drop(*left_salts, *right_salts)
 
 
-def prune(table: DataFrame, wanted: DataFrame, load: KeyLoad) -> DataFrame:
+def prune(table: DataFrame, wanted: DataFrame, load: KeyLoad, *, invert: bool = False) -> DataFrame:
     """Drop, during the scan, rows of a large table whose key no row of ``wanted`` has.
 
     ``load`` bounds the size of ``wanted``. Few keys are broadcast as hashes, and more as a Bloom filter
     of bounded size. With still more nothing is dropped, so an exact join must follow in any case.
+    ``invert`` returns the dropped rows instead.
     """
     limit = int(table.sparkSession.conf.get(*BROADCAST_KEYS))
     keys, key_hash = _typed_like(wanted, table, load.keys), F.xxhash64(*load.keys)
     if load.rows <= limit:
         hashes = keys.select(key_hash.alias("_wanted"))
-        return table.join(F.broadcast(hashes), key_hash == F.col("_wanted"), "left_semi")
+        return table.join(F.broadcast(hashes), key_hash == F.col("_wanted"), "left_anti" if invert else "left_semi")
     capacity = min(load.rows, limit * _FILTER_KEYS_PER_HASH)
     if load.rows > capacity * _FILTER_OVERFILL:
-        return table
+        return table.where(F.lit(not invert))
     bloom = F.broadcast(build_filter(keys, key_hash, capacity))
-    return probe_filter(table, key_hash, bloom, shard_count(capacity), "_wanted").where("_wanted").drop("_wanted")
+    probed = probe_filter(table, key_hash, bloom, shard_count(capacity), "_wanted")
+    return probed.where(F.col("_wanted") != invert).drop("_wanted")
 
 
 def _salt(rows: DataFrame, table: DataFrame, load: KeyLoad, name: str) -> tuple[DataFrame, DataFrame, list[str]]:

@@ -13,9 +13,14 @@ from offermill.sources.inputs import Data, Inputs
 from offermill.sources.workspace import Workspace
 from offermill.streaming.runner import maintain
 
+# Enough for a state of a few rows per hour. One that grows with every log takes the shuffle partitions.
+_FEW_PARTITIONS = 4
+
 
 @job
-def stream_log_windows(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
+def stream_log_windows(
+    spark: SparkSession, data: Data, out: str | None = None, *, state_partitions: int = _FEW_PARTITIONS
+) -> DataFrame:
     """Keep the outcomes and the failure rate per UTC hour and category up to date as log lines arrive."""
     inputs = Inputs.of(spark, data)
     records = accepted(parse_records(inputs.stream("log_lines")))
@@ -24,11 +29,14 @@ def stream_log_windows(spark: SparkSession, data: Data, out: str | None = None)
         (count_of(FAILED) / F.count("*")).alias("fail_rate"),
     )
     totals = hours.select(F.col("window.start").alias("window_start"), *hours.columns[1:])
-    return maintain(totals, ["window_start", "real_estate_type"], Workspace(spark, out), "log_windows", inputs.pace)
+    keys = ["window_start", "real_estate_type"]
+    return maintain(totals, keys, Workspace(spark, out), "log_windows", inputs.pace, state_partitions)
 
 
 @job
-def stream_fetch_health(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
+def stream_fetch_health(
+    spark: SparkSession, data: Data, out: str | None = None, *, state_partitions: int = _FEW_PARTITIONS
+) -> DataFrame:
     """Keep timeouts, blocks and traffic per endpoint up to date, over an hour that slides by 15 minutes."""
     inputs = Inputs.of(spark, data)
     captures = labelled_union("endpoint", {endpoint: inputs.stream(name) for endpoint, name in ENDPOINTS.items()})
@@ -44,12 +52,13 @@ def stream_fetch_health(spark: SparkSession, data: Data, out: str | None = None)
         )
     )
     totals = hours.select("endpoint", F.col("window.start").alias("window_start"), *hours.columns[2:])
-    return maintain(totals, ["endpoint", "window_start"], Workspace(spark, out), "fetch_health", inputs.pace)
+    keys = ["endpoint", "window_start"]
+    return maintain(totals, keys, Workspace(spark, out), "fetch_health", inputs.pace, state_partitions)
 
 
 @job
 def stream_worker_sessions(
-    spark: SparkSession, data: Data, out: str | None = None, *, max_gap_seconds: int = 600
+    spark: SparkSession, data: Data, out: str | None = None, *, max_gap_seconds: int = 600, state_partitions: int = 0
 ) -> DataFrame:
     """Split each log into stretches of activity as it arrives; what lies between them is a stall.
 
@@ -65,7 +74,7 @@ def stream_worker_sessions(
         F.count("*").alias("n_lines"),
         count_of(FETCHED).alias("fetched"),
     )
-    slots = maintain(totals, ["log_id", "slot"], Workspace(spark, out), "log_slots", inputs.pace)
+    slots = maintain(totals, ["log_id", "slot"], Workspace(spark, out), "log_slots", inputs.pace, state_partitions)
     return sessions_of(slots, max_gap_seconds)
 
 

@@ -7,17 +7,21 @@ from offermill.functions.offers import is_positive
 from offermill.operators.ordered import earlier_min, over_groups, previous_row
 from offermill.operators.skew import lookup, measure_keys, prune
 from offermill.registry import job
+from offermill.session import materialize
 from offermill.sources.inputs import Data, Inputs
 from offermill.sources.schemas import STORE_ORDER
 from offermill.sources.workspace import Workspace
 from offermill.streaming.runner import drain
 
-PRICES = "record_id bigint, url string, stored_at timestamp, price double, arrival string"
+PRICES = "record_id bigint, url string, stored_at timestamp, price double, arrival string, bucket int"
 CHANGES = (
     "record_id bigint, url string, stored_at timestamp, old_price double, new_price double, "
     "direction string, is_new_low boolean"
 )
 
+# The history is sorted by this many hash buckets of the URL, so a small batch skips most of its pages.
+BUCKETS = 4096
+
 
 @job
 def stream_price_changes(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
@@ -32,9 +36,12 @@ def stream_price_changes(spark: SparkSession, data: Data, out: str | None = None
     changes = workspace.revised("price_changes", ["record_id"], CHANGES)
 
     def revise(rows: DataFrame, batch: str) -> None:
-        history.append(rows.withColumn("arrival", F.lit(batch)), batch)
+        bucketed = rows.withColumns({"arrival": F.lit(batch), "bucket": F.pmod(F.hash("url"), F.lit(BUCKETS))})
+        history.append(bucketed.sortWithinPartitions("bucket"), batch)
         new = history.read(batch)
-        known = prune(history.read(), new, measure_keys(new, ["url"]))
+        buckets = new.agg(F.concat_ws(",", F.lit("-1"), F.collect_set(F.col("bucket").cast("string")))).first()[0]
+        nearby = history.read().where(f"bucket IN ({buckets})")
+        known = materialize(prune(nearby, new, measure_keys(new, ["url"])))
         load = measure_keys(known, ["url"])
         touched = new.groupBy("url").agg(F.min("stored_at").alias("revised_from"))
         steps = over_groups(

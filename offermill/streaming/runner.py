@@ -71,11 +71,14 @@ def receive(inbox: AppendTable, rows: DataFrame, batch: str, keys: Sequence[str]
     return inbox.read(batch)
 
 
-def maintain(totals: DataFrame, keys: Sequence[str], workspace: Workspace, name: str, pace: Pace) -> DataFrame:
+def maintain(
+    totals: DataFrame, keys: Sequence[str], workspace: Workspace, name: str, pace: Pace, partitions: int
+) -> DataFrame:
     """Keep a streaming aggregate up to date in the table ``name``, and return that table.
 
     There is no watermark, so a late row revises its own group however late it is. The state has one
-    row per group, not per input row.
+    row per group, not per input row. Its number of ``partitions`` is fixed at the first start, and each
+    commits files in every batch; 0 stands for the session's shuffle partitions.
     """
     table = workspace.revised(name, keys, totals.schema.toNullable().toDDL())
 
@@ -86,10 +89,6 @@ def maintain(totals: DataFrame, keys: Sequence[str], workspace: Workspace, name:
         else:
             table.revise(rows, batch)
 
-    # Every partition of the state commits files in every batch. The state is small, so one wave of
-    # tasks is enough, however many partitions the session needs for its large shuffles.
-    spark = workspace.spark
-    partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    with setting(spark, "spark.sql.shuffle.partitions", partitions):
+    with setting(workspace.spark, "spark.sql.shuffle.partitions", partitions or shuffle_partitions(workspace.spark)):
         drain(totals, workspace.checkpoint(name), revise, pace, mode="update")
     return table.read()
