@@ -91,6 +91,8 @@ class AdApi:
     )
     ad_url: str = "https://ads.example/ad/{list_id}"
     page_size: int = 20
+    # If set, a probe that claims more ads than this is set aside and not paged through.
+    max_total: int | None = None
 
 
 DEFAULT_SITE = ListingSite()

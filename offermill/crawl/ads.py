@@ -24,8 +24,6 @@ from offermill.sources.schemas import AD_VERSION
 
 QUERY = ("region_v2", "cg")
 
-_MAX_PAGE = 2**31 - 1
-
 
 def list_url(page: Column, api: AdApi) -> Column:
     """The URL of a page, counted from 1, of the row's query."""
@@ -65,22 +63,37 @@ def list_pages(captures: DataFrame) -> DataFrame:
     )
 
 
+def list_totals(captures: DataFrame) -> DataFrame:
+    """As ``list_pages``, with only ``n_ads`` in place of the entries."""
+    ads = array_at("document", "$.ads")
+    return latest(
+        with_json_object(captures, "document", F.col("body")),
+        integer_at("document", "$.total").alias("total"),
+        F.array_size(ads).alias("n_ads"),
+        timed_out().when(ads.isNull(), "bad_json").alias("reason"),
+    )
+
+
+def probe_urls(queries: DataFrame, api: AdApi) -> DataFrame:
+    """The queries with the ``url`` of their first page."""
+    return queries.select(*QUERY, list_url(F.lit(1), api).alias("url"))
+
+
 def probe_queries(queries: DataFrame, pages: DataFrame, api: AdApi) -> DataFrame:
     """Each distinct query with its ``probe_url`` and either the ``total`` given there or a ``reason``."""
-    probes = queries.select(*QUERY).distinct().withColumn("url", list_url(F.lit(1), api))
-    probed = attach_responses(probes, pages.select("url", "total", "reason"))
+    probed = attach_responses(probe_urls(queries, api).distinct(), pages.select("url", "total", "reason"))
     reason = (
         F.when(F.col("reason") == NO_RESPONSE, NO_RESPONSE)
         .when(F.col("total").isNull(), "bad_json")
-        .when(F.col("total") >= _MAX_PAGE * api.page_size, "bad_total")
+        .when(F.col("total") > F.lit(api.max_total), "bad_total")
     )
     return probed.withColumn("reason", reason).withColumnRenamed("url", "probe_url")
 
 
 def query_pages(probed_queries: DataFrame, api: AdApi) -> DataFrame:
     """One row per ``page`` of each query, with its ``url``. A total of whole pages gets one spare page."""
-    usable = probed_queries.where(F.col("reason").isNull()).select(*QUERY, "total")
-    pages = explode_range(usable, "page", 1, F.floor(F.col("total") / api.page_size) + 1)
+    usable = probed_queries.where(F.col("reason").isNull() & (F.col("total") >= 0)).select(*QUERY, "total")
+    pages = explode_range(usable, "page", 1, F.expr(f"total div {api.page_size:d} + 1"), "bigint")
     return pages.withColumn("url", list_url(F.col("page"), api))
 
 

@@ -6,13 +6,18 @@ bytes, so they are parsed where they are read and only the extracted columns are
 Failures travel in a ``reason`` column, null for a good row. An earlier reason is never overwritten.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offermill.functions.dates import day_of
 from offermill.functions.html import Profile, select_elements
+from offermill.operators.fanout import file_count, use_all_cores
 from offermill.operators.records import keep_last
-from offermill.operators.skew import KeyLoad, lookup
+from offermill.operators.skew import KeyLoad, lookup, measure_keys, prune
+from offermill.session import materialize
+from offermill.sources.inputs import Inputs
 from offermill.sources.schemas import FETCH_ORDER
 
 NO_RESPONSE = "no_response"
@@ -27,6 +32,9 @@ ENDPOINTS = {
 # Forbidden, and Too Many Requests.
 BLOCKING_STATUSES = (403, 429)
 
+# The most files that a scan is narrowed to by name.
+_MAX_NAMED_FILES = 10_000
+
 
 def accepted(rows: DataFrame) -> DataFrame:
     """The rows without a reason, and without that column."""
@@ -47,6 +55,23 @@ def fetch_fault() -> Column:
     )
 
 
+def wanted_captures(inputs: Inputs, name: str, wanted: DataFrame, load: KeyLoad | None = None) -> DataFrame:
+    """The latest capture of each ``url`` of ``wanted``, and perhaps others, spread out for parsing.
+
+    In an archive of several columnar files, the narrow columns tell which captures those are. Bodies are then
+    read only from the files that hold one. Without a ``load``, ``wanted`` is measured first.
+    """
+    load, archive = load or measure_keys(wanted, ["url"]), inputs.captures_by_file(name)
+    if archive is None or file_count(archive) < 2:
+        return prune(inputs.captures(name), wanted, load)
+    attempts = prune(archive.select("url", *FETCH_ORDER, "file"), wanted, load)
+    winners = materialize(keep_last(attempts, ["url"], FETCH_ORDER).select("capture_id", "file"))
+    files = [row.file for row in winners.select("file").distinct().take(_MAX_NAMED_FILES + 1)]
+    if len(files) <= _MAX_NAMED_FILES:
+        archive = archive.where(F.col("file").isin(files))
+    return prune(use_all_cores(archive.drop("file"), "capture_id"), winners, replace(load, keys=("capture_id",)))
+
+
 def parse_pages(captures: DataFrame, profile: Profile) -> DataFrame:
     """Every capture with a ``reason`` and one column per selector."""
     parsed = captures.withColumns({"reason": timed_out(), "page": select_elements(F.col("body"), profile)})

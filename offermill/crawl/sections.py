@@ -36,17 +36,21 @@ def result_pages(captures: DataFrame, site: ListingSite) -> DataFrame:
 
     The cards on a page that says it has no results are promotions and are left out.
     """
-    numbers = F.transform("pager", lambda link: to_integer(link))
     is_empty = F.col("no_results").isNotNull()
     return latest(
         parse_pages(captures, site.profile("pager", "no_results", "cards")),
         "reason",
-        F.when(F.forall(numbers, lambda number: number.isNotNull()), F.array_max(numbers)).alias("max_page"),
+        _max_page(),
         is_empty.alias("is_empty"),
         F.when(~is_empty, F.col("cards")).alias("cards"),
     )
 
 
+def pagers(captures: DataFrame, site: ListingSite) -> DataFrame:
+    """Each captured ``url`` with only its ``reason`` and ``max_page``."""
+    return latest(parse_pages(captures, site.profile("pager")), "reason", _max_page())
+
+
 def first_pages(pages: DataFrame) -> DataFrame:
     """The pages or captures that can answer a probe."""
     return pages.where(F.col("url").endswith("/p0"))
@@ -93,3 +97,8 @@ def captured_cards(captures: DataFrame, site: ListingSite) -> DataFrame:
 def linked_cards(captures: DataFrame, site: ListingSite) -> DataFrame:
     """``page_url``, ``pos``, ``url`` and ``published_date`` of every captured card that has a link."""
     return accepted(captured_cards(captures, site)).select("page_url", "pos", "url", "published_date")
+
+
+def _max_page() -> Column:
+    numbers = F.transform("pager", lambda link: to_integer(link))
+    return F.when(F.forall(numbers, lambda number: number.isNotNull()), F.array_max(numbers)).alias("max_page")

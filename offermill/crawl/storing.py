@@ -2,7 +2,7 @@
 
 Every write carries the batch's name and is skipped if that name is there already. The write that
 changes what counts as stored comes last. So a batch can be replayed after a stop at any point, and
-nothing is lost or added twice.
+no task, record, dead letter or log line is lost or added twice.
 """
 
 from collections.abc import Callable
@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 
 from offermill.config import AdApi, ListingSite
 from offermill.crawl import sections
+from offermill.crawl.ads import ad_url
 from offermill.crawl.listings import TASK_FIELDS
-from offermill.crawl.responses import accepted, attach_responses
-from offermill.crawl.tasks import LISTINGS, PAGES, decode_tasks
-from offermill.crawl.versions import fetch_ads, fetch_listings, new_versions, unseen
+from offermill.crawl.outcomes import AD, UNKNOWN, log_outcomes
+from offermill.crawl.responses import accepted, attach_responses, wanted_captures
+from offermill.crawl.tasks import ADS, LISTINGS, PAGES, decode_tasks
+from offermill.crawl.versions import failed_tasks, fetch_ads, fetch_listings, new_versions, unseen
 from offermill.crawl.walks import card_failures
 from offermill.functions.json import to_json_object
-from offermill.operators.skew import lookup, measure_keys, prune
+from offermill.operators.skew import measure_keys
 from offermill.session import materialize
 from offermill.sources.inputs import Inputs
 from offermill.sources.schemas import AD_VERSION, LISTING_VERSION
@@ -37,32 +39,36 @@ def queue_new_cards(messages: DataFrame, batch: str, inputs: Inputs, workspace:
         return
     wanted = sections.with_category(messages.select("message_id", F.col("body").alias("url")), site)
     load = measure_keys(wanted, ["url"])
-    responses = sections.result_pages(prune(inputs.captures("result_captures"), wanted, load), site)
+    responses = sections.result_pages(wanted_captures(inputs, "result_captures", wanted, load), site)
     pages = materialize(attach_responses(wanted, responses, load))
     cards = sections.explode_cards(pages, site)
-    workspace.reject(batch, failures_of(pages, PAGES, F.col("url")), card_failures(cards))
-    new = unseen(accepted(cards), workspace.listings(inputs).read(), LISTING_VERSION)
-    tasks = new.select(to_json_object(*TASK_FIELDS, "message_id", "pos").alias("body"))
-    queue.append(tasks, batch)
+    failures = [failures_of(pages, PAGES, F.col("url")), card_failures(cards)]
+    linked = accepted(cards).select(*TASK_FIELDS, "message_id", "pos")
+    new = materialize(unseen(linked, workspace.listings(inputs).read(), LISTING_VERSION))
+    workspace.reject(batch, *failures)
+    log_outcomes(workspace, PAGES, batch, failures=failures, skipped=linked.exceptAll(new))
+    queue.append(new.select(to_json_object(*new.columns).alias("body")), batch)
 
 
 def store_listing_messages(
     messages: DataFrame, batch: str, inputs: Inputs, workspace: Workspace, site: ListingSite
 ) -> None:
-    """Store each new version that ``messages`` name, once, and dead-letter every message that fails."""
-    fetch = partial(fetch_listings, captures=inputs.captures("detail_captures"), site=site)
+    """Store each new version that ``messages`` name, once, dead-letter those that fail, and log them all."""
+    fetch = partial(fetch_listings, inputs=inputs, site=site)
     category = F.min("real_estate_type").alias("real_estate_type")
-    _store(messages, batch, workspace, workspace.listings(inputs), LISTING_VERSION, fetch, category)
+    tasks, store = decode_tasks(messages), workspace.listings(inputs)
+    _store(LISTINGS, tasks, batch, workspace, store, LISTING_VERSION, fetch, category)
 
 
 def store_ad_messages(messages: DataFrame, batch: str, inputs: Inputs, workspace: Workspace, api: AdApi) -> None:
-    """Store each new version that ``messages`` name, once, and dead-letter every message that fails."""
-    fetch = partial(fetch_ads, captures=inputs.captures("api_ad_captures"), api=api)
-    _store(messages, batch, workspace, workspace.ads(inputs), AD_VERSION, fetch)
+    """Store each new version that ``messages`` name, once, dead-letter those that fail, and log them all."""
+    tasks = decode_tasks(messages).withColumn("url", ad_url(api))
+    _store(ADS, tasks, batch, workspace, workspace.ads(inputs), AD_VERSION, partial(fetch_ads, inputs=inputs, api=api))
 
 
 def _store(
-    messages: DataFrame,
+    queue: str,
+    decoded: DataFrame,
     batch: str,
     workspace: Workspace,
     store: OfferStore,
@@ -72,11 +78,15 @@ def _store(
 ) -> None:
     if store.appended.has(batch):
         return
-    offer, posting = version
-    tasks = materialize(decode_tasks(messages))
-    load = measure_keys(tasks, [offer])
+    tasks = materialize(decoded)
+    load = measure_keys(tasks, version[:1])
     fetched = materialize(fetch(new_versions(accepted(tasks), store.read(), version, *task_fields, load=load)))
-    verdicts = fetched.where(F.col("reason").isNotNull()).select(offer, F.struct(posting).alias("posting"), "reason")
-    failed = lookup(accepted(tasks).withColumn("posting", F.struct(posting)), verdicts, [offer, "posting"], load=load)
-    workspace.reject(batch, *(failures_of(rows, F.col("queue_name"), F.col("body")) for rows in (tasks, failed)))
-    store.append(accepted(fetched), batch)
+    failed, stored = failed_tasks(tasks, fetched, version, load), accepted(fetched)
+    failures = failures_of(failed, queue, F.col("body"))
+    # One task of each new version stores it. Whatever else has not failed finds its version stored.
+    shown = [name for name in ("url", "real_estate_type") if name in stored.columns]
+    skipped = tasks.select(*shown).exceptAll(failed.select(*shown).union(stored.select(*shown)))
+    category = AD if queue == ADS else UNKNOWN
+    workspace.reject(batch, failures)
+    log_outcomes(workspace, queue, batch, failures=[failures], skipped=skipped, stored=stored, category=category)
+    store.append(stored, batch)

@@ -1,12 +1,14 @@
 """Decides for tasks of all three queues at once whether they are stored already, would fail, or are fine."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offermill.config import AdApi, ListingSite
 from offermill.crawl.ads import ad_url, gate_ads
 from offermill.crawl.listings import listing_verdicts
-from offermill.crawl.responses import NO_RESPONSE, latest, timed_out
+from offermill.crawl.responses import NO_RESPONSE, latest, timed_out, wanted_captures
 from offermill.crawl.tasks import ADS, LISTINGS, PAGES, decode_tasks
 from offermill.functions.listing_text import category
 from offermill.operators.records import labelled_union
@@ -26,10 +28,11 @@ class Triage:
     """A set of messages, decoded once, and the questions that can be asked about them.
 
     ``tasks`` holds the messages with their task fields. There ``url`` is what the task needs fetched,
-    ``posting`` its date or time, and ``reason`` any fault that shows without a fetch.
+    ``posting`` its date or time, and ``reason`` any fault that shows without a fetch. What the jobs of a
+    ``workspace`` have appended counts as stored too.
     """
 
-    def __init__(self, messages: DataFrame, inputs: Inputs, workspace: Workspace, site: ListingSite, api: AdApi):
+    def __init__(self, messages: DataFrame, inputs: Inputs, workspace: Workspace | None, site: ListingSite, api: AdApi):
         self.inputs, self.workspace, self.site, self.api = inputs, workspace, site, api
         uncategorised = (F.col("queue_name") == PAGES) & category(F.col("url"), site.category_slugs).isNull()
         targets = {
@@ -44,9 +47,16 @@ class Triage:
         """The captures that can answer tasks of a queue, less most of those that no task needs."""
         return self._wanted(self.inputs.captures(CAPTURE_TABLES[queue]))
 
+    def latest_captures(self, queue: str) -> DataFrame:
+        """As ``captures``, and also less most of those that a later capture has superseded."""
+        return wanted_captures(self.inputs, CAPTURE_TABLES[queue], self.tasks, self.load)
+
     def with_stored(self) -> DataFrame:
         """The tasks, with ``is_stored`` telling whether a store holds their version."""
-        listings, ads = self.workspace.listings(self.inputs).read(), self.workspace.ads(self.inputs).read()
+        if self.workspace:
+            listings, ads = self.workspace.listings(self.inputs).read(), self.workspace.ads(self.inputs).read()
+        else:
+            listings, ads = self.inputs.table("listing_store"), self.inputs.table("ad_store")
         versions = labelled_union(
             "queue_name",
             {
@@ -67,10 +77,14 @@ class Triage:
             LISTINGS: lambda captures: listing_verdicts(captures, self.site),
             ADS: lambda captures: latest(gate_ads(captures), "reason"),
         }
-        verdicts = labelled_union("queue_name", {queue: checks[queue](self.captures(queue)) for queue in queues})
-        answers = verdicts.select(*TARGET, F.struct("reason").alias("answer"))
+        verdicts = {queue: checks[queue](self.latest_captures(queue)) for queue in queues}
+        return self.with_verdicts(self.with_stored(), verdicts)
+
+    def with_verdicts(self, tasks: DataFrame, verdicts: Mapping[str, DataFrame]) -> DataFrame:
+        """Give the rows of ``with_stored`` their final ``reason``, from one ``url`` and ``reason`` per response."""
+        answers = labelled_union("queue_name", verdicts).select(*TARGET, F.struct("reason").alias("answer"))
         fetched = F.when(F.col("answer").isNull(), NO_RESPONSE).otherwise(F.col("answer.reason"))
-        answered = lookup(self.with_stored(), answers, TARGET, "left", self.load)
+        answered = lookup(tasks, answers, TARGET, "left", self.load)
         return answered.withColumn("reason", F.coalesce("reason", F.when(~F.col("is_stored"), fetched))).drop("answer")
 
     def _wanted(self, table: DataFrame) -> DataFrame:

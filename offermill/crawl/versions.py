@@ -12,24 +12,37 @@ from pyspark.sql import functions as F
 from offermill.config import AdApi, ListingSite
 from offermill.crawl.ads import ad_responses, ad_url, stamp_documents
 from offermill.crawl.listings import listing_records
-from offermill.crawl.responses import attach_responses
+from offermill.crawl.responses import accepted, attach_responses, wanted_captures
 from offermill.operators.skew import KeyLoad, lookup, measure_keys, prune
 from offermill.session import materialize
+from offermill.sources.inputs import Inputs
 
 
-def new_versions(
+def tally_versions(
     candidates: DataFrame, store: DataFrame, version: tuple[str, str], *totals: Column, load: KeyLoad | None = None
 ) -> DataFrame:
-    """One row per version that is not stored, with ``totals`` over its candidates.
+    """One row per version of the candidates, with ``is_stored`` and ``totals`` over its candidates.
 
     Candidates and stored keys meet in one grouping, which needs no join and shrinks a hot version before
     the shuffle. Without the ``load`` of the version's first column, ``candidates`` is measured first.
     """
     load = load or measure_keys(candidates, version[:1])
-    stored = prune(store, candidates, load).select(*version, F.lit(True).alias("_stored"))
-    both = candidates.unionByName(stored, allowMissingColumns=True)
-    versions = both.groupBy(*version).agg(F.max("_stored").alias("_stored"), *totals)
-    return versions.where(F.col("_stored").isNull()).drop("_stored")
+    stored = prune(store, candidates, load).select(*version, F.lit(True).alias("is_stored"))
+    both = candidates.withColumn("is_stored", F.lit(False)).unionByName(stored, allowMissingColumns=True)
+    sides = (F.max("is_stored").alias("is_stored"), F.min("is_stored").alias("_only_stored"))
+    return both.groupBy(*version).agg(*sides, *totals).where(~F.col("_only_stored")).drop("_only_stored")
+
+
+def unstored(versions: DataFrame) -> DataFrame:
+    """The rows whose ``is_stored`` is false, without that column."""
+    return versions.where(~F.col("is_stored")).drop("is_stored")
+
+
+def new_versions(
+    candidates: DataFrame, store: DataFrame, version: tuple[str, str], *totals: Column, load: KeyLoad | None = None
+) -> DataFrame:
+    """The rows of ``tally_versions`` that are not stored."""
+    return unstored(tally_versions(candidates, store, version, *totals, load=load))
 
 
 def unseen(
@@ -48,18 +61,26 @@ def unseen(
     return lookup(keyed, stored, [offer, "_posting"], "left_anti", load).select(*candidates.columns)
 
 
-def fetch_listings(tasks: DataFrame, captures: DataFrame, site: ListingSite) -> DataFrame:
+def fetch_listings(tasks: DataFrame, inputs: Inputs, site: ListingSite) -> DataFrame:
     """Each listing task with the fields of its page or a ``reason``."""
-    return _fetch(tasks, captures, lambda wanted: listing_records(wanted, site))
+    return fetch(tasks, inputs, "detail_captures", lambda wanted: listing_records(wanted, site))
 
 
-def fetch_ads(tasks: DataFrame, captures: DataFrame, api: AdApi) -> DataFrame:
+def fetch_ads(tasks: DataFrame, inputs: Inputs, api: AdApi) -> DataFrame:
     """Each ad task with its ``url`` and its stamped ``doc`` or a ``reason``."""
-    return stamp_documents(_fetch(tasks.withColumn("url", ad_url(api)), captures, ad_responses))
+    return stamp_documents(fetch(tasks.withColumn("url", ad_url(api)), inputs, "api_ad_captures", ad_responses))
 
 
-def _fetch(tasks: DataFrame, captures: DataFrame, read: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Parsing is the costly step, so captures that no task asks for are dropped before it."""
+def fetch(tasks: DataFrame, inputs: Inputs, archive: str, read: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each task with what ``read`` makes of its response. That is the costly step, so it gets few other captures."""
     wanted = materialize(tasks)
     load = measure_keys(wanted, ["url"])
-    return attach_responses(wanted, read(prune(captures, wanted, load)), load)
+    return attach_responses(wanted, read(wanted_captures(inputs, archive, wanted, load)), load)
+
+
+def failed_tasks(tasks: DataFrame, fetched: DataFrame, version: tuple[str, str], load: KeyLoad) -> DataFrame:
+    """The decoded tasks that are bad or whose version failed in ``fetched``, each with its ``reason``."""
+    offer, posting = version
+    verdicts = fetched.where(F.col("reason").isNotNull()).select(offer, F.struct(posting).alias("posting"), "reason")
+    failed = lookup(accepted(tasks).withColumn("posting", F.struct(posting)), verdicts, [offer, "posting"], load=load)
+    return tasks.where(F.col("reason").isNotNull()).unionByName(failed.drop("posting"))

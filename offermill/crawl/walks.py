@@ -1,19 +1,23 @@
 """The walks from a crawl's starting points to its tasks, which keep the failures of every level."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offermill.config import AdApi, ListingSite
 from offermill.crawl import ads, sections
 from offermill.crawl.responses import accepted, attach_responses
 from offermill.crawl.tasks import PAGES
-from offermill.crawl.versions import new_versions
+from offermill.crawl.versions import tally_versions
 from offermill.functions.json import to_json_object
 from offermill.session import materialize
 from offermill.sources.inputs import Inputs
 from offermill.sources.schemas import AD_VERSION, LISTING_VERSION
 from offermill.sources.workspace import failures_of
 
+# The stages that can fail, besides those named after the queues.
+SEEDS, CARDS = "seeds", "cards"
+QUERIES, LIST_PAGES, ENTRIES = "queries", "list_pages", "entries"
+
 
 class SectionWalk:
     """The walk through all result pages: ``seeds``, ``pages`` and ``cards``, each row with its reason."""
@@ -25,19 +29,13 @@ class SectionWalk:
         self.pages = materialize(attach_responses(wanted, responses))
         self.cards = sections.explode_cards(self.pages, site)
 
-    def new_tasks(self, store: DataFrame) -> DataFrame:
-        """One listing task per version that is shown and not stored, with the category of its first page."""
-        first_page = F.min(F.struct("seed_url", "page", "real_estate_type"))
-        category = first_page["real_estate_type"].alias("real_estate_type")
-        return new_versions(accepted(self.cards), store, LISTING_VERSION, category)
+    def versions(self, store: DataFrame) -> DataFrame:
+        """One listing task per version that is shown, with the category of its first page and ``is_stored``."""
+        return tally_versions(accepted(self.cards), store, LISTING_VERSION, first_category())
 
     def failures(self) -> list[DataFrame]:
         """The dead letters of the three levels."""
-        return [
-            failures_of(self.seeds, "seeds", F.col("seed_url")),
-            failures_of(self.pages, PAGES, F.col("url")),
-            card_failures(self.cards),
-        ]
+        return section_failures(self.seeds, self.pages, self.cards)
 
 
 class ListWalk:
@@ -50,25 +48,46 @@ class ListWalk:
         self.pages = materialize(attach_responses(wanted, responses.withColumnRenamed("total", "page_total")))
         self.entries = ads.explode_entries(self.pages)
 
-    def new_tasks(self, store: DataFrame) -> DataFrame:
-        """One ad task per version that is listed and not stored."""
-        return new_versions(accepted(self.entries), store, AD_VERSION)
+    def versions(self, store: DataFrame) -> DataFrame:
+        """One ad task per version that is listed, with ``is_stored``."""
+        return tally_versions(accepted(self.entries), store, AD_VERSION)
 
     def failures(self) -> list[DataFrame]:
         """The dead letters of the three levels."""
-        return [
-            failures_of(self.queries, "queries", F.col("probe_url")),
-            failures_of(self.pages, "list_pages", F.col("url")),
-            failures_of(self.entries, "entries", to_json_object("page_url", "pos", "rejected")),
-        ]
+        return list_failures(self.queries, self.pages, self.entries)
 
 
 def probed_seeds(inputs: Inputs, site: ListingSite) -> DataFrame:
     """The distinct seeds, each with its last page number or a reason. Only first pages are parsed."""
-    responses = sections.result_pages(sections.first_pages(inputs.captures("result_captures")), site)
+    responses = sections.pagers(sections.first_pages(inputs.captures("result_captures")), site)
     return sections.probe_seeds(sections.seeds(inputs.table("start_url_lines")), responses)
 
 
+def first_category() -> Column:
+    """Aggregate a version's cards to the ``real_estate_type`` of its first page that has one."""
+    place = F.when(F.col("real_estate_type").isNotNull(), F.struct("seed_url", "page", "real_estate_type"))
+    return F.min(place)["real_estate_type"].alias("real_estate_type")
+
+
+def section_failures(seeds: DataFrame, pages: DataFrame, cards: DataFrame) -> list[DataFrame]:
+    """The dead letters of a walk through result pages."""
+    return [failures_of(seeds, SEEDS, F.col("seed_url")), failures_of(pages, PAGES, F.col("url")), card_failures(cards)]
+
+
 def card_failures(cards: DataFrame) -> DataFrame:
     """The dead letters of cards without a link, which only their page and position identify."""
-    return failures_of(cards, "cards", to_json_object("page_url", "pos", "published_date"))
+    return failures_of(cards, CARDS, to_json_object("page_url", "pos", "published_date"))
+
+
+def list_failures(queries: DataFrame, pages: DataFrame, entries: DataFrame) -> list[DataFrame]:
+    """The dead letters of a walk through list pages."""
+    return [
+        query_failures(queries),
+        failures_of(pages, LIST_PAGES, F.col("url")),
+        failures_of(entries, ENTRIES, to_json_object("page_url", "pos", "rejected")),
+    ]
+
+
+def query_failures(queries: DataFrame) -> DataFrame:
+    """The dead letters of queries. Each holds the query itself, so that a replay can page through it."""
+    return failures_of(queries, QUERIES, to_json_object(*ads.QUERY, "probe_url"))

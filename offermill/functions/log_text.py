@@ -32,12 +32,16 @@ def format_line(instant: Column, category: Column, status: Column, detail: Colum
     """A line that the log reports can read, whatever separators or line ends its parts hold."""
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     clock = F.timestamp_add("SECOND", F.unix_seconds(instant), epoch)
-    safe_category, safe_detail = (F.regexp_replace(part, r"\s", "%20") for part in (category, detail))
+
+    def escaped(part: Column) -> Column:
+        # A lone dash would form a separator with the spaces around it.
+        return F.when(part == "-", "%2D").otherwise(F.regexp_replace(part, r"\s", "%20"))
+
     return F.concat_ws(
         SEPARATOR,
         F.date_format(clock, "dd-MMM-yy HH:mm:ss"),
-        safe_category,
-        F.concat_ws(": ", status, safe_detail),
+        escaped(category),
+        F.concat_ws(": ", status, escaped(detail)),
     )
 
 

@@ -5,21 +5,21 @@ from pyspark.sql import functions as F
 
 from offermill.config import DEFAULT_API, AdApi
 from offermill.crawl import ads
-from offermill.crawl.responses import accepted
+from offermill.crawl.responses import accepted, wanted_captures
+from offermill.crawl.walks import query_failures
 from offermill.operators.records import keep_last
 from offermill.registry import job
 from offermill.session import materialize
-from offermill.sources.inputs import Data, read_captures, read_table
+from offermill.sources.inputs import Data, Inputs, read_captures
 from offermill.sources.schemas import AD_VERSION, FETCH_ORDER
 from offermill.sources.tables import new_batch_name
-from offermill.sources.workspace import Workspace, failures_of
+from offermill.sources.workspace import Workspace
 
 
 @job
 def api_page_scan(spark: SparkSession, data: Data) -> DataFrame:
     """Decode each captured list page into its total and its number of ads, or say why it is unusable."""
-    pages = ads.list_pages(read_captures(spark, data, "api_list_captures"))
-    return pages.select("url", "total", F.array_size("entries").alias("n_ads"), "reason")
+    return ads.list_totals(read_captures(spark, data, "api_list_captures"))
 
 
 @job
@@ -27,9 +27,11 @@ def offset_frontier(
     spark: SparkSession, data: Data, out: str | None = None, *, api: AdApi = DEFAULT_API
 ) -> DataFrame:
     """Turn each query's total into its list of page requests; queries without a total become dead letters."""
-    responses = ads.list_pages(read_captures(spark, data, "api_list_captures"))
-    queries = materialize(ads.probe_queries(read_table(spark, data, "api_queries"), responses, api))
-    Workspace(spark, out).reject(new_batch_name(), failures_of(queries, "queries", F.col("probe_url")))
+    inputs = Inputs.of(spark, data)
+    asked = inputs.table("api_queries")
+    totals = ads.list_totals(wanted_captures(inputs, "api_list_captures", ads.probe_urls(asked, api)))
+    queries = materialize(ads.probe_queries(asked, totals, api))
+    Workspace(spark, out).reject_once(new_batch_name(), query_failures(queries))
     offset = ads.page_offset(F.col("page"), api).alias("page_offset")
     return ads.query_pages(queries, api).select(*ads.QUERY, "page", offset, "url")
 

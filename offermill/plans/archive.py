@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from offermill.functions.html import Profile, Selector, select_elements
 from offermill.operators.fanout import use_all_cores
 from offermill.operators.records import keep_last, labelled_union
+from offermill.operators.skew import measure_keys, prune
 from offermill.registry import job
+from offermill.session import materialize
 from offermill.sources.inputs import Data, Inputs, read_table
 from offermill.sources.schemas import FETCH_ORDER
 from offermill.sources.workspace import Workspace
@@ -31,9 +33,14 @@ def html_snapshot_scan(spark: SparkSession, data: Data, out: str | None = None)
     inputs, workspace = Inputs.of(spark, data), Workspace(spark, out)
     unreadable = {kind: inputs.unreadable_captures(name) for kind, name in PAGE_KINDS.items()}
     workspace.snapshot("unreadable_captures").replace(labelled_union("page_kind", unreadable))
-    captures = labelled_union("page_kind", {kind: inputs.captures(name) for kind, name in PAGE_KINDS.items()})
-    newest = keep_last(captures, ["page_kind", "url"], FETCH_ORDER, F.count("*").alias("attempts"))
-    responses = workspace.snapshot("responses").replace(newest, partition_by=["page_kind"])
+    captures = labelled_union("page_kind", {kind: inputs.table(name) for kind, name in PAGE_KINDS.items()})
+    # Most pages are fetched once. The narrow columns tell which are not, and only their bodies are shuffled.
+    page = ["page_kind", "url"]
+    retried = materialize(captures.groupBy(*page).count().where(F.col("count") > 1))
+    load = measure_keys(retried, page)
+    single = prune(captures, retried, load, invert=True).withColumn("attempts", F.lit(1))
+    newest = keep_last(prune(captures, retried, load), page, FETCH_ORDER, F.count("*").alias("attempts"))
+    responses = workspace.snapshot("responses").replace(newest.unionByName(single), partition_by=["page_kind"])
     return responses.select(
         "page_kind",
         "url",

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offermill.crawl.logs import count_of, durations, parse_records
+from offermill.crawl.outcomes import written_logs
 from offermill.crawl.responses import accepted
 from offermill.functions.log_text import ALREADY_STORED, FAILED, FETCHED, STATUS_COLUMNS
 from offermill.operators.ordered import over_groups, running_sum
@@ -44,12 +45,14 @@ def status_pivot(spark: SparkSession, data: Data) -> DataFrame:
 
 
 @job
-def crawl_report(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
+def crawl_report(spark: SparkSession, data: Data, out: str | None = None, *, from_folder: bool = False) -> DataFrame:
     """Write the report of outcomes per log and category, with each log's run time.
 
-    The counts are also written in long form, and lines with an unknown status are set aside.
+    The counts are also written in long form, and lines with an unknown status are set aside. With
+    ``from_folder``, the logs are those that the workers and crawls have written to the output folder.
     """
-    workspace, lines = Workspace(spark, out), read_table(spark, data, "log_lines")
+    workspace = Workspace(spark, out)
+    lines = written_logs(workspace) if from_folder else read_table(spark, data, "log_lines")
     records = parse_records(lines)
     workspace.snapshot("unknown_status").replace(records.where(F.col("reason").isNotNull()))
     counts = workspace.snapshot("status_counts").replace(_counts(records))

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from offermill.config import DEFAULT_API, DEFAULT_SITE, AdApi, ListingSite
 from offermill.crawl.listings import TASK_FIELDS
-from offermill.crawl.responses import accepted
+from offermill.crawl.responses import accepted, latest, timed_out
 from offermill.crawl.tasks import ADS, LISTINGS, PAGES, pending_messages
 from offermill.crawl.triage import CAPTURE_TABLES, TARGET, TASK_VERSION, Triage
-from offermill.crawl.versions import fetch_ads, fetch_listings
+from offermill.crawl.versions import fetch_ads, fetch_listings, unstored
 from offermill.functions import log_text
 from offermill.operators.ordered import over_groups, position
 from offermill.operators.records import keep_last, labelled_union
@@ -33,10 +33,11 @@ def outcome_log(
     """Say what becomes of each listing and ad message, and log it in the format that the reports read.
 
     Of the messages that could store a version, the one with the smallest id does so; for the others
-    it already exists. The totals per outcome are written as a table.
+    it already exists. The totals per outcome are written as a table. Only the stores as given count, so the
+    answer is the same before and after the workers have run.
     """
     inputs, workspace = Inputs.of(spark, data), Workspace(spark, out)
-    triage = Triage(pending_messages(inputs, LISTINGS, ADS), inputs, workspace, site, api)
+    triage = Triage(pending_messages(inputs, LISTINGS, ADS), inputs, None, site, api)
     firsts = accepted(triage.tasks).groupBy(*TASK_VERSION).agg(F.min("message_id").alias("first_id"))
     outcome = (
         F.when(F.col("reason").isNotNull(), log_text.FAILED)
@@ -68,7 +69,8 @@ def dead_letter_replay(
     """Try each distinct old dead letter again, keep what now succeeds, and return the outcomes.
 
     Recovered listings and ads are stored, each version once. Recovered pages return to the page
-    queue. The rest become new dead letters, this time with their reason.
+    queue. The rest become new dead letters, this time with their reason. A second run adds nothing.
+    ``crawl_recovery`` replays the dead letters that this library's own jobs write.
     """
     inputs, workspace, batch = Inputs.of(spark, data), Workspace(spark, out), new_batch_name()
     letters = (
@@ -76,23 +78,30 @@ def dead_letter_replay(
         .groupBy("queue_name", "body")
         .agg(F.count("*").alias("rejections"), F.max("rejected_at").alias("last_rejected_at"))
     )
+    triage = Triage(letters, inputs, workspace, site, api)
+    tasks = materialize(triage.with_stored())
+    open_tasks = {queue: unstored(accepted(tasks)).where(F.col("queue_name") == queue) for queue in (LISTINGS, ADS)}
+    listings = keep_last(open_tasks[LISTINGS].select(*TASK_FIELDS), LISTING_VERSION, ["real_estate_type"])
+    fetched = {
+        LISTINGS: materialize(fetch_listings(listings, inputs, site)),
+        ADS: materialize(fetch_ads(open_tasks[ADS].select(*AD_VERSION).distinct(), inputs, api)),
+    }
+    verdicts = {queue: rows.select("url", "reason").distinct() for queue, rows in fetched.items()}
+    verdicts[PAGES] = latest(triage.latest_captures(PAGES), timed_out().alias("reason"))
     outcome = (
         F.when(F.col("reason").isNotNull(), "failed")
         .when(F.col("is_stored"), "already_stored")
         .otherwise("recovered")
     )
-    judged = materialize(Triage(letters, inputs, workspace, site, api).judged().withColumn("outcome", outcome))
+    judged = materialize(triage.with_verdicts(tasks, verdicts).withColumn("outcome", outcome))
 
-    def recovered(queue: str) -> DataFrame:
-        return judged.where((F.col("outcome") == "recovered") & (F.col("queue_name") == queue))
-
-    listings = keep_last(recovered(LISTINGS).select(*TASK_FIELDS), LISTING_VERSION, ["real_estate_type"])
-    listings = fetch_listings(listings, inputs.captures("detail_captures"), site)
-    ads = fetch_ads(recovered(ADS).select(*AD_VERSION).distinct(), inputs.captures("api_ad_captures"), api)
-    workspace.reject(batch, failures_of(judged, F.col("queue_name"), F.col("body")))
-    workspace.queue(PAGES).append(recovered(PAGES), batch)
-    workspace.listings(inputs).append(accepted(listings), batch)
-    workspace.ads(inputs).append(accepted(ads), batch)
+    workspace.reject_once(batch, failures_of(judged, F.col("queue_name"), F.col("body")))
+    pages = accepted(judged).where(F.col("queue_name") == PAGES)
+    # Named after its content, this batch is there already when the same letters are replayed again.
+    digest = pages.agg(F.hex(F.bit_xor(F.xxhash64("body", "last_rejected_at")))).first()[0]
+    workspace.queue(PAGES).append(pages, f"replay-{digest}")
+    workspace.listings(inputs).append(accepted(fetched[LISTINGS]), batch)
+    workspace.ads(inputs).append(accepted(fetched[ADS]), batch)
     return judged.select(*letters.columns, "outcome", "reason")
 
 

@@ -8,7 +8,7 @@ from offermill.crawl import sections
 from offermill.crawl.listings import TASK_FIELDS
 from offermill.crawl.responses import accepted
 from offermill.crawl.tasks import LISTINGS
-from offermill.crawl.versions import unseen
+from offermill.crawl.versions import unseen, unstored
 from offermill.crawl.walks import SectionWalk, probed_seeds
 from offermill.functions.json import to_json_object
 from offermill.registry import job
@@ -76,7 +76,7 @@ def task_publish(
     """
     inputs, workspace, batch = Inputs.of(spark, data), Workspace(spark, out), new_batch_name()
     walk = SectionWalk(inputs, site)
-    new = walk.new_tasks(workspace.listings(inputs).read())
+    new = unstored(walk.versions(workspace.listings(inputs).read()))
     workspace.reject(batch, *walk.failures())
     queue = workspace.queue(LISTINGS)
     queue.append(new.select(to_json_object(*TASK_FIELDS).alias("body")), batch)

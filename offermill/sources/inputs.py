@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offermill.functions.json import to_json_object
@@ -86,20 +86,31 @@ class Inputs:
         """A capture table, spread out for parsing."""
         return use_all_cores(self.table(name), "capture_id")
 
+    def captures_by_file(self, name: str) -> DataFrame | None:
+        """A capture table with the ``file`` of each row; None unless all of it lies in columnar files."""
+        sources = self._locations(name)
+        if not all(isinstance(each, Source) and each.format in ("parquet", "orc") for each in sources):
+            return None
+        columns = [*schemas.column_names(schemas.CAPTURES), F.col("_metadata.file_path").alias("file")]
+        scans = (self.spark.read.load(each.path, each.format, schemas.CAPTURES).select(*columns) for each in sources)
+        return reduce(DataFrame.unionByName, scans).where(~_lacks_identity())
+
     def unreadable_captures(self, name: str) -> DataFrame:
         """The ``payload`` of each record that does not parse or lacks its id, URL or time."""
         return self._read(name, as_stream=False).where("is_damaged").select("payload")
 
-    def _read(self, name: str, as_stream: bool) -> DataFrame:
+    def _locations(self, name: str) -> list[Location]:
         if name in self._tables:
             given = self._tables[name]
         elif self.folder is not None:
             given = Source(f"{self.folder.rstrip('/')}/{name}.parquet")
         else:
             raise ValueError(f"this job reads {name}: give its location or a data folder")
-        schema = schemas.INPUTS[name]
+        return (given or [small_table(self.spark, [], schemas.INPUTS[name])]) if isinstance(given, list) else [given]
+
+    def _read(self, name: str, as_stream: bool) -> DataFrame:
+        locations, schema = self._locations(name), schemas.INPUTS[name]
         read = self._load_captures if schema == schemas.CAPTURES else self._load
-        locations = (given or [small_table(self.spark, [], schema)]) if isinstance(given, list) else [given]
         return reduce(DataFrame.unionByName, (read(location, schema, as_stream) for location in locations))
 
     def _load(self, location: Location, schema: str, as_stream: bool) -> DataFrame:
@@ -118,7 +129,7 @@ class Inputs:
     def _load_captures(self, location: Location, schema: str, as_stream: bool) -> DataFrame:
         """Captures come from the fetcher and may be damaged, so they get ``is_damaged`` and their text."""
         names = schemas.column_names(schema)
-        is_damaged = F.col("capture_id").isNull() | F.col("url").isNull() | F.col("fetched_at").isNull()
+        is_damaged = _lacks_identity()
         payload = to_json_object(*names)
         if isinstance(location, Source) and location.format == "json":
             unparsed = self.spark.conf.get("spark.sql.columnNameOfCorruptRecord")
@@ -141,6 +152,10 @@ def read_captures(spark: SparkSession, data: Data, name: str) -> DataFrame:
     return Inputs.of(spark, data).captures(name)
 
 
+def _lacks_identity() -> Column:
+    return F.col("capture_id").isNull() | F.col("url").isNull() | F.col("fetched_at").isNull()
+
+
 def _readable(records: DataFrame) -> DataFrame:
     if "is_damaged" not in records.columns:
         return records

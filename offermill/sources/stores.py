@@ -10,6 +10,7 @@ from offermill.functions.text import strip
 from offermill.operators.records import keep_first, keep_last, labelled_union
 from offermill.operators.skew import lookup_small
 from offermill.session import shuffle_partitions
+from offermill.sources.folders import Folder
 from offermill.sources.schemas import LISTING_VERSION, STORE_ORDER
 from offermill.sources.tables import AppendTable
 
@@ -29,14 +30,25 @@ class OfferStore:
         return self.initial.unionByName(self.appended.read())
 
     def append(self, records: DataFrame, batch: str) -> None:
-        """Store records under the current time and new ids, greater than all earlier ones."""
-        last_id = self.read().agg(F.coalesce(F.max("record_id"), F.lit(0))).scalar()
+        """Store materialized records under the current time and new ids, greater than all earlier ones."""
         # Spark's own ids leave 2^33 values between partitions, which frequent appends would use up.
         writers = shuffle_partitions(records.sparkSession)
         number = F.monotonically_increasing_id() % 2**33 * writers + F.spark_partition_id()
-        stamps = {"record_id": last_id + 1 + number, "stored_at": F.current_timestamp()}
+        first_id = self._reserve_ids(records.count() * writers)
+        stamps = {"record_id": first_id + number, "stored_at": F.current_timestamp()}
         self.appended.append(records.coalesce(writers).withColumns(stamps), batch)
 
+    def _reserve_ids(self, count: int) -> int:
+        """The first of that many unused ids. Empty folders record how far they go, so only the first call scans."""
+        spark = self.appended.spark
+        marks = Folder(spark, f"{self.appended.folder.path}/_record_ids")
+        if reserved := marks.children("below-"):
+            first = int(reserved[-1].removeprefix("below-"))
+        else:
+            first = max(self.read().agg(F.max("record_id")).first()[0] or 0, 0) + 1
+        Folder(spark, f"{marks.path}/below-{first + count:019d}").create()
+        return first
+
 
 def current_listings(store: DataFrame, *columns: Column | str) -> DataFrame:
     """Each ``url``'s latest record: its time, its id and ``columns``."""

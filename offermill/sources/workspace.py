@@ -1,19 +1,24 @@
-"""The layout of a job's output folder: stores, task queues, dead letters, reports and checkpoints."""
+"""The layout of a job's output folder: stores, task queues, dead letters, logs, reports and checkpoints."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offermill.functions.text import to_decimal
+from offermill.operators.records import keep_last, union_all
 from offermill.session import fresh_folder
 from offermill.sources import schemas
+from offermill.sources.folders import Folder
 from offermill.sources.inputs import Inputs
 from offermill.sources.stores import OfferStore
 from offermill.sources.tables import AppendTable, RevisedTable, SnapshotTable
 
 DEAD_LETTERS = "message_id bigint, stage string, payload string, reason string, rejected_at timestamp"
+SETTLED_LETTERS = "stage string, payload string, settled_at timestamp"
+
+# What identifies the work that a dead letter stands for.
+LETTER = ["stage", "payload"]
 
 
 class Workspace:
@@ -46,6 +51,20 @@ class Workspace:
         """The failures of all stages."""
         return self.table("dead_letters", DEAD_LETTERS)
 
+    def pending_letters(self) -> DataFrame:
+        """Each piece of failed work once, with its latest ``reason``, unless a replay has settled it since."""
+        settled = self.table("settled_letters", SETTLED_LETTERS).read().withColumnRenamed("settled_at", "rejected_at")
+        events = self.dead_letters().read().drop("message_id").unionByName(settled, allowMissingColumns=True)
+        return keep_last(events, LETTER, ["rejected_at"]).where(F.col("reason").isNotNull())
+
+    def log(self, name: str) -> AppendTable:
+        """The outcome lines of one worker or crawl."""
+        return self.table(f"worker_logs/{name}", "line string", "text")
+
+    def log_names(self) -> list[str]:
+        """The workers and crawls that have a log here."""
+        return Folder(self.spark, f"{self.root}/worker_logs").children("")
+
     def listings(self, inputs: Inputs) -> OfferStore:
         """The listing table, which starts as the input ``listing_store``."""
         initial = inputs.table("listing_store").withColumn("price_per_m2_million", to_decimal("price_per_m2"))
@@ -61,13 +80,36 @@ class Workspace:
 
     def reject(self, batch: str, *failures: DataFrame) -> None:
         """Add the results of ``failures_of`` to the dead-letter table, as one batch."""
-        rows = reduce(DataFrame.unionByName, failures).withColumn("rejected_at", F.current_timestamp())
+        rows = union_all(*failures).withColumn("rejected_at", F.current_timestamp())
         self.dead_letters().append(rows.hint("rebalance", "payload"), batch)
 
+    def reject_once(self, batch: str, *failures: DataFrame) -> None:
+        """As ``reject``, for jobs that are rerun: what is pending with the same reason is not added again."""
+        rows = union_all(*failures)
+        if self.dead_letters().batches():
+            rows = rows.join(self.pending_letters(), [*LETTER, "reason"], "left_anti")
+        self.reject(batch, rows)
+
+    def settle(self, batch: str, letters: DataFrame) -> None:
+        """Record that the work of these dead letters has succeeded."""
+        settled = letters.withColumn("settled_at", F.current_timestamp())
+        self.table("settled_letters", SETTLED_LETTERS).append(settled, batch)
+
 
 def failures_of(rows: DataFrame, stage: Column | str, payload: Column) -> DataFrame:
-    """The rows that have a ``reason``, shaped as dead letters. A string ``stage`` is its name."""
-    message_id = F.col("message_id") if "message_id" in rows.columns else F.lit(None).cast("bigint")
+    """The rows that have a ``reason``, shaped as dead letters, with what a log line says about them.
+
+    A string ``stage`` is its name.
+    """
+
+    def optional(name: str, kind: str) -> Column:
+        return (F.col(name) if name in rows.columns else F.lit(None).cast(kind)).alias(name)
+
     return rows.where(F.col("reason").isNotNull()).select(
-        message_id.alias("message_id"), F.lit(stage).alias("stage"), payload.alias("payload"), "reason"
+        optional("message_id", "bigint"),
+        F.lit(stage).alias("stage"),
+        payload.alias("payload"),
+        "reason",
+        optional("real_estate_type", "string"),
+        F.coalesce(optional("url", "string"), payload).alias("url"),
     )

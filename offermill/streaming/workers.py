@@ -1,10 +1,12 @@
 """The workers that drain the task queues.
 
 A worker reads the table of queue messages or, with ``from_folder``, the task folder that the stage
-before it fills. A failing task becomes a dead letter and never stops the worker.
+before it fills. A failing task becomes a dead letter and never stops the worker. Each worker logs
+its outcomes under the name of its queue.
 """
 
 import math
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +19,13 @@ from offermill.crawl.responses import accepted
 from offermill.crawl.storing import queue_new_cards, store_ad_messages, store_listing_messages
 from offermill.crawl.tasks import ADS, LISTINGS, PAGES, decode_tasks
 from offermill.crawl.triage import Triage
+from offermill.functions.columns import mapped
+from offermill.functions.log_text import STATUS_COLUMNS
+from offermill.operators.fanout import file_count
 from offermill.operators.records import keep_first
+from offermill.plans.api_crawl import api_ad_producer
 from offermill.plans.html_crawl import seed_page_producer
+from offermill.plans.logs import crawl_report
 from offermill.registry import job
 from offermill.session import materialize
 from offermill.sources.inputs import Data, Inputs, Pace
@@ -94,16 +101,45 @@ def staged_crawl_restart(
     inputs, workspace = Inputs.of(spark, data), Workspace(spark, out)
     seed_page_producer(spark, inputs, workspace.root, site=site)
     for queue, worker in ((PAGES, result_page_worker), (LISTINGS, listing_detail_worker)):
-        # In two batches, the stop leaves both a batch to replay and work that has not begun.
-        in_halves = inputs.paced(Pace(math.ceil(len(workspace.queue(queue).read().inputFiles()) / 2)))
-        worker(spark, in_halves, workspace.root, site=site, from_folder=True, stop_before_commit=True)
-        worker(spark, in_halves, workspace.root, site=site, from_folder=True)
+        _stop_and_restart(partial(worker, site=site), queue, inputs, workspace)
     shown = ("title", "price", "area")
     appended = workspace.listings(inputs).appended.read().select(*LISTING_VERSION, *STORE_ORDER, *shown)
     versions = keep_first(appended, LISTING_VERSION, STORE_ORDER, F.count("*").alias("records"))
     return versions.select(*LISTING_VERSION, "records", *shown)
 
 
+@job
+def logged_crawl(
+    spark: SparkSession,
+    data: Data,
+    out: str | None = None,
+    *,
+    site: ListingSite = DEFAULT_SITE,
+    api: AdApi = DEFAULT_API,
+) -> DataFrame:
+    """Crawl both sites with producers and workers, and report on the run from the logs that the workers wrote.
+
+    There is a row per worker and category. ``appended`` counts all records in the worker's store, so a log
+    is complete if its ``fetch_raw`` sums to that. As in the drill, each worker is stopped and restarted once.
+    """
+    inputs, workspace = Inputs.of(spark, data), Workspace(spark, out)
+    staged_crawl_restart(spark, inputs, workspace.root, site=site)
+    api_ad_producer(spark, inputs, workspace.root, api=api)
+    _stop_and_restart(partial(ad_detail_worker, api=api), ADS, inputs, workspace)
+
+    stores = {LISTINGS: workspace.listings(inputs), ADS: workspace.ads(inputs)}
+    appended = {PAGES: 0} | {queue: store.appended.read().count() for queue, store in stores.items()}
+    counts = list(STATUS_COLUMNS.values())
+    report = crawl_report(spark, inputs, workspace.root, from_folder=True).where(F.col("log_id").isin(*appended))
+    return report.fillna(0, counts).select(
+        F.col("log_id").alias("worker"),
+        "real_estate_type",
+        *counts,
+        sum(map(F.col, counts)).alias("n_lines"),
+        mapped(F.col("log_id"), appended).cast("bigint").alias("appended"),
+    )
+
+
 @job
 def task_stream_drain(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
     """Decode and validate each pending message of the three queues once, and return all decoded so far."""
@@ -126,7 +162,7 @@ def dead_letter_route(
 ) -> DataFrame:
     """Split the messages of all queues into dead letters, with their cause, and messages that would succeed.
 
-    Every message lands in exactly one of the two tables. The dead letters are returned.
+    Every message lands in exactly one of the two tables. The router's own dead letters are returned.
     """
     inputs, workspace = Inputs.of(spark, data), Workspace(spark, out)
     passed = workspace.table("passed_messages", f"{MESSAGES}, is_stored boolean")
@@ -137,7 +173,15 @@ def dead_letter_route(
         passed.append(accepted(judged), batch)
 
     _drain_messages(inputs.stream("queue_messages"), "router", route, workspace, inputs.pace, stop_before_commit)
-    return workspace.dead_letters().read().drop("rejected_at")
+    routed = passed.batches()
+    return workspace.dead_letters().read(*routed).where(F.lit(bool(routed))).drop("rejected_at")
+
+
+def _stop_and_restart(worker: Callable[..., DataFrame], queue: str, inputs: Inputs, workspace: Workspace) -> None:
+    # In two batches, the stop leaves both a batch to replay and work that has not begun.
+    in_halves = inputs.paced(Pace(math.ceil(file_count(workspace.queue(queue).read()) / 2)))
+    worker(inputs.spark, in_halves, workspace.root, from_folder=True, stop_before_commit=True)
+    worker(inputs.spark, in_halves, workspace.root, from_folder=True)
 
 
 def _work(

@@ -1,9 +1,12 @@
 import os
+from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from offermill import build_session
+from offermill.sources.folders import Folder
 from tests.support.awkward import write_awkward_tables
 from tests.support.tables import Tables
 
@@ -32,6 +35,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample(request):
     """The folder of the sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"], request.config.getoption("--sample")))
 
 
@@ -74,3 +79,32 @@ def as_if_huge(spark):
     yield
     for name in limits:
         spark.conf.unset(f"spark.offermill.{name}")
+
+
+class Crash(Exception):
+    pass
+
+
+@pytest.fixture
+def despite_crashes(monkeypatch):
+    """Run a job again and again, crashing it after its first write, then its second, until it gets through."""
+    publish = Folder.publish
+
+    def run(job, *arguments, writes=None):
+        for allowed in writes or count(1):
+            done = count(1)
+
+            def publish_and_crash(folder, child, write):
+                path = publish(folder, child, write)
+                if next(done) == allowed:
+                    raise Crash
+                return path
+
+            with monkeypatch.context() as patch:
+                patch.setattr(Folder, "publish", publish_and_crash)
+                try:
+                    return job(*arguments)
+                except (Crash, StreamingQueryException) as error:
+                    assert "Crash" in repr(error) + str(error)
+
+    return run

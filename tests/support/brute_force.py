@@ -201,6 +201,52 @@ class BruteForce:
     def staged_crawl_restart(self):
         return [record | {"records": 1} for record in self.html_ingest()]
 
+    def logged_crawl(self):
+        lines, tasks = Counter(), []
+        for page in self.seed_page_producer():
+            url, category = page["page_url"], rules.category(page["page_url"])
+            if not category or url not in self.results:
+                lines["pages", category or "unknown", "fail"] += 1
+                continue
+            for card in self.cards_by_page.get(url, []):
+                if card["url"] is None or version(card) in self.stored_listings:
+                    lines["pages", category, "fail" if card["url"] is None else "already_exist"] += 1
+                else:
+                    tasks.append(("listings", category, version(card), self.listing_reason(card["url"])))
+        for ad in self.api_ad_producer():
+            capture = self.latest("api_ad_captures").get(AD_URL.format(ad["list_id"]))
+            tasks.append(("ads", "ad", ad_version(ad), self.gate(capture)))
+        stored, appended = set(self.stored_ads), Counter()
+        for worker, category, key, reason in tasks:
+            status = "already_exist" if key in stored else "fail" if reason else "fetch_raw"
+            lines[worker, category, status] += 1
+            if status == "fetch_raw":
+                stored.add(key)
+                appended[worker] += 1
+        for worker, category in {key[:2] for key in lines}:
+            counts = {status: lines[worker, category, status] for status in ("fetch_raw", "already_exist", "fail")}
+            totals = {"n_lines": sum(counts.values()), "appended": appended[worker]}
+            yield {"worker": worker, "real_estate_type": category} | counts | totals
+
+    def time_on_market(self):
+        fetches = [row["fetched_at"] + timedelta(hours=7) for row in self.table("result_captures")]
+        shown, listings = {card["url"] for card in self.links()}, []
+        for url, records in grouped(self.table("listing_store"), "url").items():
+            days = list(filter(None, map(publication_day, records)))
+            if fetches and days and (age := (fetches[-1].date() - min(days)).days) >= 0:
+                listings.append(records[-1] | {"age_days": age, "shown": url in shown})
+        for rows in grouped(listings, "real_estate_type").values():
+            ages = [rows for _, rows in sorted(grouped(rows, "age_days").items())]
+            total = np.cumsum([0, *map(len, ages)])
+            kept = np.cumsum([0, *(sum(row["shown"] for row in rows) for rows in ages)])
+            # The min-max formula of monotone regression, over the means of all runs of ages.
+            means = (kept[None, 1:] - kept[:-1, None]) / np.maximum(total[None, 1:] - total[:-1, None], 1)
+            curve = [means[: at + 1, at:].max(axis=1).min().item() for at in range(len(ages))]
+            median = min((rows[0]["age_days"] for rows, share in zip(ages, curve) if share <= 0.5), default=None)
+            for rows, share in zip(ages, curve):
+                counts = {"listings": len(rows), "still_shown": sum(row["shown"] for row in rows)}
+                yield rows[0] | counts | {"on_market": share, "median_days": median}
+
     def repost_changes(self):
         numbers = ("area", "no_bedroom", "no_toilet", "price")
         texts = ("description", "detail_location", "phone_number", "price_text", "published_by", "title")

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from offermill import AdApi, ListingSite
+from offermill import AdApi
 from offermill.plans import ad_store, api_crawl, api_pages, detail_pages, html_crawl, logs, market, matching
 from offermill.sources.workspace import Workspace
 from tests.support.markup import card, detail_page, element, item, result_page
@@ -133,7 +134,9 @@ def test_totals_give_their_pages_and_absurd_ones_a_dead_letter(spark, tables, ou
     tables.add("api_queries", *({"region_v2": total, "cg": 1} for total in totals))
     probes = ({"url": LIST_URL.format(total, 1, 0, 1), "body": json.dumps({"total": total})} for total in totals)
     tables.add("api_list_captures", *probes)
-    pages = api_pages.offset_frontier(spark, tables.folder, out).groupBy("region_v2").count()
+    frontier = api_pages.offset_frontier(spark, tables.folder, out, api=AdApi(max_total=10**9))
+    assert dict(frontier.dtypes)["page"] == "bigint"
+    pages = frontier.groupBy("region_v2").count()
     assert tuples(pages) == [(0, 1), (19, 1), (20, 2), (41, 3)]
     assert tuples(Workspace(spark, out).dead_letters().read(), "reason") == [("bad_total",)]
 

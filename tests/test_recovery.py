@@ -4,17 +4,15 @@ import os
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
-from itertools import count, repeat
+from itertools import repeat
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from offermill.plans.api_crawl import api_ad_producer, api_ingest
 from offermill.plans.daily_ingest import incremental_ingest
 from offermill.plans.html_crawl import html_ingest
 from offermill.plans.listing_store import listing_current_upsert
-from offermill.sources.folders import Folder
 from offermill.sources.inputs import Inputs, Pace, Source
 from offermill.sources.schemas import AD_VERSION, LISTING_VERSION
 from offermill.sources.workspace import Workspace
@@ -41,35 +39,6 @@ STREAMS = {
 }
 
 
-class Crash(Exception):
-    pass
-
-
-@pytest.fixture
-def despite_crashes(monkeypatch):
-    """Run a job again and again, crashing it after its first write, then its second, until it gets through."""
-    publish = Folder.publish
-
-    def run(job, *arguments, writes=None):
-        for allowed in writes or count(1):
-            done = count(1)
-
-            def publish_and_crash(folder, child, write):
-                path = publish(folder, child, write)
-                if next(done) == allowed:
-                    raise Crash
-                return path
-
-            with monkeypatch.context() as patch:
-                patch.setattr(Folder, "publish", publish_and_crash)
-                try:
-                    return job(*arguments)
-                except (Crash, StreamingQueryException) as error:
-                    assert "Crash" in repr(error) + str(error)
-
-    return run
-
-
 @pytest.mark.parametrize("name", STREAMS)
 def test_stream_is_right_when_rows_arrive_in_parts_and_it_crashes_after_every_write(
     spark, awkward, tmp_path, out, despite_crashes, name
