@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offermill.operators.fanout import file_count
+
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 # Never null, and equal only for rows that repeat both id and text. Copies of one text differ in it,
@@ -51,6 +53,6 @@ def random_share(*columns: str | Column) -> Column:
 def _spread(scan: DataFrame, key: str) -> DataFrame:
     """Deal out a table of a few row groups, which would leave most cores idle. Any other is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if 2 * len(scan.inputFiles()) > cores or 2 * scan.select(F.spark_partition_id()).distinct().count() > cores:
+    if 2 * file_count(scan) > cores or 2 * scan.select(F.spark_partition_id()).distinct().count() > cores:
         return scan
     return scan.repartition(cores, key)
