@@ -18,6 +18,9 @@ _SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # without end costs no more than any other.
 _STRETCH = 64
 
+# With Parquet's default dictionary size, a file's vocabulary overflows it and every term is spelled out.
+_STORAGE = {"compression": "zstd", "parquet.dictionary.page.size": 2**24}
+
 _CANDIDATE = [*ROW_KEY, "doc_id", "phrase_id", "origin"]
 
 
@@ -36,7 +39,7 @@ def write_index(docs: DataFrame, path: str, *, clustered: bool = False) -> DataF
     texts = docs.select("doc_id", *row_key(), "text")
     words = texts.select("doc_id", "text_hash", F.posexplode(_words(F.col("text"))).alias("position", "word"))
     postings = words.select(_lower_ascii(F.col("word")).alias("term"), "doc_id", "text_hash", "position")
-    (postings.sortWithinPartitions("term") if clustered else postings).write.parquet(path)
+    (postings.sortWithinPartitions("term") if clustered else postings).write.options(**_STORAGE).parquet(path)
     return docs.sparkSession.read.schema(postings.schema).parquet(path)
 
 
