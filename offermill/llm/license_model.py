@@ -2,6 +2,7 @@
 
 import random
 import string
+import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -105,7 +106,7 @@ def fit_license_model(
     families: Mapping[str, Family] = FAMILIES,
     background_rows: int = 1000,
     false_family_rate: float = 0.02,
-    max_iterations: int = 100,
+    max_iterations: int = 300,
     seed: int = 0,
 ) -> LicenseModel:
     """Train on the families' wording, varied and set into prose, against ordinary text of the corpus.
@@ -113,6 +114,7 @@ def fit_license_model(
     background_rows: the most lines of ``docs`` that serve as ordinary text; an example holds 600 characters
         of one at most. The model also works without any.
     false_family_rate: the share of held-out unknown licences that may be taken for a known family.
+    max_iterations: where the fit stops, with a warning, if it has not converged.
     """
     rng, background = random.Random(seed), _sample_background(docs, background_rows)
     wording = {name: [*family.names, *family.notices] for name, family in families.items()}
@@ -178,6 +180,8 @@ def _regress(
     )
     # A few thousand examples: more tasks would only make each iteration wait longer.
     fitted = regression.fit(spark.createDataFrame(rows, ["label", "features"]).coalesce(1))
+    if fitted.summary.totalIterations >= max_iterations:
+        warnings.warn(f"the licence classifier has not converged after {max_iterations} iterations")
     return fitted.coefficientMatrix.toArray().T.astype(np.float32), fitted.interceptVector.toArray()
 
 

@@ -156,6 +156,11 @@ LOOK_ALIKES = (
     "The Apache lived in the south west, under harsh conditions.",
     "Restart the Apache server after you install version 2.0 of the program.",
     "You need a driving license to rent a car.",
+    "They applied for a marriage license and paid for it in cash.",
+    "The pilot lost her license after the accident.",
+    "A license plate was found by the road.",
+    "The bank's license expires at the end of the year.",
+    "He took some poetic license with the facts.",
     "The restaurant is licensed to sell wine.",
     "The prisoner was released under the terms of an amnesty.",
     "The album was released under another name in 1984.",

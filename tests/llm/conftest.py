@@ -1,3 +1,5 @@
+import os
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -6,6 +8,8 @@ from offermill.llm.tokens import load_vocabulary
 
 @pytest.fixture(scope="session")
 def vocabulary():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("set TOKENIZER_DIR to the folder that holds the vocabulary files")
     return load_vocabulary()
 
 
