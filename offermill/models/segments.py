@@ -23,6 +23,7 @@ MODEL = "segment int, x double, y double, x_mean double, x_scale double, y_mean
 # which lie within 10^6 deviations, fill fewer than 300 by 300 of them.
 CELLS_PER_DEVIATION = 10
 STARTS = 20
+PASSES_PER_START = 100
 
 # The centres count as settled when a pass moves at most this share of the listings.
 SETTLED_SHARE = 0.005
@@ -108,7 +109,7 @@ def _weighted_kmeans(cells: np.ndarray, weights: np.ndarray, k: int, random: np.
         centres = np.vstack([centres, random.choice(cells, p=odds / odds.sum())])
         odds = weights * distances(centres).min(axis=1)
     members = None
-    for _ in range(MAX_PASSES):
+    for _ in range(PASSES_PER_START):
         before, members = members, distances(centres).argmin(axis=1)
         if np.array_equal(before, members):
             break

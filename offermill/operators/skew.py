@@ -131,7 +131,7 @@ def prune(table: DataFrame, wanted: DataFrame, load: KeyLoad, *, invert: bool =
         return table.join(F.broadcast(hashes), key_hash == F.col("_wanted"), "left_anti" if invert else "left_semi")
     capacity = min(load.rows, limit * _FILTER_KEYS_PER_HASH)
     if load.rows > capacity * _FILTER_OVERFILL:
-        return table.where(F.lit(not invert))
+        return table.limit(0) if invert else table
     bloom = F.broadcast(build_filter(keys, key_hash, capacity))
     probed = probe_filter(table, key_hash, bloom, shard_count(capacity), "_wanted")
     return probed.where(F.col("_wanted") != invert).drop("_wanted")

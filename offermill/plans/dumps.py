@@ -102,8 +102,8 @@ def _import(
     plain = F.when(line.contains("$number"), F.regexp_replace(line, _WRAPPED_NUMBER, "$1")).otherwise(line)
     texts = lines.where(F.trim(line) != "").withColumn("text", evaluated_once(plain))
     object_id = F.lower(first_capture(string_at("document", "$._id['$oid']"), r"^(\p{XDigit}{24})\z"))
-    second = F.conv(F.substring(object_id, 1, 8), 16, 10).cast("bigint")
-    stamps = {"_id": object_id, "_read_order": F.monotonically_increasing_id(), "stored_at": F.timestamp_seconds(second)}
+    second = F.timestamp_seconds(F.conv(F.substring(object_id, 1, 8), 16, 10).cast("bigint"))
+    stamps = {"_id": object_id, "_read_order": F.monotonically_increasing_id(), "stored_at": second}
     reason = F.when(F.isnull("document"), "bad_json").when(F.isnull("stored_at"), "bad_id").otherwise(fault)
     parsed = with_json_object(texts, "document", F.col("text"))
     checked = parsed.select(*named(stamps | values), "line", "document").withColumn("reason", reason)

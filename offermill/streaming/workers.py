@@ -6,7 +6,6 @@ its outcomes under the name of its queue.
 """
 
 import math
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,7 +100,10 @@ def staged_crawl_restart(
     inputs, workspace = Inputs.of(spark, data), Workspace(spark, out)
     seed_page_producer(spark, inputs, workspace.root, site=site)
     for queue, worker in ((PAGES, result_page_worker), (LISTINGS, listing_detail_worker)):
-        _stop_and_restart(partial(worker, site=site), queue, inputs, workspace)
+        # In two batches, the stop leaves both a batch to replay and work that has not begun.
+        in_halves = inputs.paced(Pace(math.ceil(file_count(workspace.queue(queue).read()) / 2)))
+        worker(spark, in_halves, workspace.root, site=site, from_folder=True, stop_before_commit=True)
+        worker(spark, in_halves, workspace.root, site=site, from_folder=True)
     shown = ("title", "price", "area")
     appended = workspace.listings(inputs).appended.read().select(*LISTING_VERSION, *STORE_ORDER, *shown)
     versions = keep_first(appended, LISTING_VERSION, STORE_ORDER, F.count("*").alias("records"))
@@ -116,16 +118,24 @@ def logged_crawl(
     *,
     site: ListingSite = DEFAULT_SITE,
     api: AdApi = DEFAULT_API,
+    drill: bool = False,
 ) -> DataFrame:
     """Crawl both sites with producers and workers, and report on the run from the logs that the workers wrote.
 
     There is a row per worker and category. ``appended`` counts all records in the worker's store, so a log
-    is complete if its ``fetch_raw`` sums to that. As in the drill, each worker is stopped and restarted once.
+    is complete if its ``fetch_raw`` sums to that. In a ``drill``, each worker is stopped and restarted once.
     """
     inputs, workspace = Inputs.of(spark, data), Workspace(spark, out)
-    staged_crawl_restart(spark, inputs, workspace.root, site=site)
+    seed_page_producer(spark, inputs, workspace.root, site=site)
     api_ad_producer(spark, inputs, workspace.root, api=api)
-    _stop_and_restart(partial(ad_detail_worker, api=api), ADS, inputs, workspace)
+    for worker in (
+        partial(result_page_worker, site=site),
+        partial(listing_detail_worker, site=site),
+        partial(ad_detail_worker, api=api),
+    ):
+        if drill:
+            worker(spark, inputs, workspace.root, from_folder=True, stop_before_commit=True)
+        worker(spark, inputs, workspace.root, from_folder=True)
 
     stores = {LISTINGS: workspace.listings(inputs), ADS: workspace.ads(inputs)}
     appended = {PAGES: 0} | {queue: store.appended.read().count() for queue, store in stores.items()}
@@ -177,13 +187,6 @@ def dead_letter_route(
     return workspace.dead_letters().read(*routed).where(F.lit(bool(routed))).drop("rejected_at")
 
 
-def _stop_and_restart(worker: Callable[..., DataFrame], queue: str, inputs: Inputs, workspace: Workspace) -> None:
-    # In two batches, the stop leaves both a batch to replay and work that has not begun.
-    in_halves = inputs.paced(Pace(math.ceil(file_count(workspace.queue(queue).read()) / 2)))
-    worker(inputs.spark, in_halves, workspace.root, from_folder=True, stop_before_commit=True)
-    worker(inputs.spark, in_halves, workspace.root, from_folder=True)
-
-
 def _work(
     queue: str, handle: Handler, inputs: Inputs, workspace: Workspace, from_folder: bool, stop_before_commit: bool
 ) -> None:

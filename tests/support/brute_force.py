@@ -217,7 +217,7 @@ class BruteForce:
             capture = self.latest("api_ad_captures").get(AD_URL.format(ad["list_id"]))
             tasks.append(("ads", "ad", ad_version(ad), self.gate(capture)))
         stored, appended = set(self.stored_ads), Counter()
-        for worker, category, key, reason in tasks:
+        for worker, category, key, reason in sorted(tasks, key=lambda task: task[:2]):
             status = "already_exist" if key in stored else "fail" if reason else "fetch_raw"
             lines[worker, category, status] += 1
             if status == "fetch_raw":

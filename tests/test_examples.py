@@ -202,8 +202,9 @@ def test_prices_on_a_bound_are_no_outliers(spark, tables):
     assert tuples(matching.price_outliers(spark, tables.folder), "url", "direction") == [("7", "high"), ("9", "low")]
 
 
-def test_damaged_stored_document_counts_as_empty(spark, tables):
+def test_damaged_stored_document_is_set_aside(spark, tables, out):
     tables.add("ad_store", *({"list_id": 1, "doc": doc} for doc in ('{"a": 1}', '{"a": ', "7")))
     assert tuples(ad_store.ad_schema_profile(spark, tables.folder), "path", "records") == [("$.a", 1)]
-    assert tuples(ad_store.ad_version_diff(spark, tables.folder), "path", "change") == [("$.a", "removed")]
+    assert ad_store.ad_version_diff(spark, tables.folder, out).isEmpty()
+    assert set(tuples(Workspace(spark, out).snapshot("uncompared_ads").read(), "reason")) == {("bad_json",)}
     assert tuples(ad_store.ad_flatten(spark, tables.folder), "subject") == [(None,)] * 3

@@ -2,13 +2,14 @@
 
 import json
 from datetime import date
+from unicodedata import normalize
 
 import pytest
 
 from offermill.sources.workspace import Workspace
 from tests.support.expected import JOBS, assert_right
-from tests.support.markup import detail_page, element
-from tests.support.page_rules import AD_URL, LIST_URL
+from tests.support.markup import card, detail_page, element, result_page
+from tests.support.page_rules import AD_URL, HOST, LIST_URL
 from tests.support.tables import at, tuples
 
 HOME = {"detail_location": "Phường 1, Quận 2, Huế"}
@@ -48,7 +49,7 @@ def test_numbers_compare_exactly_and_unreadable_documents_are_set_aside(spark, t
 
 
 def test_a_fully_decomposed_phone_caption_goes(spark, tables):
-    page = detail_page(element("phone", "0901 234 *** · Hiện số\n"))
+    page = detail_page(element("phone", normalize("NFD", "0901 234 *** · Hiện số\n")))
     tables.add("detail_captures", {"url": "u", "body": page})
     assert tuples(JOBS["listing_assemble"](spark, tables.folder), "phone_number") == [("0901 234 ***",)]
 
@@ -65,6 +66,63 @@ def test_comparables_go_by_gap_and_then_by_the_later_record(spark, tables):
     assert [row[3:] for row in rows if row[0] == "small"] == [(gap, pytest.approx(5)) for gap in (0.1, 0.1, 2, 3, 10)]
 
 
+def test_an_ad_matches_the_closest_listing_of_its_seller(spark, tables):
+    seller = HOME | {"phone_number": "0901 234 567", "price": 2.0}
+    listings = [("tie b", 50.2, None), ("tie a", 49.8, 2), ("edge", 50.5, 2), ("too far", 50.6, 2), ("rooms", 50.0, 3)]
+    tables.add("listing_store", *(seller | {"url": url, "area": area, "no_bedroom": n} for url, area, n in listings))
+    tables.add("listing_store", seller | {"url": "masked", "area": 50.0, "phone_number": "0901 234 ***"})
+    place = {"ward": "Phường 1", "district": "Quận 2", "province": "Huế"}
+    ad = place | {"size": 50, "rooms": 2, "price": 3 * 10**9, "seller": {"phone": "0901.234.567"}}
+    ads = [ad, ad | {"ward": None}, ad | {"rooms": None, "price": None}]
+    tables.add("ad_store", *({"list_id": n, "doc": json.dumps({"ad": each})} for n, each in enumerate(ads)))
+    assert tuples(JOBS["cross_site_matches"](spark, tables.folder)) == [(0, "tie a", 3, 1.5), (2, "rooms", 4, None)]
+
+
+def test_trend_compares_calendar_months_and_counts_a_version_once(spark, tables):
+    posts = [("a", "05/01/2022", 2.0), ("a", "05/01/2022", 99.0), ("b", "31/01/2022", 6.0), ("a", "01/02/2022", 5.0)]
+    posts += [("c", "01/04/2022", None), ("d", "09/01/2023", 8.0), ("e", "31/02/2023", 1.0)]
+    columns = ("url", "published_date", "price")
+    tables.add("listing_store", *(HOME | dict(zip(columns, post), area=100.0) for post in posts))
+    assert [row[2:] for row in tuples(JOBS["monthly_price_trend"](spark, tables.folder))] == [
+        (date(2022, 1, 1), 2, 0, 40, None, None),
+        (date(2022, 2, 1), 1, 1, 50, 1.25, None),
+        (date(2022, 4, 1), 1, 0, None, None, None),
+        (date(2023, 1, 1), 1, 0, 80, None, 2),
+    ]
+
+
+def test_projects_of_equal_supply_share_a_rank(spark, tables):
+    homes = [("1", "old", "Huế", 1.0), ("1", "x", "Vinh", 2.0), ("2", "x", "Huế", 4.0), ("3", "y", "Huế", None)]
+    homes += [("4", "y", "", None), ("5", "z", "Huế", 1.0), ("6", None, "Huế", 1.0)]
+    common = {"area": 50.0, "phone_number": "0901234567"}
+    columns = ("url", "project", "detail_location", "price")
+    tables.add("listing_store", *(common | dict(zip(columns, home)) for home in homes))
+    assert tuples(JOBS["project_summary"](spark, tables.folder)) == [
+        ("x", "Huế", 2, 1, 60, 50, 1),
+        ("y", "Huế", 2, 1, None, None, 1),
+        ("z", "Huế", 1, 1, 20, 50, 3),
+    ]
+
+
+def test_a_publisher_is_known_by_the_digits_of_the_phone(spark, tables):
+    posts = [("a", "01/03/2022", " Lan ", "0901 234 567"), ("a", "01/03/2022", "Copy", "0901234567")]
+    posts += [("a", "09/03/2022", "LAN", "0901.234.567"), ("b", "09/03/2022", "", "0901234567")]
+    posts += [("c", "Hôm nay", None, "0901234567"), ("d", "01/01/2022", "Lan", "0901 234 ***")]
+    columns = ("url", "published_date", "published_by", "phone_number")
+    tables.add("listing_store", *(HOME | dict(zip(columns, post)) for post in posts))
+    assert tuples(JOBS["publisher_profile"](spark, tables.folder)) == [
+        ("0901234567", "LAN", 4, 3, 1, 1, date(2022, 3, 1), date(2022, 3, 9), 2)
+    ]
+
+
+def test_time_on_market_pools_ages_that_would_rise(spark, tables):
+    days = {"a": "30/06/2023", "b": "21/06/2023", "c": "11/06/2023", "d": "01/06/2023", "later": "02/07/2023"}
+    tables.add("listing_store", *({"url": f"{HOST}/{name}", "published_date": day} for name, day in days.items()))
+    tables.add("result_captures", {"url": "p", "body": result_page(card("/a"), card("/c"), card("/c"))})
+    found = tuples(JOBS["time_on_market"](spark, tables.folder), "age_days", "still_shown", "on_market", "median_days")
+    assert found == [(1, 1, 1, 10), (10, 0, 0.5, 10), (20, 1, 0.5, 10), (30, 0, 0, 10)]
+
+
 def test_price_index_over_ten_thousand_years_with_many_unrelated_months(spark, tables):
     reposts = [("a", "01/01/0001", 2.0), ("a", "01/06/5000", 3.0), ("b", "09/06/5000", 1.0), ("b", "01/12/9999", 2.0)]
     reposts += [(str(year), f"01/{month}/{year}", 1.0) for year in range(1000, 9000) for month in ("02", "03")]

@@ -99,6 +99,13 @@ def test_the_report_on_a_crawl_matches_what_it_wrote(spark, awkward, out):
     assert_right(JOBS["outcome_log"](spark, awkward, out), awkward, "outcome_log")
 
 
+def test_replayed_batches_lose_and_repeat_no_log_line(spark, awkward, out):
+    report = JOBS["logged_crawl"](spark, awkward, out, drill=True)
+    assert_right(report, awkward, "logged_crawl")
+    letters = Workspace(spark, out).dead_letters().read().where("stage IN ('pages', 'cards', 'listings', 'ads')")
+    assert tuples(report.groupBy().sum("fail")) == [(letters.count(),)]
+
+
 def test_a_worker_logs_each_task_once_however_it_is_spelled(spark, tables, out, despite_crashes):
     tasks = [{"url": "a - b\nc", "real_estate_type": kind} for kind in ("x - y", "x - y", "z")] + [{"url": "-"}, []]
     tables.add("queue_messages", *({"queue_name": "listings", "body": json.dumps(task)} for task in tasks))
@@ -123,7 +130,8 @@ def test_one_message_reads_bodies_from_its_own_file_and_the_store_once(spark, ta
     reads, read = Counter(), OfferStore.read
     for date in ("first", "second"):
         monkeypatch.setattr(OfferStore, "read", lambda store, run=date: reads.update([run]) or read(store))
-        tables.add("queue_messages", {"queue_name": "listings", "body": json.dumps({"url": "u", "published_date": date})})
+        task = {"url": "u", "published_date": date}
+        tables.add("queue_messages", {"queue_name": "listings", "body": json.dumps(task)})
         result = JOBS["listing_detail_worker"](spark, tables.folder, out)
     assert tuples(result, "published_date", "title") == [("first", "5"), ("second", "5")]
     assert reads["second"] == 1
