@@ -14,14 +14,15 @@ from offermill.session import materialize
 
 _SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
-# Lists are joined stretch by stretch of this many positions, so that a text which repeats one word
-# without end costs no more than any other.
-_STRETCH = 64
+# Lists are joined as one bitmap per stretch of positions, so that a text which repeats one word without
+# end costs no more than any other. A bitmap also covers the slop on both sides of its stretch.
+_BITMAP_BITS = 64
+MAX_SLOP = (_BITMAP_BITS - 1) // 2
 
 # With Parquet's default dictionary size, a file's vocabulary overflows it and every term is spelled out.
 _STORAGE = {"compression": "zstd", "parquet.dictionary.page.size": 2**24}
 
-_CANDIDATE = [*ROW_KEY, "doc_id", "phrase_id", "origin"]
+_CANDIDATE = [*ROW_KEY, "doc_id", "phrase_id", "length", "origin"]
 
 
 def terms(text: Column) -> Column:
@@ -46,18 +47,21 @@ def write_index(docs: DataFrame, path: str, *, clustered: bool = False) -> DataF
 def find_phrases(index: DataFrame, phrases: DataFrame, *, slop: int = 0) -> DataFrame:
     """Every occurrence of the ``phrases``, which are a unique ``phrase_id`` and an array of ``terms``.
 
-    slop: how many positions each term may lie off its place, measured from the phrase's rarest term. One word
-        may then stand for two equal terms that are that close. Of equally rare terms, the first counts.
+    slop: how many positions each term may lie off its place, measured from the phrase's rarest term; at most
+        ``MAX_SLOP``. One word may then stand for two equal terms that are that close. Of equally rare terms,
+        the first counts.
 
     Returns ``doc_id``, ``text_hash``, ``phrase_id``, the word positions ``start`` and ``end`` (exclusive), and
     whether the occurrence is ``exact``. A phrase without terms occurs nowhere.
 
     A phrase's lists are intersected rarest first. The rarest proposes where the phrase starts, the second
-    rejects nearly all of that, and the lists of common words are joined only for the documents left.
+    rejects nearly all of that, and the lists of common words are joined only around the places left.
     """
-    postings = index.withColumn("id_hash", F.xxhash64("doc_id"))
+    if not 0 <= slop <= MAX_SLOP:
+        raise ValueError(f"the slop must lie between 0 and {MAX_SLOP}")
+    postings = index.withColumns({"id_hash": F.xxhash64("doc_id"), "stretch": _stretch(F.col("position"), slop)})
     slots = materialize(_rank_terms(index, phrases))
-    rarest = slots.where("rank = 1").select("phrase_id", "term", "offset")
+    rarest = slots.where("rank = 1").drop("rank")
     second = slots.where("rank = least(2, length)").select("phrase_id", "term", "offset")
 
     anchors = rarest.join(second.toDF("phrase_id", "next", "next_offset"), "phrase_id")
@@ -66,15 +70,15 @@ def find_phrases(index: DataFrame, phrases: DataFrame, *, slop: int = 0) -> Data
     second_lists = prune(postings, second, measure_keys(second, ["term"]))
     candidates = materialize(_intersect(proposed, second_lists, slop).select(*_CANDIDATE).distinct())
 
-    remaining = candidates.select(*ROW_KEY).distinct()
-    remaining_lists = prune(postings, remaining, measure_keys(remaining, ROW_KEY))
-    found = _intersect(lookup_small(candidates, slots.drop("rank"), ["phrase_id"]), remaining_lists, slop)
-    in_place = F.when(F.col("position") == F.col("origin") + F.col("offset"), F.col("offset"))
-    gathered = found.groupBy(*_CANDIDATE, "length").agg(
-        F.size(F.collect_set("offset")).alias("near"),
-        (F.size(F.collect_set(in_place)) == F.col("length")).alias("exact"),
-        F.min("position").alias("first"),
-        F.max("position").alias("last"),
+    touched = _stretches_near(F.col("origin"), F.col("origin") + F.col("length") - 1, slop)
+    remaining = materialize(candidates.select(*ROW_KEY, F.explode(touched).alias("stretch")).distinct())
+    remaining_lists = prune(postings, remaining, measure_keys(remaining, remaining.columns))
+    wanted = lookup_small(candidates, slots.select("phrase_id", "term", "offset"), ["phrase_id"])
+    gathered = _intersect(wanted, remaining_lists, slop).groupBy(*_CANDIDATE).agg(
+        F.count("*").alias("near"),
+        F.bool_and("in_place").alias("exact"),
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
     )
     return gathered.where("near = length").select(
         "doc_id",
@@ -107,9 +111,40 @@ def _rank_terms(index: DataFrame, phrases: DataFrame) -> DataFrame:
 
 
 def _intersect(wanted: DataFrame, postings: DataFrame, slop: int) -> DataFrame:
-    """Add each ``position`` at which a row's document has its ``term`` near ``origin`` + ``offset``."""
+    """The rows whose document has their ``term`` near ``origin`` + ``offset``, once each.
+
+    Adds the ``first`` and ``last`` position that near, and ``in_place``: whether the term is at that very place.
+    """
     place = F.col("origin") + F.col("offset")
-    stretches = F.sequence(F.floor((place - slop) / _STRETCH), F.floor((place + slop) / _STRETCH))
-    listed = postings.select(*ROW_KEY, "term", "position", F.floor(F.col("position") / _STRETCH).alias("stretch"))
-    joined = wanted.withColumn("stretch", F.explode(stretches)).join(listed, [*ROW_KEY, "term", "stretch"])
-    return joined.where(F.abs(F.col("position") - place) <= slop)
+    placed = wanted.withColumn("stretch", _stretch(place, slop))
+    joined = placed.join(_bitmaps(postings, slop), [*ROW_KEY, "term", "stretch"])
+    shifted = F.call_function("shiftrightunsigned", F.col("bitmap"), _bit_number(place - slop, slop))
+    around = shifted.bitwiseAND(2 ** (2 * slop + 1) - 1)
+    return joined.where(around != 0).withColumns(
+        {
+            "first": place - slop + F.bit_count(around.bitwiseAND(-around) - 1),
+            "last": place - slop + F.length(F.bin(around)) - 1,
+            "in_place": F.bit_get(around, F.lit(slop)) == 1,
+        }
+    )
+
+
+def _bitmaps(postings: DataFrame, slop: int) -> DataFrame:
+    """Per document, term and ``stretch``, the ``bitmap`` of the term's positions in and near that stretch."""
+    position = F.col("position")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), _bit_number(position, slop))
+    spread = postings.withColumn("stretch", F.explode(_stretches_near(position, position, slop)))
+    return spread.groupBy(*ROW_KEY, "term", "stretch").agg(F.bit_or(bit).alias("bitmap"))
+
+
+def _stretch(position: Column, slop: int) -> Column:
+    return F.floor(position / (_BITMAP_BITS - 2 * slop)).cast("int")
+
+
+def _stretches_near(first: Column, last: Column, slop: int) -> Column:
+    return F.sequence(_stretch(first - slop, slop), _stretch(last + slop, slop))
+
+
+def _bit_number(position: Column, slop: int) -> Column:
+    """Which bit stands for a position in the bitmap of the row's ``stretch``."""
+    return position + slop - F.col("stretch") * (_BITMAP_BITS - 2 * slop)

@@ -1,14 +1,15 @@
 import hashlib
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from offermill.llm import jobs
 from offermill.llm.decontamination import OverlapRules, drop_contaminated, find_contamination
-from offermill.llm.phrase_index import find_phrases, terms, write_index
+from offermill.llm.phrase_index import MAX_SLOP, find_phrases, terms, write_index
 from tests.llm.support import LONG_TEXT, ODD_ROWS, ordered, prose, rows_of, runs_python, table, with_clashing_columns
 
 COLUMNS = ("doc_id", "n_words", "n_hit", "item_ids", "contaminated")
@@ -36,6 +37,24 @@ def benchmark(spark, items):
     return table(spark, items).withColumnRenamed("doc_id", "item_id")
 
 
+def phrase_table(spark, texts):
+    return table(spark, texts).select(F.col("doc_id").alias("phrase_id"), terms(F.col("text")).alias("terms"))
+
+
+def occurrences(text, phrase, frequencies, slop):
+    """The start, end and exactness of each occurrence, by looking around every place of the rarest term."""
+    anchor = min(range(len(phrase)), key=lambda offset: frequencies[phrase[offset]])
+    for origin in (at - anchor for at, word in enumerate(text) if word == phrase[anchor]):
+        near = [
+            [at for at, word in enumerate(text) if word == term and abs(at - origin - offset) <= slop]
+            for offset, term in enumerate(phrase)
+        ]
+        if all(origin + offset in places for offset, places in enumerate(near)):
+            yield origin, origin + len(phrase), True
+        elif all(near):
+            yield min(map(min, near)), max(map(max, near)) + 1, False
+
+
 def test_job_equals_brute_force(spark, sample, sample_texts):
     items = [tuple(row.values()) for row in pq.read_table(f"{sample}/benchmark.parquet").to_pylist()]
     expected = [
@@ -57,11 +76,28 @@ def test_a_tiny_vocabulary_without_broadcasts(spark, as_if_huge):
 def test_a_stored_index_answers_exact_and_proximity_searches(spark, out):
     texts = ["x quick brown fox jumps", "quick brown old fox jumps", "quick brown a b c fox jumps", "fox brown jumps"]
     write_index(table(spark, texts), out, clustered=True)
-    phrases = table(spark, ["Quick, brown fox: jumps!", ""]).select(
-        F.col("doc_id").alias("phrase_id"), terms(F.col("text")).alias("terms")
-    )
+    phrases = phrase_table(spark, ["Quick, brown fox: jumps!", ""])
     found = find_phrases(spark.read.parquet(out), phrases, slop=2)
     assert rows_of(found, "doc_id", "start", "end", "exact") == [(0, 1, 5, True), (1, 0, 5, False)]
+    with pytest.raises(ValueError):
+        find_phrases(spark.read.parquet(out), phrases, slop=MAX_SLOP + 1)
+
+
+@pytest.mark.parametrize("slop", [0, 2, MAX_SLOP])
+def test_proximity_search_equals_brute_force(spark, out, slop):
+    rng = random.Random(slop)
+    texts = [rng.choices("abcde", [20, 9, 5, 2, 1], k=rng.randrange(260)) for _ in range(12)] + [["a"] * 200]
+    phrases = [rng.choices("abcde", k=rng.randint(1, 4)) for _ in range(10)] + [["a"] * 5, max(texts, key=len)[50:130]]
+    frequencies = Counter(word for text in texts for word in text)
+    expected = ordered(
+        (number, phrase_id, *occurrence)
+        for number, text in enumerate(texts)
+        for phrase_id, phrase in enumerate(phrases)
+        for occurrence in occurrences(text, phrase, frequencies, slop)
+    )
+    index = write_index(table(spark, map(" ".join, texts)), out)
+    found = find_phrases(index, phrase_table(spark, map(" ".join, phrases)), slop=slop)
+    assert rows_of(found, "doc_id", "phrase_id", "start", "end", "exact") == expected
 
 
 def test_odd_rows_and_the_exact_limit(spark):
