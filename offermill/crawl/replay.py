@@ -12,7 +12,7 @@ from offermill.crawl import ads, sections
 from offermill.crawl.listings import TASK_FIELDS
 from offermill.crawl.responses import accepted, wanted_captures
 from offermill.crawl.tasks import ADS, LISTINGS, PAGES, decode_tasks
-from offermill.crawl.versions import failed_tasks, fetch, fetch_ads, fetch_listings, new_versions
+from offermill.crawl.versions import fetch, fetch_ads, fetch_listings, judge_tasks, new_versions
 from offermill.crawl.walks import LIST_PAGES, QUERIES, SEEDS, first_category, list_failures, section_failures
 from offermill.functions.json import to_json_object
 from offermill.operators.skew import measure_keys
@@ -77,7 +77,7 @@ class _Offers:
         candidates = found.unionByName(accepted(tasks), allowMissingColumns=True)
         new = new_versions(candidates, store, self.version, F.count("body").alias("letters"), *totals)
         fetched = materialize(self.fetch(new))
-        again = failed_tasks(tasks, fetched, self.version, measure_keys(tasks, self.version[:1]))
+        again = judge_tasks(tasks, fetched, self.version, measure_keys(tasks, self.version[:1]))
         first_time = failures_of(fetched.where(F.col("letters") == 0), self.stage, to_json_object(*self.task_fields))
         return Replayed(accepted(fetched), [*failures, failures_of(again, self.stage, F.col("body")), first_time])
 

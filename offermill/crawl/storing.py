@@ -18,7 +18,7 @@ from offermill.crawl.listings import TASK_FIELDS
 from offermill.crawl.outcomes import AD, UNKNOWN, log_outcomes
 from offermill.crawl.responses import accepted, attach_responses, wanted_captures
 from offermill.crawl.tasks import ADS, LISTINGS, PAGES, decode_tasks
-from offermill.crawl.versions import failed_tasks, fetch_ads, fetch_listings, new_versions, unseen
+from offermill.crawl.versions import fetch_ads, fetch_listings, judge_tasks, mark_stored, new_versions, unstored
 from offermill.crawl.walks import card_failures
 from offermill.functions.json import to_json_object
 from offermill.operators.skew import measure_keys
@@ -44,10 +44,10 @@ def queue_new_cards(messages: DataFrame, batch: str, inputs: Inputs, workspace:
     cards = sections.explode_cards(pages, site)
     failures = [failures_of(pages, PAGES, F.col("url")), card_failures(cards)]
     linked = accepted(cards).select(*TASK_FIELDS, "message_id", "pos")
-    new = materialize(unseen(linked, workspace.listings(inputs).read(), LISTING_VERSION))
+    marked = materialize(mark_stored(linked, workspace.listings(inputs).read(), LISTING_VERSION))
     workspace.reject(batch, *failures)
-    log_outcomes(workspace, PAGES, batch, failures=failures, skipped=linked.exceptAll(new))
-    queue.append(new.select(to_json_object(*new.columns).alias("body")), batch)
+    log_outcomes(workspace, PAGES, batch, failures=failures, skipped=marked.where("is_stored"))
+    queue.append(unstored(marked).select(to_json_object(*linked.columns).alias("body")), batch)
 
 
 def store_listing_messages(
@@ -78,14 +78,16 @@ def _store(
 ) -> None:
     if store.appended.has(batch):
         return
-    tasks = materialize(decoded)
+    tasks = materialize(decoded.withColumn("task_no", F.monotonically_increasing_id()))
     load = measure_keys(tasks, version[:1])
-    fetched = materialize(fetch(new_versions(accepted(tasks), store.read(), version, *task_fields, load=load)))
-    failed, stored = failed_tasks(tasks, fetched, version, load), accepted(fetched)
-    failures = failures_of(failed, queue, F.col("body"))
-    # One task of each new version stores it. Whatever else has not failed finds its version stored.
-    shown = [name for name in ("url", "real_estate_type") if name in stored.columns]
-    skipped = tasks.select(*shown).exceptAll(failed.select(*shown).union(stored.select(*shown)))
+    # A task with the record's category stores a new version. Whatever else has not failed finds it stored.
+    by_category = F.struct(F.col("real_estate_type").isNull(), "real_estate_type", "task_no")
+    storing_task = F.min(by_category)["task_no"].alias("storing_task")
+    new = new_versions(accepted(tasks), store.read(), version, storing_task, *task_fields, load=load)
+    fetched = materialize(fetch(new))
+    judged = materialize(judge_tasks(tasks, fetched, version, load, "storing_task"))
+    failures, stored = failures_of(judged, queue, F.col("body")), accepted(fetched)
+    skipped = accepted(judged).where(~F.col("task_no").eqNullSafe(F.col("storing_task")))
     category = AD if queue == ADS else UNKNOWN
     workspace.reject(batch, failures)
     log_outcomes(workspace, queue, batch, failures=[failures], skipped=skipped, stored=stored, category=category)

@@ -45,10 +45,10 @@ def new_versions(
     return unstored(tally_versions(candidates, store, version, *totals, load=load))
 
 
-def unseen(
+def mark_stored(
     candidates: DataFrame, store: DataFrame, version: tuple[str, str], load: KeyLoad | None = None
 ) -> DataFrame:
-    """The candidates whose version is not stored, repeats included. Null dates or times are equal.
+    """Add ``is_stored`` to every candidate, repeats included. Null dates or times are equal.
 
     For a small batch the store is only scanned, not shuffled. Without the ``load`` of the version's
     first column, ``candidates`` is measured first.
@@ -58,7 +58,15 @@ def unseen(
     # Inside a struct, nulls compare equal, and the join can reuse the shuffle that made the keys distinct.
     stored = prune(store, candidates, load).select(offer, F.struct(posting).alias("_posting")).distinct()
     keyed = candidates.withColumn("_posting", F.struct(posting))
-    return lookup(keyed, stored, [offer, "_posting"], "left_anti", load).select(*candidates.columns)
+    joined = lookup(keyed, stored.withColumn("_found", F.lit(True)), [offer, "_posting"], "left", load)
+    return joined.select(*candidates.columns, F.col("_found").isNotNull().alias("is_stored"))
+
+
+def unseen(
+    candidates: DataFrame, store: DataFrame, version: tuple[str, str], load: KeyLoad | None = None
+) -> DataFrame:
+    """The rows of ``mark_stored`` that are not stored."""
+    return unstored(mark_stored(candidates, store, version, load))
 
 
 def fetch_listings(tasks: DataFrame, inputs: Inputs, site: ListingSite) -> DataFrame:
@@ -78,9 +86,11 @@ def fetch(tasks: DataFrame, inputs: Inputs, archive: str, read: Callable[[DataFr
     return attach_responses(wanted, read(wanted_captures(inputs, archive, wanted, load)), load)
 
 
-def failed_tasks(tasks: DataFrame, fetched: DataFrame, version: tuple[str, str], load: KeyLoad) -> DataFrame:
-    """The decoded tasks that are bad or whose version failed in ``fetched``, each with its ``reason``."""
+def judge_tasks(
+    tasks: DataFrame, fetched: DataFrame, version: tuple[str, str], load: KeyLoad, *columns: str
+) -> DataFrame:
+    """Give each decoded task the ``columns`` of its version in ``fetched``, and its ``reason`` unless it has one."""
     offer, posting = version
-    verdicts = fetched.where(F.col("reason").isNotNull()).select(offer, F.struct(posting).alias("posting"), "reason")
-    failed = lookup(accepted(tasks).withColumn("posting", F.struct(posting)), verdicts, [offer, "posting"], load=load)
-    return tasks.where(F.col("reason").isNotNull()).unionByName(failed.drop("posting"))
+    verdicts = fetched.select(offer, F.struct(posting).alias("_posting"), F.col("reason").alias("_verdict"), *columns)
+    joined = lookup(tasks.withColumn("_posting", F.struct(posting)), verdicts, [offer, "_posting"], "left", load)
+    return joined.withColumn("reason", F.coalesce("reason", "_verdict")).drop("_posting", "_verdict")
