@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from offermill.config import DEFAULT_API, AdApi
 from offermill.crawl.ads import ad_url, stamp_documents, with_content
+from offermill.crawl.outcomes import AD, log_outcomes
 from offermill.crawl.responses import accepted, responses_by_day
 from offermill.crawl.tasks import ADS, decode_tasks, pending_messages
 from offermill.crawl.versions import unseen
@@ -25,6 +26,9 @@ RUNS = (
     "failed bigint, store_records bigint"
 )
 
+# One day's try at one version.
+_TRY = ("day", "url", *AD_VERSION)
+
 
 @job
 def incremental_ingest(
@@ -35,7 +39,7 @@ def incremental_ingest(
     A run sees only the captures fetched before its day ends. A version that fails becomes a dead
     letter and is tried again on the next day that queues it. A day can be repeated at any time; it
     then adds only what is still missing. Catching up equals running the days in turn, but reads the
-    captures and the store only once.
+    captures and the store only once. Each bad task and each day's try at a version gets a log line.
     """
     inputs, workspace, batch = Inputs.of(spark, data), Workspace(spark, out), new_batch_name()
     store, captures, messages = workspace.ads(inputs), inputs.captures("api_ad_captures"), pending_messages(inputs, ADS)
@@ -44,13 +48,15 @@ def incremental_ingest(
         messages = messages.where((F.col("enqueued_at") >= start) & (F.col("enqueued_at") < end))
         captures = captures.where(F.col("fetched_at") < end)
     tasks = materialize(decode_tasks(messages).withColumns({"day": day_of("enqueued_at"), "url": ad_url(api)}))
-    due = accepted(tasks).groupBy("day", "url", *AD_VERSION).agg(F.count("*").alias("messages"))
+    due = accepted(tasks).groupBy(*_TRY).agg(F.count("*").alias("messages"))
     stored = store.read().withColumn("url", ad_url(api))
     attempts = materialize(_attempts(tasks, due, captures, stored))
     runs = _runs(due, attempts, stored.count(), day)
-    failed_versions = failures_of(attempts, ADS, to_json_object(*AD_VERSION, "day"))
-    workspace.reject(batch, failures_of(tasks, ADS, F.col("body")), failed_versions)
-    store.append(accepted(attempts), batch)
+    failures = [failures_of(tasks, ADS, F.col("body")), failures_of(attempts, ADS, to_json_object(*AD_VERSION, "day"))]
+    added, skipped = accepted(attempts), due.select(*_TRY).subtract(attempts.select(*_TRY))
+    workspace.reject(batch, *failures)
+    log_outcomes(workspace, "incremental_ingest", batch, failures=failures, skipped=skipped, stored=added, category=AD)
+    store.append(added, batch)
     return runs
 
 

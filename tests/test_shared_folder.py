@@ -99,6 +99,16 @@ def test_the_report_on_a_crawl_matches_what_it_wrote(spark, awkward, out):
     assert_right(JOBS["outcome_log"](spark, awkward, out), awkward, "outcome_log")
 
 
+def test_the_log_of_daily_runs_matches_their_report(spark, awkward, out):
+    runs = JOBS["incremental_ingest"](spark, awkward, out)
+    [(appended, already_stored)] = tuples(runs.groupBy().sum("appended", "already_stored"))
+    letters = Workspace(spark, out).dead_letters().read().count()
+    report = JOBS["crawl_report"](spark, awkward, out, from_folder=True)
+    assert tuples(report, "real_estate_type", "fetch_raw", "already_exist", "fail") == [
+        ("ad", appended, already_stored, letters)
+    ]
+
+
 def test_replayed_batches_lose_and_repeat_no_log_line(spark, awkward, out):
     report = JOBS["logged_crawl"](spark, awkward, out, drill=True)
     assert_right(report, awkward, "logged_crawl")
