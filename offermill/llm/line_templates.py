@@ -9,6 +9,8 @@ Lines are parsed like log messages, by a tree of fixed depth (He et al., "Drain"
 The original reads lines in turn and compares each with all groups of its leaf. To need neither an order nor
 a whole leaf in one task, each line is cut into one run of tokens more than it may have differences, so that
 similar lines share a run. It is compared only with the first line, by hash, that has each of its runs.
+Lines are cut twice, into runs of neighbouring tokens and into interleaved ones. The second kind keeps
+templates that end or begin with the same phrase from hiding each other.
 """
 
 from dataclasses import dataclass
@@ -130,11 +132,17 @@ def _join_similar(forms: DataFrame, rules: TemplateRules) -> DataFrame:
     count = rules.allowed_differences(F.col("tokens")) + 1
     tail = F.greatest(F.size("tokens") - rules.leading_tokens, F.lit(0)).cast("bigint")
 
-    def run_hash(number: Column) -> Column:
+    def neighbouring(number: Column) -> Column:
         start, end = (F.floor(tail * (number + step) / count).cast("int") for step in (0, 1))
         return F.xxhash64("leaf", number, F.slice("tokens", rules.leading_tokens + start + 1, end - start))
 
-    each_run = F.explode(F.transform(F.sequence(F.lit(0), count - 1), run_hash))
+    def interleaved(number: Column) -> Column:
+        first = rules.leading_tokens + number
+        places = F.sequence(first, F.greatest(F.size("tokens") - 1, first), count)
+        return F.xxhash64("leaf", count + number, F.transform(places, lambda place: F.get("tokens", place)))
+
+    numbers = F.sequence(F.lit(0), count - 1)
+    each_run = F.explode(F.concat(F.transform(numbers, neighbouring), F.transform(numbers, interleaved)))
     runs = materialize(forms.select("form", each_run.alias("run")))
     shared = runs.groupBy("run").agg(F.min("form").alias("template_id"), F.max("form").alias("last"))
     shared = materialize(shared.where(F.col("template_id") < F.col("last")).drop("last"))

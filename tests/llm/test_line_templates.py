@@ -50,6 +50,18 @@ def test_variable_fields_are_generalised(spark, any_size):
     ]
 
 
+def test_templates_that_share_a_leaf_and_an_ending_are_all_found(spark):
+    wordings = [
+        "Posted by {} in the {} forum on 1.2.2024 today",
+        "Posted by {} under a {} licence on 1.2.2024 today",
+        "Posted by {} from their {} phone on 1.2.2024 today",
+    ]
+    texts = [wording.format(f"Ann{letter}", f"big{letter}") for wording in wordings for letter in "abcdef"]
+    docs = table(spark, [*texts, "Posted by mistake and taken down again on 1.2.2024 today"])
+    expected = [(wording.format("<*>", "<*>").replace("1.2.2024", "<*>"), 6) for wording in wordings]
+    assert rows_of(recurring_templates(docs), "template", "n_texts") == ordered(expected)
+
+
 def test_copies_count_once_and_the_first_text_may_keep_its_lines(spark):
     rows = [(None, "menu\nx"), (5, "menu\nfirst"), (9, "menu\nfirst"), (6, "menu"), (7, "again\n" * 9 + "menu")]
     rows += [(number, "copied") for number in range(10, 20)]
