@@ -40,7 +40,7 @@ def replay_listings(letters: DataFrame, store: DataFrame, inputs: Inputs, site:
     first_pages = sections.pagers(wanted_captures(inputs, "result_captures", probes), site)
     seeds = materialize(sections.probe_seeds(seeds, first_pages))
     urls = sections.section_pages(seeds).select("url").union(_payloads(letters, PAGES, "url")).distinct()
-    wanted = sections.with_category(urls.withColumns(sections.split_page_url(F.col("url"))), site)
+    wanted = sections.with_category(materialize(urls).withColumns(sections.split_page_url(F.col("url"))), site)
     pages = materialize(fetch(wanted, inputs, "result_captures", partial(sections.result_pages, site=site)))
     cards = sections.explode_cards(pages, site)
     offers = _Offers(LISTINGS, LISTING_VERSION, TASK_FIELDS, partial(fetch_listings, inputs=inputs, site=site))
@@ -54,7 +54,7 @@ def replay_ads(letters: DataFrame, store: DataFrame, inputs: Inputs, api: AdApi)
     totals = ads.list_totals(wanted_captures(inputs, "api_list_captures", ads.probe_urls(queries, api)))
     queries = materialize(ads.probe_queries(queries, totals, api))
     urls = ads.query_pages(queries, api).select("url").union(_payloads(letters, LIST_PAGES, "url")).distinct()
-    pages = materialize(fetch(urls, inputs, "api_list_captures", ads.list_pages))
+    pages = materialize(fetch(materialize(urls), inputs, "api_list_captures", ads.list_pages))
     entries = ads.explode_entries(pages)
     offers = _Offers(ADS, AD_VERSION, AD_VERSION, partial(fetch_ads, inputs=inputs, api=api))
     return offers.replay(letters, accepted(entries), store, list_failures(queries, pages, entries))
@@ -76,7 +76,7 @@ class _Offers:
         tasks = materialize(decode_tasks(messages))
         candidates = found.unionByName(accepted(tasks), allowMissingColumns=True)
         new = new_versions(candidates, store, self.version, F.count("body").alias("letters"), *totals)
-        fetched = materialize(self.fetch(new))
+        fetched = materialize(self.fetch(materialize(new)))
         again = judge_tasks(tasks, fetched, self.version, measure_keys(tasks, self.version[:1]))
         first_time = failures_of(fetched.where(F.col("letters") == 0), self.stage, to_json_object(*self.task_fields))
         return Replayed(accepted(fetched), [*failures, failures_of(again, self.stage, F.col("body")), first_time])

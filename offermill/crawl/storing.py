@@ -1,8 +1,8 @@
 """What the workers do with one batch of messages.
 
-Every write carries the batch's name and is skipped if that name is there already. The write that
-changes what counts as stored comes last. So a batch can be replayed after a stop at any point, and
-no task, record, dead letter or log line is lost or added twice.
+Every write carries the batch's name and is skipped if that name is there already. The writes run side by
+side, but the one that changes what counts as stored appears last. So a batch can be replayed after a stop
+at any point, and no task, record, dead letter or log line is lost or added twice.
 """
 
 from collections.abc import Callable
@@ -22,7 +22,7 @@ from offermill.crawl.versions import fetch_ads, fetch_listings, judge_tasks, mar
 from offermill.crawl.walks import card_failures
 from offermill.functions.json import to_json_object
 from offermill.operators.skew import measure_keys
-from offermill.session import materialize
+from offermill.session import concurrently, materialize
 from offermill.sources.inputs import Inputs
 from offermill.sources.schemas import AD_VERSION, LISTING_VERSION
 from offermill.sources.stores import OfferStore
@@ -45,9 +45,9 @@ def queue_new_cards(messages: DataFrame, batch: str, inputs: Inputs, workspace:
     failures = [failures_of(pages, PAGES, F.col("url")), card_failures(cards)]
     linked = accepted(cards).select(*TASK_FIELDS, "message_id", "pos")
     marked = materialize(mark_stored(linked, workspace.listings(inputs).read(), LISTING_VERSION))
-    workspace.reject(batch, *failures)
-    log_outcomes(workspace, PAGES, batch, failures=failures, skipped=marked.where("is_stored"))
-    queue.append(unstored(marked).select(to_json_object(*linked.columns).alias("body")), batch)
+    reject = partial(workspace.reject, batch, *failures)
+    log = partial(log_outcomes, workspace, PAGES, batch, failures=failures, skipped=marked.where("is_stored"))
+    queue.append(unstored(marked).select(to_json_object(*linked.columns).alias("body")), batch, after=[reject, log])
 
 
 def store_listing_messages(
@@ -84,11 +84,15 @@ def _store(
     by_category = F.struct(F.col("real_estate_type").isNull(), "real_estate_type", "task_no")
     storing_task = F.min(by_category)["task_no"].alias("storing_task")
     new = new_versions(accepted(tasks), store.read(), version, storing_task, *task_fields, load=load)
-    fetched = materialize(fetch(new))
-    judged = materialize(judge_tasks(tasks, fetched, version, load, "storing_task"))
-    failures, stored = failures_of(judged, queue, F.col("body")), accepted(fetched)
-    skipped = accepted(judged).where(~F.col("task_no").eqNullSafe(F.col("storing_task")))
-    category = AD if queue == ADS else UNKNOWN
-    workspace.reject(batch, failures)
-    log_outcomes(workspace, queue, batch, failures=[failures], skipped=skipped, stored=stored, category=category)
-    store.append(stored, batch)
+    fetched = materialize(fetch(materialize(new)))
+    stored = accepted(fetched)
+    log = partial(log_outcomes, workspace, queue, batch, stored=stored, category=AD if queue == ADS else UNKNOWN)
+
+    def report() -> None:
+        judged = materialize(judge_tasks(tasks, fetched, version, load, "storing_task"))
+        failures = failures_of(judged, queue, F.col("body"))
+        skipped = accepted(judged).where(~F.col("task_no").eqNullSafe(F.col("storing_task")))
+        reject = partial(workspace.reject, batch, failures)
+        concurrently(workspace.spark, reject, partial(log, failures=[failures], skipped=skipped))
+
+    store.append(stored, batch, after=[report])

@@ -70,20 +70,22 @@ def unseen(
 
 
 def fetch_listings(tasks: DataFrame, inputs: Inputs, site: ListingSite) -> DataFrame:
-    """Each listing task with the fields of its page or a ``reason``."""
+    """Each materialized listing task with the fields of its page or a ``reason``."""
     return fetch(tasks, inputs, "detail_captures", lambda wanted: listing_records(wanted, site))
 
 
 def fetch_ads(tasks: DataFrame, inputs: Inputs, api: AdApi) -> DataFrame:
-    """Each ad task with its ``url`` and its stamped ``doc`` or a ``reason``."""
+    """Each materialized ad task with its ``url`` and its stamped ``doc`` or a ``reason``."""
     return stamp_documents(fetch(tasks.withColumn("url", ad_url(api)), inputs, "api_ad_captures", ad_responses))
 
 
 def fetch(tasks: DataFrame, inputs: Inputs, archive: str, read: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Each task with what ``read`` makes of its response. That is the costly step, so it gets few other captures."""
-    wanted = materialize(tasks)
-    load = measure_keys(wanted, ["url"])
-    return attach_responses(wanted, read(wanted_captures(inputs, archive, wanted, load)), load)
+    """Each task with what ``read`` makes of its response. That is the costly step, so it gets few other captures.
+
+    The tasks are read three times, and should be materialized.
+    """
+    load = measure_keys(tasks, ["url"])
+    return attach_responses(tasks, read(wanted_captures(inputs, archive, tasks, load)), load)
 
 
 def judge_tasks(

@@ -83,7 +83,7 @@ def response_lookup(spark: SparkSession, data: Data) -> DataFrame:
 @job
 def ad_key_stamp(spark: SparkSession, data: Data, *, api: AdApi = DEFAULT_API) -> DataFrame:
     """Build the document that each queued ad version would be stored as, without storing it."""
-    versions = _tasks(spark, data, ADS).select(*AD_VERSION).distinct()
+    versions = materialize(_tasks(spark, data, ADS).select(*AD_VERSION).distinct())
     fetched = fetch_ads(versions, Inputs.of(spark, data), api)
     return accepted(fetched).select(*AD_VERSION, "doc")
 

@@ -1,6 +1,7 @@
 """Ingests the ad queue day by day, as a nightly job does, with the store as the only memory."""
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -54,9 +55,9 @@ def incremental_ingest(
     runs = _runs(due, attempts, stored.count(), day)
     failures = [failures_of(tasks, ADS, F.col("body")), failures_of(attempts, ADS, to_json_object(*AD_VERSION, "day"))]
     added, skipped = accepted(attempts), due.select(*_TRY).subtract(attempts.select(*_TRY))
-    workspace.reject(batch, *failures)
-    log_outcomes(workspace, "incremental_ingest", batch, failures=failures, skipped=skipped, stored=added, category=AD)
-    store.append(added, batch)
+    outcomes = {"failures": failures, "skipped": skipped, "stored": added}
+    log = partial(log_outcomes, workspace, "incremental_ingest", batch, category=AD, **outcomes)
+    store.append(added, batch, after=[partial(workspace.reject, batch, *failures), log])
     return runs
 
 

@@ -10,6 +10,7 @@ from offermill.functions.log_text import ALREADY_STORED, FAILED, FETCHED, STATUS
 from offermill.operators.ordered import over_groups, running_sum
 from offermill.operators.skew import measure_keys
 from offermill.registry import job
+from offermill.session import concurrently, materialize
 from offermill.sources.inputs import Data, read_table
 from offermill.sources.workspace import Workspace
 
@@ -54,10 +55,13 @@ def crawl_report(spark: SparkSession, data: Data, out: str | None = None, *, fro
     workspace = Workspace(spark, out)
     lines = written_logs(workspace) if from_folder else read_table(spark, data, "log_lines")
     records = parse_records(lines)
-    workspace.snapshot("unknown_status").replace(records.where(F.col("reason").isNotNull()))
-    counts = workspace.snapshot("status_counts").replace(_counts(records))
-    report = _pivot(counts).join(durations(lines).drop("started_at", "ended_at"), "log_id")
-    return workspace.snapshot("crawl_report").replace(report)
+    counts, run_times, _ = concurrently(
+        spark,
+        lambda: workspace.snapshot("status_counts").replace(_counts(records)),
+        lambda: materialize(durations(lines).drop("started_at", "ended_at")),
+        lambda: workspace.snapshot("unknown_status").replace(records.where(F.col("reason").isNotNull())),
+    )
+    return workspace.snapshot("crawl_report").replace(_pivot(counts).join(run_times, "log_id"))
 
 
 @job

@@ -83,8 +83,8 @@ def dead_letter_replay(
     open_tasks = {queue: unstored(accepted(tasks)).where(F.col("queue_name") == queue) for queue in (LISTINGS, ADS)}
     listings = keep_last(open_tasks[LISTINGS].select(*TASK_FIELDS), LISTING_VERSION, ["real_estate_type"])
     fetched = {
-        LISTINGS: materialize(fetch_listings(listings, inputs, site)),
-        ADS: materialize(fetch_ads(open_tasks[ADS].select(*AD_VERSION).distinct(), inputs, api)),
+        LISTINGS: materialize(fetch_listings(materialize(listings), inputs, site)),
+        ADS: materialize(fetch_ads(materialize(open_tasks[ADS].select(*AD_VERSION).distinct()), inputs, api)),
     }
     verdicts = {queue: rows.select("url", "reason").distinct() for queue, rows in fetched.items()}
     verdicts[PAGES] = latest(triage.latest_captures(PAGES), timed_out().alias("reason"))

@@ -1,13 +1,15 @@
-"""Session settings, and the shared folder that holds intermediate results."""
+"""Session settings, concurrent actions, and the shared folder that holds intermediate results."""
 
 import sys
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -35,6 +37,11 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+Action = Callable[[], object]
+
+# Threads share their session's settings and checkpoint folder, so they take turns to change those.
+_SESSION_LOCK = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings, overridden by ``settings``. Only speed depends on them."""
@@ -89,12 +96,22 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Its shuffle files are released at once. Spark would keep them until the next garbage collection.
     """
-    shared_folder(df.sparkSession)
-    with setting(df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+    with _SESSION_LOCK, setting(df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        shared_folder(df.sparkSession)
         self_cleaning = df.select("*")
     return self_cleaning.checkpoint()
 
 
+def concurrently(spark: SparkSession, first: Action, *others: Action) -> list:
+    """Run independent Spark actions at the same time, so that small ones share the cluster; return their results.
+
+    They belong to the caller's job group and are cancelled with it. An error is raised only when all have ended.
+    """
+    with ThreadPoolExecutor() as threads:
+        started = [threads.submit(inheritable_thread_target(spark)(action)) for action in others]
+        return [first(), *(each.result() for each in started)]
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few rows as part of the plan. A plain list would be dealt out to a Python task on every core."""
     fields = to_arrow_schema(StructType.fromDDL(schema))

@@ -1,5 +1,7 @@
 """The two append-only stores, and their views with one record per offer or per version."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from offermill.functions.offers import ad_fields, if_positive, phone_key, places
 from offermill.functions.text import strip
 from offermill.operators.records import keep_first, keep_last, labelled_union
 from offermill.operators.skew import lookup_small
-from offermill.session import shuffle_partitions
+from offermill.session import Action, shuffle_partitions
 from offermill.sources.folders import Folder
 from offermill.sources.schemas import LISTING_VERSION, STORE_ORDER
 from offermill.sources.tables import AppendTable
@@ -24,30 +26,33 @@ class OfferStore:
     def __init__(self, initial: DataFrame, appended: AppendTable):
         self.initial = initial
         self.appended = appended
+        self._id_marks = Folder(appended.spark, f"{appended.folder.path}/_record_ids")
 
     def read(self) -> DataFrame:
         """All records stored so far."""
         return self.initial.unionByName(self.appended.read())
 
-    def append(self, records: DataFrame, batch: str) -> None:
-        """Store materialized records under the current time and new ids, greater than all earlier ones."""
+    def append(self, records: DataFrame, batch: str, after: Sequence[Action] = ()) -> None:
+        """Store materialized records under the current time and new ids, greater than all earlier ones.
+
+        after: other writes. They run alongside this one, and the records appear only once they have all succeeded.
+        """
+        writers, first_id = shuffle_partitions(records.sparkSession), self._next_id()
+
+        def reserve_ids() -> None:
+            end = first_id + records.count() * writers
+            Folder(records.sparkSession, f"{self._id_marks.path}/below-{end:019d}").create()
+
         # Spark's own ids leave 2^33 values between partitions, which frequent appends would use up.
-        writers = shuffle_partitions(records.sparkSession)
         number = F.monotonically_increasing_id() % 2**33 * writers + F.spark_partition_id()
-        first_id = self._reserve_ids(records.count() * writers)
         stamps = {"record_id": first_id + number, "stored_at": F.current_timestamp()}
-        self.appended.append(records.coalesce(writers).withColumns(stamps), batch)
-
-    def _reserve_ids(self, count: int) -> int:
-        """The first of that many unused ids. Empty folders record how far they go, so only the first call scans."""
-        spark = self.appended.spark
-        marks = Folder(spark, f"{self.appended.folder.path}/_record_ids")
-        if reserved := marks.children("below-"):
-            first = int(reserved[-1].removeprefix("below-"))
-        else:
-            first = max(self.read().agg(F.max("record_id")).first()[0] or 0, 0) + 1
-        Folder(spark, f"{marks.path}/below-{first + count:019d}").create()
-        return first
+        self.appended.append(records.coalesce(writers).withColumns(stamps), batch, [reserve_ids, *after])
+
+    def _next_id(self) -> int:
+        """The first unused id. Empty folders record how far the ids go, so only the first append scans."""
+        if reserved := self._id_marks.children("below-"):
+            return int(reserved[-1].removeprefix("below-"))
+        return max(self.read().agg(F.max("record_id")).first()[0] or 0, 0) + 1
 
 
 def current_listings(store: DataFrame, *columns: Column | str) -> DataFrame:

@@ -6,11 +6,13 @@ Each write becomes visible through one rename, so a job that stops midway leaves
 import uuid
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offermill.operators.records import keep_last
+from offermill.session import Action, concurrently
 from offermill.sources.files import FOLDER_OPTIONS, read_file_stream
 from offermill.sources.folders import Folder
 from offermill.sources.schemas import column_names
@@ -31,11 +33,14 @@ class AppendTable:
         self.folder = Folder(spark, path)
         self.folder.create()
 
-    def append(self, rows: DataFrame, batch: str) -> None:
-        """Add a batch, unless one of that name is there already: replaying a write changes nothing."""
+    def append(self, rows: DataFrame, batch: str, after: Sequence[Action] = ()) -> None:
+        """Add a batch, unless one of that name is there already: replaying a write changes nothing.
+
+        after: other writes. They run alongside this one, and the batch appears only once they have all succeeded.
+        """
         if not self.has(batch):
-            columns = rows.select(*column_names(self.schema))
-            self.folder.publish(f"batch={batch}", columns.write.format(self.file_format).save)
+            save = rows.select(*column_names(self.schema)).write.format(self.file_format).save
+            self.folder.publish(f"batch={batch}", lambda path: concurrently(self.spark, partial(save, path), *after))
 
     def read(self, *batches: str) -> DataFrame:
         """The named batches, or all batches that are complete now."""
