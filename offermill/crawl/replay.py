@@ -12,9 +12,10 @@ from offermill.crawl import ads, sections
 from offermill.crawl.listings import TASK_FIELDS
 from offermill.crawl.responses import accepted, wanted_captures
 from offermill.crawl.tasks import ADS, LISTINGS, PAGES, decode_tasks
-from offermill.crawl.versions import fetch, fetch_ads, fetch_listings, judge_tasks, new_versions
+from offermill.crawl.versions import fetch, fetch_ads, fetch_listings, judge_tasks, tally_versions, unstored
 from offermill.crawl.walks import LIST_PAGES, QUERIES, SEEDS, first_category, list_failures, section_failures
 from offermill.functions.json import to_json_object
+from offermill.operators.records import union_all
 from offermill.operators.skew import measure_keys
 from offermill.session import materialize
 from offermill.sources.inputs import Inputs
@@ -27,10 +28,11 @@ RESUMABLE_STAGES = (SEEDS, PAGES, LISTINGS, QUERIES, LIST_PAGES, ADS)
 
 @dataclass(frozen=True)
 class Replayed:
-    """The ``records`` of the new versions that a replay reached, and all that failed on the way."""
+    """The ``records`` of the new versions that a replay reached, those it ``skipped`` as stored, and what failed."""
 
     records: DataFrame
-    failures: list[DataFrame]
+    skipped: DataFrame
+    failures: DataFrame
 
 
 def replay_listings(letters: DataFrame, store: DataFrame, inputs: Inputs, site: ListingSite) -> Replayed:
@@ -75,11 +77,13 @@ class _Offers:
         messages = _payloads(letters, self.stage, "body").withColumn("queue_name", F.lit(self.stage))
         tasks = materialize(decode_tasks(messages))
         candidates = found.unionByName(accepted(tasks), allowMissingColumns=True)
-        new = new_versions(candidates, store, self.version, F.count("body").alias("letters"), *totals)
-        fetched = materialize(self.fetch(materialize(new)))
+        n_letters = F.count("body").alias("letters")
+        versions = materialize(tally_versions(candidates, store, self.version, n_letters, *totals))
+        fetched = materialize(self.fetch(unstored(versions)))
         again = judge_tasks(tasks, fetched, self.version, measure_keys(tasks, self.version[:1]))
         first_time = failures_of(fetched.where(F.col("letters") == 0), self.stage, to_json_object(*self.task_fields))
-        return Replayed(accepted(fetched), [*failures, failures_of(again, self.stage, F.col("body")), first_time])
+        failed = materialize(union_all(*failures, failures_of(again, self.stage, F.col("body")), first_time))
+        return Replayed(accepted(fetched), versions.where("is_stored"), failed)
 
 
 def _payloads(letters: DataFrame, stage: str, name: str) -> DataFrame:

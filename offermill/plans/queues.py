@@ -1,10 +1,13 @@
 """Batch jobs over pending and rejected messages: what they need, what becomes of them, what to retry."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offermill.config import DEFAULT_API, DEFAULT_SITE, AdApi, ListingSite
 from offermill.crawl.listings import TASK_FIELDS
+from offermill.crawl.outcomes import AD, log_outcomes
 from offermill.crawl.responses import accepted, latest, timed_out
 from offermill.crawl.tasks import ADS, LISTINGS, PAGES, pending_messages
 from offermill.crawl.triage import CAPTURE_TABLES, TARGET, TASK_VERSION, Triage
@@ -14,7 +17,7 @@ from offermill.operators.ordered import over_groups, position
 from offermill.operators.records import keep_last, labelled_union
 from offermill.operators.skew import lookup
 from offermill.registry import job
-from offermill.session import materialize
+from offermill.session import concurrently, materialize
 from offermill.sources.inputs import Data, Inputs
 from offermill.sources.schemas import AD_VERSION, FETCH_ORDER, LISTING_VERSION
 from offermill.sources.tables import new_batch_name
@@ -69,7 +72,8 @@ def dead_letter_replay(
     """Try each distinct old dead letter again, keep what now succeeds, and return the outcomes.
 
     Recovered listings and ads are stored, each version once. Recovered pages return to the page
-    queue. The rest become new dead letters, this time with their reason. A second run adds nothing.
+    queue. The rest become new dead letters, this time with their reason. A second run adds only log lines:
+    every run writes one per stored version, and one per letter that fails or is stored already.
     ``crawl_recovery`` replays the dead letters that this library's own jobs write.
     """
     inputs, workspace, batch = Inputs.of(spark, data), Workspace(spark, out), new_batch_name()
@@ -82,10 +86,13 @@ def dead_letter_replay(
     tasks = materialize(triage.with_stored())
     open_tasks = {queue: unstored(accepted(tasks)).where(F.col("queue_name") == queue) for queue in (LISTINGS, ADS)}
     listings = keep_last(open_tasks[LISTINGS].select(*TASK_FIELDS), LISTING_VERSION, ["real_estate_type"])
-    fetched = {
-        LISTINGS: materialize(fetch_listings(materialize(listings), inputs, site)),
-        ADS: materialize(fetch_ads(materialize(open_tasks[ADS].select(*AD_VERSION).distinct()), inputs, api)),
-    }
+    ads = open_tasks[ADS].select(*AD_VERSION).distinct()
+    of_site, of_api = concurrently(
+        spark,
+        lambda: materialize(fetch_listings(materialize(listings), inputs, site)),
+        lambda: materialize(fetch_ads(materialize(ads), inputs, api)),
+    )
+    fetched = {LISTINGS: of_site, ADS: of_api}
     verdicts = {queue: rows.select("url", "reason").distinct() for queue, rows in fetched.items()}
     verdicts[PAGES] = latest(triage.latest_captures(PAGES), timed_out().alias("reason"))
     outcome = (
@@ -95,13 +102,13 @@ def dead_letter_replay(
     )
     judged = materialize(triage.with_verdicts(tasks, verdicts).withColumn("outcome", outcome))
 
-    workspace.reject_once(batch, failures_of(judged, F.col("queue_name"), F.col("body")))
+    _report_replay(workspace, batch, judged, accepted(of_site), accepted(of_api))
     pages = accepted(judged).where(F.col("queue_name") == PAGES)
     # Named after its content, this batch is there already when the same letters are replayed again.
     digest = pages.agg(F.hex(F.bit_xor(F.xxhash64("body", "last_rejected_at")))).first()[0]
     workspace.queue(PAGES).append(pages, f"replay-{digest}")
-    workspace.listings(inputs).append(accepted(fetched[LISTINGS]), batch)
-    workspace.ads(inputs).append(accepted(fetched[ADS]), batch)
+    workspace.listings(inputs).append(accepted(of_site), batch)
+    workspace.ads(inputs).append(accepted(of_api), batch)
     return judged.select(*letters.columns, "outcome", "reason")
 
 
@@ -134,3 +141,14 @@ def fetch_backlog(
     order = ["attempts", "waiting_since", "url"]
     ranked = over_groups(backlog, ["queue_name"], order, {"fetch_order": position()})
     return workspace.snapshot("fetch_lists").replace(ranked, partition_by=["queue_name"])
+
+
+def _report_replay(workspace: Workspace, batch: str, judged: DataFrame, listings: DataFrame, ads: DataFrame) -> None:
+    """Write the dead letters and the log lines of a replay that is about to store these listings and ads."""
+    category = F.when(F.col("queue_name") == ADS, AD).otherwise(F.col("real_estate_type"))
+    letters = judged.withColumn("real_estate_type", category)
+    failures = failures_of(letters, F.col("queue_name"), F.col("body"))
+    stored = listings.select("url", "real_estate_type").union(ads.select("url", F.lit(AD)))
+    outcomes = {"failures": [failures], "skipped": accepted(letters).where("is_stored"), "stored": stored}
+    log = partial(log_outcomes, workspace, "dead_letter_replay", batch, **outcomes)
+    concurrently(workspace.spark, partial(workspace.reject_once, batch, failures), log)

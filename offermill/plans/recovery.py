@@ -1,16 +1,20 @@
 """Finishes a partly failed crawl from the dead letters that its jobs left in the output folder."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offermill.config import DEFAULT_API, DEFAULT_SITE, AdApi, ListingSite
-from offermill.crawl.replay import RESUMABLE_STAGES, replay_ads, replay_listings
+from offermill.crawl.ads import ad_url
+from offermill.crawl.outcomes import AD, UNKNOWN, log_outcomes
+from offermill.crawl.replay import RESUMABLE_STAGES, Replayed, replay_ads, replay_listings
 from offermill.functions.json import with_json
 from offermill.functions.offers import ad_fields, if_positive
 from offermill.functions.text import strip
 from offermill.operators.records import keep_first, labelled_union, union_all
 from offermill.registry import job
-from offermill.session import materialize
+from offermill.session import concurrently, materialize
 from offermill.sources.inputs import Data, Inputs
 from offermill.sources.schemas import AD_VERSION, LISTING_VERSION, STORE_ORDER
 from offermill.sources.stores import OfferStore
@@ -33,19 +37,29 @@ def crawl_recovery(
 
     The letters may come from the crawls, the producers, the workers or the router. One that now succeeds stops
     being pending; one that fails again stays, with its current reason. New failures of later stages become
-    letters. A letter is settled last, so a replay that stopped can be run again, and a second one adds nothing.
+    letters. A letter is settled last, so a replay that stopped can be run again, and a second one adds no record
+    or letter. Each run logs its outcomes, as 'listing_recovery' and 'ad_recovery'.
 
     The result has a row per version that the folder's stores have gained, ``stored_by`` 'crawl' or 'replay'.
     """
     inputs, workspace, batch = Inputs.of(spark, data), Workspace(spark, out), f"{new_batch_name()}-{_REPLAY}"
     listings, ads = workspace.listings(inputs), workspace.ads(inputs)
     letters = materialize(workspace.pending_letters().where(F.col("stage").isin(*RESUMABLE_STAGES)))
-    of_site = replay_listings(letters, listings.read(), inputs, site)
-    of_api = replay_ads(letters, ads.read(), inputs, api)
-    failures = materialize(union_all(*of_site.failures, *of_api.failures))
+    of_site, of_api = concurrently(
+        spark,
+        partial(replay_listings, letters, listings.read(), inputs, site),
+        partial(replay_ads, letters, ads.read(), inputs, api),
+    )
+
+    def keep(store: OfferStore, replayed: Replayed, skipped: DataFrame, log: str, category: str) -> None:
+        outcomes = {"failures": [replayed.failures], "skipped": skipped, "stored": replayed.records}
+        write_log = partial(log_outcomes, workspace, log, batch, category=category, **outcomes)
+        store.append(replayed.records, batch, after=[write_log])
+
+    failures = union_all(of_site.failures, of_api.failures)
     workspace.reject_once(batch, failures)
-    listings.append(of_site.records, batch)
-    ads.append(of_api.records, batch)
+    keep(listings, of_site, of_site.skipped, "listing_recovery", UNKNOWN)
+    keep(ads, of_api, of_api.skipped.withColumn("url", ad_url(api)), "ad_recovery", AD)
     workspace.settle(batch, letters.join(failures, LETTER, "left_anti"))
     return _appended_versions(listings, ads)
 

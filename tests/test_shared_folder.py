@@ -82,6 +82,31 @@ def test_a_crawl_that_failed_at_every_stage_is_finished_from_its_letters(spark,
     assert sizes(spark, tables.folder, out) == before
 
 
+def test_a_recovery_logs_what_it_stores_skips_and_still_misses(spark, tables, out):
+    tables.add("start_url_lines", {"line": HOUSES})
+    tables.add("api_queries", {"region_v2": 1, "cg": 1})
+    tables.add("ad_store", {"list_id": 1, "list_time": None})
+    crawl_at_once(spark, tables.folder, out)
+    capture(tables, "result_captures", {f"{HOUSES}/p{page}": result_page(card("/a"), card("/b")) for page in (0, 1)})
+    capture(tables, "detail_captures", {f"{HOST}/a": detail_page()})
+    capture(tables, "api_list_captures", {LIST_URL.format(1, 1, 0, 1): list_page(4, 1, 2, 3, 4)})
+    capture(tables, "api_ad_captures", {AD_URL.format(ad): "{}" for ad in (2, 3)})
+    JOBS["crawl_recovery"](spark, tables.folder, out)
+    report = JOBS["crawl_report"](spark, tables.folder, out, from_folder=True).where("log_id LIKE '%recovery'")
+    assert tuples(report, "log_id", "real_estate_type", "fetch_raw", "already_exist", "fail") == [
+        ("ad_recovery", "ad", 2, 1, 1),
+        ("listing_recovery", "nha_rieng", 1, None, 1),
+    ]
+
+
+def test_the_log_of_a_replay_matches_what_it_wrote(spark, awkward, out):
+    initial = sizes(spark, awkward, out)
+    skipped = JOBS["dead_letter_replay"](spark, awkward, out).where("outcome = 'already_stored'").count()
+    listings, ads, letters, _ = (after - before for before, after in zip(initial, sizes(spark, awkward, out)))
+    report = JOBS["crawl_report"](spark, awkward, out, from_folder=True)
+    assert tuples(report.groupBy().sum("fetch_raw", "already_exist", "fail")) == [(listings + ads, skipped, letters)]
+
+
 @pytest.mark.parametrize("name", ["dead_letter_replay", "html_ingest", "api_ingest"])
 def test_a_second_run_adds_nothing(spark, awkward, out, name):
     JOBS[name](spark, awkward, out)
