@@ -4,23 +4,24 @@ Lines are parsed like log messages, by a tree of fixed depth (He et al., "Drain"
 
 1. Tokens that are plainly values, those with a digit, an ``@`` or a ``://``, become ``<*>``.
 2. A line's token count and leading tokens lead to a leaf.
-3. Within a leaf, a line joins a similar line. Where the lines of such a group differ, their template has ``<*>``.
+3. Within a leaf, a line joins the first similar line, by hash. If that group is too small to recur, it joins the
+   first recurring one whose model it is similar to. Where the lines of a group differ, their template has ``<*>``.
 
 The original reads lines in turn and compares each with all groups of its leaf. To need neither an order nor
-a whole leaf in one task, each line is cut into one run of tokens more than it may have differences, so that
-similar lines share a run. It is compared only with the first line, by hash, that has each of its runs.
-Lines are cut twice, into runs of neighbouring tokens and into interleaved ones. The second kind keeps
-templates that end or begin with the same phrase from hiding each other.
+a whole leaf in one task, each line is dealt into one run of tokens more than it may have differences, so that
+similar lines share a run. A line searches its runs from their first lines on, in waves of growing width, until
+no earlier similar line can be left. So the lines of a large template need not be compared pair by pair.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offermill.functions.columns import evaluated_once, let
 from offermill.llm.corpus import ROW_KEY, keyed_rows, row_key
-from offermill.operators.skew import lookup, measure_keys, prune
+from offermill.operators.skew import join_many, lookup, measure_keys, prune
 from offermill.session import materialize
 
 WILDCARD = "<*>"
@@ -29,6 +30,9 @@ _VALUE = r"(?<!\S)\S*?(?:[0-9@]|://)\S*+"
 # Most lines of prose have no value and only single spaces. They need no rewriting, which is slow.
 _NEEDS_REWRITING = r"[\t-\r/-9@]"
 
+# About how many lines of a run the first wave tries, and how many times further each next wave reaches.
+_FIRST_WAVE, _WAVE_GROWTH = 4, 16
+
 
 @dataclass(frozen=True)
 class TemplateRules:
@@ -99,9 +103,19 @@ def _assign_templates(docs: DataFrame, rules: TemplateRules) -> tuple[DataFrame,
     busy = materialize(parsed.groupBy("leaf").count().where(F.col("count") >= rules.min_documents).select("leaf"))
     lines = materialize(prune(parsed, busy, measure_keys(busy, ["leaf"])).withColumn("form", F.xxhash64("masked")))
     forms = materialize(lines.select("leaf", "form", "masked").distinct()).withColumn("tokens", F.split("masked", " "))
-    joins = materialize(_join_similar(forms, rules))
-    assigned = lookup(lines.drop("leaf", "masked"), joins.select("form", "template_id"), ["form"], "left")
-    return materialize(assigned.withColumn("template_id", F.coalesce("template_id", "form"))), forms, joins
+    load = measure_keys(lines, ["form"])
+
+    def assigned(joins: DataFrame) -> DataFrame:
+        joined = lookup(lines.drop("leaf", "masked"), joins.select("form", "template_id"), ["form"], "left", load)
+        return joined.withColumn("template_id", F.coalesce("template_id", "form"))
+
+    runs = _shared_runs(forms, rules)
+    sharing = materialize(runs.select("form").distinct())
+    wordings = materialize(prune(forms.select("form", "masked"), sharing, measure_keys(sharing, ["form"])))
+    joins = _join_similar(runs, wordings, rules)
+    recurring = materialize(_recurring(assigned(joins), rules).select("template_id"))
+    joins = _adopt_strays(joins, recurring, runs, wordings, rules)
+    return materialize(assigned(joins)), forms, joins
 
 
 def _parse(docs: DataFrame, rules: TemplateRules) -> DataFrame:
@@ -127,41 +141,91 @@ def _token_count(spaced: Column) -> Column:
     return F.octet_length(spaced) - F.octet_length(F.replace(spaced, F.lit(" "))) + 1
 
 
-def _join_similar(forms: DataFrame, rules: TemplateRules) -> DataFrame:
-    """For each ``form`` that is similar to an earlier one, that one as ``template_id``, and their ``differences``."""
-    count = rules.allowed_differences(F.col("tokens")) + 1
-    tail = F.greatest(F.size("tokens") - rules.leading_tokens, F.lit(0)).cast("bigint")
+def _shared_runs(forms: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Each ``run`` that a ``form`` shares with another, with the run's ``size`` and its ``first`` form.
 
-    def neighbouring(number: Column) -> Column:
-        start, end = (F.floor(tail * (number + step) / count).cast("int") for step in (0, 1))
-        return F.xxhash64("leaf", number, F.slice("tokens", rules.leading_tokens + start + 1, end - start))
+    ``allowed`` is the form's number of differences, and ``sketch`` has four bits of each of 16 of its tokens.
+    """
+    count = F.col("allowed") + 1
 
+    # Interleaved tokens are less often equal by chance than the neighbouring ones of a phrase.
     def interleaved(number: Column) -> Column:
         first = rules.leading_tokens + number
         places = F.sequence(first, F.greatest(F.size("tokens") - 1, first), count)
-        return F.xxhash64("leaf", count + number, F.transform(places, lambda place: F.get("tokens", place)))
-
-    numbers = F.sequence(F.lit(0), count - 1)
-    each_run = F.explode(F.concat(F.transform(numbers, neighbouring), F.transform(numbers, interleaved)))
-    runs = materialize(forms.select("form", each_run.alias("run")))
-    shared = runs.groupBy("run").agg(F.min("form").alias("template_id"), F.max("form").alias("last"))
-    shared = materialize(shared.where(F.col("template_id") < F.col("last")).drop("last"))
-    candidates = lookup(prune(runs, shared, measure_keys(shared, ["run"])), shared, ["run"])
-    pairs = materialize(candidates.where(F.col("form") != F.col("template_id")).drop("run").distinct())
-
-    models = forms.select(F.col("form").alias("template_id"), F.col("masked").alias("model"))
-    compared = lookup(pairs, models, ["template_id"]).join(forms.select("form", "masked"), "form")
+        return F.xxhash64("leaf", number, F.transform(places, lambda place: F.get("tokens", place)))
+
+    digits = (F.xxhash64(F.get("tokens", rules.leading_tokens + place)).bitwiseAND(15) for place in range(16))
+    sketch = reduce(lambda bits, digit: F.shiftleft(bits, 4).bitwiseOR(digit), digits)
+    sketched = forms.withColumns({"allowed": rules.allowed_differences(F.col("tokens")), "sketch": sketch})
+    all_runs = F.transform(F.sequence(F.lit(0), count - 1), interleaved)
+    dealt = materialize(sketched.select("form", "allowed", "sketch", all_runs.alias("run")))
+    runs = dealt.withColumn("run", F.explode("run"))
+    shared = runs.groupBy("run").agg(F.count("*").alias("size"), F.min("form").alias("first"))
+    shared = materialize(shared.where(F.col("size") > 1))
+    return materialize(lookup(prune(runs, shared, measure_keys(shared, ["run"])), shared, ["run"]))
+
+
+def _join_similar(runs: DataFrame, wordings: DataFrame, rules: TemplateRules) -> DataFrame:
+    """For each ``form`` that is similar to earlier ones, the first as ``template_id``, and their ``differences``."""
+
+    def rank(form: Column) -> Column:
+        # Hashes are spread evenly, so this is about the form's place in its run, and it takes no sort.
+        return (form.cast("double") - F.col("first").cast("double")) / 2.0**64 * F.col("size")
+
+    seekers = runs.where(F.col("form") > F.col("first")).withColumn("best", F.col("form"))
+    joins, start, end = None, 0, _FIRST_WAVE
+    while joins is None or not seekers.isEmpty():
+        wave = runs.where((rank(F.col("form")) >= start) & (rank(F.col("form")) < end))
+        found = _compare(_candidates(seekers, wave).where(F.col("template_id") < F.col("best")), wordings, rules)
+        joins = materialize(_first_join(found if joins is None else joins.unionByName(found)))
+        seekers = seekers.where(rank(F.col("best")) >= end).join(joins.drop("differences"), "form", "left")
+        seekers = seekers.withColumn("best", F.coalesce("template_id", "form")).drop("template_id")
+        seekers = materialize(seekers.where(rank(F.col("best")) >= end))
+        start, end = end, end * _WAVE_GROWTH
+    return joins
+
+
+def _adopt_strays(
+    joins: DataFrame, recurring: DataFrame, runs: DataFrame, wordings: DataFrame, rules: TemplateRules
+) -> DataFrame:
+    """Move each form whose group does not recur to the first ``recurring`` template that it is similar to."""
+    grouped = runs.join(joins.drop("differences"), "form", "left")
+    grouped = materialize(grouped.withColumn("template_id", F.coalesce("template_id", "form")))
+    strays = materialize(lookup(grouped, recurring, ["template_id"], "left_anti").drop("template_id"))
+    models = materialize(runs.join(recurring.toDF("form"), "form", "left_semi"))
+    adopted = materialize(_first_join(_compare(_candidates(strays, models), wordings, rules)))
+    return materialize(joins.join(adopted, "form", "left_anti").unionByName(adopted))
+
+
+def _candidates(seekers: DataFrame, models: DataFrame) -> DataFrame:
+    """Pair the seekers with each model in their runs, as ``template_id``, unless the sketches prove them unlike."""
+    models = models.select("run", F.col("form").alias("template_id"), F.col("sketch").alias("model_sketch"))
+    flipped = F.col("sketch").bitwiseXOR(F.col("model_sketch"))
+    folded = reduce(lambda bits, shift: bits.bitwiseOR(F.shiftrightunsigned(flipped, shift)), (1, 2, 3), flipped)
+    unequal_digits = F.bit_count(folded.bitwiseAND(0x1111_1111_1111_1111))
+    return join_many(seekers, models, ["run"]).where(unequal_digits <= F.col("allowed"))
+
+
+def _compare(candidates: DataFrame, wordings: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The pairs of ``form`` and ``template_id`` that are similar, with the places of their ``differences``."""
+    pairs = materialize(candidates.select("form", "template_id").distinct())
+    models = wordings.select(F.col("form").alias("template_id"), F.col("masked").alias("model"))
+    compared = lookup(pairs, models, ["template_id"]).join(wordings, "form")
     unequal = F.zip_with(F.split("masked", " "), F.split("model", " "), lambda own, other: own != other)
     differences = F.array_compact(F.transform("unequal", lambda differs, place: F.when(differs, place)))
     return (
         compared.withColumn("unequal", evaluated_once(unequal))
         .withColumn("differences", differences)
         .where(F.size("differences") <= rules.allowed_differences(F.col("unequal")))
-        .groupBy("form")
-        .agg(F.min("template_id").alias("template_id"), F.min_by("differences", "template_id").alias("differences"))
+        .select("form", "template_id", "differences")
     )
 
 
+def _first_join(joins: DataFrame) -> DataFrame:
+    differences = F.min_by("differences", "template_id")
+    return joins.groupBy("form").agg(F.min("template_id").alias("template_id"), differences.alias("differences"))
+
+
 def _recurring(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash"))
     per_text = lines.groupBy("template_id", "text_hash").agg(F.count("*").alias("n"), first.alias("first"))

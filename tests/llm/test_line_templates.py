@@ -1,5 +1,9 @@
+import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import product
+
+from pyspark.sql import functions as F
 
 from offermill.llm import jobs
 from offermill.llm.line_templates import TemplateRules, drop_template_lines, recurring_templates
@@ -62,6 +66,29 @@ def test_templates_that_share_a_leaf_and_an_ending_are_all_found(spark):
     assert rows_of(recurring_templates(docs), "template", "n_texts") == ordered(expected)
 
 
+def test_sibling_templates_do_not_hide_each_other(spark):
+    names = ["".join(letters) for letters in product("abcdefghij", repeat=3)]
+    wordings = ["Posted by {} in {} forum last week", "Posted by {} in {} group last week"]
+    texts = [wording.format(name + mark, mark + name) for wording, mark in zip(wordings, "xy") for name in names]
+    expected = [(wording.format("<*>", "<*>"), 1000) for wording in wordings]
+    assert rows_of(recurring_templates(table(spark, texts)), "template", "n_texts") == expected
+
+
+def test_crowded_runs_give_what_comparing_all_pairs_gives(spark, any_size):
+    rng = random.Random(0)
+    lines = {"Posted by {} in {} {} last {}".format(*rng.choices("abcdefghijklmnopqrst", k=4)) for _ in range(200)}
+    lines |= {"Posted by {} in {} {} last week".format(*words(seed, 3)) for seed in range(200)}
+    docs = table(spark, sorted(lines))
+    forms = {row.doc_id: (row[2], row.text.split()) for row in docs.select("*", F.xxhash64("text")).collect()}
+    similar = {
+        number: {form for form, other in forms.values() if sum(a != b for a, b in zip(own, other)) <= 2}
+        for number, (_, own) in forms.items()
+    }
+    recurring = {form for form, count in Counter(map(min, similar.values())).items() if count >= 5}
+    expected = [(number, [0] if alike & recurring else []) for number, alike in similar.items()]
+    assert recurring and rows_of(drop_template_lines(docs), "doc_id", "dropped_lines") == ordered(expected)
+
+
 def test_copies_count_once_and_the_first_text_may_keep_its_lines(spark):
     rows = [(None, "menu\nx"), (5, "menu\nfirst"), (9, "menu\nfirst"), (6, "menu"), (7, "again\n" * 9 + "menu")]
     rows += [(number, "copied") for number in range(10, 20)]
