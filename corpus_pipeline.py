@@ -15,10 +15,10 @@ from offermill.llm.decontamination import drop_contaminated
 from offermill.llm.jaccard import drop_near_duplicates
 from offermill.llm.language import keep_identified
 from offermill.llm.language_model import fit_text_model
-from offermill.llm.line_templates import drop_template_lines
+from offermill.llm.line_templates import TemplateRules, drop_template_lines
 from offermill.llm.packing import pack_documents
 from offermill.llm.tokens import load_vocabulary
-from offermill.session import build_session, fresh_folder
+from offermill.session import build_session, fresh_folder, materialize
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,15 +35,25 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     A template stays in its first document. Otherwise a group of near copies would erase itself here, before the
     next stage can keep one of them. Null and blank texts lose no line and stay.
+
+    Long passages that only a few texts share wait for the next stage. Without them, the second of two near copies
+    would be a stub that no longer resembles the first.
     """
-    cleaned = drop_template_lines(docs.select(*DOCUMENT_COLUMNS), keep_first=True)
+    rules = TemplateRules(min_passage_documents=None)
+    cleaned = drop_template_lines(docs.select(*DOCUMENT_COLUMNS), rules, keep_first=True)
     kept = cleaned.where((F.size("dropped_lines") == 0) | F.col("text").rlike(r"\S"))
     return kept.withColumn("n_chars", F.length("text").cast("bigint")).select(*DOCUMENT_COLUMNS)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact or near copies, keep the document with the smallest id. Texts without words stay."""
-    return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
+    """Of each group of exact or near copies, keep the document with the smallest id. Texts without words stay.
+
+    A line of over 50 words that two of the kept texts still share is then left only in the first, and ``n_chars``
+    is counted anew. That removes no further document; one that it leaves empty has no tokens to pack.
+    """
+    kept = materialize(drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS)))
+    cleaned = drop_template_lines(kept, keep_first=True)
+    return cleaned.withColumn("n_chars", F.length("text").cast("bigint")).select(*DOCUMENT_COLUMNS)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -66,13 +66,13 @@ def sequence_packing(spark: SparkSession, folder: str, *, vocabulary: str | None
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Return every document without the lines whose template recurs in five or more texts."""
+    """Return every document without the lines whose template is in five texts, or in two if over 50 words long."""
     cleaned = drop_template_lines(read_documents(spark, folder).select("doc_id", "text"))
     return cleaned.withColumn("n_dropped", F.size("dropped_lines").cast("bigint"))
 
 
 def line_templates(spark: SparkSession, folder: str) -> DataFrame:
-    """List the line templates that recur in five or more texts."""
+    """List the line templates that recur in five or more texts, or in two or more if over 50 words long."""
     return recurring_templates(read_documents(spark, folder))
 
 

@@ -41,11 +41,20 @@ class TemplateRules:
     min_documents: the number of different texts that must have it. Exact copies of a text count once.
     leading_tokens: the tokens at a line's start that must be equal.
     similarity: the share of positions at which two lines must agree.
+    passage_tokens: a line of more tokens is a passage, which hardly repeats by chance.
+    min_passage_documents: the number of different texts that suffices for a passage; None for no such exception.
     """
 
     min_documents: int = 5
     leading_tokens: int = 2
     similarity: float = 0.75
+    passage_tokens: int = 50
+    min_passage_documents: int | None = 2
+
+    def needed_texts(self, token_count: Column) -> Column:
+        """From how many different texts on a line of so many tokens recurs."""
+        for_passage = F.when(token_count > self.passage_tokens, F.lit(self.min_passage_documents).cast("int"))
+        return F.least(for_passage, F.lit(self.min_documents))
 
     def allowed_differences(self, tokens: Column) -> Column:
         """At how many positions a line of these tokens may differ from another."""
@@ -66,7 +75,7 @@ def drop_template_lines(
     ``dropped_lines`` is replaced and all others are kept.
     """
     lines, _, _ = _assign_templates(docs, rules)
-    doomed = lookup(lines, _recurring(lines, rules), ["template_id"])
+    doomed = lookup(lines, _recurring(lines), ["template_id"])
     if keep_first:
         doomed = doomed.where(F.col("text_hash") != F.col("first_text"))
     dropped = doomed.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set("line_no")).alias("numbers"))
@@ -89,7 +98,7 @@ def recurring_templates(docs: DataFrame, rules: TemplateRules = TemplateRules())
     variables = varying.groupBy("template_id").agg(F.collect_set("place").alias("places"))
     shown = F.transform("tokens", lambda token, at: F.when(F.array_contains("places", at), WILDCARD).otherwise(token))
     return (
-        _recurring(lines, rules)
+        _recurring(lines)
         .join(forms.select(F.col("form").alias("template_id"), "tokens"), "template_id")
         .join(variables, "template_id", "left")
         .select("template_id", F.array_join(shown, " ").alias("template"), "n_texts", "n_lines")
@@ -100,7 +109,7 @@ def _assign_templates(docs: DataFrame, rules: TemplateRules) -> tuple[DataFrame,
     """The lines that may recur, each with its ``template_id``; their distinct forms; and which form joins which."""
     parsed = _parse(docs, rules)
     # A leaf with too few lines holds no recurring template. That rules out most prose before any text moves.
-    busy = materialize(parsed.groupBy("leaf").count().where(F.col("count") >= rules.min_documents).select("leaf"))
+    busy = materialize(parsed.groupBy("leaf", "needed").count().where(F.col("count") >= F.col("needed")).select("leaf"))
     lines = materialize(prune(parsed, busy, measure_keys(busy, ["leaf"])).withColumn("form", F.xxhash64("masked")))
     forms = materialize(lines.select("leaf", "form", "masked").distinct()).withColumn("tokens", F.split("masked", " "))
     load = measure_keys(lines, ["form"])
@@ -113,13 +122,13 @@ def _assign_templates(docs: DataFrame, rules: TemplateRules) -> tuple[DataFrame,
     sharing = materialize(runs.select("form").distinct())
     wordings = materialize(prune(forms.select("form", "masked"), sharing, measure_keys(sharing, ["form"])))
     joins = _join_similar(runs, wordings, rules)
-    recurring = materialize(_recurring(assigned(joins), rules).select("template_id"))
+    recurring = materialize(_recurring(assigned(joins)).select("template_id"))
     joins = _adopt_strays(joins, recurring, runs, wordings, rules)
     return materialize(assigned(joins)), forms, joins
 
 
 def _parse(docs: DataFrame, rules: TemplateRules) -> DataFrame:
-    """Every line that is not blank, with its ``masked`` text and its ``leaf`` of the tree."""
+    """Every line that is not blank, with its ``masked`` text, its ``leaf`` and the texts ``needed`` to recur."""
 
     def mask(spaced: Column) -> Column:
         # A row of figures has no wording that would make it a template, so it must recur exactly.
@@ -133,8 +142,9 @@ def _parse(docs: DataFrame, rules: TemplateRules) -> DataFrame:
     texts = docs.select("doc_id", *row_key(), "text")
     each_line = F.posexplode(F.transform(F.split("text", "\n"), masked)).alias("line_no", "masked")
     lines = texts.select("doc_id", *ROW_KEY, each_line).where(F.col("masked") != "")
-    leaf = F.xxhash64(_token_count(F.col("masked")), F.substring_index("masked", " ", rules.leading_tokens))
-    return lines.withColumn("leaf", leaf)
+    token_count = _token_count(F.col("masked"))
+    leaf = F.xxhash64(token_count, F.substring_index("masked", " ", rules.leading_tokens))
+    return lines.withColumns({"leaf": leaf, "needed": rules.needed_texts(token_count)})
 
 
 def _token_count(spaced: Column) -> Column:
@@ -226,10 +236,10 @@ def _first_join(joins: DataFrame) -> DataFrame:
     return joins.groupBy("form").agg(F.min("template_id").alias("template_id"), differences.alias("differences"))
 
 
-def _recurring(lines: DataFrame, rules: TemplateRules) -> DataFrame:
+def _recurring(lines: DataFrame) -> DataFrame:
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash"))
-    per_text = lines.groupBy("template_id", "text_hash").agg(F.count("*").alias("n"), first.alias("first"))
-    counted = per_text.groupBy("template_id").agg(
+    per_text = lines.groupBy("template_id", "needed", "text_hash").agg(F.count("*").alias("n"), first.alias("first"))
+    counted = per_text.groupBy("template_id", "needed").agg(
         F.count("*").alias("n_texts"), F.sum("n").alias("n_lines"), F.min("first")["text_hash"].alias("first_text")
     )
-    return counted.where(F.col("n_texts") >= rules.min_documents)
+    return counted.where(F.col("n_texts") >= F.col("needed")).drop("needed")

@@ -33,10 +33,11 @@ def test_job_lies_between_exact_repeats_and_all_similar_lines(spark, sample, sam
         lines = originals[row.doc_id].split("\n")
         assert row.text == "\n".join(line for number, line in enumerate(lines) if number not in row.dropped_lines)
         for number, form in enumerate(map(masked, lines)):
+            needed = 2 if len(form) > 50 else 5
             if number in row.dropped_lines:
-                assert texts_within(form, 2 * (len(form) // 4)) >= 5
+                assert texts_within(form, 2 * (len(form) // 4)) >= needed
             else:
-                assert texts_within(form, 0) < 5
+                assert texts_within(form, 0) < needed
 
 
 def test_variable_fields_are_generalised(spark, any_size):
@@ -89,6 +90,12 @@ def test_crowded_runs_give_what_comparing_all_pairs_gives(spark, any_size):
     assert recurring and rows_of(drop_template_lines(docs), "doc_id", "dropped_lines") == ordered(expected)
 
 
+def test_a_line_of_over_fifty_words_recurs_from_two_texts_on(spark):
+    long, short, copied = prose(0, 51), prose(1, 50), prose(2, 80)
+    docs = table(spark, [f"one\n{long}\n{short}", f"{long}\n{short}\ntwo", copied, copied])
+    assert rows_of(drop_template_lines(docs), "doc_id", "dropped_lines") == [(0, [1]), (1, [0]), (2, []), (3, [])]
+
+
 def test_copies_count_once_and_the_first_text_may_keep_its_lines(spark):
     rows = [(None, "menu\nx"), (5, "menu\nfirst"), (9, "menu\nfirst"), (6, "menu"), (7, "again\n" * 9 + "menu")]
     rows += [(number, "copied") for number in range(10, 20)]

@@ -3,8 +3,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from offermill.llm import __main__ as command_line
-from offermill.llm.corpus import DOCUMENT_COLUMNS
-from tests.llm.support import ODD_ROWS, mutated, ordered, prose, table, with_clashing_columns
+from offermill.llm.corpus import DOCUMENT_COLUMNS, read_documents
+from tests.llm.support import ODD_ROWS, mutated, ordered, prose, rows_of, table, with_clashing_columns
 
 
 def write_corpus(spark, folder, rows):
@@ -38,6 +38,15 @@ def test_each_stage_removes_what_it_should(spark, tmp_path, out):
     assert ordered(piece.doc_id for piece in pieces if piece.start == 0) == ordered(expected)
 
 
+def test_shared_passages_go_without_leaving_stubs_of_near_copies(spark, tmp_path):
+    passage, other, folder = prose(0, 120), prose(1, 200), str(tmp_path)
+    first = f"{passage}\n{prose(2, 5)}"
+    write_corpus(spark, folder, [(1, first), (2, f"{passage}\n{prose(3, 5)}"), (4, f"{other}\n{passage}")])
+    cleaned = corpus_pipeline.remove_boilerplate(spark, read_documents(spark, folder), folder)
+    kept = corpus_pipeline.remove_near_duplicates(spark, cleaned, folder)
+    assert rows_of(kept, "doc_id", "text", "n_chars") == [(1, first, len(first)), (4, other, len(other))]
+
+
 def test_no_documents(spark, tmp_path):
     write_corpus(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
