@@ -74,6 +74,7 @@ class LicenseModel:
 
     classes: ``NONE``, ``UNKNOWN`` and the families, as in the columns of ``weights``.
     templates: per family, the features of each of its names and notices.
+    names: per family, the words of each of its names, which come first among its templates.
     min_probability: a family that is less probable than this is reported as unknown.
     """
 
@@ -82,6 +83,7 @@ class LicenseModel:
     weights: np.ndarray
     intercepts: np.ndarray
     templates: Mapping[str, list[frozenset[int]]]
+    names: Mapping[str, list[list[str]]]
     temperature: float = 1.0
     min_probability: float = 0.5
 
@@ -99,6 +101,18 @@ class LicenseModel:
         present = set(features.tolist())
         return max((len(each & present) / len(each) for each in self.templates.get(family, ())), default=0.0)
 
+    def cited(self, text: str) -> list[tuple[str, list[str]]]:
+        """The family and the words of each name in a text. Of names that overlap, the longest counts."""
+        words, found, reach = _words([text])[0].as_py(), [], 0
+        present = set(words)
+        names = [(family, name) for family, own in self.names.items() for name in own if present.issuperset(name)]
+        for place in range(len(words) if names else 0):
+            here = [(family, name) for family, name in names if words[place : place + len(name)] == name]
+            if here and place >= reach:
+                found.append(max(here, key=lambda each: len(each[1])))
+                reach = place + len(found[-1][1])
+        return found
+
 
 def fit_license_model(
     docs: DataFrame,
@@ -126,7 +140,8 @@ def fit_license_model(
     examples = _in_context(training, background[::2], rng)
     weights, intercepts = _regress(docs.sparkSession, ngrams, classes, examples, max_iterations)
     templates = {name: [frozenset(ngrams.find([each])[1].tolist()) for each in wording[name]] for name in families}
-    model = LicenseModel(ngrams, classes, weights, intercepts, templates)
+    names = {name: _words(family.names).to_pylist() for name, family in families.items()}
+    model = LicenseModel(ngrams, classes, weights, intercepts, templates, names)
     return _calibrated(model, _in_context(held_out, background[1::2], rng), false_family_rate)
 
 
