@@ -2,13 +2,19 @@
 
 A BPE vocabulary spends about four characters per token on words and names, and fewer than two on random
 strings. Digests and generated identifiers are random too, but no secret, so they are set aside first.
+Every other run is compared with random strings of its alphabet and length.
 """
 
+import random
 import re
+import string
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, combinations, product
+from math import log
+from statistics import NormalDist, fmean
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -41,8 +47,12 @@ _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
 # The words of an identifier or a path have at least this many characters on average. In a random string,
 # the stretches between changes of case or to digits have about two.
 _NAME_PART_CHARS = 3.5
+# Fewer different characters make a pattern, such as a ruler or a placeholder, however it tokenizes.
 _LEAST_DISTINCT_CHARS = 8
 
+_CHARACTER_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-")
+_CALIBRATION_STRINGS, _CALIBRATION_CHARS = 1000, 32
+
 _FINDINGS = pa.list_(
     pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("chars_per_token", pa.float64())])
 )
@@ -53,13 +63,16 @@ class RandomnessRules:
     """Which runs of letters, digits and ``+/_-`` are random.
 
     min_chars: shorter runs are not tested.
-    max_chars_per_token: a run that tokenizes this badly, or worse, is random.
+    max_chars_per_token: a run that changes case or to digits too often for a name is random up to this in any case.
     max_chars_per_word_token: the same for letters of one case, which may well be a rare or foreign word.
+    recall: any run is random if it takes as many tokens as this share of random strings like it do at least.
+        Letters of one case are a word instead if their trigrams are more common than those of this share.
     """
 
     min_chars: int = 16
     max_chars_per_token: float = 2.0
     max_chars_per_word_token: float = 1.5
+    recall: float = 0.99
 
 
 def scan_secrets(docs: DataFrame, vocabulary: Encoding, rules: RandomnessRules = RandomnessRules()) -> DataFrame:
@@ -74,6 +87,7 @@ def scan_secrets(docs: DataFrame, vocabulary: Encoding, rules: RandomnessRules =
     """
     forms = [(kind, re.compile(pattern), least) for kind, (pattern, least) in KNOWN_FORMS.items()]
     runs = re.compile(rf"[A-Za-z0-9+/_-]{{{rules.min_chars},}}={{0,2}}")
+    token_rates, is_word = _random_token_rates(vocabulary), _word_test(vocabulary, rules)
 
     def efficiency(value: str) -> float:
         return len(value) / len(encode(vocabulary, value))
@@ -86,7 +100,7 @@ def scan_secrets(docs: DataFrame, vocabulary: Encoding, rules: RandomnessRules =
             if len(match["value"]) >= least
         ]
         for run in _clear_of(runs.finditer(text), sorted(finding[1:3] for finding in found)):
-            limit = _efficiency_limit(run, rules)
+            limit = _efficiency_limit(run, rules, token_rates, is_word)
             if limit and (measured := efficiency(run[0])) <= limit:
                 found.append((RANDOM, *run.span(), measured))
         return sorted(found, key=lambda finding: finding[1])
@@ -103,16 +117,57 @@ def _clear_of(runs: Iterator[re.Match], spans: list[tuple[int, int]]) -> Iterato
     return (run for run in runs if reach[bisect_left(spans, (run.end(),))] <= run.start())
 
 
-def _efficiency_limit(run: re.Match, rules: RandomnessRules) -> float | None:
+def _random_token_rates(vocabulary: Encoding) -> dict[str, NormalDist]:
+    """For each alphabet, the tokens that one character of a random string adds."""
+    sizes = range(1, len(_CHARACTER_KINDS) + 1)
+    alphabets = ["".join(kinds) for size in sizes for kinds in combinations(_CHARACTER_KINDS, size)]
+    return {each: _random_rate(each, lambda text: len(encode(vocabulary, text))) for each in alphabets}
+
+
+def _word_test(vocabulary: Encoding, rules: RandomnessRules) -> Callable[[str], bool]:
+    """Tells whether the trigrams of some letters are more common in the vocabulary than those of random ones."""
+    letters, rng = string.ascii_lowercase, random.Random(0)
+    counts = Counter(_trigrams(b" ".join(vocabulary.token_byte_values()).lower().decode("latin-1")))
+    logs = {each: log(counts[each] + 1) for each in map("".join, product(letters, repeat=3))}
+    mean = fmean(logs.values())
+
+    def commonness(text: str) -> float:
+        return sum(logs.get(each, 0) - mean for each in _trigrams(text.lower())) / max(len(text) - 2, 1) ** 0.5
+
+    # The scores are skewed, most of all in the shortest runs, so their quantile is read from a sample of those.
+    scores = sorted(commonness("".join(rng.choices(letters, k=rules.min_chars))) for _ in range(_CALIBRATION_STRINGS))
+    limit = scores[int(rules.recall * len(scores))]
+    return lambda text: commonness(text) > limit
+
+
+def _random_rate(alphabet: str, measure: Callable[[str], float]) -> NormalDist:
+    """What one character of a random string adds to a measure."""
+    rng = random.Random(0)
+    drawn = ("".join(rng.choices(alphabet, k=_CALIBRATION_CHARS)) for _ in range(_CALIBRATION_STRINGS))
+    whole = NormalDist.from_samples([measure(each) for each in drawn])
+    return NormalDist(whole.mean / _CALIBRATION_CHARS, whole.stdev / _CALIBRATION_CHARS**0.5)
+
+
+def _trigrams(text: str) -> list[str]:
+    return [text[start : start + 3] for start in range(len(text) - 2)]
+
+
+def _efficiency_limit(
+    run: re.Match, rules: RandomnessRules, token_rates: Mapping[str, NormalDist], is_word: Callable[[str], bool]
+) -> float | None:
     """The characters per token up to which a run is random; None if its form shows it to be something else."""
     value = run[0]
     is_embedded_file = run.string.endswith(";base64,", 0, run.start())
     if is_embedded_file or len(set(value)) < _LEAST_DISTINCT_CHARS or _HARMLESS.fullmatch(value):
         return None
+    rate = token_rates["".join(kind for kind in _CHARACTER_KINDS if not set(value).isdisjoint(kind))]
+    tokens = NormalDist(rate.mean * len(value), rate.stdev * len(value) ** 0.5)
+    calibrated = len(value) / max(tokens.inv_cdf(1 - rules.recall), 1)
     parts = len(_PARTS.findall(value))
     if parts == 1:
-        return rules.max_chars_per_word_token
-    return rules.max_chars_per_token if len(value) < _NAME_PART_CHARS * parts else None
+        # A foreign compound may tokenize as badly as a key, but it is spelled with common sequences of letters.
+        return rules.max_chars_per_word_token if is_word(value) else max(calibrated, rules.max_chars_per_word_token)
+    return max(calibrated, rules.max_chars_per_token) if len(value) < _NAME_PART_CHARS * parts else calibrated
 
 
 ship_with_tasks(__name__)
