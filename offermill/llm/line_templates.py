@@ -13,6 +13,7 @@ similar lines share a run. A line searches its runs from their first lines on, i
 no earlier similar line can be left. So the lines of a large template need not be compared pair by pair.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from offermill.functions.columns import evaluated_once, let
 from offermill.llm.corpus import ROW_KEY, keyed_rows, row_key
-from offermill.operators.skew import join_many, lookup, measure_keys, prune
+from offermill.operators.skew import KeyLoad, lookup, measure_keys, prune
 from offermill.session import materialize
 
 WILDCARD = "<*>"
@@ -32,6 +33,10 @@ _NEEDS_REWRITING = r"[\t-\r/-9@]"
 
 # About how many lines of a run the first wave tries, and how many times further each next wave reaches.
 _FIRST_WAVE, _WAVE_GROWTH = 4, 16
+_LINES_PER_TASK = 20_000
+
+_Store = Callable[[DataFrame], DataFrame]
+_Match = Callable[..., DataFrame]
 
 
 @dataclass(frozen=True)
@@ -111,20 +116,31 @@ def _assign_templates(docs: DataFrame, rules: TemplateRules) -> tuple[DataFrame,
     # A leaf with too few lines holds no recurring template. That rules out most prose before any text moves.
     busy = materialize(parsed.groupBy("leaf", "needed").count().where(F.col("count") >= F.col("needed")).select("leaf"))
     lines = materialize(prune(parsed, busy, measure_keys(busy, ["leaf"])).withColumn("form", F.xxhash64("masked")))
-    forms = materialize(lines.select("leaf", "form", "masked").distinct()).withColumn("tokens", F.split("masked", " "))
     load = measure_keys(lines, ["form"])
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, load.rows // _LINES_PER_TASK)
+
+    def store(df: DataFrame) -> DataFrame:
+        # The search has many small steps, and a file per shuffle partition would cost more than their work.
+        return materialize(df.coalesce(tasks))
 
     def assigned(joins: DataFrame) -> DataFrame:
         joined = lookup(lines.drop("leaf", "masked"), joins.select("form", "template_id"), ["form"], "left", load)
         return joined.withColumn("template_id", F.coalesce("template_id", "form"))
 
-    runs = _shared_runs(forms, rules)
-    sharing = materialize(runs.select("form").distinct())
-    wordings = materialize(prune(forms.select("form", "masked"), sharing, measure_keys(sharing, ["form"])))
-    joins = _join_similar(runs, wordings, rules)
-    recurring = materialize(_recurring(assigned(joins)).select("template_id"))
-    joins = _adopt_strays(joins, recurring, runs, wordings, rules)
-    return materialize(assigned(joins)), forms, joins
+    forms = store(lines.select("leaf", "form", "masked").distinct()).withColumn("tokens", F.split("masked", " "))
+    runs = _shared_runs(forms, rules, store)
+    run_load = measure_keys(runs, ["run"])
+    sharing = store(runs.select("form").distinct())
+    wordings = store(prune(forms.select("form", "masked"), sharing, measure_keys(sharing, ["form"])))
+
+    def match(seekers: DataFrame, models: DataFrame, wanted: Column = F.lit(True)) -> DataFrame:
+        pairs = _candidates(seekers, models, run_load).where(wanted).select("form", "template_id")
+        return _compare(store(pairs.distinct()), wordings, rules)
+
+    joins = _join_similar(runs, match, store)
+    recurring = store(_recurring(assigned(joins)).select("template_id"))
+    joins = _adopt_strays(joins, recurring, runs, match, store)
+    return store(assigned(joins)), forms, joins
 
 
 def _parse(docs: DataFrame, rules: TemplateRules) -> DataFrame:
@@ -151,7 +167,7 @@ def _token_count(spaced: Column) -> Column:
     return F.octet_length(spaced) - F.octet_length(F.replace(spaced, F.lit(" "))) + 1
 
 
-def _shared_runs(forms: DataFrame, rules: TemplateRules) -> DataFrame:
+def _shared_runs(forms: DataFrame, rules: TemplateRules, store: _Store) -> DataFrame:
     """Each ``run`` that a ``form`` shares with another, with the run's ``size`` and its ``first`` form.
 
     ``allowed`` is the form's number of differences, and ``sketch`` has four bits of each of 16 of its tokens.
@@ -168,14 +184,14 @@ def _shared_runs(forms: DataFrame, rules: TemplateRules) -> DataFrame:
     sketch = reduce(lambda bits, digit: F.shiftleft(bits, 4).bitwiseOR(digit), digits)
     sketched = forms.withColumns({"allowed": rules.allowed_differences(F.col("tokens")), "sketch": sketch})
     all_runs = F.transform(F.sequence(F.lit(0), count - 1), interleaved)
-    dealt = materialize(sketched.select("form", "allowed", "sketch", all_runs.alias("run")))
+    dealt = store(sketched.select("form", "allowed", "sketch", all_runs.alias("run")))
     runs = dealt.withColumn("run", F.explode("run"))
     shared = runs.groupBy("run").agg(F.count("*").alias("size"), F.min("form").alias("first"))
-    shared = materialize(shared.where(F.col("size") > 1))
-    return materialize(lookup(prune(runs, shared, measure_keys(shared, ["run"])), shared, ["run"]))
+    shared = store(shared.where(F.col("size") > 1))
+    return store(lookup(prune(runs, shared, measure_keys(shared, ["run"])), shared, ["run"]))
 
 
-def _join_similar(runs: DataFrame, wordings: DataFrame, rules: TemplateRules) -> DataFrame:
+def _join_similar(runs: DataFrame, match: _Match, store: _Store) -> DataFrame:
     """For each ``form`` that is similar to earlier ones, the first as ``template_id``, and their ``differences``."""
 
     def rank(form: Column) -> Column:
@@ -186,39 +202,36 @@ def _join_similar(runs: DataFrame, wordings: DataFrame, rules: TemplateRules) ->
     joins, start, end = None, 0, _FIRST_WAVE
     while joins is None or not seekers.isEmpty():
         wave = runs.where((rank(F.col("form")) >= start) & (rank(F.col("form")) < end))
-        found = _compare(_candidates(seekers, wave).where(F.col("template_id") < F.col("best")), wordings, rules)
-        joins = materialize(_first_join(found if joins is None else joins.unionByName(found)))
+        found = match(seekers, wave, F.col("template_id") < F.col("best"))
+        joins = store(_first_join(found if joins is None else joins.unionByName(found)))
         seekers = seekers.where(rank(F.col("best")) >= end).join(joins.drop("differences"), "form", "left")
         seekers = seekers.withColumn("best", F.coalesce("template_id", "form")).drop("template_id")
-        seekers = materialize(seekers.where(rank(F.col("best")) >= end))
+        seekers = store(seekers.where(rank(F.col("best")) >= end))
         start, end = end, end * _WAVE_GROWTH
     return joins
 
 
-def _adopt_strays(
-    joins: DataFrame, recurring: DataFrame, runs: DataFrame, wordings: DataFrame, rules: TemplateRules
-) -> DataFrame:
+def _adopt_strays(joins: DataFrame, recurring: DataFrame, runs: DataFrame, match: _Match, store: _Store) -> DataFrame:
     """Move each form whose group does not recur to the first ``recurring`` template that it is similar to."""
     grouped = runs.join(joins.drop("differences"), "form", "left")
-    grouped = materialize(grouped.withColumn("template_id", F.coalesce("template_id", "form")))
-    strays = materialize(lookup(grouped, recurring, ["template_id"], "left_anti").drop("template_id"))
-    models = materialize(runs.join(recurring.toDF("form"), "form", "left_semi"))
-    adopted = materialize(_first_join(_compare(_candidates(strays, models), wordings, rules)))
-    return materialize(joins.join(adopted, "form", "left_anti").unionByName(adopted))
+    grouped = store(grouped.withColumn("template_id", F.coalesce("template_id", "form")))
+    strays = store(lookup(grouped, recurring, ["template_id"], "left_anti").drop("template_id"))
+    models = store(runs.join(recurring.toDF("form"), "form", "left_semi"))
+    adopted = store(_first_join(match(strays, models)))
+    return store(joins.join(adopted, "form", "left_anti").unionByName(adopted))
 
 
-def _candidates(seekers: DataFrame, models: DataFrame) -> DataFrame:
+def _candidates(seekers: DataFrame, models: DataFrame, load: KeyLoad) -> DataFrame:
     """Pair the seekers with each model in their runs, as ``template_id``, unless the sketches prove them unlike."""
     models = models.select("run", F.col("form").alias("template_id"), F.col("sketch").alias("model_sketch"))
     flipped = F.col("sketch").bitwiseXOR(F.col("model_sketch"))
     folded = reduce(lambda bits, shift: bits.bitwiseOR(F.shiftrightunsigned(flipped, shift)), (1, 2, 3), flipped)
     unequal_digits = F.bit_count(folded.bitwiseAND(0x1111_1111_1111_1111))
-    return join_many(seekers, models, ["run"]).where(unequal_digits <= F.col("allowed"))
+    return lookup(seekers, models, ["run"], load=load).where(unequal_digits <= F.col("allowed"))
 
 
-def _compare(candidates: DataFrame, wordings: DataFrame, rules: TemplateRules) -> DataFrame:
+def _compare(pairs: DataFrame, wordings: DataFrame, rules: TemplateRules) -> DataFrame:
     """The pairs of ``form`` and ``template_id`` that are similar, with the places of their ``differences``."""
-    pairs = materialize(candidates.select("form", "template_id").distinct())
     models = wordings.select(F.col("form").alias("template_id"), F.col("masked").alias("model"))
     compared = lookup(pairs, models, ["template_id"]).join(wordings, "form")
     unequal = F.zip_with(F.split("masked", " "), F.split("model", " "), lambda own, other: own != other)
