@@ -20,10 +20,10 @@ def readable(text: Column) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive ranges of rows with a few megabytes of whole texts each."""
+def slices(texts: pa.Array, slice_bytes: int = _SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive ranges of rows with about so many bytes of whole texts each."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
-    cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // _SLICE_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // slice_bytes)) + 1
     return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)]))
 
 

@@ -27,6 +27,11 @@ def read_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/benchmark.parquet")
 
 
+def read_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled vectors: ``vec_id``, ``embedding`` and ``label``."""
+    return spark.read.parquet(f"{folder}/embeddings.parquet")
+
+
 def row_key() -> list[Column]:
     """The columns of ``ROW_KEY``, computed from ``doc_id`` and ``text``."""
     return [F.xxhash64("doc_id").alias("id_hash"), F.xxhash64("text").alias("text_hash")]

@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offermill.llm.corpus import read_benchmark, read_documents, read_pages
+from offermill.llm.collocations import mine_collocations
+from offermill.llm.corpus import read_benchmark, read_documents, read_embeddings, read_pages
 from offermill.llm.decontamination import find_contamination
 from offermill.llm.fingerprints import fingerprint_documents
+from offermill.llm.hard_negatives import mine_hard_negatives
 from offermill.llm.jaccard import jaccard_join
 from offermill.llm.language import declared_language, identify_languages, page_text
 from offermill.llm.language_model import fit_text_model
@@ -14,9 +16,22 @@ from offermill.llm.licenses import scan_licenses
 from offermill.llm.line_templates import drop_template_lines, recurring_templates
 from offermill.llm.packing import pack_documents
 from offermill.llm.secret_scan import KNOWN_FORMS, RANDOM, scan_secrets
+from offermill.llm.segmentation import fit_lexicon
 from offermill.llm.sharding import shard_documents
 from offermill.llm.token_trees import index_tokens
 from offermill.llm.tokens import load_vocabulary
+from offermill.llm.url_examples import KNOWN_WORDS, labelled_urls
+from offermill.llm.url_filter import ALLOW, BLOCK, RULES, fit_url_model, judge_urls
+from offermill.session import small_table
+
+# The verdict, host and path of the rules that apply unless a table of others is given.
+URL_RULES = (
+    (ALLOW, "org", "/"),
+    (BLOCK, "example.org", "/es/"),
+    (BLOCK, "example.org", "/en/1"),
+    (ALLOW, "com", "/fr/"),
+    (BLOCK, "com", "/de/"),
+)
 
 
 def language_id(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,3 +135,26 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         "contaminated",
         F.size("near_item_ids").cast("bigint").alias("n_near_items"),
     )
+
+
+def hard_negatives(spark: SparkSession, folder: str, *, anchor_step: int = 50) -> DataFrame:
+    """Mine training triples among all embeddings, for the anchors whose id is a multiple of ``anchor_step``."""
+    return mine_hard_negatives(read_embeddings(spark, folder), F.col("vec_id") % anchor_step == 0)
+
+
+def url_verdicts(spark: SparkSession, folder: str, *, rules: str | None = None, labels: str | None = None) -> DataFrame:
+    """Allow or block every page by its address: by the longest rule that fits, or else by the words in it.
+
+    Names are split into the words of the pages' own texts. ``rules`` (verdict, host, path) and ``labels`` (url,
+    blocked) name Parquet tables that replace the built-in rules and the built-in examples to learn from.
+    """
+    pages = read_pages(spark, folder)
+    listed = spark.read.parquet(rules) if rules else small_table(spark, URL_RULES, RULES)
+    examples = spark.read.parquet(labels) if labels else labelled_urls(spark)
+    model = fit_url_model(examples, fit_lexicon(pages, page_text(F.col("html")), KNOWN_WORDS))
+    return judge_urls(pages, listed, model)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Report each language's 2,000 most cohesive phrases of two to four words, from exact counts over all texts."""
+    return mine_collocations(read_documents(spark, folder))

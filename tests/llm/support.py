@@ -2,6 +2,7 @@
 
 import random
 
+import duckdb
 from pyspark.sql import functions as F
 
 from offermill.session import small_table
@@ -52,6 +53,13 @@ def ordered(rows):
     return sorted(rows, key=repr)
 
 
+def sql_rows(folder, name, statement):
+    """What a DuckDB statement over one table of a folder returns, in the order of ``rows_of``."""
+    with duckdb.connect() as database:
+        database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        return ordered(database.execute(statement).fetchall())
+
+
 def runs_python(df):
     plan = df._jdf.queryExecution().executedPlan().toString()
     return any(node in plan for node in ("Python", "Pandas", "InArrow"))
