@@ -6,12 +6,13 @@ the same step then counts phrases of three words, and so on. A phrase is never m
 each step drops the places of rare ones and the blocks shrink quickly.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,10 +25,11 @@ from offermill.session import materialize
 
 UNDETERMINED = "und"
 
-_BLOCKS = "block long, ids binary, loads array<long>"
+_BLOCKS = "ids binary, loads array<long>"
 
-# The most that an entry of the broadcast dictionary takes, and the part of that which is left for its key.
-_ENTRY_BYTES, _KEY_BYTES = 64, 32
+# The most that an entry of a broadcast dictionary takes, by the type of its key, and the longest key in one.
+_ENTRY_BYTES = {"bigint": 16, "string": 48}
+_KEY_BYTES = 32
 
 
 @dataclass(frozen=True)
@@ -67,77 +69,80 @@ def mine_collocations(docs: DataFrame, rules: PhraseRules = PhraseRules()) -> Da
     lang = F.make_valid_utf8(F.coalesce(F.col("lang").cast("string"), F.lit(UNDETERMINED))).alias("lang")
     split = partial(pair_tiles.split_words, block_bytes=rules.block_bytes)
     texts = docs.select(lang, readable(F.col("text")).alias("text"))
-    texts = texts.mapInArrow(split, "lang string, words array<string>, counts array<int>, slots binary")
-    texts = materialize(texts.withColumn("block", F.monotonically_increasing_id()))
+    texts = materialize(texts.mapInArrow(split, "lang string, n_words long, vocabulary binary, slots binary"))
 
     scored = materialize(_weakest_cuts(_unabsorbed(list(_frequent_phrases(texts, rules)), rules.absorbed_percent)))
     best_first = scored.withColumn("order", F.struct(-F.col("score"), -F.col("a"), "phrase"))
     ranked = over_groups(best_first, ["lang"], ["order"], {"rank": position()})
     reported = ranked if rules.top is None else ranked.where(F.col("rank") <= rules.top)
-    totals = texts.select("lang", F.explode("counts").alias("count")).groupBy("lang").agg(F.sum("count").alias("n"))
+    totals = texts.groupBy("lang").agg(F.sum("n_words").alias("n"))
     return lookup_small(reported, totals, ["lang"]).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
 def _frequent_phrases(texts: DataFrame, rules: PhraseRules) -> Iterator[DataFrame]:
     """A table of the frequent phrases of two words, then one of three words, and so on, as ``_spell`` returns them."""
-    entries = texts.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts")))
-    entries = entries.withColumns({"key": F.col("pos") + 1, "word": F.col("col.words")})
-    counted = entries.groupBy("lang", "word").agg(F.sum("col.counts").alias("count"))
-    words, n_words = _rank(counted.where(F.col("count") >= rules.min_count), ["lang", "word"])
-    radix = n_words + 1
-
-    def number_pairs(row: pa.Table, answers: pa.Table) -> pa.Table:
-        return pair_tiles.number_pairs(row, answers, radix)
-
-    blocks = _renumber(texts.select("block", "slots"), _ids(entries, words, ["lang", "word"]), pair_tiles.number_words)
-    # A word is the pair of the empty phrase, whose id is 0, and itself.
-    alone = {"words": F.array("word"), "starts": F.array("count"), "ends": F.array("count")}
-    phrases = words.withColumns({"code": F.col("id"), "suffix": F.lit(0).cast("long"), **alone})
+    entries = texts.select("vocabulary").mapInArrow(pair_tiles.list_words, "key string, count long")
+    counted = entries.groupBy("key").agg(F.sum("count").alias("count"))
+    words, n_words = _rank(counted.where(F.col("count") >= rules.min_count))
+    blocks, radix = _renumber(texts, words, pair_tiles.WordNumbering()), n_words + 1
+    phrases = _as_phrases(words)
     for length in range(2, rules.max_words + 1):
         pairs = _count_pairs(blocks, radix, rules)
         if length == rules.max_words:
-            pairs = materialize(pairs).withColumn("id", F.col("code"))
+            pairs = materialize(pairs).withColumn("id", F.col("key"))
         else:
-            pairs, _ = _rank(pairs, ["code"])
-            listed = blocks.mapInArrow(partial(pair_tiles.list_pairs, radix=radix), "block long, codes array<long>")
-            asked = listed.select("block", F.explode("codes").alias("code")).withColumn("key", F.col("code"))
-            blocks = _renumber(blocks.select("block", "ids"), _ids(asked, pairs, ["code"]), number_pairs)
+            pairs, _ = _rank(pairs)
+            blocks = _renumber(blocks.select("ids"), pairs, pair_tiles.PairNumbering(radix))
         phrases = materialize(_spell(pairs, phrases, radix))
         yield phrases
 
 
-def _rank(counted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
+def _rank(counted: DataFrame) -> tuple[DataFrame, int]:
     """Give the rows an ``id`` from 1, the most frequent first; also return how many there are."""
     rows = materialize(counted).withColumns({"all": F.lit(0), "rarity": -F.col("count")})
     load = measure_keys(rows, ["all"])
-    numbered = over_groups(rows, ["all"], ["rarity", *keys], {"id": position()}, load)
+    numbered = over_groups(rows, ["all"], ["rarity", "key"], {"id": position()}, load)
     return materialize(numbered.drop("all", "rarity")), load.rows
 
 
-def _ids(asked: DataFrame, ranked: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``block``, ``key`` and ``id`` of the entries that are frequent.
+def _renumber(rows: DataFrame, ranked: DataFrame, numbering: pair_tiles.Numbering) -> DataFrame:
+    """Replace the keys in each row by their ids in ``ranked``. Blocks that have no pair left are dropped.
 
-    The most frequent ones, which every block asks for, are broadcast up to a fixed size. That leaves no hot key
-    for the join that answers the rest.
+    The most frequent keys, which every block holds, are broadcast up to a fixed size. If there are more, each block
+    asks for its other keys by a join, in which none is hot any longer.
     """
-    most = int(asked.sparkSession.conf.get(*BROADCAST_BYTES)) // _ENTRY_BYTES
-    is_common = (F.col("id") <= most) & (F.octet_length(F.concat_ws("", *keys)) <= _KEY_BYTES)
-    common, rest = (ranked.where(side).select(*keys, "id") for side in (is_common, ~is_common))
-    answers = asked.join(F.broadcast(common), list(keys))
-    if (load := measure_keys(rest, keys)).rows:
-        others = prune(asked.join(F.broadcast(common), list(keys), "left_anti"), rest, load)
-        answers = answers.unionByName(others.join(rest, list(keys)))
-    return answers.select(F.col("block").alias("block"), "key", "id")
-
-
-def _renumber(blocks: DataFrame, answers: DataFrame, number: Callable[[pa.Table, pa.Table], pa.Table]) -> DataFrame:
-    """Bring each block together with the ids that it asked for. Blocks that have no pair left are dropped."""
-    numbered = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(number, _BLOCKS)
-    return materialize(numbered.where(F.size("loads") > 0))
+    spark, kind = rows.sparkSession, dict(ranked.dtypes)["key"]
+    most = int(spark.conf.get(*BROADCAST_BYTES)) // _ENTRY_BYTES[kind]
+    is_common = (F.col("id") <= most) & (F.octet_length(F.col("key").cast("string")) <= _KEY_BYTES)
+    common, rest = (ranked.where(side).select("key", "id") for side in (is_common, ~is_common))
+    known, load = spark.sparkContext.broadcast(common.toArrow()), measure_keys(rest, ["key"])
+
+    def in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pair_tiles.renumbered(row, numbering, known.value) for row in pair_tiles.each_row(batches))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in pair_tiles.each_row(batches):
+            keys = pc.unique(numbering.keys(row))
+            keys = keys.filter(pc.invert(pc.is_in(keys, known.value["key"].cast(keys.type))))
+            yield pa.record_batch({"block": pa.repeat(row["block"][0], len(keys)), "key": keys})
+
+    def with_answers(row: pa.Table, answers: pa.Table) -> pa.Table:
+        return pa.table(pair_tiles.renumbered(row.to_batches()[0], numbering, known.value, answers))
+
+    if load.rows:
+        # The rows are materialized, so both sides give them the same numbers.
+        numbered = rows.withColumn("block", F.monotonically_increasing_id())
+        answers = prune(numbered.mapInArrow(ask, f"block long, key {kind}"), rest, load).join(rest, "key")
+        blocks = numbered.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(with_answers, _BLOCKS)
+    else:
+        blocks = rows.mapInArrow(in_place, _BLOCKS)
+    blocks = materialize(blocks.where(F.size("loads") > 0))
+    known.unpersist()
+    return blocks
 
 
 def _count_pairs(blocks: DataFrame, radix: int, rules: PhraseRules) -> DataFrame:
-    """The ``code`` and ``count`` of each frequent pair. A tile is split into stripes in proportion to its load."""
+    """The ``key`` and ``count`` of each frequent pair. A tile is split into stripes in proportion to its load."""
     # Tiles double in size along both axes, so there are a few thousand at most.
     loads = blocks.select(F.posexplode("loads")).where("col > 0").groupBy("pos").sum("col").collect()
     # The width of a tile is a power of two. An odd number of stripes therefore splits every row and every column.
@@ -147,8 +152,21 @@ def _count_pairs(blocks: DataFrame, radix: int, rules: PhraseRules) -> DataFrame
         return pair_tiles.sum_stripe(batches, stripes, radix, min_count)
 
     count = partial(pair_tiles.count_tiles, stripes=stripes)
-    counted = blocks.select("ids").mapInArrow(count, "tile long, stripe long, cells binary, counts binary")
-    return counted.groupBy("tile", "stripe").applyInArrow(sum_stripe, "code long, count long")
+    counted = blocks.select("ids").mapInArrow(count, "tile long, stripe long, cells binary")
+    return counted.groupBy("tile", "stripe").applyInArrow(sum_stripe, "key long, count long")
+
+
+def _as_phrases(words: DataFrame) -> DataFrame:
+    """Ranked words as ``_spell`` needs them. Each is the pair of the empty phrase, whose id is 0, and itself."""
+    return words.select(
+        "id",
+        F.col("id").alias("key"),
+        F.lit(0).cast("long").alias("suffix"),
+        F.regexp_replace("key", r":[^:]*\z", "").alias("lang"),
+        F.array(F.substring_index("key", ":", -1)).alias("words"),
+        F.array("count").alias("starts"),
+        F.array("count").alias("ends"),
+    )
 
 
 def _spell(pairs: DataFrame, shorter: DataFrame, radix: int) -> DataFrame:
@@ -160,10 +178,10 @@ def _spell(pairs: DataFrame, shorter: DataFrame, radix: int) -> DataFrame:
     size = measure_bytes(shorter)
     described = F.struct("id", "suffix", "lang", "words", "starts", "ends")
     prefixes = shorter.select(F.col("id").alias("prefix"), described.alias("first"))
-    suffixes = shorter.select(F.col("code").alias("suffix_code"), described.alias("second"))
-    begun = lookup_small(pairs.withColumn("prefix", F.expr(f"code div {radix:d}")), prefixes, ["prefix"], size=size)
-    suffix_code = F.col("first.suffix") * radix + F.col("code") % radix
-    return lookup_small(begun.withColumn("suffix_code", suffix_code), suffixes, ["suffix_code"], size=size).select(
+    suffixes = shorter.select(F.col("key").alias("suffix_key"), described.alias("second"))
+    begun = lookup_small(pairs.withColumn("prefix", F.expr(f"key div {radix:d}")), prefixes, ["prefix"], size=size)
+    suffix_key = F.col("first.suffix") * radix + F.col("key") % radix
+    return lookup_small(begun.withColumn("suffix_key", suffix_key), suffixes, ["suffix_key"], size=size).select(
         *pairs.columns,
         "prefix",
         F.col("second.id").alias("suffix"),

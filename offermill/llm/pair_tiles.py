@@ -7,7 +7,6 @@ filled, and are counted in an array that each pair addresses directly. The vast
 and are counted as sorted lists of coordinates.
 """
 
-import io
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
@@ -58,28 +57,23 @@ class Block:
 
     @classmethod
     def unpacked(cls, data: pa.Scalar) -> "Block":
-        rows = _unpack(data)
-        return cls(rows[0], rows[-1])
+        columns = _numbers(data)
+        return cls(columns[0], columns[-1])
 
-    def as_row(self, number: pa.Scalar) -> pa.Table:
-        """The block without the places that no longer phrase can cover, and its number of pairs in each tile."""
+    def as_row(self) -> pa.RecordBatch:
+        """The block's ``ids`` without the places that no longer phrase can cover, and the ``loads`` of its tiles."""
         paired = np.append(False, self._continues())
         in_pair = paired | np.roll(paired, -1)
         kept = in_pair | np.roll(in_pair, 1)
-        rows = [self.words] if self.phrases is self.words else [self.words, self.phrases]
+        columns = [self.words] if self.phrases is self.words else [self.words, self.phrases]
         loads = pa.array([np.bincount(Tile.numbers(*self.pairs()))], pa.list_(pa.int64()))
-        return pa.table({"block": [number], "ids": [_pack(np.stack(rows)[:, kept])], "loads": loads})
+        return pa.record_batch({"ids": [_pack(*(each[kept] for each in columns))], "loads": loads})
 
     def pairs(self) -> tuple[np.ndarray, np.ndarray]:
         """Each phrase with its next word, if that word ends a frequent phrase too. No other pair can be frequent."""
         continues = self._continues()
         return self.phrases[:-1][continues], self.words[1:][continues]
 
-    def codes(self, radix: int) -> np.ndarray:
-        """The pairs as one number each. The ``radix`` is above every word's id."""
-        phrases, words = self.pairs()
-        return phrases * radix + words
-
     def lengthened(self, pair_ids: np.ndarray) -> "Block":
         """The block in which the pairs, under these ids, are the phrases."""
         phrases = np.zeros_like(self.phrases)
@@ -90,77 +84,98 @@ class Block:
         return (self.phrases[:-1] > 0) & (self.phrases[1:] > 0)
 
 
+class WordNumbering:
+    """Turns a row of ``split_words`` into a block. A word's key is its language, a colon and its spelling."""
+
+    def keys(self, row: pa.RecordBatch) -> pa.Array:
+        return _unpack(row["vocabulary"][0])[0]
+
+    def block(self, row: pa.RecordBatch, ids: np.ndarray) -> Block:
+        words = np.append(0, ids)[_numbers(row["slots"][0])[0]]
+        return Block(words, words)
+
+
+@dataclass(frozen=True)
+class PairNumbering:
+    """Lengthens the phrases of a block by one word. A pair's key is its phrase times ``radix``, plus its word."""
+
+    radix: int
+
+    def keys(self, row: pa.RecordBatch) -> pa.Array:
+        phrases, words = Block.unpacked(row["ids"][0]).pairs()
+        return pa.array(phrases * self.radix + words)
+
+    def block(self, row: pa.RecordBatch, ids: np.ndarray) -> Block:
+        return Block.unpacked(row["ids"][0]).lengthened(ids)
+
+
+Numbering = WordNumbering | PairNumbering
+
+
 def split_words(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut texts into blocks of one ``lang``: their distinct ``words`` with ``counts``, and the text as ``slots``.
+    """Cut texts into rows of one ``lang``: ``n_words``, the ``vocabulary`` with counts, and the text as its ``slots``.
 
     Slot 0 is the end of a piece, and the words have the slots from 1.
     """
     for batch in batches:
-        for lang in pc.unique(batch["lang"]):
+        for lang in pc.unique(batch["lang"]).cast(pa.string()):
             texts = batch["text"].filter(pc.equal(batch["lang"], lang)).cast(pa.large_binary())
             for rows in slices(texts, block_bytes):
                 folded = b".".join([b"", *texts[rows].to_pylist(), b""]).translate(_FOLDED)
                 text = pa.array([folded.replace(b".", b" . ").strip()], pa.large_binary()).view(pa.large_string())
                 tokens = pc.ascii_split_whitespace(text).flatten().dictionary_encode()
-                slots, words = tokens.indices.to_numpy(), tokens.dictionary[1:].cast(pa.string())
-                lists = {"words": words, "counts": np.bincount(slots)[1:].astype(np.int32)}
-                columns = {name: pa.ListArray.from_arrays([0, len(words)], values) for name, values in lists.items()}
-                yield pa.record_batch({"lang": [lang], **columns, "slots": [_pack(slots)]})
-
+                slots = tokens.indices.to_numpy()
+                keys = pc.binary_join_element_wise(lang, tokens.dictionary[1:].cast(pa.string()), ":")
+                counts = np.bincount(slots)[1:]
+                row = {"lang": lang, "n_words": counts.sum(), "vocabulary": _pack(keys, counts), "slots": _pack(slots)}
+                yield pa.RecordBatch.from_pylist([row])
 
-def number_words(text: pa.Table, answers: pa.Table) -> pa.Table:
-    """Turn a row of ``split_words`` into a ``Block``, given the ``id`` for the slot (``key``) of each frequent word."""
-    words = _translate(_unpack(text["slots"][0]), answers)
-    return Block(words, words).as_row(text["block"][0])
 
+def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``key`` and ``count`` of the words of each row of ``split_words``."""
+    for row in each_row(batches):
+        keys, counts = _unpack(row["vocabulary"][0])
+        yield pa.record_batch({"key": keys, "count": counts.cast(pa.int64())})
 
-def number_pairs(row: pa.Table, answers: pa.Table, radix: int) -> pa.Table:
-    """Lengthen a block's phrases by one word, given the ``id`` for the code (``key``) of each frequent pair."""
-    block = Block.unpacked(row["ids"][0])
-    return block.lengthened(_translate(block.codes(radix), answers)).as_row(row["block"][0])
 
-
-def list_pairs(batches: Iterator[pa.RecordBatch], radix: int) -> Iterator[pa.RecordBatch]:
-    """Each ``block`` with the distinct ``codes`` of its pairs."""
-    for batch in batches:
-        for number, ids in zip(batch["block"], batch["ids"]):
-            codes = np.sort(Block.unpacked(ids).codes(radix))
-            distinct = codes[np.diff(codes, prepend=0) > 0]
-            yield pa.record_batch({"block": [number], "codes": pa.ListArray.from_arrays([0, len(distinct)], distinct)})
+def renumbered(row: pa.RecordBatch, numbering: Numbering, *dictionaries: pa.Table) -> pa.RecordBatch:
+    """The next block of a row, given the ``id`` of each frequent ``key`` in one of the dictionaries."""
+    keys = numbering.keys(row)
+    found = (each["id"].take(pc.index_in(keys, each["key"].cast(keys.type))) for each in dictionaries)
+    return numbering.block(row, sum(ids.fill_null(0).to_numpy() for ids in found)).as_row()
 
 
 def count_tiles(batches: Iterator[pa.RecordBatch], stripes: Mapping[int, int]) -> Iterator[pa.RecordBatch]:
-    """Count the pairs of each block: a row of ``cells`` and ``counts`` per ``tile`` and ``stripe``.
+    """Count the pairs of each block: a row per ``tile`` and ``stripe``, with its filled ``cells`` and their counts.
 
     A tile of n ``stripes`` deals its cells out to them in turn, so each stripe is as well filled as the tile.
     """
-    for ids in (ids for batch in batches for ids in batch["ids"]):
-        phrases, words = Block.unpacked(ids).pairs()
+    for row in each_row(batches):
+        phrases, words = Block.unpacked(row["ids"][0]).pairs()
         rows = []
         for number, inside in _grouped(Tile.numbers(phrases, words)):
             tile = Tile.numbered(number)
             addresses = (phrases[inside] - tile.top) * tile.width + words[inside] - tile.left
             cells, counts = add_up(addresses, None, tile.height * tile.width)
             places, owners = np.divmod(cells, stripes[number])
-            rows += [(number, stripe, _pack(places[own]), _pack(counts[own])) for stripe, own in _grouped(owners)]
+            rows += [(number, stripe, _pack(places[own], counts[own])) for stripe, own in _grouped(owners)]
         if rows:
-            yield pa.record_batch(list(map(pa.array, zip(*rows))), names=["tile", "stripe", "cells", "counts"])
+            yield pa.record_batch(list(map(pa.array, zip(*rows))), names=["tile", "stripe", "cells"])
 
 
 def sum_stripe(
     batches: Iterator[pa.RecordBatch], stripes: Mapping[int, int], radix: int, min_count: int
 ) -> Iterator[pa.RecordBatch]:
-    """Add up a stripe's rows of ``count_tiles`` as they come: the ``code`` and ``count`` of its frequent pairs."""
+    """Add up a stripe's rows of ``count_tiles`` as they come: the ``key`` and ``count`` of its frequent pairs."""
     cells = counts = np.empty(0, np.int64)
     for batch in batches:
         number, stripe = batch["tile"][0].as_py(), batch["stripe"][0].as_py()
         tile = Tile.numbered(number)
-        cells = np.concatenate([cells, *map(_unpack, batch["cells"])])
-        counts = np.concatenate([counts, *map(_unpack, batch["counts"])])
+        cells, counts = map(np.concatenate, zip((cells, counts), *map(_numbers, batch["cells"])))
         cells, counts = add_up(cells, counts, tile.height * tile.width // stripes[number] + 1)
     frequent = counts >= min_count
     rows, columns = np.divmod(cells[frequent] * stripes[number] + stripe, tile.width)
-    yield pa.record_batch({"code": (rows + tile.top) * radix + columns + tile.left, "count": counts[frequent]})
+    yield pa.record_batch({"key": (rows + tile.top) * radix + columns + tile.left, "count": counts[frequent]})
 
 
 def add_up(cells: np.ndarray, counts: np.ndarray | None, area: int) -> tuple[np.ndarray, np.ndarray]:
@@ -176,6 +191,11 @@ def add_up(cells: np.ndarray, counts: np.ndarray | None, area: int) -> tuple[np.
     return cells[order[starts]], np.add.reduceat(counts[order], starts)
 
 
+def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A batch of its own for every row."""
+    return (batch.slice(number, 1) for batch in batches for number in range(len(batch)))
+
+
 def _grouped(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each distinct key with the places that have it."""
     order = np.argsort(_narrowed(keys), kind="stable")
@@ -183,23 +203,27 @@ def _grouped(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     return zip(keys[order[starts]].tolist(), np.split(order, starts[1:]))
 
 
-def _translate(keys: np.ndarray, answers: pa.Table) -> np.ndarray:
-    places = pc.index_in(pa.array(keys), answers["key"].combine_chunks().cast(pa.int64()))
-    return answers["id"].combine_chunks().take(places).fill_null(0).to_numpy()
-
-
 def _narrowed(numbers: np.ndarray) -> np.ndarray:
     return numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    packed = io.BytesIO()
-    np.save(packed, _narrowed(numbers))
-    return packed.getvalue()
+def _pack(*columns: np.ndarray | pa.Array) -> bytes:
+    """Columns of equal length as one compressed value."""
+    arrays = [_narrowed(each) if isinstance(each, np.ndarray) else each for each in columns]
+    batch, sink = pa.record_batch(arrays, names=[""] * len(arrays)), pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpack(data: pa.Scalar) -> list[pa.Array]:
+    reader = pa.ipc.open_stream(data.as_py(), options=pa.ipc.IpcReadOptions(use_threads=False))
+    return reader.read_next_batch().columns
 
 
-def _unpack(data: pa.Scalar) -> np.ndarray:
-    return np.load(io.BytesIO(data.as_buffer())).astype(np.int64)
+def _numbers(data: pa.Scalar) -> list[np.ndarray]:
+    return [column.to_numpy().astype(np.int64) for column in _unpack(data)]
 
 
 ship_with_tasks(__name__)

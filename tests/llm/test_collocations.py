@@ -83,7 +83,7 @@ def test_every_pair_lies_in_its_tile():
 
 
 def test_odd_rows(spark):
-    rows = [(None if number is None else "xx", text) for number, text in ODD_ROWS]
+    rows = [(None if number is None else "x:y", text) for number, text in ODD_ROWS]
     rows += [("", f"{'long' * 30} É\x00 😀\xa0x"), ("mute", "?!"), ("mute", None)] * 3
     rules = PhraseRules(min_count=3)
     assert rows_of(mine_collocations(with_clashing_columns(table(spark, rows)), rules)) == all_phrases(rows, rules)
