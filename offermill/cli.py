@@ -9,6 +9,7 @@ import tomllib
 from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -114,7 +115,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif parameter.annotation == date | None:
         command.add_argument(flag, type=date.fromisoformat, metavar="YYYY-MM-DD")
     else:
-        command.add_argument(flag, type=parameter.annotation, metavar="N", **common)
+        number, *_ = get_args(parameter.annotation) or [parameter.annotation]
+        count = "+" if get_origin(parameter.annotation) is Sequence else None
+        command.add_argument(flag, type=number, nargs=count, metavar="N", **common)
 
 
 def _assignment(text: str) -> tuple[str, str]:

@@ -14,7 +14,6 @@ from offermill.functions.json import (
     merged_objects,
     string_at,
     to_json_object,
-    with_json,
     with_json_object,
     without_names,
 )
@@ -81,7 +80,12 @@ def probe_urls(queries: DataFrame, api: AdApi) -> DataFrame:
 
 def probe_queries(queries: DataFrame, pages: DataFrame, api: AdApi) -> DataFrame:
     """Each distinct query with its ``probe_url`` and either the ``total`` given there or a ``reason``."""
-    probed = attach_responses(probe_urls(queries, api).distinct(), pages.select("url", "total", "reason"))
+    probes = probe_urls(queries, api).distinct()
+    return judge_probes(attach_responses(probes, pages.select("url", "total", "reason")), api)
+
+
+def judge_probes(probed: DataFrame, api: AdApi) -> DataFrame:
+    """Turn the ``url`` and ``reason`` of each query's first page into its ``probe_url`` and its own ``reason``."""
     reason = (
         F.when(F.col("reason") == NO_RESPONSE, NO_RESPONSE)
         .when(F.col("total").isNull(), "bad_json")
@@ -90,9 +94,14 @@ def probe_queries(queries: DataFrame, pages: DataFrame, api: AdApi) -> DataFrame
     return probed.withColumn("reason", reason).withColumnRenamed("url", "probe_url")
 
 
+def has_pages() -> Column:
+    """Whether a probed query can be paged through."""
+    return F.col("reason").isNull() & (F.col("total") >= 0)
+
+
 def query_pages(probed_queries: DataFrame, api: AdApi) -> DataFrame:
     """One row per ``page`` of each query, with its ``url``. A total of whole pages gets one spare page."""
-    usable = probed_queries.where(F.col("reason").isNull() & (F.col("total") >= 0)).select(*QUERY, "total")
+    usable = probed_queries.where(has_pages()).select(*QUERY, "total")
     pages = explode_range(usable, "page", 1, F.expr(f"total div {api.page_size:d} + 1"), "bigint")
     return pages.withColumn("url", list_url(F.col("page"), api))
 
@@ -135,8 +144,8 @@ def stamp_documents(answered_tasks: DataFrame) -> DataFrame:
 
 
 def describe_documents(ads: DataFrame) -> DataFrame:
-    """Stored ads with the key, top-level names and subject that their documents really hold."""
-    return with_json(ads, "document", "doc").select(
+    """Appended ads with the key, top-level names and subject that their documents really hold."""
+    return ads.select(
         *AD_VERSION,
         "doc",
         *(value.alias(f"doc_{name}") for name, value in ad_key(F.col("document")).items()),

@@ -1,17 +1,21 @@
 """How a crawl reports what it did: a log line for each outcome, in the format that the reports read."""
 
+import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offermill.functions.log_text import ALREADY_STORED, FAILED, FETCHED, format_line, line_time
+from offermill.functions.log_text import ALREADY_STORED, FAILED, FETCHED, STATUS_COLUMNS, format_line, line_time
 from offermill.operators.ordered import over_groups, position
 from offermill.operators.records import labelled_union, union_all
 from offermill.session import materialize, small_table
 from offermill.sources import schemas
 from offermill.sources.workspace import Workspace
 
+logger = logging.getLogger(__name__)
+
 # The categories of log lines about ads, and about anything else that has none.
 AD, UNKNOWN = "ad", "unknown"
 
@@ -29,16 +33,27 @@ def log_outcomes(
     """Append a line to ``log`` for each row of the tables, which need a ``url``.
 
     ``failures`` come from ``failures_of``. A row without a ``real_estate_type`` is logged under ``category``.
+    The lines of each status are counted as they are written, for ``batch_totals``.
     """
 
     def lines(status: str, rows: DataFrame) -> DataFrame:
         own = F.col("real_estate_type") if "real_estate_type" in rows.columns else F.lit(None)
         line = format_line(F.current_timestamp(), F.coalesce(own, F.lit(category)), F.lit(status), F.col("url"))
-        return rows.select(line.alias("line"))
+        return rows.select(line.alias("line"), F.lit(status).alias("status"))
 
     outcomes = [(FETCHED, stored), (ALREADY_STORED, skipped), *((FAILED, rows) for rows in failures)]
     written = (lines(status, rows) for status, rows in outcomes if rows is not None)
-    workspace.log(log).append(union_all(*written), batch)
+    totals = {name: F.count_if(F.col("status") == status) for status, name in STATUS_COLUMNS.items()}
+    report = partial(logger.info, "%s, batch %s: %s", log, batch)
+    workspace.log(log).append(union_all(*written), batch, totals=totals, on_totals=report)
+
+
+def batch_totals(workspace: Workspace) -> DataFrame:
+    """The number of each outcome per ``log_id`` and ``batch`` of a folder. No log line is read."""
+    names, logs = STATUS_COLUMNS.values(), {name: workspace.log(name) for name in workspace.log_names()}
+    rows = [(name, it, *map(log.totals(it).get, names)) for name, log in logs.items() for it in log.batches()]
+    counts = ", ".join(f"{name} bigint" for name in names)
+    return small_table(workspace.spark, rows, f"log_id string, batch string, {counts}")
 
 
 def written_logs(workspace: Workspace) -> DataFrame:

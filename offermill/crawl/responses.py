@@ -58,17 +58,19 @@ def fetch_fault() -> Column:
 def wanted_captures(inputs: Inputs, name: str, wanted: DataFrame, load: KeyLoad | None = None) -> DataFrame:
     """The latest capture of each ``url`` of ``wanted``, and perhaps others, spread out for parsing.
 
-    In an archive of several columnar files, the narrow columns tell which captures those are. Bodies are then
+    In an archive of columnar files, the narrow columns tell which captures those are. Bodies are then
     read only from the files that hold one. Without a ``load``, ``wanted`` is measured first.
     """
     load, archive = load or measure_keys(wanted, ["url"]), inputs.captures_by_file(name)
-    if archive is None or file_count(archive) < 2:
+    if archive is None:
         return prune(inputs.captures(name), wanted, load)
     attempts = prune(archive.select("url", *FETCH_ORDER, "file"), wanted, load)
-    winners = materialize(keep_last(attempts, ["url"], FETCH_ORDER).select("capture_id", "file"))
-    files = [row.file for row in winners.select("file").distinct().take(_MAX_NAMED_FILES + 1)]
-    if len(files) <= _MAX_NAMED_FILES:
-        archive = archive.where(F.col("file").isin(files))
+    winners = keep_last(attempts, ["url"], FETCH_ORDER).select("capture_id", "file")
+    if file_count(archive) > 1:
+        winners = materialize(winners)
+        files = [row.file for row in winners.select("file").distinct().take(_MAX_NAMED_FILES + 1)]
+        if len(files) <= _MAX_NAMED_FILES:
+            archive = archive.where(F.col("file").isin(files))
     return prune(use_all_cores(archive.drop("file"), "capture_id"), winners, replace(load, keys=("capture_id",)))
 
 

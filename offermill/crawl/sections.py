@@ -1,5 +1,7 @@
 """The HTML site from seed lines to listing cards: probe each section, list its pages, read their cards."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +33,8 @@ def split_page_url(url: Column) -> dict[str, Column]:
     }
 
 
-def result_pages(captures: DataFrame, site: ListingSite) -> DataFrame:
-    """Each captured ``url`` with its ``reason``, ``max_page``, ``is_empty`` and ``cards``.
+def result_pages(captures: DataFrame, site: ListingSite, extra: Sequence[Column] = ()) -> DataFrame:
+    """Each captured ``url`` with its ``reason``, ``max_page``, ``is_empty``, ``cards`` and any ``extra`` columns.
 
     The cards on a page that says it has no results are promotions and are left out.
     """
@@ -43,6 +45,7 @@ def result_pages(captures: DataFrame, site: ListingSite) -> DataFrame:
         _max_page(),
         is_empty.alias("is_empty"),
         F.when(~is_empty, F.col("cards")).alias("cards"),
+        *extra,
     )
 
 
@@ -58,8 +61,17 @@ def first_pages(pages: DataFrame) -> DataFrame:
 
 def probe_seeds(distinct_seeds: DataFrame, pages: DataFrame) -> DataFrame:
     """Add each seed's ``probe_url`` and either the ``max_page`` that its pager shows or a ``reason``."""
-    probes = distinct_seeds.withColumn("url", page_url(F.lit(0)))
-    probed = attach_responses(probes, first_pages(pages).select("url", "max_page", "reason"))
+    responses = first_pages(pages).select("url", "max_page", "reason")
+    return judge_probes(attach_responses(probes(distinct_seeds), responses))
+
+
+def probes(distinct_seeds: DataFrame) -> DataFrame:
+    """The seeds with the ``url`` of their first page."""
+    return distinct_seeds.withColumn("url", page_url(F.lit(0)))
+
+
+def judge_probes(probed: DataFrame) -> DataFrame:
+    """Turn the ``url`` and ``reason`` of each seed's first page into its ``probe_url`` and its own ``reason``."""
     reason = F.coalesce("reason", F.when(F.col("max_page").isNull(), "bad_pagination"))
     return probed.withColumn("reason", reason).withColumnRenamed("url", "probe_url")
 

@@ -20,9 +20,10 @@ from offermill.crawl.responses import accepted, attach_responses, wanted_capture
 from offermill.crawl.tasks import ADS, LISTINGS, PAGES, decode_tasks
 from offermill.crawl.versions import fetch_ads, fetch_listings, judge_tasks, mark_stored, new_versions, unstored
 from offermill.crawl.walks import card_failures
+from offermill.functions.columns import total_size
 from offermill.functions.json import to_json_object
-from offermill.operators.skew import measure_keys
-from offermill.session import concurrently, materialize
+from offermill.operators.skew import measure_keys, measured
+from offermill.session import concurrently, materialize, observed
 from offermill.sources.inputs import Inputs
 from offermill.sources.schemas import AD_VERSION, LISTING_VERSION
 from offermill.sources.stores import OfferStore
@@ -40,11 +41,12 @@ def queue_new_cards(messages: DataFrame, batch: str, inputs: Inputs, workspace:
     wanted = sections.with_category(messages.select("message_id", F.col("body").alias("url")), site)
     load = measure_keys(wanted, ["url"])
     responses = sections.result_pages(wanted_captures(inputs, "result_captures", wanted, load), site)
-    pages = materialize(attach_responses(wanted, responses, load))
+    pages, totals = observed(attach_responses(wanted, responses, load), materialize, cards=total_size("cards"))
     cards = sections.explode_cards(pages, site)
     failures = [failures_of(pages, PAGES, F.col("url")), card_failures(cards)]
     linked = accepted(cards).select(*TASK_FIELDS, "message_id", "pos")
-    marked = materialize(mark_stored(linked, workspace.listings(inputs).read(), LISTING_VERSION))
+    stored, by_url = workspace.listings(inputs).versions_around(linked), measure_keys(linked, ["url"], totals["cards"])
+    marked = materialize(mark_stored(linked, stored, LISTING_VERSION, by_url))
     reject = partial(workspace.reject, batch, *failures)
     log = partial(log_outcomes, workspace, PAGES, batch, failures=failures, skipped=marked.where("is_stored"))
     queue.append(unstored(marked).select(to_json_object(*linked.columns).alias("body")), batch, after=[reject, log])
@@ -73,18 +75,18 @@ def _store(
     workspace: Workspace,
     store: OfferStore,
     version: tuple[str, str],
-    fetch: Callable[[DataFrame], DataFrame],
+    fetch: Callable[..., DataFrame],
     *task_fields: Column,
 ) -> None:
     if store.appended.has(batch):
         return
-    tasks = materialize(decoded.withColumn("task_no", F.monotonically_increasing_id()))
-    load = measure_keys(tasks, version[:1])
+    tasks, load = measured(decoded.withColumn("task_no", F.monotonically_increasing_id()), version[:1])
     # A task with the record's category stores a new version. Whatever else has not failed finds it stored.
     by_category = F.struct(F.col("real_estate_type").isNull(), "real_estate_type", "task_no")
     storing_task = F.min(by_category)["task_no"].alias("storing_task")
-    new = new_versions(accepted(tasks), store.read(), version, storing_task, *task_fields, load=load)
-    fetched = materialize(fetch(materialize(new)))
+    valid = accepted(tasks)
+    new = new_versions(valid, store.versions_around(valid), version, storing_task, *task_fields, load=load)
+    fetched = materialize(fetch(materialize(new), most_tasks=load.rows))
     stored = accepted(fetched)
     log = partial(log_outcomes, workspace, queue, batch, stored=stored, category=AD if queue == ADS else UNKNOWN)
 

@@ -12,8 +12,7 @@ from offermill.crawl.responses import NO_RESPONSE, latest, timed_out, wanted_cap
 from offermill.crawl.tasks import ADS, LISTINGS, PAGES, decode_tasks
 from offermill.functions.listing_text import category
 from offermill.operators.records import labelled_union
-from offermill.operators.skew import lookup, measure_keys, prune
-from offermill.session import materialize
+from offermill.operators.skew import lookup, measured, prune
 from offermill.sources.inputs import Inputs
 from offermill.sources.workspace import Workspace
 
@@ -40,8 +39,7 @@ class Triage:
             "posting": _posting("published_date", "list_time"),
             "reason": F.coalesce("reason", F.when(uncategorised, "unknown_category")),
         }
-        self.tasks = materialize(decode_tasks(messages).withColumns(targets))
-        self.load = measure_keys(self.tasks, ["url"])
+        self.tasks, self.load = measured(decode_tasks(messages).withColumns(targets), ["url"])
 
     def captures(self, queue: str) -> DataFrame:
         """The captures that can answer tasks of a queue, less most of those that no task needs."""
@@ -54,7 +52,10 @@ class Triage:
     def with_stored(self) -> DataFrame:
         """The tasks, with ``is_stored`` telling whether a store holds their version."""
         if self.workspace:
-            listings, ads = self.workspace.listings(self.inputs).read(), self.workspace.ads(self.inputs).read()
+            listings, ads = (
+                store(self.inputs).versions_around(self.tasks.where(F.col("queue_name") == queue))
+                for queue, store in ((LISTINGS, self.workspace.listings), (ADS, self.workspace.ads))
+            )
         else:
             listings, ads = self.inputs.table("listing_store"), self.inputs.table("ad_store")
         versions = labelled_union(

@@ -14,9 +14,12 @@ from offermill.crawl.ads import ad_responses, ad_url, stamp_documents
 from offermill.crawl.listings import listing_records
 from offermill.crawl.responses import accepted, attach_responses, wanted_captures
 from offermill.operators.skew import KeyLoad, lookup, measure_keys, prune
-from offermill.session import materialize
+from offermill.session import materialize, observed
 from offermill.sources.inputs import Inputs
 
+# Turns captures into one row per ``url``, with a ``reason``.
+Reader = Callable[[DataFrame], DataFrame]
+
 
 def tally_versions(
     candidates: DataFrame, store: DataFrame, version: tuple[str, str], *totals: Column, load: KeyLoad | None = None
@@ -69,23 +72,33 @@ def unseen(
     return unstored(mark_stored(candidates, store, version, load))
 
 
-def fetch_listings(tasks: DataFrame, inputs: Inputs, site: ListingSite) -> DataFrame:
+def fetch_listings(tasks: DataFrame, inputs: Inputs, site: ListingSite, most_tasks: int | None = None) -> DataFrame:
     """Each materialized listing task with the fields of its page or a ``reason``."""
-    return fetch(tasks, inputs, "detail_captures", lambda wanted: listing_records(wanted, site))
+    return fetch(tasks, inputs, "detail_captures", lambda wanted: listing_records(wanted, site), most_tasks)
 
 
-def fetch_ads(tasks: DataFrame, inputs: Inputs, api: AdApi) -> DataFrame:
+def fetch_ads(tasks: DataFrame, inputs: Inputs, api: AdApi, most_tasks: int | None = None) -> DataFrame:
     """Each materialized ad task with its ``url`` and its stamped ``doc`` or a ``reason``."""
-    return stamp_documents(fetch(tasks.withColumn("url", ad_url(api)), inputs, "api_ad_captures", ad_responses))
+    addressed = tasks.withColumn("url", ad_url(api))
+    return stamp_documents(fetch(addressed, inputs, "api_ad_captures", ad_responses, most_tasks))
 
 
-def fetch(tasks: DataFrame, inputs: Inputs, archive: str, read: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def fetch(tasks: DataFrame, inputs: Inputs, archive: str, read: Reader, most_tasks: int | None = None) -> DataFrame:
     """Each task with what ``read`` makes of its response. That is the costly step, so it gets few other captures.
 
-    The tasks are read three times, and should be materialized.
+    A task that has a ``reason`` already needs none. The tasks are read up to three times, and should be materialized.
+
+    most_tasks: a bound on their number, if one is known.
     """
-    load = measure_keys(tasks, ["url"])
-    return attach_responses(tasks, read(wanted_captures(inputs, archive, tasks, load)), load)
+    load = measure_keys(tasks, ["url"], most_tasks)
+    wanted = accepted(tasks) if "reason" in tasks.columns else tasks
+    return attach_responses(tasks, read(wanted_captures(inputs, archive, wanted, load)), load)
+
+
+def fetch_once(tasks: DataFrame, inputs: Inputs, archive: str, read: Reader) -> DataFrame:
+    """``fetch`` for tasks that have yet to be computed, which it does once."""
+    tasks, totals = observed(tasks, materialize, tasks=F.count("*"))
+    return fetch(tasks, inputs, archive, read, totals["tasks"])
 
 
 def judge_tasks(

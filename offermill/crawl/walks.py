@@ -1,15 +1,23 @@
-"""The walks from a crawl's starting points to its tasks, which keep the failures of every level."""
+"""The walks from a crawl's starting points to its tasks, which keep the failures of every level.
+
+A walk first reads the pages that tell how many more there are, and then those. It parses the latest capture of
+each of them once, and no other, so its cost does not grow with the age of the archive.
+"""
+
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offermill.config import AdApi, ListingSite
 from offermill.crawl import ads, sections
-from offermill.crawl.responses import accepted, attach_responses
+from offermill.crawl.responses import accepted
 from offermill.crawl.tasks import PAGES
-from offermill.crawl.versions import tally_versions
+from offermill.crawl.versions import fetch_once, tally_versions
+from offermill.functions.columns import total_size
 from offermill.functions.json import to_json_object
-from offermill.session import materialize
+from offermill.operators.skew import measure_keys
+from offermill.session import materialize, observed
 from offermill.sources.inputs import Inputs
 from offermill.sources.schemas import AD_VERSION, LISTING_VERSION
 from offermill.sources.workspace import failures_of
@@ -23,15 +31,19 @@ class SectionWalk:
     """The walk through all result pages: ``seeds``, ``pages`` and ``cards``, each row with its reason."""
 
     def __init__(self, inputs: Inputs, site: ListingSite):
-        responses = materialize(sections.result_pages(inputs.captures("result_captures"), site))
-        self.seeds = sections.probe_seeds(sections.seeds(inputs.table("start_url_lines")), responses)
-        wanted = sections.with_category(sections.section_pages(self.seeds), site)
-        self.pages = materialize(attach_responses(wanted, responses))
+        read = partial(sections.result_pages, site=site)
+        probes = materialize(fetch_once(_seed_probes(inputs), inputs, "result_captures", read))
+        self.seeds = sections.judge_probes(probes.drop("is_empty", "cards"))
+        first = sections.with_category(probes.where(F.col("max_page") >= 0).withColumn("page", F.lit(0)), site)
+        later = sections.with_category(sections.section_pages(self.seeds).where(F.col("page") > 0), site)
+        pages = first.unionByName(fetch_once(later, inputs, "result_captures", read))
+        self.pages, self.totals = observed(pages, materialize, cards=total_size("cards"))
         self.cards = sections.explode_cards(self.pages, site)
 
     def versions(self, store: DataFrame) -> DataFrame:
         """One listing task per version that is shown, with the category of its first page and ``is_stored``."""
-        return tally_versions(accepted(self.cards), store, LISTING_VERSION, first_category())
+        load = measure_keys(accepted(self.cards), ["url"], self.totals["cards"])
+        return tally_versions(accepted(self.cards), store, LISTING_VERSION, first_category(), load=load)
 
     def failures(self) -> list[DataFrame]:
         """The dead letters of the three levels."""
@@ -42,15 +54,25 @@ class ListWalk:
     """The walk through all list pages: ``queries``, ``pages`` and ``entries``, each row with its reason."""
 
     def __init__(self, inputs: Inputs, api: AdApi):
-        responses = materialize(ads.list_pages(inputs.captures("api_list_captures")))
-        self.queries = ads.probe_queries(inputs.table("api_queries"), responses, api)
-        wanted = ads.query_pages(self.queries, api)
-        self.pages = materialize(attach_responses(wanted, responses.withColumnRenamed("total", "page_total")))
+        urls = ads.probe_urls(inputs.table("api_queries"), api).distinct()
+        probes = materialize(fetch_once(urls, inputs, "api_list_captures", ads.list_pages))
+        as_page = F.struct("url", F.col("total").alias("page_total"), "entries", "reason")
+        judged = ads.judge_probes(probes.withColumn("first", as_page).drop("entries"), api)
+        self.queries = judged.drop("first")
+        first = judged.where(ads.has_pages()).select(*ads.QUERY, "total", F.lit(1).alias("page"), "first.*")
+        later = ads.query_pages(self.queries, api).where(F.col("page") > 1)
+
+        def read(captures: DataFrame) -> DataFrame:
+            return ads.list_pages(captures).withColumnRenamed("total", "page_total")
+
+        pages = first.unionByName(fetch_once(later, inputs, "api_list_captures", read))
+        self.pages, self.totals = observed(pages, materialize, entries=total_size("entries"))
         self.entries = ads.explode_entries(self.pages)
 
     def versions(self, store: DataFrame) -> DataFrame:
         """One ad task per version that is listed, with ``is_stored``."""
-        return tally_versions(accepted(self.entries), store, AD_VERSION)
+        load = measure_keys(accepted(self.entries), ["list_id"], self.totals["entries"])
+        return tally_versions(accepted(self.entries), store, AD_VERSION, load=load)
 
     def failures(self) -> list[DataFrame]:
         """The dead letters of the three levels."""
@@ -59,8 +81,8 @@ class ListWalk:
 
 def probed_seeds(inputs: Inputs, site: ListingSite) -> DataFrame:
     """The distinct seeds, each with its last page number or a reason. Only first pages are parsed."""
-    responses = sections.pagers(sections.first_pages(inputs.captures("result_captures")), site)
-    return sections.probe_seeds(sections.seeds(inputs.table("start_url_lines")), responses)
+    read = partial(sections.pagers, site=site)
+    return sections.judge_probes(fetch_once(_seed_probes(inputs), inputs, "result_captures", read))
 
 
 def first_category() -> Column:
@@ -91,3 +113,7 @@ def list_failures(queries: DataFrame, pages: DataFrame, entries: DataFrame) -> l
 def query_failures(queries: DataFrame) -> DataFrame:
     """The dead letters of queries. Each holds the query itself, so that a replay can page through it."""
     return failures_of(queries, QUERIES, to_json_object(*ads.QUERY, "probe_url"))
+
+
+def _seed_probes(inputs: Inputs) -> DataFrame:
+    return sections.probes(sections.seeds(inputs.table("start_url_lines")))

@@ -25,6 +25,11 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def total_size(arrays: Column | str) -> Column:
+    """Aggregate arrays, which may be null, to their number of elements."""
+    return F.coalesce(F.sum(F.array_size(arrays)), F.lit(0))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, however often the body or its lambdas use it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

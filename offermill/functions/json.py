@@ -15,13 +15,16 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _TOKEN = _STRING + r'|[{}\[\],]|[^"{}\[\],]++'
 
 
-def with_json(df: DataFrame, name: str, text: Column | str) -> DataFrame:
+def with_json(df: DataFrame, name: str, text: Column | str, parsed: Column | None = None) -> DataFrame:
     """Add column ``name``: the first JSON value of the text as a variant, or null. Enough for text checked before.
 
     Of a repeated name the last counts; Spark offers that only as a session setting, which this turns on.
+
+    parsed: the result for the rows in which it is not null. Their text is not parsed again.
     """
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return df.withColumn(name, evaluated_once(F.try_parse_json(text)))
+    value = F.try_parse_json(text)
+    return df.withColumn(name, evaluated_once(value if parsed is None else F.coalesce(parsed, value)))
 
 
 def with_json_object(df: DataFrame, name: str, text: Column) -> DataFrame:

@@ -14,7 +14,7 @@ from offermill.models.holdout import TEST, TRAIN, age_in_days, role_by_age
 from offermill.operators.records import labelled_union
 from offermill.registry import job
 from offermill.session import materialize
-from offermill.sources.inputs import Data, read_table
+from offermill.sources.inputs import Data, read_ad_store, read_table
 from offermill.sources.stores import current_ads, current_listings
 from offermill.sources.workspace import Workspace
 
@@ -38,7 +38,7 @@ def ad_category_classify(
         word_hashes(F.col("title")).alias("title"),
         word_hashes(F.col("description")).alias("body"),
     )
-    ads = current_ads(read_table(spark, data, "ad_store")).select(
+    ads = current_ads(read_ad_store(spark, data)).select(
         F.col("list_id").cast("string").alias("offer_id"),
         F.lit("apply").alias("role"),
         F.lit(None).cast("string").alias("actual_type"),

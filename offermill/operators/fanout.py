@@ -27,3 +27,8 @@ def use_all_cores(scan: DataFrame, unique_key: str) -> DataFrame:
 def file_count(scan: DataFrame) -> int:
     """The number of files behind a table. ``inputFiles`` would fetch each of their names from the JVM."""
     return len(scan._jdf.inputFiles())
+
+
+def file_names(scan: DataFrame) -> list[str]:
+    """The files behind a table, fetched from the JVM in one call."""
+    return scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join("\n\n", scan._jdf.inputFiles()).split()

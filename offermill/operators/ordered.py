@@ -55,6 +55,15 @@ def earlier_min(value: Column) -> WindowColumn:
     )
 
 
+def running_max(value: Column) -> WindowColumn:
+    """The greatest value up to and including the row."""
+    return WindowColumn(
+        summary=lambda _: F.max(value),
+        carry=lambda highs, ranges: F.max(highs).over(ranges.rowsBetween(*_BEFORE)),
+        value=lambda rows, carry: F.greatest(F.max(value).over(rows.rowsBetween(*_SO_FAR)), carry),
+    )
+
+
 def previous_row(*names: str) -> WindowColumn:
     """The named columns of the row before, as a struct; null on a group's first row."""
     return _neighbour(F.struct(*names), F.max_by, F.lag)

@@ -34,7 +34,7 @@ def union_all(*tables: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
-def labelled_union(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+def labelled_union(label: str, tables: Mapping[str | bool, DataFrame]) -> DataFrame:
     """The union of equally shaped tables, with each one's name in a first column called ``label``."""
     named = (table.select(F.lit(name).alias(label), "*") for name, table in tables.items())
     return reduce(DataFrame.unionByName, named)

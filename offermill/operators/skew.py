@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offermill.operators.bloom import build_filter, probe_filter, shard_count
-from offermill.session import materialize, shuffle_partitions
+from offermill.session import materialize, observed, shuffle_partitions
 
 # Session settings and their defaults: the rows of one key that a task may take in any case, the
 # number of 8-byte key hashes that may be broadcast, and the size of a table that may be broadcast whole.
@@ -59,11 +59,16 @@ class KeyLoad:
         return F.coalesce(*(F.when(bucket.isin(numbers), shares) for shares, numbers in alike.items()), F.lit(1))
 
 
-def measure_keys(df: DataFrame, keys: Sequence[str]) -> KeyLoad:
-    """Count the rows per bucket of keys in one pass. ``df`` should be a scan or materialized."""
+def measure_keys(df: DataFrame, keys: Sequence[str], most_rows: int | None = None) -> KeyLoad:
+    """Count the rows per bucket of keys in one pass. ``df`` should be a scan or materialized.
+
+    most_rows: a known bound on its size. If that leaves no room for a hot key, the pass is skipped.
+    """
     spark = df.sparkSession
     partitions = shuffle_partitions(spark)
     buckets = max(256, 8 * partitions)
+    if most_rows is not None and most_rows <= int(spark.conf.get(*HOT_KEY_ROWS)):
+        return KeyLoad(tuple(keys), most_rows, buckets, {})
     counts = dict(df.groupBy(_bucket(keys, buckets)).count().collect())
     rows = sum(counts.values())
     # Half an average partition, which is at least four average buckets.
@@ -74,6 +79,12 @@ def measure_keys(df: DataFrame, keys: Sequence[str]) -> KeyLoad:
     return KeyLoad(tuple(keys), rows, buckets, hot)
 
 
+def measured(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, KeyLoad]:
+    """Materialize a table and measure its keys. It is counted on the way, so a small one takes no second pass."""
+    saved, totals = observed(df, materialize, rows=F.count("*"))
+    return saved, measure_keys(saved, keys, totals["rows"])
+
+
 def measure_bytes(df: DataFrame) -> int:
     """About what ``df`` would take as a broadcast; 0 only if it is empty. It should be materialized."""
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES

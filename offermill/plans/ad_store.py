@@ -16,16 +16,16 @@ from offermill.operators.upsert import initial_target, merge_newer
 from offermill.plans.api_crawl import api_ingest
 from offermill.registry import job
 from offermill.session import materialize
-from offermill.sources.inputs import Data, Inputs, read_table
+from offermill.sources.inputs import Data, Inputs, read_ad_store, read_table
 from offermill.sources.schemas import AD_VERSION, STORE_ORDER
+from offermill.sources.stores import with_documents
 from offermill.sources.workspace import Workspace
 
 
 @job
 def ad_flatten(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
     """Write the usual fields of every stored ad document as a typed table."""
-    store = use_all_cores(read_table(spark, data, "ad_store"), "record_id")
-    flat = with_json(store, "document", "doc").select(
+    flat = with_documents(use_all_cores(read_ad_store(spark, data), "record_id")).select(
         "record_id",
         "list_id",
         from_epoch_millis(F.col("list_time")).alias("listed_at"),
@@ -47,7 +47,7 @@ def ad_current_upsert(
     store, table = workspace.ads(inputs), workspace.snapshot("current_ads")
 
     def newest(records: DataFrame) -> DataFrame:
-        return keep_last(records, ["list_id"], ["list_time", "record_id"])
+        return keep_last(records.drop("document"), ["list_id"], ["list_time", "record_id"])
 
     target = table.read() if table.exists() else table.replace(initial_target(newest(store.initial), {}))
     api_ingest(spark, inputs, workspace.root, api=api)

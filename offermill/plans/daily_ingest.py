@@ -57,7 +57,7 @@ def incremental_ingest(
     added, skipped = accepted(attempts), due.select(*_TRY).subtract(attempts.select(*_TRY))
     outcomes = {"failures": failures, "skipped": skipped, "stored": added}
     log = partial(log_outcomes, workspace, "incremental_ingest", batch, category=AD, **outcomes)
-    store.append(added, batch, after=[partial(workspace.reject, batch, *failures), log])
+    store.append(added, batch, after=[partial(workspace.reject_once, batch, *failures), log])
     return runs
 
 

@@ -10,7 +10,7 @@ from offermill.operators.records import commonest, join_groups, keep_last
 from offermill.operators.skew import lookup
 from offermill.registry import job
 from offermill.session import materialize
-from offermill.sources.inputs import Data, read_table
+from offermill.sources.inputs import Data, read_ad_store, read_table
 from offermill.sources.schemas import STORE_ORDER
 from offermill.sources.stores import current_listings, current_offers, listing_versions
 from offermill.sources.workspace import Workspace
@@ -19,7 +19,7 @@ from offermill.sources.workspace import Workspace
 @job
 def unified_offers(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
     """Publish the current offers of both sites as one table with common columns and units."""
-    offers = current_offers(read_table(spark, data, "listing_store"), read_table(spark, data, "ad_store"))
+    offers = current_offers(read_table(spark, data, "listing_store"), read_ad_store(spark, data))
     return Workspace(spark, out).snapshot("offers").replace(offers)
 
 

@@ -17,12 +17,14 @@ from offermill.operators.ordered import over_groups, position
 from offermill.operators.records import keep_last, labelled_union
 from offermill.operators.skew import lookup
 from offermill.registry import job
-from offermill.session import concurrently, materialize
+from offermill.session import concurrently, materialize, small_table
 from offermill.sources.inputs import Data, Inputs
 from offermill.sources.schemas import AD_VERSION, FETCH_ORDER, LISTING_VERSION
 from offermill.sources.tables import new_batch_name
 from offermill.sources.workspace import Workspace, failures_of
 
+OUTCOME_TOTALS = "queue_name string, outcome string, messages bigint"
+
 
 @job
 def outcome_log(
@@ -53,10 +55,15 @@ def outcome_log(
     outcomes = materialize(
         judged.select("message_id", "queue_name", "url", outcome.alias("outcome"), "reason", line.alias("line"))
     )
-    log = workspace.table("logs", "line string", "text")
-    log.append(outcomes.sortWithinPartitions("message_id"), new_batch_name())
-    totals = outcomes.groupBy("queue_name", "outcome").agg(F.count("*").alias("messages"))
-    workspace.snapshot("outcome_totals").replace(totals)
+    log, batch = workspace.table("logs", "line string", "text"), new_batch_name()
+    counts = {
+        f"{queue}/{status}": F.count_if((F.col("queue_name") == queue) & (F.col("outcome") == status))
+        for queue in (LISTINGS, ADS)
+        for status in log_text.STATUS_COLUMNS
+    }
+    log.append(outcomes.sortWithinPartitions("message_id"), batch, totals=counts)
+    totals = [(*name.split("/"), messages) for name, messages in log.totals(batch).items() if messages]
+    workspace.snapshot("outcome_totals").replace(small_table(spark, totals, OUTCOME_TOTALS).coalesce(1))
     return outcomes.drop("line")
 
 

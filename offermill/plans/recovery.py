@@ -9,7 +9,6 @@ from offermill.config import DEFAULT_API, DEFAULT_SITE, AdApi, ListingSite
 from offermill.crawl.ads import ad_url
 from offermill.crawl.outcomes import AD, UNKNOWN, log_outcomes
 from offermill.crawl.replay import RESUMABLE_STAGES, Replayed, replay_ads, replay_listings
-from offermill.functions.json import with_json
 from offermill.functions.offers import ad_fields, if_positive
 from offermill.functions.text import strip
 from offermill.operators.records import keep_first, labelled_union, union_all
@@ -81,9 +80,7 @@ def _appended_versions(listings: OfferStore, ads: OfferStore) -> DataFrame:
         )
 
     fields = ad_fields("document")
-    typed_ads = with_json(appended(ads), "document", "doc").withColumns(
-        {"title": fields["subject"], "price": fields["price_vnd"] / 1e9}
-    )
+    typed_ads = appended(ads).withColumns({"title": fields["subject"], "price": fields["price_vnd"] / 1e9})
     sites = {"listing": offers(appended(listings), LISTING_VERSION), "ad": offers(typed_ads, AD_VERSION)}
     key = ["site", "offer_id", "offer_version"]
     versions = keep_first(labelled_union("site", sites), key, STORE_ORDER, F.count("*").alias("records"))

@@ -7,10 +7,11 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from threading import Lock
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -38,6 +39,7 @@ RECOMMENDED_SETTINGS = {
 }
 
 Action = Callable[[], object]
+Result = TypeVar("Result")
 
 # Threads share their session's settings and checkpoint folder, so they take turns to change those.
 _SESSION_LOCK = Lock()
@@ -62,12 +64,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
     """Change a session setting for the length of a block."""
-    before = spark.conf.get(key)
+    before = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -102,6 +107,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return self_cleaning.checkpoint()
 
 
+def observed(df: DataFrame, action: Callable[[DataFrame], Result], **totals: Column) -> tuple[Result, dict]:
+    """Run an action that reads all of ``df``, and aggregate ``totals`` on the way instead of in a second pass.
+
+    They are taken in the action's last stage, where Spark counts a retried task once.
+    """
+    observation = Observation()
+    result = action(df.observe(observation, *(total.alias(name) for name, total in totals.items())))
+    return result, observation.get
+
+
 def concurrently(spark: SparkSession, first: Action, *others: Action) -> list:
     """Run independent Spark actions at the same time, so that small ones share the cluster; return their results.
 

@@ -1,10 +1,11 @@
 """The few file-system calls that tables need, on whatever file system the session is set up for."""
 
+import json
 import logging
 import time
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -34,6 +35,21 @@ class Folder:
         entries = self._files.listStatus(self._as_path(self.path)) if self.exists() else []
         return sorted(name for entry in entries if (name := entry.getPath().getName()).startswith(prefix))
 
+    def stamps(self) -> list[tuple[int, int]]:
+        """The size and the time of the last change of whatever the path names or, as a pattern, matches."""
+        entries = self._files.globStatus(self._as_path(self.path)) or []
+        return [(entry.getLen(), entry.getModificationTime()) for entry in entries]
+
+    def write_json(self, child: str, value: dict) -> None:
+        """Save a few values. Readers of tables ignore the file if its name starts with an underscore."""
+        with closing(self._files.create(self._as_path(f"{self.path}/{child}"))) as file:
+            file.write(json.dumps(value).encode())
+
+    def read_json(self, child: str) -> dict:
+        """What ``write_json`` has saved."""
+        with closing(self._files.open(self._as_path(f"{self.path}/{child}"))) as file:
+            return json.loads(file.readAllBytes())
+
     def publish(self, child: str, write: Callable[[str], None]) -> str:
         """Let ``write`` fill a folder that readers ignore, then rename it to ``child``; return its path."""
         pending, final = f"{self.path}/_pending/{uuid.uuid4().hex}", f"{self.path}/{child}"

@@ -2,15 +2,17 @@
 
 from dataclasses import dataclass
 from functools import reduce
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offermill.functions.json import to_json_object
-from offermill.operators.fanout import use_all_cores
+from offermill.operators.fanout import file_names, use_all_cores
 from offermill.session import small_table
 from offermill.sources import schemas
 from offermill.sources.files import read_file_stream, read_line_stream, read_lines
+from offermill.sources.folders import Folder
 
 FORMATS = ("parquet", "orc", "json", "text", "table")
 
@@ -78,6 +80,24 @@ class Inputs:
         """The table with its declared schema. Of captures, only the readable ones."""
         return _readable(self._read(name, as_stream=False))
 
+    def ad_store(self) -> DataFrame:
+        """The ad store with the parsed ``document`` of the records that were saved with one; null for the others."""
+
+        def load(location: Location) -> DataFrame:
+            may_hold = location.format == "parquet" if isinstance(location, Source) else "document" in location.columns
+            records = self._load(location, schemas.PARSED_AD_STORE if may_hold else schemas.AD_STORE, as_stream=False)
+            return records if may_hold else records.withColumn("document", F.lit(None).cast("variant"))
+
+        return reduce(DataFrame.unionByName, map(load, self._locations("ad_store")))
+
+    def signature(self, name: str) -> str | None:
+        """A text that changes whenever the table's files do; None if it is not simply files."""
+        sources = [] if self._tables.get(name) == [] else self._locations(name)
+        if not all(isinstance(each, Source) and each.format != "table" for each in sources):
+            return None
+        state = sorted(file_names(self.table(name))), [Folder(self.spark, each.path).stamps() for each in sources]
+        return sha256(repr(state).encode()).hexdigest()
+
     def stream(self, name: str) -> DataFrame:
         """The same rows as a stream of the files that arrive in the table's folders."""
         return _readable(self._read(name, as_stream=True))
@@ -147,6 +167,11 @@ def read_table(spark: SparkSession, data: Data, name: str) -> DataFrame:
     return Inputs.of(spark, data).table(name)
 
 
+def read_ad_store(spark: SparkSession, data: Data) -> DataFrame:
+    """The ad store, for jobs that look into its documents."""
+    return Inputs.of(spark, data).ad_store()
+
+
 def read_captures(spark: SparkSession, data: Data, name: str) -> DataFrame:
     """One capture table, for jobs that need no other."""
     return Inputs.of(spark, data).captures(name)

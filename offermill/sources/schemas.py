@@ -13,6 +13,9 @@ LISTING_STORE = (
 
 AD_STORE = "record_id bigint, stored_at timestamp, list_id bigint, list_time bigint, doc string"
 
+# Appended ads also hold their text parsed. The text stays, since parsing loses its spelling and the order of names.
+PARSED_AD_STORE = f"{AD_STORE}, document variant"
+
 TABLES = {
     "start_url_lines": "file_name string, line_no bigint, line string",
     "api_queries": "region_v2 bigint, cg int",

@@ -1,52 +1,100 @@
 """The two append-only stores, and their views with one record per offer or per version."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from offermill.functions.dates import day_of, from_epoch_millis
 from offermill.functions.json import with_json
 from offermill.functions.offers import ad_fields, if_positive, phone_key, places, publication_day
 from offermill.functions.text import strip
-from offermill.operators.records import keep_first, keep_last, labelled_union
+from offermill.operators.records import keep_first, keep_last, labelled_union, union_all
 from offermill.operators.skew import lookup_small
 from offermill.session import Action, shuffle_partitions
 from offermill.sources.folders import Folder
 from offermill.sources.schemas import LISTING_VERSION, STORE_ORDER
 from offermill.sources.tables import AppendTable
+from offermill.sources.version_index import Coverage, VersionIndex
 
 # Both sites serve Vietnam, whose days begin seven hours before UTC's.
 LOCAL_UTC_OFFSET = 7
 
+# Session setting and default: after how many appends a store starts its index, or brings it up to date.
+INDEX_EVERY = ("spark.offermill.indexEveryBatches", "8")
+
 
 class OfferStore:
-    """An append-only store: the records it started with, left where they are, plus appended batches."""
+    """An append-only store: the records it started with, left where they are, plus appended batches.
+
+    version: the two columns that identify a version.
+    signature: tells the initial records from any others. If it gives None, the store cannot have an index.
+    """
 
-    def __init__(self, initial: DataFrame, appended: AppendTable):
-        self.initial = initial
-        self.appended = appended
-        self._id_marks = Folder(appended.spark, f"{appended.folder.path}/_record_ids")
+    def __init__(
+        self, initial: DataFrame, appended: AppendTable, version: tuple[str, str], signature: Callable[[], str | None]
+    ):
+        self.initial, self.appended, self.version = initial, appended, version
+        self._signature = cache(signature)
+        spark, path, fields = appended.spark, appended.folder.path, StructType.fromDDL(appended.schema)
+        self.index = VersionIndex(spark, f"{path}_index", StructType([fields[name] for name in version]))
+        self._id_marks = Folder(spark, f"{path}/_record_ids")
 
     def read(self) -> DataFrame:
         """All records stored so far."""
         return self.initial.unionByName(self.appended.read())
 
+    def versions_around(self, candidates: DataFrame) -> DataFrame:
+        """Every stored version that a materialized candidate has, and others.
+
+        With an index, that is the candidates' buckets and the last few batches. Without one, it is the whole store.
+        """
+        if not (held := self._coverage()):
+            return self.read().select(*self.version)
+        return union_all(self.index.read_around(held.segments, candidates), *self._versions_of(self._unindexed(held)))
+
     def append(self, records: DataFrame, batch: str, after: Sequence[Action] = ()) -> None:
         """Store materialized records under the current time and new ids, greater than all earlier ones.
 
         after: other writes. They run alongside this one, and the records appear only once they have all succeeded.
         """
-        writers, first_id = shuffle_partitions(records.sparkSession), self._next_id()
+        spark = records.sparkSession
+        writers, first_id = shuffle_partitions(spark), self._next_id()
 
-        def reserve_ids() -> None:
-            end = first_id + records.count() * writers
-            Folder(records.sparkSession, f"{self._id_marks.path}/below-{end:019d}").create()
+        def reserve_ids(totals: dict) -> None:
+            Folder(spark, f"{self._id_marks.path}/below-{totals['next_id'] or first_id:019d}").create()
 
         # Spark's own ids leave 2^33 values between partitions, which frequent appends would use up.
         number = F.monotonically_increasing_id() % 2**33 * writers + F.spark_partition_id()
         stamps = {"record_id": first_id + number, "stored_at": F.current_timestamp()}
-        self.appended.append(records.coalesce(writers).withColumns(stamps), batch, [reserve_ids, *after])
+        stamped = self._completed(records).coalesce(writers).withColumns(stamps)
+        self.appended.append(stamped, batch, after, {"next_id": F.max("record_id") + 1}, reserve_ids)
+        if len(self._unindexed(self._coverage())) >= int(spark.conf.get(*INDEX_EVERY)) and self._signature():
+            self.update_index()
+
+    def update_index(self) -> Coverage:
+        """Make the index cover all records. It starts over if the initial ones have changed."""
+        if self._signature() is None:
+            raise ValueError("only a store that starts from files, or from nothing, can be indexed")
+        held = self._coverage()
+        batches = self._unindexed(held)
+        missing = self._versions_of(batches) + ([] if held else [self.initial.select(*self.version)])
+        return self.index.extend(held or Coverage(self._signature()), union_all(*missing), batches) if missing else held
+
+    def _completed(self, records: DataFrame) -> DataFrame:
+        return records
+
+    def _coverage(self) -> Coverage | None:
+        held = self.index.coverage()
+        return held if held and held.signature == self._signature() else None
+
+    def _unindexed(self, held: Coverage | None) -> list[str]:
+        return sorted(set(self.appended.batches()).difference(held.batches if held else ()))
+
+    def _versions_of(self, batches: Sequence[str]) -> list[DataFrame]:
+        return [self.appended.read(*batches).select(*self.version)] if batches else []
 
     def _next_id(self) -> int:
         """The first unused id. Empty folders record how far the ids go, so only the first append scans."""
@@ -55,6 +103,21 @@ class OfferStore:
         return max(self.read().agg(F.max("record_id")).first()[0] or 0, 0) + 1
 
 
+class AdStore(OfferStore):
+    """A store that parses each ad once, as it is appended, and keeps that ``document`` beside the text.
+
+    Initial records may lack theirs; ``with_documents`` fills those in.
+    """
+
+    def _completed(self, records: DataFrame) -> DataFrame:
+        return with_json(records, "document", "doc")
+
+
+def with_documents(ads: DataFrame) -> DataFrame:
+    """Give every stored ad its ``document``. Only the texts of those that were saved without one are parsed."""
+    return with_json(ads, "document", "doc", F.col("document") if "document" in ads.columns else None)
+
+
 def current_listings(store: DataFrame, *columns: Column | str) -> DataFrame:
     """Each ``url``'s latest record: its time, its id and ``columns``."""
     return keep_last(store.select("url", *STORE_ORDER, *columns), ["url"], STORE_ORDER)
@@ -76,8 +139,11 @@ def with_copies(store: DataFrame) -> DataFrame:
 
 
 def current_ads(store: DataFrame) -> DataFrame:
-    """Each ad's latest record, with its parsed ``document``."""
-    return with_json(keep_last(store, ["list_id"], STORE_ORDER), "document", "doc")
+    """Each ad's latest record, with its parsed ``document`` in place of its text."""
+    if "document" in store.columns:
+        store = store.withColumn("doc", F.when(F.col("document").isNull(), F.col("doc")))
+    latest = store.groupBy("list_id").agg(F.max_by(F.struct("*"), F.struct(*STORE_ORDER)).alias("record"))
+    return with_documents(latest.select("record.*")).drop("doc")
 
 
 def current_offers(listing_store: DataFrame, ad_store: DataFrame) -> DataFrame:

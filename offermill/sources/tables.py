@@ -4,19 +4,24 @@ Each write becomes visible through one rename, so a job that stops midway leaves
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offermill.operators.records import keep_last
-from offermill.session import Action, concurrently
+from offermill.session import Action, concurrently, observed
 from offermill.sources.files import FOLDER_OPTIONS, read_file_stream
 from offermill.sources.folders import Folder
 from offermill.sources.schemas import column_names
 
+_TOTALS = "_totals.json"
+
+# Split into typed columns, the values of a variant would share one type per field: 5 would come back as 5.00.
+_WRITE_OPTIONS = {"spark.sql.variant.inferShreddingSchema": "false"}
+
 
 def new_batch_name() -> str:
     """A name for the output of one run of a batch job; names sort by time."""
@@ -33,14 +38,38 @@ class AppendTable:
         self.folder = Folder(spark, path)
         self.folder.create()
 
-    def append(self, rows: DataFrame, batch: str, after: Sequence[Action] = ()) -> None:
+    def append(
+        self,
+        rows: DataFrame,
+        batch: str,
+        after: Sequence[Action] = (),
+        totals: Mapping[str, Column] | None = None,
+        on_totals: Callable[[dict], None] | None = None,
+    ) -> None:
         """Add a batch, unless one of that name is there already: replaying a write changes nothing.
 
         after: other writes. They run alongside this one, and the batch appears only once they have all succeeded.
+        totals: aggregates of ``rows`` that the write takes on the way. They are kept with the batch.
+        on_totals: is told their values before the batch appears.
         """
+
+        def save(path: str, rows: DataFrame = rows) -> None:
+            rows.select(*column_names(self.schema)).write.save(path, self.file_format, **_WRITE_OPTIONS)
+
+        def save_with_totals(path: str) -> None:
+            _, values = observed(rows, partial(save, path), **totals)
+            Folder(self.spark, path).write_json(_TOTALS, values)
+            if on_totals:
+                on_totals(values)
+
         if not self.has(batch):
-            save = rows.select(*column_names(self.schema)).write.format(self.file_format).save
-            self.folder.publish(f"batch={batch}", lambda path: concurrently(self.spark, partial(save, path), *after))
+            write = save_with_totals if totals else save
+            self.folder.publish(f"batch={batch}", lambda path: concurrently(self.spark, partial(write, path), *after))
+
+    def totals(self, batch: str) -> dict:
+        """The totals that a batch was written with, if any. None of its rows is read."""
+        name = f"batch={batch}/{_TOTALS}"
+        return self.folder.read_json(name) if self.folder.exists(name) else {}
 
     def read(self, *batches: str) -> DataFrame:
         """The named batches, or all batches that are complete now."""

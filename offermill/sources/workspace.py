@@ -1,6 +1,7 @@
 """The layout of a job's output folder: stores, task queues, dead letters, logs, reports and checkpoints."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from offermill.session import fresh_folder
 from offermill.sources import schemas
 from offermill.sources.folders import Folder
 from offermill.sources.inputs import Inputs
-from offermill.sources.stores import OfferStore
+from offermill.sources.stores import AdStore, OfferStore
 from offermill.sources.tables import AppendTable, RevisedTable, SnapshotTable
 
 DEAD_LETTERS = "message_id bigint, stage string, payload string, reason string, rejected_at timestamp"
@@ -68,11 +69,13 @@ class Workspace:
     def listings(self, inputs: Inputs) -> OfferStore:
         """The listing table, which starts as the input ``listing_store``."""
         initial = inputs.table("listing_store").withColumn("price_per_m2_million", to_decimal("price_per_m2"))
-        return OfferStore(initial, self.table("listings", f"{schemas.LISTING_STORE}, price_per_m2_million double"))
+        appended = self.table("listings", f"{schemas.LISTING_STORE}, price_per_m2_million double")
+        return OfferStore(initial, appended, schemas.LISTING_VERSION, partial(inputs.signature, "listing_store"))
 
-    def ads(self, inputs: Inputs) -> OfferStore:
+    def ads(self, inputs: Inputs) -> AdStore:
         """The ad table, which starts as the input ``ad_store``."""
-        return OfferStore(inputs.table("ad_store"), self.table("ads", schemas.AD_STORE))
+        appended = self.table("ads", schemas.PARSED_AD_STORE)
+        return AdStore(inputs.ad_store(), appended, schemas.AD_VERSION, partial(inputs.signature, "ad_store"))
 
     def checkpoint(self, name: str) -> str:
         """Where a streaming job keeps its progress and state."""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from offermill.config import DEFAULT_API, DEFAULT_SITE, AdApi, ListingSite
 from offermill.crawl.ads import describe_documents
 from offermill.crawl.listings import PAGE_FIELDS, TASK_FIELDS
+from offermill.crawl.outcomes import batch_totals
 from offermill.crawl.responses import accepted
 from offermill.crawl.storing import queue_new_cards, store_ad_messages, store_listing_messages
 from offermill.crawl.tasks import ADS, LISTINGS, PAGES, decode_tasks
@@ -26,7 +27,7 @@ from offermill.plans.api_crawl import api_ad_producer
 from offermill.plans.html_crawl import seed_page_producer
 from offermill.plans.logs import crawl_report
 from offermill.registry import job
-from offermill.session import materialize
+from offermill.session import concurrently, materialize
 from offermill.sources.inputs import Data, Inputs, Pace
 from offermill.sources.schemas import LISTING_VERSION, STORE_ORDER
 from offermill.sources.workspace import Workspace, failures_of
@@ -150,6 +151,29 @@ def logged_crawl(
     )
 
 
+@job
+def worker_totals(
+    spark: SparkSession,
+    data: Data,
+    out: str | None = None,
+    *,
+    site: ListingSite = DEFAULT_SITE,
+    api: AdApi = DEFAULT_API,
+    from_folder: bool = False,
+) -> DataFrame:
+    """Drain the listing and ad queues side by side, and say how many tasks each worker has stored, skipped and failed.
+
+    The numbers cover all runs in the folder. They were counted while the logs were written, so no log is read again.
+    """
+    inputs, workspace = Inputs.of(spark, data), Workspace(spark, out)
+    workers = partial(listing_detail_worker, site=site), partial(ad_detail_worker, api=api)
+    concurrently(spark, *(partial(each, spark, inputs, workspace.root, from_folder=from_folder) for each in workers))
+    batches = batch_totals(workspace).withColumnRenamed("log_id", "worker").where(F.col("worker").isin(LISTINGS, ADS))
+    counts = STATUS_COLUMNS.values()
+    totals = batches.groupBy("worker").agg(*(F.sum(name).alias(name) for name in counts))
+    return totals.where(sum(map(F.col, counts)) > 0)
+
+
 @job
 def task_stream_drain(spark: SparkSession, data: Data, out: str | None = None) -> DataFrame:
     """Decode and validate each pending message of the three queues once, and return all decoded so far."""

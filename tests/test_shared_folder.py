@@ -107,7 +107,7 @@ def test_the_log_of_a_replay_matches_what_it_wrote(spark, awkward, out):
     assert tuples(report.groupBy().sum("fetch_raw", "already_exist", "fail")) == [(listings + ads, skipped, letters)]
 
 
-@pytest.mark.parametrize("name", ["dead_letter_replay", "html_ingest", "api_ingest"])
+@pytest.mark.parametrize("name", ["dead_letter_replay", "html_ingest", "api_ingest", "incremental_ingest"])
 def test_a_second_run_adds_nothing(spark, awkward, out, name):
     JOBS[name](spark, awkward, out)
     before = sizes(spark, awkward, out)
