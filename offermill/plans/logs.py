@@ -7,6 +7,7 @@ from offermill.crawl.logs import count_of, durations, parse_records
 from offermill.crawl.outcomes import written_logs
 from offermill.crawl.responses import accepted
 from offermill.functions.log_text import ALREADY_STORED, FAILED, FETCHED, STATUS_COLUMNS
+from offermill.operators.change_points import steady_stretches
 from offermill.operators.ordered import over_groups, running_sum
 from offermill.operators.skew import measure_keys
 from offermill.registry import job
@@ -87,6 +88,20 @@ def log_failure_streaks(spark: SparkSession, data: Data, *, min_failures: int =
     return streaks.where(F.col("failures") >= min_failures).drop("streak")
 
 
+@job
+def log_change_points(spark: SparkSession, data: Data, *, cut_cost: float = 2.0) -> DataFrame:
+    """Divide each log into stretches with a steady failure rate, to show where a run got worse or recovered.
+
+    The division is the likeliest one once each cut is charged ``cut_cost`` times the logarithm of the log's number
+    of outcomes. A higher cost reports only clearer changes. Lines that report no known outcome do not count.
+    """
+    records = accepted(log_records(spark, data))
+    stretches = steady_stretches(records, "log_id", "line_no", F.col("status") == FAILED, cut_cost)
+    named = stretches.toDF("log_id", "segment_no", "first_line", "last_line", "n_lines", "failures")
+    rate = F.col("failures") / F.col("n_lines")
+    return named.withColumns({"segment_no": F.col("segment_no").cast("int"), "fail_rate": rate})
+
+
 @job
 def log_store_reconcile(spark: SparkSession, data: Data) -> DataFrame:
     """Find URLs that the logs mention and the store lacks. One logged as stored is a lost write."""

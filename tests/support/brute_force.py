@@ -15,9 +15,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow.parquet as pq
 
+from offermill.plans.logs_sql import LOG_RECORDS
 from tests.support import dom
 from tests.support import page_rules as rules
 from tests.support.page_rules import AD_URL, HOST, LIST_URL, MARKUP
+from tests.support.tables import run_sql
 
 CAPTURES = {"pages": "result_captures", "listings": "detail_captures", "ads": "api_ad_captures"}
 
@@ -70,6 +72,23 @@ def components(marks_by_node):
     return groups
 
 
+def stretch_cost(n, f):
+    return -2 * sum(count * np.log(np.maximum(count, 1) / n) for count in (f, n - f))
+
+
+def best_cuts(failed):
+    """The cheapest division, found by trying every start for every end."""
+    before, least, origin = np.cumsum([0, *failed]), np.zeros(len(failed) + 1), {}
+    for end in range(1, len(before)):
+        totals = least[:end] + stretch_cost(end - np.arange(end), before[end] - before[:end])
+        least[end] = totals.min() + 2 * math.log(len(failed))
+        origin[end] = int(np.argmax(totals <= totals.min() + 1e-7))
+    cuts = [len(failed)]
+    while cuts[0]:
+        cuts.insert(0, origin[cuts[0]])
+    return cuts
+
+
 class BruteForce:
     def __init__(self, folder):
         self.folder = folder
@@ -716,3 +735,65 @@ class BruteForce:
             {"published_month": month, "pairs": len(touching[month]), "price_index": 100 * math.exp(level)}
             for month, level in zip(months, levels)
         ]
+
+    def worker_totals(self):
+        for queue, tasks in grouped(self.outcome_log(), "queue_name").items():
+            counts = Counter(task["outcome"].lower().replace(" ", "_") for task in tasks)
+            yield {"worker": queue} | {name: counts[name] for name in ("fetch_raw", "already_exist", "fail")}
+
+    def stream_delayed_retry(self):
+        captures = grouped(self.table("api_ad_captures"), "url")
+        for task in (task for task in self.tasks("ads") if ad_version(task) not in self.stored_ads):
+            for tries, hours in enumerate((0, 1, 3, 7, 15, 31), start=1):
+                due = task["enqueued_at"] + timedelta(hours=hours)
+                seen = [row for row in captures.get(AD_URL.format(task["list_id"]), []) if row["fetched_at"] <= due]
+                reason = self.gate(seen[-1] if seen else None)
+                passing = reason == "no_response" or seen[-1]["status"] in (429, *range(500, 600))
+                if not passing:
+                    break
+            outcome = "exhausted" if passing else "rejected" if reason else "fetched"
+            capture_id = seen[-1]["capture_id"] if seen else None
+            yield task | dict(tries=tries, finished_at=due, capture_id=capture_id, outcome=outcome, reason=reason)
+
+    def recrawl_schedule(self):
+        def is_recent(card):
+            fetched = self.latest("result_captures")[card["page_url"]]["fetched_at"] + timedelta(hours=7)
+            return publication_day(card) and 0 <= (fetched.date() - publication_day(card)).days < 7
+
+        rows = []
+        for seed, pages in grouped(self.page_frontier(), "seed_url").items():
+            new = {version(card) for page in pages for card in self.links(page["page_url"]) if is_recent(card)}
+            rows.append({"seed_url": seed, "pages": len(pages), "weekly_new": len(new)})
+
+        def visits(row, level):
+            return max(1.0, level * math.sqrt(row["weekly_new"] / row["pages"]))
+
+        low, high = 0.0, 1e12
+        for _ in range(200):
+            level = (low + high) / 2
+            overspent = sum(row["pages"] * (visits(row, level) - 2) for row in rows) > 0
+            low, high = (low, level) if overspent else (level, high)
+        return [row | {"weekly_visits": visits(row, low), "interval_hours": 168 / visits(row, low)} for row in rows]
+
+    def missed_ads_estimate(self):
+        walk, queue = grouped(self.api_ad_producer(), "list_id"), grouped(self.tasks("ads"), "list_id")
+        kinds, known = defaultdict(set), {ad for ad, _ in self.stored_ads}
+        for ad in walk | queue:
+            times = {task["list_time"] for task in walk.get(ad, []) + queue.get(ad, [])} - {None}
+            is_stored = (ad, max(times, default=None)) in self.stored_ads
+            kinds["stored" if is_stored else "repost" if ad in known else "new"].add(ad)
+        for kind, ads in kinds.items():
+            w, q, b = len(ads & walk.keys()), len(ads & queue.keys()), len(ads & walk.keys() & queue.keys())
+            missed = (w + 1) * (q - b) / (b + 1)
+            reach = 1.96 * math.sqrt((w + 1) * (q + 1) * (w - b) * (q - b) / ((b + 1) ** 2 * (b + 2)))
+            bounds = {"missed_low": float(max(missed - reach, q - b)), "missed_high": missed + reach}
+            yield dict(kind=kind, walked=w, queued=q, in_both=b, estimated_ads=w + missed, missed=missed, **bounds)
+
+    def log_change_points(self):
+        records = good(run_sql(self.folder, f"SELECT log_id, line_no, status, reason FROM ({LOG_RECORDS})")[1])
+        for log, lines in grouped(sorted(records, key=lambda row: row["line_no"]), "log_id").items():
+            failed = [line["status"] == "Fail" for line in lines]
+            for number, (start, end) in enumerate(pairwise(best_cuts(failed)), start=1):
+                ends = {"first_line": lines[start]["line_no"], "last_line": lines[end - 1]["line_no"]}
+                n, f = end - start, sum(failed[start:end])
+                yield dict(log_id=log, segment_no=number, n_lines=n, failures=f, fail_rate=f / n, **ends)
