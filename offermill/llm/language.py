@@ -48,7 +48,12 @@ _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _DOMAIN = r"(?:^|\.)([^.]+\.(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[^.]+\.[a-z][^.]*)$"
 _SUFFIX = r"\.([a-z][^.]*)$"
 
-_NOT_PROSE = r"(?is)<(script|style|nav|footer|aside)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*+>|&#?\w++;"
+# An unclosed script, style or comment runs to the page's end, as in a browser. Unclosed navigation hides nothing.
+_NOT_PROSE = (
+    r"(?is)<(?:(script|style)[\s/>].*?(?:</\1\s*>|\z)"
+    r"|(nav|footer|aside)[\s/>][^<]*+(?:<(?!/?\2[\s/>])[^<]*+)*+</\2\s*>"
+    r"|!--.*?(?:-->|\z)|[^<>]*+>)|&#?\w++;"
+)
 _DECLARATIONS = (
     r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?([a-z]+)""",
     r"""(?i)<meta\b(?=[^<>]*content-language)[^<>]*?\scontent\s*=\s*["']?([a-z]+)""",
@@ -87,7 +92,7 @@ def identify_languages(
     null, has no letters or fits no known language gets a null language and is not accepted; without letters
     its confidence is 0. Rows without an address count as one host, and a null declaration says nothing.
     Ties go to the language that sorts first. Repeated rows each vote and each get a row; no rows give none.
-    Other columns are ignored.
+    Other columns are ignored, and carried ones that have the name of a result are replaced.
     """
     languages, nothing = model.languages, F.lit(None).cast("string")
     scored = docs.select(
@@ -118,7 +123,9 @@ def identify_languages(
     )
     is_wanted = F.col("language").isin(list(languages if wanted is None else wanted))
     accepted = F.coalesce(is_wanted & (F.col("confidence") >= min_confidence), F.lit(False))
-    return decided.select("carried.*", "language", "confidence", accepted.alias("accepted"), "text_language")
+    results = ("language", "confidence", "accepted", "text_language")
+    carried = [F.col("carried")[it].alias(it) for it in scored.schema["carried"].dataType.names if it not in results]
+    return decided.withColumn("accepted", accepted).select(*carried, *results)
 
 
 def keep_identified(docs: DataFrame, model: TextModel, **options) -> DataFrame:

@@ -3,6 +3,7 @@
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -98,9 +99,10 @@ def _count_trigrams(sample: DataFrame, languages: tuple[str, ...]) -> np.ndarray
     return counts.reshape(len(languages), _BUCKETS)
 
 
+@cache
 def _letter_table() -> np.ndarray:
-    """For each code point of the basic plane, its lower case if it is a letter or a mark, else a space."""
-    characters = map(chr, range(2**16))
+    """For each code point, its lower case if it is a letter or a mark, else a space. No later plane has letters."""
+    characters = map(chr, range(4 * 2**16))
     folded = [each.lower()[0] if unicodedata.category(each)[0] in "LM" else " " for each in characters]
     return np.frombuffer("".join(folded).encode("utf-32-le"), np.uint32)
 
