@@ -1,18 +1,17 @@
 """Finds credentials: those of a known form by patterns, and all others by how badly they tokenize.
 
 A BPE vocabulary spends about four characters per token on words and names, and fewer than two on random
-strings. Digests and generated identifiers are random too, but no secret, so they are set aside first.
-Every other run is compared with random strings of its alphabet and length.
+strings. Digests and generated identifiers are random too, but no secret, so they are cut out first.
+What is left of a run is compared with random strings of its alphabet and length, as a whole and piece by piece.
 """
 
 import random
 import re
 import string
-from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from itertools import accumulate, combinations, product
+from itertools import combinations, product
 from math import log
 from statistics import NormalDist, fmean
 
@@ -37,18 +36,21 @@ _HARMLESS = re.compile(
     r"""(?x)
       (?i: (?:0x|md5-|sha\d+-)? (?:[0-9a-f]{24}|[0-9a-f]{40}|[0-9a-f]{56}|(?:[0-9a-f]{32}){1,4}) )    # a digest
     | sha(?:1|256|384|512)-.+                                                       # a digest in base 64
-    | (?:.*[/_-])? (?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}) (?:/.*)?        # a UUID, perhaps in a path
     | [0-7][0-9A-HJKMNP-TV-Z]{25}                                                   # a ULID
     | [0-9TZ+/_-]+                                                                  # a number, date or time stamp
     """
 )
+_UUID = re.compile(r"(?i)(?<![a-z0-9])[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}(?![a-z0-9])")
+_MEDIA_HEADER = re.compile(r"data:(?:audio|font|image|video)/[\w.+-]{1,40};base64,\Z")
+_MEDIA_HEADER_CHARS = 64
+
+# What is tested of a stretch: all of it, or else each step of a path, or else each part of a name.
+_PIECES = tuple(map(re.compile, (r".+", r"[^/]+", r"[^_-]+")))
 _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
 
 # The words of an identifier or a path have at least this many characters on average. In a random string,
 # the stretches between changes of case or to digits have about two.
 _NAME_PART_CHARS = 3.5
-# Fewer different characters make a pattern, such as a ruler or a placeholder, however it tokenizes.
-_LEAST_DISTINCT_CHARS = 8
 
 _CHARACTER_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-")
 _CALIBRATION_STRINGS, _CALIBRATION_CHARS = 1000, 32
@@ -63,6 +65,8 @@ class RandomnessRules:
     """Which runs of letters, digits and ``+/_-`` are random.
 
     min_chars: shorter runs are not tested.
+    min_distinct_chars: fewer different characters make a pattern, such as a ruler, however it tokenizes.
+    skip_media: leave out the content of pictures, sounds and fonts that are embedded as data URLs.
     max_chars_per_token: a run that changes case or to digits too often for a name is random up to this in any case.
     max_chars_per_word_token: the same for letters of one case, which may well be a rare or foreign word.
     recall: any run is random if it takes as many tokens as this share of random strings like it do at least.
@@ -70,6 +74,8 @@ class RandomnessRules:
     """
 
     min_chars: int = 16
+    min_distinct_chars: int = 8
+    skip_media: bool = True
     max_chars_per_token: float = 2.0
     max_chars_per_word_token: float = 1.5
     recall: float = 0.99
@@ -92,6 +98,15 @@ def scan_secrets(docs: DataFrame, vocabulary: Encoding, rules: RandomnessRules =
     def efficiency(value: str) -> float:
         return len(value) / len(encode(vocabulary, value))
 
+    def random_pieces(text: str, start: int, end: int, level: int = 0) -> Iterator[tuple]:
+        for piece in _PIECES[level].finditer(text, start, end):
+            if len(piece[0]) < rules.min_chars or _HARMLESS.fullmatch(piece[0]):
+                continue
+            if (measured := efficiency(piece[0])) <= _efficiency_limit(piece[0], rules, token_rates, is_word):
+                yield RANDOM, *piece.span(), measured
+            elif level + 1 < len(_PIECES):
+                yield from random_pieces(text, *piece.span(), level + 1)
+
     def findings(text: str) -> list[tuple]:
         found = [
             (kind, *match.span(), efficiency(match["value"]))
@@ -99,10 +114,11 @@ def scan_secrets(docs: DataFrame, vocabulary: Encoding, rules: RandomnessRules =
             for match in form.finditer(text)
             if len(match["value"]) >= least
         ]
-        for run in _clear_of(runs.finditer(text), sorted(finding[1:3] for finding in found)):
-            limit = _efficiency_limit(run, rules, token_rates, is_word)
-            if limit and (measured := efficiency(run[0])) <= limit:
-                found.append((RANDOM, *run.span(), measured))
+        for run in runs.finditer(_blanked(text, sorted(finding[1:3] for finding in found))):
+            header = _MEDIA_HEADER.search(text, max(run.start() - _MEDIA_HEADER_CHARS, 0), run.start())
+            if not (header and rules.skip_media):
+                for rest in runs.finditer(_blanked(run[0], [each.span() for each in _UUID.finditer(run[0])])):
+                    found += random_pieces(text, run.start() + rest.start(), run.start() + rest.end())
         return sorted(found, key=lambda finding: finding[1])
 
     def find_secrets(texts: pa.Array) -> pa.Array:
@@ -111,10 +127,15 @@ def scan_secrets(docs: DataFrame, vocabulary: Encoding, rules: RandomnessRules =
     return docs.withColumn("secrets", map_texts(find_secrets, F.col("text"), _FINDINGS))
 
 
-def _clear_of(runs: Iterator[re.Match], spans: list[tuple[int, int]]) -> Iterator[re.Match]:
-    """The runs that overlap none of the sorted spans."""
-    reach = list(accumulate((end for _, end in spans), max, initial=0))
-    return (run for run in runs if reach[bisect_left(spans, (run.end(),))] <= run.start())
+def _blanked(text: str, spans: list[tuple[int, int]]) -> str:
+    """The text with spaces in place of the sorted spans and of the separators next to them."""
+    kept, reach = [], 0
+    for start, end in spans:
+        if end > reach:
+            before = text[reach:start]
+            kept.append((before.lstrip("/_-").rjust(len(before)) if kept else before).rstrip("/_-").ljust(end - reach))
+            reach = end
+    return "".join(kept) + text[reach:].lstrip("/_-").rjust(len(text) - reach) if kept else text
 
 
 def _random_token_rates(vocabulary: Encoding) -> dict[str, NormalDist]:
@@ -153,13 +174,11 @@ def _trigrams(text: str) -> list[str]:
 
 
 def _efficiency_limit(
-    run: re.Match, rules: RandomnessRules, token_rates: Mapping[str, NormalDist], is_word: Callable[[str], bool]
-) -> float | None:
-    """The characters per token up to which a run is random; None if its form shows it to be something else."""
-    value = run[0]
-    is_embedded_file = run.string.endswith(";base64,", 0, run.start())
-    if is_embedded_file or len(set(value)) < _LEAST_DISTINCT_CHARS or _HARMLESS.fullmatch(value):
-        return None
+    value: str, rules: RandomnessRules, token_rates: Mapping[str, NormalDist], is_word: Callable[[str], bool]
+) -> float:
+    """The characters per token up to which a value is random; 0 if it is a mere pattern."""
+    if len(set(value)) < rules.min_distinct_chars:
+        return 0
     rate = token_rates["".join(kind for kind in _CHARACTER_KINDS if not set(value).isdisjoint(kind))]
     tokens = NormalDist(rate.mean * len(value), rate.stdev * len(value) ** 0.5)
     calibrated = len(value) / max(tokens.inv_cdf(1 - rules.recall), 1)
