@@ -1,34 +1,49 @@
-"""A paragraph classifier for licence families: logistic regression on sparse word unigrams and bigrams."""
+"""A classifier for licence families: one logistic regression per family, on sparse word unigrams and bigrams.
+
+A paragraph may state several licences, so the families do not compete. It is scored sentence by sentence, so that no
+amount of other text drowns a statement. Words within the reach of a negation are features of their own.
+"""
 
 import random
+import re
 import string
-import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offermill.llm.batches import readable
 from offermill.llm.corpus import random_share
-from offermill.llm.license_texts import FAMILIES, GRANTS, LOOK_ALIKES, OTHER_LICENSES, Family
+from offermill.llm.license_texts import DENIALS, FAMILIES, GRANTS, LOOK_ALIKES, OTHER_LICENSES, Family
 from offermill.session import ship_with_tasks
 
-# The two classes beside the families: ordinary text, and a licence of no known family.
-NONE, UNKNOWN = "none", "unknown"
+# The class of all licence statements, and the name for one that is of no known family.
+ANY, UNKNOWN = "any", "unknown"
+
+# A longer sentence is read in windows of this many words, which overlap by half.
+_WINDOW_WORDS = 64
+_SENTENCE_END = re.compile(r"(?<=[.!?])\s+(?=[^\d\s])")
+# A negation reaches to the end of its clause.
+_NEGATED = re.compile(
+    rb"(?:\b(?:not(?! only)|never|neither|no longer|instead of|rather than|unlike)|n't|n\xe2\x80\x99t)"
+    rb"(?:\s++(?!but\b)[^\s,;:]++)++"
+)
 
-_EXAMPLES_PER_CLASS = 160
-_BACKGROUND_CHARS = 600
+_EXAMPLES_PER_CLASS = 200
 _MAY_BE_A_NOTICE = r"(?i)licen[cs]|copyright|rights reserved|public domain|redistribut|permission|warrant"
 _TEMPERATURES = np.geomspace(0.25, 4, 33)
+_PENALTY = 1e-5
 
 _WORD_BYTES = {*(string.ascii_letters + string.digits).encode(), *range(128, 256)}
-_FOLDED_BYTES = bytes(byte if byte in _WORD_BYTES else ord(" ") for byte in range(256)).lower()
+_FOLDED_BYTES = bytes(byte if byte in _WORD_BYTES else ord(" ") for byte in range(256))
+
+# A sentence with the classes that it states.
+_Example = tuple[str, tuple[str, ...]]
 
 
 @dataclass(frozen=True)
@@ -72,9 +87,8 @@ class NGrams:
 class LicenseModel:
     """The fitted classifier.
 
-    classes: ``NONE``, ``UNKNOWN`` and the families, as in the columns of ``weights``.
+    classes: ``ANY`` and the families, as in the rows of ``weights``.
     templates: per family, the features of each of its names and notices.
-    names: per family, the words of each of its names, which come first among its templates.
     min_probability: a family that is less probable than this is reported as unknown.
     """
 
@@ -83,134 +97,148 @@ class LicenseModel:
     weights: np.ndarray
     intercepts: np.ndarray
     templates: Mapping[str, list[frozenset[int]]]
-    names: Mapping[str, list[list[str]]]
     temperature: float = 1.0
     min_probability: float = 0.5
 
     def probabilities(self, offsets: np.ndarray, features: np.ndarray) -> np.ndarray:
-        """A row of class probabilities for each row of what ``NGrams.find`` returns."""
-        counts = np.diff(offsets)
-        filled = np.flatnonzero(counts)
-        logits = np.tile(self.intercepts, (len(counts), 1))
-        logits[filled] += np.add.reduceat(self.weights[features], offsets[filled]) / np.sqrt(counts[filled, None])
-        odds = np.exp((logits - logits.max(axis=1, keepdims=True)) / self.temperature)
-        return odds / odds.sum(axis=1, keepdims=True)
+        """For each row of what ``NGrams.find`` returns, how probably it states each class; at most as ``ANY``."""
+        logits = _sums(self.weights, features, _rows(offsets), len(offsets) - 1).T + self.intercepts
+        chances = _sigmoid(logits / self.temperature)
+        return np.minimum(chances, chances[:, :1])
 
     def likeness(self, family: str, features: np.ndarray) -> float:
         """The largest share of any template of the family that a paragraph contains."""
         present = set(features.tolist())
         return max((len(each & present) / len(each) for each in self.templates.get(family, ())), default=0.0)
 
-    def cited(self, text: str) -> list[tuple[str, list[str]]]:
-        """The family and the words of each name in a text. Of names that overlap, the longest counts."""
-        words, found, reach = _words([text])[0].as_py(), [], 0
-        present = set(words)
-        names = [(family, name) for family, own in self.names.items() for name in own if present.issuperset(name)]
-        for place in range(len(words) if names else 0):
-            here = [(family, name) for family, name in names if words[place : place + len(name)] == name]
-            if here and place >= reach:
-                found.append(max(here, key=lambda each: len(each[1])))
-                reach = place + len(found[-1][1])
-        return found
-
-
-def fit_license_model(
-    docs: DataFrame,
+
+def sentences(paragraph: str) -> list[str]:
+    """The stretches in which a paragraph is scored. Together they cover all of it."""
+    found, step = [], _WINDOW_WORDS // 2
+    for sentence in _SENTENCE_END.split(paragraph):
+        words = sentence.split() if sentence.count(" ") >= _WINDOW_WORDS else []
+        found += [" ".join(words[at : at + _WINDOW_WORDS]) for at in range(0, len(words) - step, step)] or [sentence]
+    return found
+
+
+def fit_license_model(docs: DataFrame, *, background_rows: int = 1000, **options) -> LicenseModel:
+    """``train_classifier`` against at most ``background_rows`` whole lines of ``docs``. It also works without any."""
+    drawn = docs.where(random_share("doc_id", "text") * docs.count() < background_rows)
+    lines = drawn.select(F.explode(F.split(readable(F.col("text")), "\n")).alias("line"))
+    ordinary = lines.where(F.col("line").rlike(r"\S") & ~F.col("line").rlike(_MAY_BE_A_NOTICE)).distinct()
+    return train_classifier([row.line for row in ordinary.orderBy(F.xxhash64("line")).take(background_rows)], **options)
+
+
+def train_classifier(
+    background: Sequence[str],
     *,
     families: Mapping[str, Family] = FAMILIES,
-    background_rows: int = 1000,
     false_family_rate: float = 0.02,
-    max_iterations: int = 300,
+    steps: int = 150,
     seed: int = 0,
 ) -> LicenseModel:
-    """Train on the families' wording, varied and set into prose, against ordinary text of the corpus.
+    """Train on the families' wording, varied, combined and denied, against lines of ordinary text.
 
-    background_rows: the most lines of ``docs`` that serve as ordinary text; an example holds 600 characters
-        of one at most. The model also works without any.
     false_family_rate: the share of held-out unknown licences that may be taken for a known family.
-    max_iterations: where the fit stops, with a warning, if it has not converged.
+    steps: the number of gradient steps.
     """
-    rng, background = random.Random(seed), _sample_background(docs, background_rows)
+    rng, classes = random.Random(seed), (ANY, *families)
     wording = {name: [*family.names, *family.notices] for name, family in families.items()}
     # Calibration must meet other licences and other prose than training did, as new text will.
     training = _statements(families, [name for n, name in enumerate(OTHER_LICENSES) if n % 3], rng)
     held_out = _statements(families, OTHER_LICENSES[::3], rng)
-    ngrams = NGrams.of([*(text for _, text in training), *LOOK_ALIKES, *sum(wording.values(), [])])
-    classes = (NONE, UNKNOWN, *families)
-    examples = _in_context(training, background[::2], rng)
-    weights, intercepts = _regress(docs.sparkSession, ngrams, classes, examples, max_iterations)
-    templates = {name: [frozenset(ngrams.find([each])[1].tolist()) for each in wording[name]] for name in families}
-    names = {name: _words(family.names).to_pylist() for name, family in families.items()}
-    model = LicenseModel(ngrams, classes, weights, intercepts, templates, names)
+    ngrams = NGrams.of([*(text for text, _ in training), *LOOK_ALIKES, *sum(wording.values(), [])])
+    weights, intercepts = _regress(ngrams, classes, _in_context(training, background[::2], rng), steps)
+    templates = {
+        name: [frozenset(ngrams.find(sentences(each))[1].tolist()) for each in wording[name]] for name in families
+    }
+    model = LicenseModel(ngrams, classes, weights, intercepts, templates)
     return _calibrated(model, _in_context(held_out, background[1::2], rng), false_family_rate)
 
 
 def _words(texts: Sequence[str]) -> pa.ListArray:
-    folded = [text.encode().translate(_FOLDED_BYTES).replace(b"licenc", b"licens") for text in texts]
+    """The words of each text in lower case, but those that a negation reaches in upper case."""
+    mark = partial(_NEGATED.sub, lambda negated: negated[0].upper())
+    folded = [mark(text.encode().lower().replace(b"licenc", b"licens")).translate(_FOLDED_BYTES) for text in texts]
     return pc.ascii_split_whitespace(pa.array(folded, pa.binary()).view(pa.string()))
 
 
-def _sample_background(docs: DataFrame, rows: int) -> list[str]:
-    """Lines that surely state no licence, drawn by hash from about as many documents."""
-    drawn = docs.where(random_share("doc_id", "text") * docs.count() < rows)
-    lines = drawn.select(F.explode(F.split(readable(F.col("text")), "\n")).alias("line"))
-    ordinary = lines.where(F.col("line").rlike(r"\S") & ~F.col("line").rlike(_MAY_BE_A_NOTICE))
-    excerpts = ordinary.select(F.substring("line", 1, _BACKGROUND_CHARS).alias("line")).distinct()
-    return [row.line for row in excerpts.orderBy(F.xxhash64("line")).take(rows)]
-
-
-def _statements(families: Mapping[str, Family], others: Sequence[str], rng: random.Random) -> list[tuple[str, str]]:
-    """Pairs of a class and a sentence that puts a work under such a licence."""
-    statements = []
+def _statements(families: Mapping[str, Family], others: Sequence[str], rng: random.Random) -> list[_Example]:
+    """Sentences that put a work under one licence, under several, or expressly not under one."""
+    statements, named = [], [label for label, family in families.items() if family.names]
     for label, family in {**families, UNKNOWN: Family(tuple(others))}.items():
-        for _ in range(_EXAMPLES_PER_CLASS):
-            wording = rng.choice(family.names + family.notices)
-            statements.append((label, rng.choice(GRANTS).format(wording) if wording in family.names else wording))
+        for wording in rng.choices(family.names + family.notices, k=_EXAMPLES_PER_CLASS):
+            text = rng.choice(GRANTS).format(wording) if wording in family.names else rng.choice(sentences(wording))
+            statements.append((text, (label,)))
+    for _ in range(_EXAMPLES_PER_CLASS * len(named) // 2):
+        labels = rng.choices(named, k=rng.randint(2, 3))
+        *names, last = (rng.choice(families[label].names) for label in labels)
+        statements.append((rng.choice(GRANTS).format(rng.choice([" or ", " and "]).join([*names, last])), (*labels,)))
+        if rng.random() < 0.2:
+            statements.append((rng.choice(DENIALS).format(last), ()))
+            statements.append((rng.choice(GRANTS).format(f"{names[0]}, not the {last}"), (labels[0],)))
     return statements
 
 
-def _in_context(statements: list[tuple[str, str]], background: list[str], rng: random.Random) -> list[tuple[str, str]]:
-    """Set some statements into prose or behind a copyright line, and add examples of ordinary text."""
+def _in_context(statements: list[_Example], background: Sequence[str], rng: random.Random) -> list[_Example]:
+    """Run some statements on from prose or from a copyright line, and add examples of ordinary text."""
+    prose = [sentence for line in background for sentence in sentences(line)]
 
     def surrounded(text: str) -> str:
-        prose = rng.choice(background or [""])
-        before = rng.choice(["", "", f"Copyright (c) {rng.randint(1990, 2030)} the authors.", prose])
-        return f"{before} {text}"
+        copyright_line = f"Copyright (c) {rng.randint(1990, 2030)} the authors"
+        return f"{rng.choice(['', '', copyright_line, rng.choice(prose or [''])])} {text}"
 
-    ordinary = [*background, *map(surrounded, LOOK_ALIKES * 10), *[""] * 10]
-    ordinary += [" ".join(line.split()[: rng.randint(1, 8)]) for line in (*background, *LOOK_ALIKES * 3)]
-    return [*((label, surrounded(text)) for label, text in statements), *((NONE, text) for text in ordinary)]
+    ordinary = [*prose, *map(surrounded, LOOK_ALIKES * 10), *[""] * 10]
+    ordinary += [" ".join(line.split()[: rng.randint(1, 8)]) for line in LOOK_ALIKES * 3]
+    return [*((surrounded(text), labels) for text, labels in statements), *((text, ()) for text in ordinary)]
 
 
 def _regress(
-    spark: SparkSession, ngrams: NGrams, classes: Sequence[str], examples: list[tuple[str, str]], max_iterations: int
+    ngrams: NGrams, classes: Sequence[str], examples: list[_Example], steps: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    offsets, features = ngrams.find([text for _, text in examples])
-    rows = [
-        (float(classes.index(label)), SparseVector(len(ngrams), own, np.ones(len(own)) / np.sqrt(max(len(own), 1))))
-        for (label, _), own in zip(examples, np.split(features, offsets[1:-1]))
-    ]
-    regression = LogisticRegression(
-        family="multinomial", regParam=1e-4, standardization=False, maxIter=max_iterations, tol=1e-4
-    )
-    # A few thousand examples: more tasks would only make each iteration wait longer.
-    fitted = regression.fit(spark.createDataFrame(rows, ["label", "features"]).coalesce(1))
-    if fitted.summary.totalIterations >= max_iterations:
-        warnings.warn(f"the licence classifier has not converged after {max_iterations} iterations")
-    return fitted.coefficientMatrix.toArray().T.astype(np.float32), fitted.interceptVector.toArray()
-
-
-def _calibrated(model: LicenseModel, held_out: list[tuple[str, str]], false_family_rate: float) -> LicenseModel:
+    """Fit all regressions at once, by accelerated gradient descent with a step size per feature."""
+    (offsets, features), truth = ngrams.find([text for text, _ in examples]), _truth(examples, classes).T
+    # The intercept is one more feature, which every example has.
+    rows = np.append(_rows(offsets), np.arange(len(examples)))
+    features = np.append(features, np.full(len(examples), len(ngrams)))
+    penalty = np.append(np.full(len(ngrams), _PENALTY * len(examples)), 0)
+    step_sizes = 1 / (np.bincount(features) + _EXAMPLES_PER_CLASS / 10 + penalty)
+    weights = ahead = np.zeros((len(classes), len(ngrams) + 1))
+    for step in range(steps):
+        errors = _sigmoid(_sums(ahead, features, rows, len(examples))) - truth
+        moved = ahead - step_sizes * (_sums(errors, rows, features, len(penalty)) + penalty * ahead)
+        weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
+    return weights[:, :-1], weights[:, -1]
+
+
+def _calibrated(model: LicenseModel, held_out: list[_Example], false_family_rate: float) -> LicenseModel:
     """Choose the temperature with the least log loss, and then the probability that keeps unknown licences out."""
-    found = model.ngrams.find([text for _, text in held_out])
-    truth = np.array([model.classes.index(label) for label, _ in held_out])
+    found, truth = model.ngrams.find([text for text, _ in held_out]), _truth(held_out, model.classes)
 
     def log_loss(candidate: LicenseModel) -> float:
-        return -np.log(candidate.probabilities(*found)[np.arange(len(truth)), truth] + 1e-12).mean()
+        return -np.log(1 - np.abs(candidate.probabilities(*found) - truth) + 1e-12).mean()
 
     model = min((replace(model, temperature=float(each)) for each in _TEMPERATURES), key=log_loss)
-    claims = model.probabilities(*found)[truth == model.classes.index(UNKNOWN), 2:].max(axis=1)
+    unknown = model.ngrams.find([text for text, labels in held_out if UNKNOWN in labels])
+    claims = model.probabilities(*unknown)[:, 1:].max(axis=1)
     return replace(model, min_probability=max(model.min_probability, float(np.quantile(claims, 1 - false_family_rate))))
 
 
+def _truth(examples: list[_Example], classes: Sequence[str]) -> np.ndarray:
+    return np.array([[bool(labels), *(name in labels for name in classes[1:])] for _, labels in examples])
+
+
+def _rows(offsets: np.ndarray) -> np.ndarray:
+    return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+
+
+def _sums(values: np.ndarray, sources: np.ndarray, targets: np.ndarray, size: int) -> np.ndarray:
+    """Multiply each row of ``values`` by the sparse matrix that has a 1 from each source to its target."""
+    return np.array([np.bincount(targets, row[sources], size) for row in values])
+
+
+def _sigmoid(logits: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(logits / 2)) / 2
+
+
 ship_with_tasks(__name__)

@@ -122,6 +122,15 @@ GRANTS = (
     "You may copy and share it according to the {}.",
 )
 
+# Sentences that name a licence only to rule it out.
+DENIALS = (
+    "This is not licensed under the {}.",
+    "These files are no longer available under the {}.",
+    "It was never released under {}.",
+    "The images aren't covered by the {}.",
+    "You may not distribute it under the terms of the {}.",
+)
+
 # Licences outside the families, from which the class for unknown licences is learned.
 OTHER_LICENSES = (
     "Academic Free License 3.0",
@@ -167,6 +176,7 @@ LOOK_ALIKES = (
     "The gnu is an antelope of the open plains.",
     "All seats are reserved, and human rights are the subject of the talk.",
     "Creative people gather on the commons.",
+    "The game was won by NC State, and the next by ND and then by SA.",
     "The motor has 250 cc by design.",
     "This work is hard, and the software is free of charge.",
     "Permission to land was granted without any delay.",

@@ -8,13 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offermill.llm.batches import map_texts
-from offermill.llm.license_model import NONE, UNKNOWN, LicenseModel
+from offermill.llm.license_model import UNKNOWN, LicenseModel, sentences
 from offermill.session import ship_with_tasks
 
-# A paragraph is a line, with the hard-wrapped lines before it: short ones that stop in mid-sentence.
-_PARAGRAPH = re.compile(r"(?:(?=.{0,100}\n).*\w[^\w\n.!?]*\n(?=[^\w\n]*\w))*+.+")
-_SENTENCE_END = re.compile(r"(?<=[.!?])\s+(?=[^\d\s])")
-
 _NOTICES = pa.list_(
     pa.struct(
         [
@@ -29,77 +25,52 @@ _NOTICES = pa.list_(
 )
 
 
-def scan_licenses(docs: DataFrame, model: LicenseModel, *, min_likeness: float = 0.8) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, model: LicenseModel, *, min_likeness: float = 0.8, wrap_width: int = 100
+) -> DataFrame:
     """Add ``notices``, the paragraphs that state a licence, and ``licenses``, the sorted families confirmed in them.
 
-    A notice has ``start`` and ``end`` (code points, end exclusive), a ``family`` or 'unknown', the
-    calibrated ``probability`` of that, and ``likeness``: how much of the family's closest name or standard
-    notice it contains. It is ``confirmed`` from ``min_likeness`` on; an unknown one never is. A paragraph
-    gets a notice for each family confirmed in it, the likeliest first, and they share its probability. Of names
-    that overlap, the most specific counts. The likeliest family also gets a notice if it is not confirmed.
+    A notice has ``start`` and ``end`` (code points, end exclusive), a ``family`` or 'unknown', the calibrated
+    ``probability`` of that, and ``likeness``: how much of the family's closest name or standard notice it contains.
+    Only the classifier names families. Templates then make a notice ``confirmed``, from ``min_likeness`` on; an
+    unknown one never is. A paragraph has a notice per family, the likeliest first and equally likely ones by name.
 
-    Every paragraph is read whole, whatever its length. Null and empty texts have empty arrays. Only ``text`` is
+    A paragraph is a line, with the lines before it that have at most ``wrap_width`` characters and stop in
+    mid-sentence. Each is read whole, whatever its length. Null and empty texts have empty arrays. Only ``text`` is
     read, so null ids and repeated rows are like any other, and no rows give no rows. Columns with the two new
     names are replaced and all others kept.
     """
 
     def classify_paragraphs(texts: pa.Array) -> pa.Array:
-        paragraphs = [(row, each) for row, text in enumerate(texts.to_pylist()) for each in _PARAGRAPH.finditer(text)]
-        offsets, features = model.ngrams.find([paragraph[0] for _, paragraph in paragraphs])
-        chances = model.probabilities(offsets, features)
-        notices = [[] for _ in range(len(texts))]
-        for number in np.flatnonzero(chances[:, model.classes.index(NONE)] < 0.5):
-            row, paragraph = paragraphs[number]
-            own = features[offsets[number] : offsets[number + 1]]
-            for family in _families(model, paragraph[0], own, chances[number], min_likeness):
-                probability = round(float(chances[number, model.classes.index(family)]), 4)
-                likeness = model.likeness(family, own)
-                notices[row].append((*paragraph.span(), family, probability, likeness, likeness >= min_likeness))
-        return pa.array(notices, _NOTICES)
+        return pa.array(_notices(texts.to_pylist(), model, min_likeness, wrap_width), _NOTICES)
 
     confirmed = F.filter("notices", lambda notice: notice["confirmed"])
     scanned = docs.withColumn("notices", map_texts(classify_paragraphs, F.col("text"), _NOTICES))
     return scanned.withColumn("licenses", F.sort_array(F.array_distinct(confirmed["family"])))
 
 
-def _families(model: LicenseModel, text: str, features: np.ndarray, chances: np.ndarray, least: float) -> list[str]:
-    """The families that a flagged paragraph names or quotes, and the classifier's own choice; the likeliest first."""
-    best, present = model.classes[chances.argmax()], set(features.tolist())
-    evidence, plausible = {}, {best} if best == UNKNOWN or chances.max() >= model.min_probability else set()
-    for family, templates in model.templates.items():
-        for number, template in enumerate(templates):
-            if len(template & present) / len(template) >= least:
-                evidence.setdefault(family, set()).update(template & present)
-                if number >= len(model.names[family]):
-                    plausible.add(family)
-    strength = {family: (len(own), model.likeness(family, features)) for family, own in evidence.items()}
-    # Related licences share most of their wording. One that explains nothing beyond a better match is not meant.
-    outdone = {a for a in evidence for b in evidence if evidence[a] <= evidence[b] and strength[a] < strength[b]}
-    found = plausible - outdone
-    if evidence.keys() - found:
-        found |= _named(model, text)
-    return sorted(found, key=lambda family: (-chances[model.classes.index(family)], family)) or [UNKNOWN]
-
-
-def _named(model: LicenseModel, text: str) -> set[str]:
-    """The families cited by name.
-
-    A lone word such as "MIT" may mean something else. It counts only in a sentence that reads as a licence
-    statement, and in lower case only if that sentence speaks of a licence.
-    """
-    named = set()
-    for sentence in _SENTENCE_END.split(text):
-        for family, name in model.cited(sentence):
-            if family not in named and (len(name) > 1 or _means_a_licence(model, name[0], sentence)):
-                named.add(family)
-    return named
-
-
-def _means_a_licence(model: LicenseModel, word: str, sentence: str) -> bool:
-    spellings = re.findall(rf"(?i)(?<![a-z0-9]){re.escape(word)}(?![a-z0-9])", sentence)
-    if all(map(str.islower, spellings)) and "licen" not in sentence.lower():
-        return False
-    return model.probabilities(*model.ngrams.find([sentence]))[0, model.classes.index(NONE)] < 0.5
+def _notices(texts: list[str], model: LicenseModel, min_likeness: float, wrap_width: int) -> list[list[tuple]]:
+    pattern = re.compile(rf"(?:(?=.{{0,{wrap_width:d}}}\n).*\w[^\w\n.!?]*\n(?=[^\w\n]*\w))*+.+")
+    paragraphs = [(row, each, sentences(each[0])) for row, text in enumerate(texts) for each in pattern.finditer(text)]
+    bounds = np.cumsum([0, *(len(own) for *_, own in paragraphs)])
+    offsets, features = model.ngrams.find([sentence for *_, own in paragraphs for sentence in own])
+    chances = np.maximum.reduceat(model.probabilities(offsets, features), bounds[:-1])
+    notices = [[] for _ in texts]
+    for number in np.flatnonzero(chances[:, 0] >= 0.5):
+        row, paragraph, _ = paragraphs[number]
+        own = features[offsets[bounds[number]] : offsets[bounds[number + 1]]]
+        for family, probability in _stated(model, chances[number]):
+            likeness = model.likeness(family, own)
+            notices[row].append((*paragraph.span(), family, probability, likeness, likeness >= min_likeness))
+    return notices
+
+
+def _stated(model: LicenseModel, chances: np.ndarray) -> list[tuple[str, float]]:
+    """The families that are probable enough; without any, the paragraph states an unknown licence."""
+    families = zip(model.classes[1:], chances[1:].tolist())
+    stated = [(family, round(chance, 4)) for family, chance in families if chance >= model.min_probability]
+    of_no_family = round(float(chances[0] - chances[1:].max()), 4)
+    return sorted(stated, key=lambda each: (-each[1], each[0])) or [(UNKNOWN, of_no_family)]
 
 
 ship_with_tasks(__name__)
