@@ -81,7 +81,10 @@ def sequence_packing(spark: SparkSession, folder: str, *, vocabulary: str | None
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Return every document without the lines whose template is in five texts, or in two if over 50 words long."""
+    """Return every document without the lines whose template is in five texts.
+
+    A line of over 50 words goes from two texts on, but stays in the first.
+    """
     cleaned = drop_template_lines(read_documents(spark, folder).select("doc_id", "text"))
     return cleaned.withColumn("n_dropped", F.size("dropped_lines").cast("bigint"))
 

@@ -10,19 +10,20 @@ Lines are parsed like log messages, by a tree of fixed depth (He et al., "Drain"
 The original reads lines in turn and compares each with all groups of its leaf. To need neither an order nor
 a whole leaf in one task, each line is dealt into one run of tokens more than it may have differences, so that
 similar lines share a run. A line searches its runs from their first lines on, in waves of growing width, until
-no earlier similar line can be left. So the lines of a large template need not be compared pair by pair.
+no earlier similar line can be left. So the lines of a large template need not be compared pair by pair. Lines
+in a crowded run are paired by their rarest tokens instead, which finds the same similar lines and few others.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offermill.functions.columns import evaluated_once, let
 from offermill.llm.corpus import ROW_KEY, keyed_rows, row_key
-from offermill.operators.skew import KeyLoad, lookup, measure_keys, prune
+from offermill.operators.skew import KeyLoad, lookup, lookup_small, measure_bytes, measure_keys, prune
 from offermill.session import materialize
 
 WILDCARD = "<*>"
@@ -35,6 +36,9 @@ _NEEDS_REWRITING = r"[\t-\r/-9@]"
 _FIRST_WAVE, _WAVE_GROWTH = 4, 16
 _LINES_PER_TASK = 20_000
 
+# A run of more lines than this may be only a skeleton that unlike lines share.
+_CROWDED_RUN = 64
+
 _Store = Callable[[DataFrame], DataFrame]
 _Match = Callable[..., DataFrame]
 
@@ -71,31 +75,49 @@ def drop_template_lines(
 ) -> DataFrame:
     """Remove the lines of recurring templates from ``text``, and add ``dropped_lines``, their numbers from 0.
 
-    keep_first: leave a template's lines in the document with the smallest id and in its exact copies, so
-        that no passage vanishes from the corpus. Null ids come last, and equal ids go by a hash of the text.
+    A passage stays in the document with the smallest id and in its exact copies, so that none vanishes from the
+    corpus. With ``keep_first``, so do shorter lines. Null ids come last, and equal ids go by a hash of the text.
 
     Lines end at line feeds and may have any length. Blank lines stay, and so does a line that repeats in too
     few texts, however often. Every row is returned: a null text stays null, and a text that loses all lines
     becomes empty. Equal texts and repeated rows get equal results. No rows give no rows. A column
     ``dropped_lines`` is replaced and all others are kept.
     """
-    lines, _, _ = _assign_templates(docs, rules)
-    doomed = lookup(lines, _recurring(lines), ["template_id"])
-    if keep_first:
-        doomed = doomed.where(F.col("text_hash") != F.col("first_text"))
-    dropped = doomed.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set("line_no")).alias("numbers"))
+    return without_lines(docs, template_lines(docs, rules, keep_first=keep_first))
+
+
+def template_lines(
+    docs: DataFrame, rules: TemplateRules, *, keep_first: bool = False, copies: DataFrame | None = None
+) -> DataFrame:
+    """The ``ROW_KEY`` and the line ``numbers`` of what ``drop_template_lines`` removes.
+
+    copies: the ``text_hash`` of texts that are to count as one with another, and that one's hash as ``holder``.
+    """
+    lines, _, _ = _assign_templates(docs, rules, copies)
+    stays = (F.col("holder") == F.col("first_holder")) & (F.col("is_passage") | F.lit(keep_first))
+    doomed = lookup(lines, _recurring(lines), ["template_id"]).where(~stays)
+    return doomed.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set("line_no")).alias("numbers"))
 
-    def remaining(parts: Column) -> Column:
-        numbers = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "numbers")
-        return F.array_join(F.transform(numbers, lambda number: parts[number]), "\n")
 
-    text = F.when(F.col("numbers").isNull(), F.col("row.text")).otherwise(let(F.split("row.text", "\n"), remaining))
+def without_lines(docs: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Apply the result of ``template_lines`` to ``text``, and add ``dropped_lines``."""
+    text = remaining_text(F.col("row.text"), F.col("numbers"))
     row = F.col("row").withField("text", text).withField("dropped_lines", F.coalesce("numbers", F.array()))
     # Hashing the few line numbers spares the texts a sort.
-    joined = keyed_rows(docs).join(dropped.hint("shuffle_hash"), ROW_KEY, "left")
+    joined = keyed_rows(docs).join(cuts.hint("shuffle_hash"), ROW_KEY, "left")
     return joined.select(evaluated_once(row).alias("row")).select("row.*")
 
 
+def remaining_text(text: Column, numbers: Column) -> Column:
+    """The text without the lines of these numbers; all of it if they are null."""
+
+    def remaining(parts: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), numbers)
+        return F.array_join(F.transform(kept, lambda number: parts[number]), "\n")
+
+    return F.when(numbers.isNull(), text).otherwise(let(F.split(text, "\n"), remaining))
+
+
 def recurring_templates(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
     """What ``drop_template_lines`` removes: ``template_id``, ``template``, ``n_texts`` and ``n_lines``."""
     lines, forms, joins = _assign_templates(docs, rules)
@@ -110,7 +132,9 @@ def recurring_templates(docs: DataFrame, rules: TemplateRules = TemplateRules())
     )
 
 
-def _assign_templates(docs: DataFrame, rules: TemplateRules) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _assign_templates(
+    docs: DataFrame, rules: TemplateRules, copies: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The lines that may recur, each with its ``template_id``; their distinct forms; and which form joins which."""
     parsed = _parse(docs, rules)
     # A leaf with too few lines holds no recurring template. That rules out most prose before any text moves.
@@ -123,8 +147,13 @@ def _assign_templates(docs: DataFrame, rules: TemplateRules) -> tuple[DataFrame,
         # The search has many small steps, and a file per shuffle partition would cost more than their work.
         return materialize(df.coalesce(tasks))
 
+    held = lines.drop("leaf", "masked").withColumn("holder", F.col("text_hash"))
+    if copies is not None:
+        held = lookup_small(held.drop("holder"), copies, ["text_hash"], "left")
+        held = store(held.withColumn("holder", F.coalesce("holder", "text_hash")))
+
     def assigned(joins: DataFrame) -> DataFrame:
-        joined = lookup(lines.drop("leaf", "masked"), joins.select("form", "template_id"), ["form"], "left", load)
+        joined = lookup(held, joins.select("form", "template_id"), ["form"], "left", load)
         return joined.withColumn("template_id", F.coalesce("template_id", "form"))
 
     forms = store(lines.select("leaf", "form", "masked").distinct()).withColumn("tokens", F.split("masked", " "))
@@ -160,7 +189,8 @@ def _parse(docs: DataFrame, rules: TemplateRules) -> DataFrame:
     lines = texts.select("doc_id", *ROW_KEY, each_line).where(F.col("masked") != "")
     token_count = _token_count(F.col("masked"))
     leaf = F.xxhash64(token_count, F.substring_index("masked", " ", rules.leading_tokens))
-    return lines.withColumns({"leaf": leaf, "needed": rules.needed_texts(token_count)})
+    by_length = {"needed": rules.needed_texts(token_count), "is_passage": token_count > rules.passage_tokens}
+    return lines.withColumns({"leaf": leaf, **by_length})
 
 
 def _token_count(spaced: Column) -> Column:
@@ -185,7 +215,27 @@ def _shared_runs(forms: DataFrame, rules: TemplateRules, store: _Store) -> DataF
     sketched = forms.withColumns({"allowed": rules.allowed_differences(F.col("tokens")), "sketch": sketch})
     all_runs = F.transform(F.sequence(F.lit(0), count - 1), interleaved)
     dealt = store(sketched.select("form", "allowed", "sketch", all_runs.alias("run")))
-    runs = dealt.withColumn("run", F.explode("run"))
+    runs = _shared(dealt.withColumn("run", F.explode("run")), store)
+    crowded = store(runs.where(F.col("size") > _CROWDED_RUN).select("form", "allowed", "sketch").distinct())
+    if crowded.isEmpty():
+        return runs
+    rarest = _rarest_tokens(lookup_small(forms, crowded, ["form"], size=measure_bytes(crowded)), store)
+    return runs.where(F.col("size") <= _CROWDED_RUN).unionByName(_shared(rarest, store))
+
+
+def _rarest_tokens(forms: DataFrame, store: _Store) -> DataFrame:
+    """Each form's rarest tokens, by place, as runs: one more than it may have differences.
+
+    Of the tokens in which two similar forms agree, the rarest is among those of both. A common skeleton is not.
+    """
+    placed = F.transform("tokens", lambda token, place: F.xxhash64("leaf", -place - 1, token))
+    tokens = store(forms.select("form", "allowed", "sketch", placed.alias("run"))).withColumn("run", F.explode("run"))
+    counted = lookup(tokens, tokens.groupBy("run").count(), ["run"])
+    ranked = counted.withColumn("rank", F.row_number().over(Window.partitionBy("form").orderBy("count", "run")))
+    return store(ranked.where("rank <= allowed + 1 AND count > 1").select(*tokens.columns))
+
+
+def _shared(runs: DataFrame, store: _Store) -> DataFrame:
     shared = runs.groupBy("run").agg(F.count("*").alias("size"), F.min("form").alias("first"))
     shared = store(shared.where(F.col("size") > 1))
     return store(lookup(prune(runs, shared, measure_keys(shared, ["run"])), shared, ["run"]))
@@ -250,9 +300,9 @@ def _first_join(joins: DataFrame) -> DataFrame:
 
 
 def _recurring(lines: DataFrame) -> DataFrame:
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash"))
-    per_text = lines.groupBy("template_id", "needed", "text_hash").agg(F.count("*").alias("n"), first.alias("first"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "holder"))
+    per_text = lines.groupBy("template_id", "needed", "holder").agg(F.count("*").alias("n"), first.alias("first"))
     counted = per_text.groupBy("template_id", "needed").agg(
-        F.count("*").alias("n_texts"), F.sum("n").alias("n_lines"), F.min("first")["text_hash"].alias("first_text")
+        F.count("*").alias("n_texts"), F.sum("n").alias("n_lines"), F.min("first")["holder"].alias("first_holder")
     )
     return counted.where(F.col("n_texts") >= F.col("needed")).drop("needed")

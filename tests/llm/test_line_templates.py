@@ -3,9 +3,10 @@ import re
 from collections import Counter, defaultdict
 from itertools import product
 
+import pytest
 from pyspark.sql import functions as F
 
-from offermill.llm import jobs
+from offermill.llm import jobs, line_templates
 from offermill.llm.line_templates import TemplateRules, drop_template_lines, recurring_templates
 from tests.llm.support import ODD_ROWS, ordered, prose, rows_of, runs_python, table, with_clashing_columns, words
 
@@ -36,8 +37,9 @@ def test_job_lies_between_exact_repeats_and_all_similar_lines(spark, sample, sam
             needed = 2 if len(form) > 50 else 5
             if number in row.dropped_lines:
                 assert texts_within(form, 2 * (len(form) // 4)) >= needed
-            else:
-                assert texts_within(form, 0) < needed
+            elif texts_within(form, 0) >= needed:
+                holders = {text for other, text in leaves[len(form), form[:2]] if other == form}
+                assert len(form) > 50 and originals[row.doc_id] == min(it for it in sample_texts if it[1] in holders)[1]
 
 
 def test_variable_fields_are_generalised(spark, any_size):
@@ -90,10 +92,24 @@ def test_crowded_runs_give_what_comparing_all_pairs_gives(spark, any_size):
     assert recurring and rows_of(drop_template_lines(docs), "doc_id", "dropped_lines") == ordered(expected)
 
 
-def test_a_line_of_over_fifty_words_recurs_from_two_texts_on(spark):
+def test_a_line_of_over_fifty_words_stays_only_in_the_first_of_two_texts(spark):
     long, short, copied = prose(0, 51), prose(1, 50), prose(2, 80)
     docs = table(spark, [f"one\n{long}\n{short}", f"{long}\n{short}\ntwo", copied, copied])
-    assert rows_of(drop_template_lines(docs), "doc_id", "dropped_lines") == [(0, [1]), (1, [0]), (2, []), (3, [])]
+    assert rows_of(drop_template_lines(docs), "doc_id", "dropped_lines") == [(0, []), (1, [0]), (2, []), (3, [])]
+
+
+@pytest.mark.parametrize("count", [1000, 4000])
+def test_long_lines_with_one_skeleton_are_not_all_compared(spark, monkeypatch, count):
+    def line(fields):
+        return " | ".join(["Tags", *fields]) + " |"
+
+    tags = ["".join(letters) for letters in product("abcdefghijkl", repeat=5)]
+    fields = [random.Random(seed).sample(tags, 34) for seed in range(count)]
+    twins = [fields[number][:17] + fields[-number - 1][:17] for number in range(30)]
+    compared, compare = [], line_templates._compare
+    monkeypatch.setattr(line_templates, "_compare", lambda it, *rest: compared.append(it.count()) or compare(it, *rest))
+    found = drop_template_lines(table(spark, map(line, fields + twins))).where("size(dropped_lines) > 0")
+    assert rows_of(found, "doc_id") == [(count + number,) for number in range(30)] and sum(compared) < count / 10
 
 
 def test_copies_count_once_and_the_first_text_may_keep_its_lines(spark):
