@@ -25,6 +25,8 @@ _LONG_BLANKS = re.compile(r"[^\S\x1c-\x1f]{1000,}")
 
 def load_vocabulary(path: str | None = None) -> Encoding:
     """Read a rank file, by default the one in the folder ``TOKENIZER_DIR``. It travels with the tasks that use it."""
+    if not path and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"name a rank file, or set TOKENIZER_DIR to the folder that holds {DEFAULT_VOCABULARY}")
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file.read_bytes().splitlines())}
     return Encoding(str(file), pat_str=_PRE_TOKENS, mergeable_ranks=ranks, special_tokens={})

@@ -1,5 +1,6 @@
 import zlib
 from collections import Counter, defaultdict
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -52,6 +53,15 @@ def test_a_lopsided_key_is_sorted_with_one_exchange(spark, out):
     assert written == [ids[:520], ids[520:]]
 
 
+def test_without_tolerance_each_shard_ends_where_a_full_sort_would_end_it(spark):
+    rows = [(number**3, "x" * (number * number % 97)) for number in range(500)]
+    below = list(accumulate((len(text) + 1 for _, text in rows), initial=0))
+    ends = [min(range(len(below)), key=lambda at: abs(below[at] - below[-1] * shard / 7)) for shard in range(8)]
+    expected = [(rows[at][0], n, at - span[0]) for n, span in enumerate(pairwise(ends)) for at in range(*span)]
+    sharded = shard_documents(table(spark, rows), 7, key=F.col("doc_id"), tolerance=0, group_slack=0)
+    assert rows_of(sharded, "doc_id", "shard", "slot") == ordered(expected)
+
+
 def test_the_layout_of_the_input_does_not_matter(spark):
     docs = table(spark, [prose(number, number % 50) for number in range(300)])
     assert rows_of(shard_documents(docs, 3)) == rows_of(shard_documents(docs.repartition(7), 3))
