@@ -1,0 +1,52 @@
+"""Line dedup for a corpus that still holds its near duplicates, which a later step is to find.
+
+Near copies share nearly all their lines. Counted as different texts, they would turn their common body into
+boilerplate and be cut down to stubs that no longer resemble anything. So the groups of copies are decided first, on
+the whole texts, and each counts as one holder of a line.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from offermill.functions.columns import evaluated_once
+from offermill.llm.corpus import ROW_KEY, row_key
+from offermill.llm.jaccard import LinkRules, linked_rows
+from offermill.llm.line_templates import TemplateRules, remaining_text, template_lines, without_lines
+from offermill.llm.shingles import shingle_set
+from offermill.operators.skew import lookup, measured, prune
+from offermill.session import materialize
+
+
+def drop_boilerplate(
+    docs: DataFrame, rules: TemplateRules = TemplateRules(), links: LinkRules = LinkRules()
+) -> DataFrame:
+    """Remove each recurring template from all but its first group of copies, and the rows that this leaves blank.
+
+    Rows that ``jaccard_join`` connects before are still connected afterwards. To that end, a near copy goes as a
+    whole if the cuts have left it too little in common with the first row of its group.
+
+    Adds ``dropped_lines``. Null and blank texts lose nothing and stay; for other odd rows see ``drop_template_lines``.
+    """
+    members, load = measured(linked_rows(docs, links), ["holder"])
+    copies = members.where("text_hash != holder").select("text_hash", "holder").distinct()
+    cuts = materialize(template_lines(docs, rules, keep_first=True, copies=copies))
+    touched = members.join(cuts, ROW_KEY, "left_semi").select("holder").intersect(copies.select("holder").distinct())
+    doubtful = lookup(members.where("is_first OR text_hash != holder"), touched, ["holder"], "left_semi", load)
+    all_cuts = cuts.unionByName(_detached(docs, doubtful, cuts, links))
+    widest = all_cuts.groupBy(*ROW_KEY).agg(F.max_by("numbers", F.size("numbers")).alias("numbers"))
+    return without_lines(docs, widest).where((F.size("dropped_lines") == 0) | F.col("text").rlike(r"\S"))
+
+
+def _detached(docs: DataFrame, doubtful: DataFrame, cuts: DataFrame, links: LinkRules) -> DataFrame:
+    """The near copies that after the cuts do not link with their group's first row, with all their line ``numbers``."""
+    doubtful, load = measured(doubtful, ROW_KEY)
+    texts = prune(docs.select(*row_key(), "text"), doubtful, load).join(doubtful, ROW_KEY).join(cuts, ROW_KEY, "left")
+    texts = texts.withColumn("rest", evaluated_once(remaining_text(F.col("text"), F.col("numbers"))))
+    shingles = shingle_set(F.col("rest"), links.width)["shingles"].alias("own")
+    all_lines = F.sequence(F.lit(0), F.regexp_count("text", F.lit("\n"))).alias("numbers")
+    sets, load = measured(texts.select(*ROW_KEY, "holder", "is_first", shingles, all_lines), ["holder"])
+    firsts = sets.where("is_first").groupBy("holder").agg(F.first("own").alias("first"))
+    shared = F.size(F.array_intersect("own", "first"))
+    similarity = F.try_divide(shared, F.size("own") + F.size("first") - shared)
+    compared = lookup(sets.where("NOT is_first"), firsts, ["holder"], load=load)
+    return compared.where(similarity < links.threshold).select(*ROW_KEY, "numbers")

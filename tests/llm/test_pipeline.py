@@ -1,9 +1,13 @@
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from offermill.llm import __main__ as command_line
 from offermill.llm.corpus import DOCUMENT_COLUMNS, read_documents
+from offermill.llm.jaccard import jaccard_join
+from offermill.llm.language_model import fit_text_model
+from offermill.session import materialize
 from tests.llm.support import ODD_ROWS, mutated, ordered, prose, rows_of, table, with_clashing_columns
 
 
@@ -47,6 +51,40 @@ def test_shared_passages_go_without_leaving_stubs_of_near_copies(spark, tmp_path
     assert rows_of(kept, "doc_id", "text", "n_chars") == [(1, first, len(first)), (4, other, len(other))]
 
 
+def test_groups_of_near_copies_of_any_size_leave_one_whole_document(spark, tmp_path, any_size):
+    bodies = {size: "\n".join(prose(10 * size + line, 80) for line in range(5)) for size in (2, 6, 200)}
+    rows = [(1000 * size + n, f"{body}\n{prose(-n, 12)}\nmenu") for size, body in bodies.items() for n in range(size)]
+    # These two link only through a passage that an earlier, unrelated document keeps.
+    rows += [(number, f"{prose('shared', 200)}\n{prose(number, 9)}") for number in (11, 12)]
+    rows += [(0, f"{prose('shared', 200)}\n{prose('own', 200)}"), *((n, f"{prose(n, 30)}\nmenu") for n in (1, 2))]
+    write_corpus(spark, folder := str(tmp_path), rows)
+    cleaned = materialize(corpus_pipeline.remove_boilerplate(spark, read_documents(spark, folder), folder))
+    assert cleaned.count() == len(rows) - 1
+    kept = dict(rows_of(corpus_pipeline.remove_near_duplicates(spark, cleaned, folder), "doc_id", "text"))
+    assert sorted(kept) == [0, 1, 2, 11, 2000, 6000, 200_000]
+    assert all(kept[1000 * size] == f"{body}\n{prose(0, 12)}" for size, body in bodies.items())
+
+
+def test_at_most_one_document_of_each_group_of_the_sample_survives(spark, sample):
+    docs = read_documents(spark, sample)
+    cleaned = materialize(corpus_pipeline.remove_boilerplate(spark, docs, sample))
+    kept = dict(rows_of(corpus_pipeline.remove_near_duplicates(spark, cleaned, sample), "doc_id", "text"))
+    groups = dict(rows_of(jaccard_join(docs), "doc_id", "component_id"))
+    assert len({groups[number] for number in kept}) == len(kept) >= 0.98 * len(set(groups.values()))
+    assert all(text.strip() for text in kept.values())
+
+
+def test_a_corpus_without_labels_is_kept_unless_a_model_is_given(spark, tmp_path):
+    write_corpus(spark, folder := str(tmp_path), [(1, prose(1, 200)), (3, "Совершенно другой язык")])
+    labelled = read_documents(spark, folder)
+    docs = labelled.withColumn("lang", F.lit(None).cast("string"))
+    with pytest.warns(UserWarning, match="label"):
+        assert corpus_pipeline.identify_language(spark, docs, folder).count() == 2
+    judged = corpus_pipeline.identify_language(spark, docs, folder, fit_text_model(labelled))
+    assert rows_of(judged, "doc_id", "lang") == [(1, "en")]
+
+
+@pytest.mark.filterwarnings("ignore:no document has a language label")
 def test_no_documents(spark, tmp_path):
     write_corpus(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
