@@ -6,59 +6,54 @@ becomes of nulls, ties and repeated rows; no rows in give no rows out.
 """
 
 import argparse
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offermill.llm.boilerplate import drop_boilerplate
 from offermill.llm.corpus import DOCUMENT_COLUMNS, read_benchmark, read_documents
-from offermill.llm.decontamination import drop_contaminated
+from offermill.llm.decontamination import OverlapRules, drop_contaminated
 from offermill.llm.jaccard import drop_near_duplicates
 from offermill.llm.language import keep_identified
-from offermill.llm.language_model import fit_text_model
-from offermill.llm.line_templates import TemplateRules, drop_template_lines
+from offermill.llm.language_model import TextModel, fit_text_model
 from offermill.llm.packing import pack_documents
 from offermill.llm.tokens import load_vocabulary
-from offermill.session import build_session, fresh_folder, materialize
+from offermill.session import build_session, fresh_folder
 
 
-def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are clearly in one of the labelled languages, and set ``lang`` to it.
+def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str, model: TextModel | None = None) -> DataFrame:
+    """Keep the documents that are clearly in one of the model's languages, and set ``lang`` to it.
 
-    A null label is filled in. Null texts, texts without letters and texts in no labelled language go.
+    A null label is filled in. Null texts, texts without letters and texts in no known language go. By default the
+    model is learned from the labels. If there are none, nothing can be judged: all rows stay, with a warning.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
-    return keep_identified(docs, fit_text_model(docs), address=F.col("source"))
+    model = model or fit_text_model(docs)
+    if not model.languages:
+        warnings.warn("no document has a language label, so none is filtered by language")
+        return docs
+    return keep_identified(docs, model, address=F.col("source"))
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the lines of recurring templates, and the documents that this leaves blank; count ``n_chars`` anew.
 
-    A template stays in its first document. Otherwise a group of near copies would erase itself here, before the
-    next stage can keep one of them. Null and blank texts lose no line and stay.
-
-    Long passages that only a few texts share wait for the next stage. Without them, the second of two near copies
-    would be a stub that no longer resembles the first.
+    A template stays in its first document and in that one's copies. Near copies count as one document, and those
+    that stay still link in the next stage. Null and blank texts lose no line and stay.
     """
-    rules = TemplateRules(min_passage_documents=None)
-    cleaned = drop_template_lines(docs.select(*DOCUMENT_COLUMNS), rules, keep_first=True)
-    kept = cleaned.where((F.size("dropped_lines") == 0) | F.col("text").rlike(r"\S"))
-    return kept.withColumn("n_chars", F.length("text").cast("bigint")).select(*DOCUMENT_COLUMNS)
+    cleaned = drop_boilerplate(docs.select(*DOCUMENT_COLUMNS))
+    return cleaned.withColumn("n_chars", F.length("text").cast("bigint")).select(*DOCUMENT_COLUMNS)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact or near copies, keep the document with the smallest id. Texts without words stay.
-
-    A line of over 50 words that two of the kept texts still share is then left only in the first, and ``n_chars``
-    is counted anew. That removes no further document; one that it leaves empty has no tokens to pack.
-    """
-    kept = materialize(drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS)))
-    cleaned = drop_template_lines(kept, keep_first=True)
-    return cleaned.withColumn("n_chars", F.length("text").cast("bigint")).select(*DOCUMENT_COLUMNS)
+    """Of each group of exact or near copies, keep the document with the smallest id. Texts without words stay."""
+    return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more quotes the benchmark. Texts without words stay."""
-    return drop_contaminated(docs.select(*DOCUMENT_COLUMNS), read_benchmark(spark, sf_dir))
+    """Drop the documents of which a twentieth or more quotes the benchmark exactly. Texts without words stay."""
+    return drop_contaminated(docs.select(*DOCUMENT_COLUMNS), read_benchmark(spark, sf_dir), OverlapRules(slop=0))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -81,6 +76,8 @@ def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     Each stage is written as Parquet to ``<out>/<stage>`` and read back for the next. Without ``out``, that is a
     new folder inside ``spark.checkpoint.dir``.
     """
+    # A missing vocabulary should stop the run now, and not in its last stage.
+    load_vocabulary()
     docs, out = read_documents(spark, sf_dir), out or fresh_folder(spark)
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{out}/{name}")
