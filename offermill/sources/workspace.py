@@ -87,10 +87,16 @@ class Workspace:
         self.dead_letters().append(rows.hint("rebalance", "payload"), batch)
 
     def reject_once(self, batch: str, *failures: DataFrame) -> None:
-        """As ``reject``, for jobs that are rerun: what is pending with the same reason is not added again."""
+        """As ``reject``, for jobs that are rerun.
+
+        A message with an id gets one letter. Other work gets none while it is pending with the same reason.
+        """
         rows = union_all(*failures)
         if self.dead_letters().batches():
-            rows = rows.join(self.pending_letters(), [*LETTER, "reason"], "left_anti")
+            has_id = F.col("message_id").isNotNull()
+            messages = rows.where(has_id).join(self.dead_letters().read(), ["message_id", "stage"], "left_anti")
+            others = rows.where(~has_id).join(self.pending_letters(), [*LETTER, "reason"], "left_anti")
+            rows = messages.unionByName(others)
         self.reject(batch, rows)
 
     def settle(self, batch: str, letters: DataFrame) -> None:

@@ -41,6 +41,12 @@ def test_every_job_has_help(capsys):
         assert stop.value.code == 0 and "usage" in capsys.readouterr().out
 
 
+def test_options_may_be_lists_or_optional_numbers():
+    parse = build_parser().parse_args
+    assert parse(["stream_delayed_retry", "--out", "o", "--delay-hours", "0", "1.5"]).delay_hours == [0, 1.5]
+    assert parse(["recrawl_schedule", "--out", "o", "--weekly-fetches", "90"]).weekly_fetches == 90
+
+
 def test_every_job_is_in_the_documents():
     root = Path(offermill.__file__).parents[1]
     for document in ("README.md", "docs/jobs.md"):
