@@ -104,7 +104,15 @@ def materialize(df: DataFrame) -> DataFrame:
     with _SESSION_LOCK, setting(df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
         shared_folder(df.sparkSession)
         self_cleaning = df.select("*")
-    return self_cleaning.checkpoint()
+    context, tag = df.sparkSession.sparkContext, f"offermill-{uuid.uuid4().hex}"
+    context.addJobTag(tag)
+    try:
+        return self_cleaning.checkpoint()
+    finally:
+        context.removeJobTag(tag)
+        # If one side of a join turns out empty, Spark ends the query but lets the other side run on. Its tasks
+        # would ask for the released shuffles, and block their cores for minutes waiting for an answer.
+        context.cancelJobsWithTag(tag)
 
 
 def observed(df: DataFrame, action: Callable[[DataFrame], Result], **totals: Column) -> tuple[Result, dict]:

@@ -38,6 +38,16 @@ def test_concurrent_checkpoints_leave_the_settings_alone(spark):
     assert [each.count() for each in saved] == list(range(6)) and spark.conf.get(key) == before
 
 
+def test_a_checkpoint_leaves_no_stage_running(spark):
+    slow = spark.range(0, 2, 1, 2).where("java_method('java.lang.Thread', 'sleep', id + 60000) IS NOT NULL")
+    empty = spark.range(0, 9, 1, 1).where("id * id = 7")
+    assert materialize(empty.join(slow, "id")).isEmpty()
+    deadline = time.monotonic() + 20
+    while spark.sparkContext.statusTracker().getActiveJobsIds():
+        assert time.monotonic() < deadline
+        time.sleep(0.1)
+
+
 def test_records_appear_only_after_the_other_writes_have_succeeded(spark, tables, out):
     store = Workspace(spark, out).ads(Inputs(spark, tables.folder))
     records, visible = spark.range(5).selectExpr("id list_id", "id list_time", "'{}' doc"), []
