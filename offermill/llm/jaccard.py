@@ -65,13 +65,6 @@ def drop_near_duplicates(docs: DataFrame, rules: LinkRules = LinkRules()) -> Dat
     return keyed_rows(docs).join(firsts.select(*ROW_KEY), ROW_KEY, "left_semi").dropDuplicates(ROW_KEY).select("row.*")
 
 
-def linked_rows(docs: DataFrame, rules: LinkRules = LinkRules()) -> DataFrame:
-    """Each ``ROW_KEY`` that has a link, whether it ``is_first`` in its component, and that row's hash as ``holder``."""
-    is_first = (F.col("id_hash") == F.col("first.id_hash")) & (F.col("text_hash") == F.col("first.text_hash"))
-    linked = _components(docs, rules).where("n_links > 0")
-    return linked.select(*ROW_KEY, is_first.alias("is_first"), F.col("first.text_hash").alias("holder")).distinct()
-
-
 def _components(docs: DataFrame, rules: LinkRules) -> DataFrame:
     """Per row, its id, ``ROW_KEY``, ``size``, ``n_links`` and the ``first`` row of its component."""
     threshold = Fraction(rules.threshold).limit_denominator(10**6)

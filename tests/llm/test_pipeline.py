@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from offermill.llm import __main__ as command_line
 from offermill.llm.corpus import DOCUMENT_COLUMNS, read_documents
+from offermill.llm.cut_copies import drop_cut_copies
 from offermill.llm.jaccard import jaccard_join
 from offermill.llm.language_model import fit_text_model
 from offermill.session import materialize
@@ -25,12 +26,14 @@ def test_each_stage_removes_what_it_should(spark, tmp_path, out):
     rows = [(number, f"{text}\nThed on {number} thing") for number, text in clean.items()]
     rows += [(21, "Совершенно другой язык " * 9), (22, clean[3]), (23, mutated(clean[4], 0, 1))]
     rows += [(25, f"{prose(25, 100)} {prose('test item', 30)}"), (26, "Thed on 26 thing")]
+    rows += [(27, rows[0][1]), (28, f"{mutated(clean[5], 0, 1)}\n{prose(28, 4)}")]
     rows += ODD_ROWS[:8] + ODD_ROWS[-1:]
     write_corpus(spark, tmp_path, rows)
     pieces = corpus_pipeline.run(spark, str(tmp_path), out).collect()
 
     expected = [number for number, _ in rows]
-    for (name, _), gone in zip(corpus_pipeline.STAGES, [[21, 1000, 1001, 1002, None], [26], [22, 23, 1003], [25]]):
+    removed = [[21, 1000, 1001, 1002, None], [22, 23, 26], [27, 28, 1003], [25]]
+    for (name, _), gone in zip(corpus_pipeline.STAGES, removed):
         written = pq.read_table(f"{out}/{name}")
         for number in gone:
             expected.remove(number)
@@ -59,7 +62,7 @@ def test_groups_of_near_copies_of_any_size_leave_one_whole_document(spark, tmp_p
     rows += [(0, f"{prose('shared', 200)}\n{prose('own', 200)}"), *((n, f"{prose(n, 30)}\nmenu") for n in (1, 2))]
     write_corpus(spark, folder := str(tmp_path), rows)
     cleaned = materialize(corpus_pipeline.remove_boilerplate(spark, read_documents(spark, folder), folder))
-    assert cleaned.count() == len(rows) - 1
+    assert cleaned.count() == len(rows)
     kept = dict(rows_of(corpus_pipeline.remove_near_duplicates(spark, cleaned, folder), "doc_id", "text"))
     assert sorted(kept) == [0, 1, 2, 11, 2000, 6000, 200_000]
     assert all(kept[1000 * size] == f"{body}\n{prose(0, 12)}" for size, body in bodies.items())
@@ -74,6 +77,14 @@ def test_at_most_one_document_of_each_group_of_the_sample_survives(spark, sample
     assert all(text.strip() for text in kept.values())
 
 
+def test_only_rows_that_stem_from_a_group_are_dropped_for_it(spark):
+    text = f"{prose(0, 50)}\nend"
+    originals = table(spark, [*((number, text) for number in (None, *range(6))), (5, "other")])
+    rows = [(1, text), (2, "end"), (3, "unrelated"), (4, None), (5, "end"), (None, "end"), (9, "end")]
+    kept = drop_cut_copies(with_clashing_columns(table(spark, rows)), originals)
+    assert rows_of(kept, "doc_id", "text") == ordered(row for row in rows if row[0] != 2)
+
+
 def test_a_corpus_without_labels_is_kept_unless_a_model_is_given(spark, tmp_path):
     write_corpus(spark, folder := str(tmp_path), [(1, prose(1, 200)), (3, "Совершенно другой язык")])
     labelled = read_documents(spark, folder)
