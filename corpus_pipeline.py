@@ -11,12 +11,13 @@ import warnings
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offermill.llm.boilerplate import drop_boilerplate
 from offermill.llm.corpus import DOCUMENT_COLUMNS, read_benchmark, read_documents
+from offermill.llm.cut_copies import drop_cut_copies
 from offermill.llm.decontamination import OverlapRules, drop_contaminated
 from offermill.llm.jaccard import drop_near_duplicates
 from offermill.llm.language import keep_identified
 from offermill.llm.language_model import TextModel, fit_text_model
+from offermill.llm.line_templates import drop_template_lines
 from offermill.llm.packing import pack_documents
 from offermill.llm.tokens import load_vocabulary
 from offermill.session import build_session, fresh_folder
@@ -39,16 +40,19 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str, model:
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the lines of recurring templates, and the documents that this leaves blank; count ``n_chars`` anew.
 
-    A template stays in its first document and in that one's copies. Near copies count as one document, and those
-    that stay still link in the next stage. Null and blank texts lose no line and stay.
+    A template stays in its first document and in that one's exact copies. Null and blank texts lose no line and stay.
     """
-    cleaned = drop_boilerplate(docs.select(*DOCUMENT_COLUMNS))
-    return cleaned.withColumn("n_chars", F.length("text").cast("bigint")).select(*DOCUMENT_COLUMNS)
+    cleaned = drop_template_lines(docs.select(*DOCUMENT_COLUMNS), keep_first=True)
+    kept = cleaned.where((F.size("dropped_lines") == 0) | F.col("text").rlike(r"\S"))
+    return kept.withColumn("n_chars", F.length("text").cast("bigint")).select(*DOCUMENT_COLUMNS)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact or near copies, keep the document with the smallest id. Texts without words stay."""
-    return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
+    """Of each group of exact or near copies, keep the document with the smallest id. Texts without words stay.
+
+    Documents are copies if they were so in the folder, before they lost any line, or if they are so now.
+    """
+    return drop_near_duplicates(drop_cut_copies(docs.select(*DOCUMENT_COLUMNS), read_documents(spark, sf_dir)))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
