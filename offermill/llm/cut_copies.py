@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offermill.llm.corpus import ROW_KEY, keyed_rows, row_key
-from offermill.llm.jaccard import LinkRules, jaccard_join
+from offermill.llm.jaccard import LinkRules, jaccard_components
 from offermill.operators.skew import lookup, lookup_small, measured, prune
 
 
@@ -18,7 +18,7 @@ def drop_cut_copies(docs: DataFrame, originals: DataFrame, rules: LinkRules = Li
     A row stems from the original with its id if it has no line that the original lacks. All other rows stay, with
     all their columns: also those with a null text or id, and those whose id different originals share.
     """
-    linked = jaccard_join(originals, rules).where("n_links > 0 AND doc_id IS NOT NULL")
+    linked = jaccard_components(originals, rules).where("linked AND doc_id IS NOT NULL")
     groups, load = measured(linked.groupBy("doc_id").agg(F.min("component_id").alias("component_id")), ["doc_id"])
     lines = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line)).alias("lines")
 

@@ -8,13 +8,12 @@ set has can link with nothing; a part of the hash range is enough to prove that
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offermill.llm.corpus import ROW_KEY, keyed_rows, row_key
-from offermill.llm.jaccard_blocks import link_sets
+from offermill.llm.jaccard_blocks import link_roots, link_sets
 from offermill.llm.shingles import shingle_set
-from offermill.operators.graph import connected_components
 from offermill.operators.skew import lookup, measure_keys, prune
 from offermill.session import materialize
 
@@ -51,9 +50,16 @@ def jaccard_join(docs: DataFrame, rules: LinkRules = LinkRules()) -> DataFrame:
     the threshold links. Repeated rows link with each other. A null id names no component, unless it has no
     other. No rows give no rows. Other columns are ignored. Shingles are compared by their 64-bit hashes.
     """
-    return _components(docs, rules).select(
-        "doc_id", F.col("size").alias("n_shingles"), F.col("first.doc_id").alias("component_id"), "n_links"
-    )
+    return _report(_components(docs, rules, count_links=True), F.col("n_links"))
+
+
+def jaccard_components(docs: DataFrame, rules: LinkRules = LinkRules()) -> DataFrame:
+    """As ``jaccard_join``, odd rows included, but with ``linked`` (to any other row) in place of ``n_links``.
+
+    Counting links takes every comparison within a group of loose copies. This skips those between documents
+    that are connected already, so such a group takes time in proportion to its size.
+    """
+    return _report(_components(docs, rules, count_links=False), (F.col("n_links") > 0).alias("linked"))
 
 
 def drop_near_duplicates(docs: DataFrame, rules: LinkRules = LinkRules()) -> DataFrame:
@@ -61,11 +67,17 @@ def drop_near_duplicates(docs: DataFrame, rules: LinkRules = LinkRules()) -> Dat
 
     Among equal ids a hash of the text decides, and of rows that repeat both, any one stays.
     """
-    firsts = _components(docs, rules).where("id_hash = first.id_hash AND text_hash = first.text_hash")
+    members = _components(docs, rules, count_links=False)
+    firsts = members.where("id_hash = first.id_hash AND text_hash = first.text_hash")
     return keyed_rows(docs).join(firsts.select(*ROW_KEY), ROW_KEY, "left_semi").dropDuplicates(ROW_KEY).select("row.*")
 
 
-def _components(docs: DataFrame, rules: LinkRules) -> DataFrame:
+def _report(members: DataFrame, links: Column) -> DataFrame:
+    component = F.col("first.doc_id").alias("component_id")
+    return members.select("doc_id", F.col("size").alias("n_shingles"), component, links)
+
+
+def _components(docs: DataFrame, rules: LinkRules, *, count_links: bool) -> DataFrame:
     """Per row, its id, ``ROW_KEY``, ``size``, ``n_links`` and the ``first`` row of its component."""
     threshold = Fraction(rules.threshold).limit_denominator(10**6)
     sketch = shingle_set(F.col("text"), rules.width, share=_PROOF_MARGIN * (1 - rules.threshold))
@@ -74,11 +86,11 @@ def _components(docs: DataFrame, rules: LinkRules) -> DataFrame:
     sets = materialize(_distinct_sets(rows))
 
     may_link = (F.col("size") - F.col("unshared")) * threshold.denominator >= F.col("size") * threshold.numerator
-    links = materialize(link_sets(_read_whole(docs, sets.where(may_link), rules.width), threshold, rules.block_load))
-    roots = connected_components(links.where("set_id != root").select(F.col("set_id").alias("node"), "root"))
+    whole = _read_whole(docs, sets.where(may_link), rules.width)
+    links = materialize(link_sets(whole, threshold, rules.block_load, count_links=count_links))
     counts = links.groupBy("set_id").agg(F.sum("n_links").alias("to_other_sets"))
     placed = materialize(
-        sets.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+        sets.join(link_roots(links), "set_id", "left")
         .join(counts, "set_id", "left")
         .select(
             *_SET_KEY,

@@ -3,7 +3,9 @@
 1. Shingles that occur in exactly the same sets, such as those of one copied passage, merge into a weighted
    *segment*. A set shrinks to a short list of segments, rarest first; what nobody shares is only counted.
 2. Sets that share most of their weight with the same set form a *family*, which is cut into *blocks*.
-3. Two blocks form a *tile* if their index lists meet early enough, by position, to allow a link.
+3. Sets that need no comparison with each other form a *group*: close copies that surely all link or, if only
+   components are wanted, whatever a pass over neighbouring blocks has connected.
+4. Two blocks, unless of one group, form a *tile* if their index lists meet early enough to allow a link.
 
 The layout decides only how much work there is. Every link is found whatever families and blocks turn out.
 """
@@ -15,34 +17,43 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from offermill.llm.jaccard_tiles import link_tile
+from offermill.operators.graph import connected_components
 from offermill.operators.ordered import over_groups, running_sum
-from offermill.operators.skew import lookup, lookup_small, measure_bytes, measure_keys, prune
+from offermill.operators.skew import KeyLoad, lookup, lookup_small, measure_bytes, measure_keys, measured, prune
 from offermill.session import materialize, shuffle_partitions
 
 # What a set adds to a block besides its segments. It bounds the number of short sets in a block.
 _SET_LOAD = 32
 
+# The group of the sets that are in none.
+_LOOSE = -1
 
-def link_sets(sets: DataFrame, threshold: Fraction, block_load: int) -> DataFrame:
-    """Link materialized sets (``set_id``, ``size``, ``copies``, ``shingles``); return rows as ``link_tile`` does."""
-    segmented = materialize(_segment(sets, threshold))
+# From this many loose blocks on, all tiles of a family cost more than a first pass over its neighbouring blocks.
+_BLOCKS_TO_CONNECT = 6
+
+# A shingle's blocks are paired in shares of about this many, so that no task makes all pairs of a hot one.
+_BLOCKS_PER_SHARE = 16
+
+
+def link_sets(sets: DataFrame, threshold: Fraction, block_load: int, *, count_links: bool) -> DataFrame:
+    """Link materialized sets (``set_id``, ``size``, ``copies``, ``shingles``); return rows as ``link_tile`` does.
+
+    Without ``count_links``, sets that are connected anyway are not compared. The components are the same, but
+    ``n_links`` then says no more than that a set has a link.
+    """
+    segmented, families = measured(_segment(sets, threshold), ["family"])
     marked = _mark_cliques(segmented, threshold, block_load)
-    # Sets that share their rarest segment lie side by side, so most links stay within one block.
-    ordered = marked.withColumn("rarest", F.col("segments")[0]["shingle"])
-    so_far, families = {"filled": running_sum(F.col("load"))}, measure_keys(segmented, ["family"])
-    numbered = over_groups(ordered, ["family", "in_clique"], ["rarest", "size", "set_id"], so_far, families)
-    block = F.xxhash64("family", "in_clique", F.floor((F.col("filled") - F.col("load")) / block_load)).alias("block")
-    clique = F.when(F.col("in_clique"), F.col("family")).alias("clique")
-    blocks = materialize(numbered.select(block, clique, "set_id", "size", "copies", "segments"))
+    clique = F.when(F.col("in_clique"), F.col("family")).otherwise(_LOOSE)
+    blocks = _cut_blocks(marked.withColumn("group", clique), families, block_load)
+    if not count_links:
+        blocks = _group_connected(blocks, families, threshold, block_load)
+    return _link_tiles(_tiles(blocks, threshold), blocks, threshold).unionByName(_link_groups(blocks))
 
-    def link(tile: pa.Table) -> pa.Table:
-        return link_tile(tile, threshold)
 
-    sides = _tiles(blocks, threshold).withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
-    tiles = sides.join(blocks.drop("clique"), "block")
-    # A tile costs far more time than bytes, so adaptive execution must not merge these partitions.
-    dealt = tiles.repartition(shuffle_partitions(sets.sparkSession), "left", "right").groupBy("left", "right")
-    return dealt.applyInArrow(link, "set_id bigint, root bigint, n_links bigint").unionByName(_link_cliques(blocks))
+def link_roots(links: DataFrame) -> DataFrame:
+    """The ``root`` of the component of each linked ``set_id`` that is not a root itself."""
+    edges = links.where("set_id != root").select(F.col("set_id").alias("node"), "root")
+    return connected_components(edges).withColumnRenamed("node", "set_id")
 
 
 def _segment(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -91,40 +102,88 @@ def _mark_cliques(sets: DataFrame, threshold: Fraction, block_load: int) -> Data
     return materialize(sets.join(tested.select("set_id", "in_clique"), "set_id", "left").fillna({"in_clique": False}))
 
 
-def _link_cliques(blocks: DataFrame) -> DataFrame:
-    members = blocks.where(F.col("clique").isNotNull()).select("clique", "set_id", "copies")
-    cliques = members.groupBy("clique").agg(F.min("set_id").alias("root"), F.sum("copies").alias("total"))
+def _cut_blocks(sets: DataFrame, families: KeyLoad, block_load: int) -> DataFrame:
+    """Give each set its ``block``, and that block's ``number`` within the family and group."""
+    # Sets that share their rarest segment lie side by side, so most links stay within one block.
+    ordered = sets.withColumn("rarest", F.col("segments")[0]["shingle"])
+    so_far = {"filled": running_sum(F.col("load"))}
+    filled = over_groups(ordered, ["family", "group"], ["rarest", "size", "set_id"], so_far, families)
+    number = F.floor((F.col("filled") - F.col("load")) / block_load).alias("number")
+    numbered = filled.select("family", "group", number, "set_id", "size", "copies", "load", "segments")
+    return materialize(numbered.withColumn("block", F.xxhash64("family", "group", "number")))
+
+
+def _group_connected(blocks: DataFrame, families: KeyLoad, threshold: Fraction, block_load: int) -> DataFrame:
+    """Cut the blocks anew, with a group for each large component that neighbouring blocks reveal.
+
+    In a long family, each loose block is linked with itself, with the one before it and with one of the clique's.
+    That work is linear. Sets that it leaves unconnected stay loose, and so are still compared with all others.
+    """
+    loose = blocks.where(F.col("group") == _LOOSE).select("family", "group", "number", "block")
+    long_families = materialize(loose.where(F.col("number") + 1 >= _BLOCKS_TO_CONNECT).select("family").distinct())
+    if not (size := measure_bytes(long_families)):
+        return blocks
+    before, in_clique = F.xxhash64("family", "group", F.col("number") - 1), F.xxhash64("family", "family", "number")
+    chained = lookup_small(loose.distinct(), long_families, ["family"], size=size).select(
+        F.explode(F.array("block", before, in_clique)).alias("left"), F.col("block").alias("right")
+    )
+    roots = link_roots(_link_tiles(chained, blocks, threshold).unionByName(_link_groups(blocks)))
+    sets = blocks.drop("group", "number", "block").join(roots, "set_id", "left")
+    rooted, load = measured(sets.withColumn("root", F.coalesce("root", "set_id")), ["root"])
+    large = rooted.groupBy("root").agg(F.sum("load").alias("total")).where(F.col("total") > block_load)
+    group = F.when(F.col("total").isNotNull(), F.col("root")).otherwise(_LOOSE)
+    grouped = lookup(rooted, large, ["root"], "left", load).withColumn("group", group).drop("root", "total")
+    return _cut_blocks(materialize(grouped), families, block_load)
+
+
+def _link_tiles(tiles: DataFrame, blocks: DataFrame, threshold: Fraction) -> DataFrame:
+    def link(tile: pa.Table) -> pa.Table:
+        return link_tile(tile, threshold)
+
+    sides = tiles.withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
+    filled = sides.join(blocks.select("block", "set_id", "size", "copies", "segments"), "block")
+    # A tile costs far more time than bytes, so adaptive execution must not merge these partitions.
+    dealt = filled.repartition(shuffle_partitions(tiles.sparkSession), "left", "right").groupBy("left", "right")
+    return dealt.applyInArrow(link, "set_id bigint, root bigint, n_links bigint")
+
+
+def _link_groups(blocks: DataFrame) -> DataFrame:
+    members = blocks.where(F.col("group") != _LOOSE).select("group", "set_id", "copies")
+    groups = members.groupBy("group").agg(F.min("set_id").alias("root"), F.sum("copies").alias("total"))
     n_links = (F.col("total") - F.col("copies")).alias("n_links")
-    return lookup(members, cliques, ["clique"]).select("set_id", "root", n_links)
+    return lookup(members, groups, ["group"]).select("set_id", "root", n_links)
 
 
 def _tiles(blocks: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs ``left`` <= ``right`` of blocks that may hold a link, other than those within a clique.
+    """The pairs ``left`` <= ``right`` of blocks that may hold a link, other than those within a group.
 
     If a segment is the first that two sets share, their overlap is at most its ``rest`` in either. That gives
     each index entry a ``reach``: the size of the largest set that it can still link with.
     """
     reach = F.col("rest") * (1 + 1 / float(threshold)) - F.col("size") + 1e-6
-    entries = blocks.select("block", "clique", "size", F.inline("segments")).withColumn("reach", reach)
-    lists = materialize(
+    entries = blocks.select("block", "group", "size", F.inline("segments")).withColumn("reach", reach)
+    lists, load = measured(
         entries.where(F.col("reach") >= float(threshold) * F.col("size"))
-        .groupBy("shingle", "block", F.coalesce("clique", F.lit(-1)).alias("clique"))
+        .groupBy("shingle", "block", "group")
         .agg(
             F.min("size").alias("size"),
             F.max("reach").alias("reach"),
             F.count("*").alias("sets"),
             F.bool_or(F.col("reach") >= F.col("size")).alias("reaches_larger"),
-        )
+        ),
+        ["shingle"],
     )
-    other = lists.select("shingle", *(F.col(it).alias(f"other_{it}") for it in ("clique", "block", "size", "reach")))
-    # Choosing the other side's clique before its blocks keeps the blocks of one clique from ever being paired.
+    other = lists.select("shingle", *(F.col(it).alias(f"other_{it}") for it in ("group", "block", "size", "reach")))
+    shares = other.groupBy("shingle", "other_group").agg(F.ceil(F.count("*") / _BLOCKS_PER_SHARE).alias("shares"))
+    dealt = lookup(other, shares, ["shingle", "other_group"], load=load)
+    # Choosing the other side's group before its blocks keeps the blocks of one group from ever being paired.
     apart = (
-        lists.where("reaches_larger")
-        .join(other.select("shingle", "other_clique").distinct(), "shingle")
-        .where("clique < 0 OR clique != other_clique")
+        lookup(lists.where("reaches_larger"), shares, ["shingle"], load=load)
+        .where((F.col("group") == _LOOSE) | (F.col("group") != F.col("other_group")))
+        .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
     )
     return (
-        apart.join(other, ["shingle", "other_clique"])
+        apart.join(dealt.withColumn("share", F.pmod("other_block", "shares")), ["shingle", "other_group", "share"])
         .where("reach >= other_size AND other_reach >= size AND (block != other_block OR sets > 1)")
         .select(F.least("block", "other_block").alias("left"), F.greatest("block", "other_block").alias("right"))
         .distinct()

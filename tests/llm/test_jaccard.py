@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 
 from offermill.llm import jaccard_blocks, jobs
-from offermill.llm.jaccard import LinkRules, drop_near_duplicates, jaccard_join
+from offermill.llm.jaccard import LinkRules, drop_near_duplicates, jaccard_components, jaccard_join
 from tests.llm.support import (
     LONG_TEXT,
     ODD_ROWS,
@@ -75,6 +75,35 @@ def test_close_copies_are_linked_without_comparing_them(spark, monkeypatch):
     assert set(rows_of(jaccard_join(docs), "component_id", "n_links")) == {(0, 2999)}
 
 
+def loose_copies(count):
+    """Copies with two of 100 words replaced: each links with a part of the others, and none surely with all."""
+    return [mutated(prose("original", 100), number, 2) for number in range(count)]
+
+
+def test_skipping_connected_blocks_loses_no_link(spark, any_size):
+    strays = [mutated(prose("original", 100), -number, 3 + number % 3) for number in range(100)]
+    rows = [*tangled_texts(), *enumerate(loose_copies(300) + strays, 10**6)]
+    expected = ordered((*row[:3], row[3] > 0) for row in brute_force(rows))
+    assert rows_of(jaccard_components(table(spark, rows), LinkRules(block_load=5000))) == expected
+
+
+def test_loose_copies_take_tiles_in_proportion_to_their_number(spark, monkeypatch):
+    tiles, link_tile = spark.sparkContext.accumulator(0), jaccard_blocks.link_tile
+
+    def counted(tile, threshold):
+        tiles.add(1)
+        return link_tile(tile, threshold)
+
+    def tiles_for(count):
+        before = tiles.value
+        found = jaccard_components(table(spark, loose_copies(count)), LinkRules(block_load=30_000))
+        assert set(rows_of(found, "component_id", "linked")) == {(0, True)}
+        return tiles.value - before
+
+    monkeypatch.setattr(jaccard_blocks, "link_tile", counted)
+    assert 0 < tiles_for(8000) <= 5 * tiles_for(2000)
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     rows = [*ODD_ROWS, (7, mutated(LONG_TEXT, 0, 50)), (8, prose("unnamed", 40)), (9, "émile ÉMILE 😀 中文 x\x00y")]
     rows += [(1, "a b c d e f g"), (2, "A b\tc d e f g h"), (3, "a b c d e f g h i j"), (4, "x y"), (5, "X\ny ")]
@@ -86,4 +115,4 @@ def test_odd_rows_and_the_exact_threshold(spark):
 
 
 def test_no_rows(spark):
-    assert jaccard_join(table(spark, [])).collect() == []
+    assert jaccard_join(table(spark, [])).collect() == jaccard_components(table(spark, [])).collect() == []
