@@ -61,6 +61,7 @@ def balanced_shards(spark: SparkSession, folder: str, *, shards: int = 8) -> Dat
         "shard",
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
+        "group_cut",
     )
 
 

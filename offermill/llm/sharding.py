@@ -65,11 +65,12 @@ def shard_documents(
         equal texts side by side.
     tolerance: how far a shard's end may lie from its ideal place, as a share of a shard. If no row ends
         that near, the nearest end is taken.
-    group_slack: how far it may lie off to keep the rows of one key together. Larger groups are cut.
+    group_slack: how far it may lie off to keep the rows of one key together. Larger groups are cut; a fourth
+        column, ``group_cut``, marks every row whose key lies in more than one shard.
 
     A null text has size 1, a null key sorts first, and ties go by a hash of ``doc_id``, null or not. Rows that
     repeat both key and id stay together and get a slot each. A text is never cut, so one that is larger
-    than a shard leaves other shards empty. No rows give no rows. Columns with the three new names are
+    than a shard leaves other shards empty. No rows give no rows. Columns with the four new names are
     replaced and all others kept. ``docs`` is read twice and must give the same rows both times.
     """
     if shards < 1:
@@ -84,12 +85,14 @@ def shard_documents(
     keys = materialize(sized.select(F.col(order).alias("order"), "size"))
     starts = _find_splitters(keys, shards, pieces_per_shard, tolerance, group_slack)
     first_slots = [each.rows_below - starts[n - n % pieces_per_shard].rows_below for n, each in enumerate(starts)]
+    cut_keys = {each.bound.key for each in starts[::pieces_per_shard] if each.bound.tie not in (_LOWEST, _HIGHEST)}
 
     dealt = sized.withColumn(piece, _bounds_below([each.bound for each in starts[1:]], F.col(order)))
     number = F.row_number().over(Window.partitionBy(piece).orderBy(F.col(order)["key"], F.col(order)["tie"]))
     placement = {
         "shard": F.floor(F.col(piece) / pieces_per_shard).cast("int"),
         "slot": constant_array(first_slots, "bigint")[F.col(piece)] + number - 1,
+        "group_cut": F.col(order)["key"].isin(sorted(cut_keys)),
     }
     return dealt.repartitionById(len(starts), piece).withColumns(placement).drop(order, piece)
 

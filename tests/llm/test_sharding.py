@@ -41,6 +41,7 @@ def test_a_huge_group_is_cut_and_small_ones_are_not(spark):
     sizes, homes = bytes_per_shard(rows), Counter(text for text, _ in {(row.text, row.shard) for row in rows})
     assert max(sizes.values()) <= 1.02 * min(sizes.values())
     assert homes.pop("the same") >= 3 and set(homes.values()) == {1}
+    assert all(row.group_cut == (row.text == "the same") for row in rows)
 
 
 def test_a_lopsided_key_is_sorted_with_one_exchange(spark, out):
