@@ -16,6 +16,10 @@ from offermill.functions.columns import constant_array, count_below, let
 WORDS = r"\s+"
 CHARACTERS = ""
 
+# Neither white space nor of a script written without spaces: Thai, Lao, Tibetan, Burmese, Khmer, kana and Han.
+_IN_WORD = r"[^\s\x{0E00}-\x{109F}\x{1780}-\x{17FF}\x{3000}-\x{9FFF}\x{20000}-\x{3FFFF}]"
+_WORD_OR_CHARACTER = rf"(?<!{_IN_WORD}){_IN_WORD}{{1,64}}+(?!{_IN_WORD})|\S"
+
 
 def fingerprint_documents(docs: DataFrame, **options) -> DataFrame:
     """Add the ``signature`` of each whole text, as ``order_minhash`` makes it, and its hex form ``fingerprint``.
@@ -27,12 +31,15 @@ def fingerprint_documents(docs: DataFrame, **options) -> DataFrame:
     return signed.withColumn("fingerprint", to_hex(F.col("signature")))
 
 
-def order_minhash(text: Column, *, k: int = 2, tuple_size: int = 2, entries: int = 64, split: str = WORDS) -> Column:
+def order_minhash(
+    text: Column, *, k: int = 2, tuple_size: int = 2, entries: int = 64, split: str | None = None
+) -> Column:
     """The signature of a text: an array of ``entries`` integers.
 
     k: the units in a k-mer.
     tuple_size: the k-mers whose order an entry records. With 1 this is weighted MinHash.
-    split: the pattern between units; ``CHARACTERS`` suits scripts without spaces.
+    split: the pattern between units, such as ``WORDS`` or ``CHARACTERS``. By default the units are words, but
+        characters in scripts without spaces and in unbroken runs of over 64.
 
     A text with fewer than ``k`` units is one k-mer. Null, empty and blank texts share one signature.
     The time grows as n log n, also for a text that repeats one word.
@@ -54,7 +61,7 @@ def order_minhash(text: Column, *, k: int = 2, tuple_size: int = 2, entries: int
         firsts = F.transform(origins, lambda origin: count_below(ring, origin))
         return F.transform(firsts, lambda first, entry: F.hash(entry, ordered_tuple(ring, first)))
 
-    units = F.array_remove(F.split(F.coalesce(text, F.lit("")), split), "")
+    units = _units(F.coalesce(text, F.lit("")), split)
     return let(let(let(units, sorted_kmers), _numbered_ring), signature)
 
 
@@ -69,6 +76,12 @@ def to_hex(signature: Column) -> Column:
     return F.lower(F.array_join(F.transform(signature, lambda entry: F.lpad(F.hex(_low(entry)), 8, "0")), ""))
 
 
+def _units(text: Column, split: str | None) -> Column:
+    if split is None:
+        return F.regexp_extract_all(text, F.lit(_WORD_OR_CHARACTER), 0)
+    return F.array_remove(F.split(text, split), "")
+
+
 def _numbered_ring(kmers: Column) -> Column:
     """Turn sorted pairs of k-mer and position into sorted pairs of hash(k-mer, occurrence) and position."""
 

@@ -1,4 +1,5 @@
 from collections import Counter
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,6 +80,18 @@ def test_characters_as_units(spark):
     assert near(spark, text, [f"{text[:250]}中{text[250:]}"], k=3, split=CHARACTERS)[0] > 0.9
 
 
+@pytest.mark.parametrize("first", ["a", "ก", "中", "\U00020000"])
+def test_one_edit_hardly_changes_a_text_without_spaces(spark, first):
+    text, other = ("".join(chr(ord(first) + n) for n in Random(seed).choices(range(26), k=3000)) for seed in (1, 2))
+    edited, unrelated = near(spark, text, [f"{text[:1500]}x{text[1501:]}", other])
+    assert edited > 0.95 and unrelated < 0.5
+
+
+def test_words_beside_a_script_without_spaces_stay_whole(spark):
+    found = fingerprint_documents(table(spark, ["Spark是很快的engine for Việt Nam"]))
+    assert found.first().signature == by_definition("Spark 是 很 快 的 engine for Việt Nam")
+
+
 def test_odd_rows(spark):
     docs = with_clashing_columns(table(spark, ODD_ROWS)).withColumn("signature", F.lit(1))
     rows = fingerprint_documents(docs).collect()
