@@ -23,6 +23,7 @@ from tiktoken import Encoding
 from offermill.llm.corpus import ROW_KEY, row_key
 from offermill.llm.tokens import token_count, token_ids
 from offermill.operators.fanout import explode_range
+from offermill.operators.skew import lookup, measured
 from offermill.session import materialize, ship_with_tasks
 
 _PIECE = ["doc_id", "text_hash", "start", "n_tokens"]
@@ -90,16 +91,17 @@ def fill_sequences(pieces: DataFrame, docs: DataFrame, vocabulary: Encoding) ->
     """Turn what ``pack_documents`` made of ``docs`` into ``sequence_id``, ``tokens``, ``doc_ids`` and ``lengths``.
 
     The first id beyond the vocabulary ends each document and pads a sequence to its capacity. ``lengths``
-    are those of its pieces, for the attention mask.
+    are those of its pieces, for the attention mask. A repeated row is encoded once, and its places are shared out.
     """
     end_token = F.lit(vocabulary.n_vocab)
-    place = F.struct("sequence_id", "capacity", "n_used", "offset", "doc_id", "start", "n_tokens")
-    places = pieces.groupBy(F.xxhash64("doc_id").alias("id_hash"), "text_hash").agg(F.collect_list(place).alias("all"))
-    texts = docs.select(*row_key(), "text").join(places, ROW_KEY).dropDuplicates(ROW_KEY)
-    encoded = texts.select("all", F.array_append(token_ids(F.col("text"), vocabulary), end_token).alias("ids"))
-    cut = F.transform("all", lambda each: each.withField("ids", F.slice("ids", each["start"] + 1, each["n_tokens"])))
+    places, load = measured(pieces.withColumn("id_hash", F.xxhash64("doc_id")), ROW_KEY)
+    cuts = places.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "n_tokens")).alias("cuts"))
+    texts = docs.select(*row_key(), "text").dropDuplicates(ROW_KEY).join(cuts, ROW_KEY)
+    encoded = texts.withColumn("ids", F.array_append(token_ids(F.col("text"), vocabulary), end_token))
+    cut = F.transform("cuts", lambda each: each.withField("ids", F.slice("ids", each["start"] + 1, each["n_tokens"])))
+    filled = lookup(places, encoded.select(*ROW_KEY, F.inline(cut)), [*ROW_KEY, "start", "n_tokens"], load=load)
     ordered = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "n_tokens", "ids")))
-    sequences = encoded.select(F.inline(cut)).groupBy("sequence_id", "capacity", "n_used").agg(ordered.alias("parts"))
+    sequences = filled.groupBy("sequence_id", "capacity", "n_used").agg(ordered.alias("parts"))
     padding = F.array_repeat(end_token, (F.col("capacity") - F.col("n_used")).cast("int"))
     return sequences.select(
         "sequence_id",
