@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from offermill.functions.columns import let
 from offermill.llm.corpus import ROW_KEY, keyed_rows, row_key
-from offermill.llm.phrase_index import find_phrases, terms, write_index
+from offermill.llm.phrase_index import count_words, find_phrases, terms, write_index
 from offermill.operators.skew import lookup_small
 from offermill.session import materialize
 from offermill.sources.folders import Folder
@@ -39,37 +39,39 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rules: OverlapRule
     once however many rows have it; an item with a null id hits words but is not listed. Without items nothing
     is hit, and no documents give no rows. Other columns are ignored.
     """
-    found = docs.select("doc_id", *row_key()).join(_overlaps(docs, benchmark, rules), ROW_KEY, "left")
+    lengths = docs.select("doc_id", *row_key(), count_words(F.col("text")).alias("n_words"))
+    found = lengths.join(_overlaps(docs, benchmark, rules), ROW_KEY, "left").fillna({"n_hit": 0})
     arrays = [F.coalesce(name, F.array()).alias(name) for name in ("spans", "item_ids", "near_item_ids")]
-    filled = found.fillna({"n_words": 0, "n_hit": 0, "contaminated": False})
-    return filled.select("doc_id", "n_words", "n_hit", *arrays, "contaminated")
+    contaminated = _is_contaminated(F.col("n_words"), rules).alias("contaminated")
+    return found.select("doc_id", "n_words", "n_hit", *arrays, contaminated)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: OverlapRules = OverlapRules()) -> DataFrame:
     """The rows that ``find_contamination`` does not call contaminated, with all their columns."""
-    spoiled = _overlaps(docs, benchmark, rules).where("contaminated").select(*ROW_KEY)
-    return lookup_small(keyed_rows(docs), spoiled, ROW_KEY, "left_anti").select("row.*")
+    found = lookup_small(keyed_rows(docs), _overlaps(docs, benchmark, rules).select(*ROW_KEY, "n_hit"), ROW_KEY, "left")
+    return found.where(~_is_contaminated(count_words(F.col("row.text")), rules)).select("row.*")
+
+
+def _is_contaminated(n_words: Column, rules: OverlapRules) -> Column:
+    """Judge by ``n_hit``, which may be null. The words are counted only where it is positive."""
+    return F.when(F.col("n_hit") > 0, 100 * F.col("n_hit") >= rules.percent * n_words).otherwise(False)
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, rules: OverlapRules) -> DataFrame:
-    """The findings per ``ROW_KEY`` of the documents that have words. The index lasts only until they are saved."""
+    """The findings per ``ROW_KEY`` of the documents that have any. The index lasts only until they are saved."""
     windows = materialize(_windows(benchmark, rules.window))
     phrases = windows.select("phrase_id", "terms").distinct()
-    by_row = [F.xxhash64("doc_id").alias("id_hash"), "text_hash"]
     with Folder.scratch(docs.sparkSession) as folder:
         index = write_index(docs, f"{folder}/postings")
-        matches = materialize(find_phrases(index, phrases, slop=rules.slop))
-        quoted = lookup_small(matches, windows.select("phrase_id", "item_id"), ["phrase_id"])
-        exact_items = F.collect_set(F.when(F.col("exact"), F.col("item_id")))
-        hits = quoted.groupBy(*by_row).agg(
-            F.sort_array(F.collect_set(F.when(F.col("exact"), F.struct("start", "end")))).alias("spans"),
-            F.sort_array(exact_items).alias("item_ids"),
-            F.sort_array(F.array_except(F.collect_set("item_id"), exact_items)).alias("near_item_ids"),
-        )
-        lengths = index.groupBy(*by_row).agg((F.max("position") + 1).cast("bigint").alias("n_words"))
-        measured = lengths.join(hits, ROW_KEY, "left").withColumn("n_hit", _covered(F.col("spans")))
-        contaminated = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= rules.percent * F.col("n_words"))
-        return materialize(measured.withColumn("contaminated", contaminated))
+        matches = materialize(find_phrases(index, phrases, slop=rules.slop, docs=docs))
+    quoted = lookup_small(matches, windows.select("phrase_id", "item_id"), ["phrase_id"])
+    exact_items = F.collect_set(F.when(F.col("exact"), F.col("item_id")))
+    hits = quoted.groupBy(F.xxhash64("doc_id").alias("id_hash"), "text_hash").agg(
+        F.sort_array(F.collect_set(F.when(F.col("exact"), F.struct("start", "end")))).alias("spans"),
+        F.sort_array(exact_items).alias("item_ids"),
+        F.sort_array(F.array_except(F.collect_set("item_id"), exact_items)).alias("near_item_ids"),
+    )
+    return materialize(hits.withColumn("n_hit", _covered(F.col("spans"))))
 
 
 def _windows(benchmark: DataFrame, size: int) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offermill.llm.corpus import ROW_KEY, row_key
-from offermill.operators.skew import lookup_small, measure_keys, prune
+from offermill.operators.skew import lookup_small, measured, prune
 from offermill.session import materialize
 
 _SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -22,6 +22,9 @@ MAX_SLOP = (_BITMAP_BITS - 1) // 2
 # With Parquet's default dictionary size, a file's vocabulary overflows it and every term is spelled out.
 _STORAGE = {"compression": "zstd", "parquet.dictionary.page.size": 2**24}
 
+# Up to this many terms are asked of Parquet by name, so that it skips the pages of a clustered index that lack them.
+_NAMED_TERMS = 256
+
 _CANDIDATE = [*ROW_KEY, "doc_id", "phrase_id", "length", "origin"]
 
 
@@ -30,6 +33,11 @@ def terms(text: Column) -> Column:
     return F.transform(_words(text), _lower_ascii)
 
 
+def count_words(text: Column) -> Column:
+    """The number of a text's postings; 0 for null."""
+    return F.size(_words(F.coalesce(text, F.lit("")))).cast("bigint")
+
+
 def write_index(docs: DataFrame, path: str, *, clustered: bool = False) -> DataFrame:
     """Store a posting per word as Parquet, and return them: ``term``, ``doc_id``, ``text_hash`` and ``position``.
 
@@ -37,19 +45,19 @@ def write_index(docs: DataFrame, path: str, *, clustered: bool = False) -> DataF
 
     clustered: sort each file by term. That pays for an index that is kept and searched term by term.
     """
-    texts = docs.select("doc_id", *row_key(), "text")
-    words = texts.select("doc_id", "text_hash", F.posexplode(_words(F.col("text"))).alias("position", "word"))
-    postings = words.select(_lower_ascii(F.col("word")).alias("term"), "doc_id", "text_hash", "position")
+    postings = _postings(docs)
     (postings.sortWithinPartitions("term") if clustered else postings).write.options(**_STORAGE).parquet(path)
     return docs.sparkSession.read.schema(postings.schema).parquet(path)
 
 
-def find_phrases(index: DataFrame, phrases: DataFrame, *, slop: int = 0) -> DataFrame:
+def find_phrases(index: DataFrame, phrases: DataFrame, *, slop: int = 0, docs: DataFrame | None = None) -> DataFrame:
     """Every occurrence of the ``phrases``, which are a unique ``phrase_id`` and an array of ``terms``.
 
     slop: how many positions each term may lie off its place, measured from the phrase's rarest term; at most
         ``MAX_SLOP``. One word may then stand for two equal terms that are that close. Of equally rare terms,
         the first counts.
+    docs: the indexed documents, if they are at hand. The lists of common words make up most of an index; their
+        entries for the few documents left are then taken from those texts instead. No result depends on it.
 
     Returns ``doc_id``, ``text_hash``, ``phrase_id``, the word positions ``start`` and ``end`` (exclusive), and
     whether the occurrence is ``exact``. A phrase without terms occurs nowhere.
@@ -59,20 +67,22 @@ def find_phrases(index: DataFrame, phrases: DataFrame, *, slop: int = 0) -> Data
     """
     if not 0 <= slop <= MAX_SLOP:
         raise ValueError(f"the slop must lie between 0 and {MAX_SLOP}")
-    postings = index.withColumns({"id_hash": F.xxhash64("doc_id"), "stretch": _stretch(F.col("position"), slop)})
     slots = materialize(_rank_terms(index, phrases))
+    rare_lists = _located(materialize(_lists(index, slots.where("rank <= 2"))), slop)
     rarest = slots.where("rank = 1").drop("rank")
     second = slots.where("rank = least(2, length)").select("phrase_id", "term", "offset")
 
     anchors = rarest.join(second.toDF("phrase_id", "next", "next_offset"), "phrase_id")
-    proposed = lookup_small(postings, anchors, ["term"]).withColumn("origin", F.col("position") - F.col("offset"))
+    proposed = lookup_small(rare_lists, anchors, ["term"]).withColumn("origin", F.col("position") - F.col("offset"))
     proposed = proposed.select(*_CANDIDATE, F.col("next").alias("term"), F.col("next_offset").alias("offset"))
-    second_lists = prune(postings, second, measure_keys(second, ["term"]))
-    candidates = materialize(_intersect(proposed, second_lists, slop).select(*_CANDIDATE).distinct())
+    candidates = materialize(_intersect(proposed, rare_lists, slop).select(*_CANDIDATE).distinct())
 
     touched = _stretches_near(F.col("origin"), F.col("origin") + F.col("length") - 1, slop)
-    remaining = materialize(candidates.select(*ROW_KEY, F.explode(touched).alias("stretch")).distinct())
-    remaining_lists = prune(postings, remaining, measure_keys(remaining, remaining.columns))
+    remaining = candidates.select(*ROW_KEY, F.explode(touched).alias("stretch")).distinct()
+    if docs is not None:
+        left = measured(candidates.select(*ROW_KEY).distinct(), ROW_KEY)
+        index = _postings(prune(docs.select("doc_id", *row_key(), "text"), *left))
+    remaining_lists = prune(_located(index, slop), *measured(remaining, remaining.columns))
     wanted = lookup_small(candidates, slots.select("phrase_id", "term", "offset"), ["phrase_id"])
     gathered = _intersect(wanted, remaining_lists, slop).groupBy(*_CANDIDATE).agg(
         F.count("*").alias("near"),
@@ -90,6 +100,24 @@ def find_phrases(index: DataFrame, phrases: DataFrame, *, slop: int = 0) -> Data
     )
 
 
+def _postings(docs: DataFrame) -> DataFrame:
+    texts = docs.select("doc_id", *row_key(), "text")
+    words = texts.select("doc_id", "text_hash", F.posexplode(_words(F.col("text"))).alias("position", "word"))
+    return words.select(_lower_ascii(F.col("word")).alias("term"), "doc_id", "text_hash", "position")
+
+
+def _located(postings: DataFrame, slop: int) -> DataFrame:
+    return postings.withColumns({"id_hash": F.xxhash64("doc_id"), "stretch": _stretch(F.col("position"), slop)})
+
+
+def _lists(index: DataFrame, slots: DataFrame) -> DataFrame:
+    """The postings of the slots' terms, in one pass. If those are very many, some of other terms may remain."""
+    asked, load = measured(slots.select("term").distinct(), ["term"])
+    if load.rows <= _NAMED_TERMS:
+        return index.where(F.col("term").isin([row.term for row in asked.collect()]))
+    return prune(index, asked, load)
+
+
 def _words(text: Column) -> Column:
     return F.array_remove(F.split(text, _SEPARATORS), "")
 
@@ -104,8 +132,7 @@ def _rank_terms(index: DataFrame, phrases: DataFrame) -> DataFrame:
     """A row per term of each phrase: its ``offset``, the phrase's ``length``, and its ``rank`` by rarity from 1."""
     each_term = F.posexplode("terms").alias("offset", "term")
     slots = materialize(phrases.select("phrase_id", F.size("terms").alias("length"), each_term))
-    asked = slots.select("term").distinct()
-    frequencies = prune(index, asked, measure_keys(asked, ["term"])).groupBy("term").count()
+    frequencies = _lists(index, slots).groupBy("term").count()
     rank = F.row_number().over(Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset"))
     return lookup_small(slots, frequencies, ["term"], "left").withColumn("rank", rank).drop("count")
 

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from offermill.llm import jobs
+from offermill.llm import decontamination, jobs
 from offermill.llm.decontamination import OverlapRules, drop_contaminated, find_contamination
 from offermill.llm.phrase_index import MAX_SLOP, find_phrases, terms, write_index
 from tests.llm.support import LONG_TEXT, ODD_ROWS, ordered, prose, rows_of, runs_python, table, with_clashing_columns
@@ -95,9 +95,30 @@ def test_proximity_search_equals_brute_force(spark, out, slop):
         for phrase_id, phrase in enumerate(phrases)
         for occurrence in occurrences(text, phrase, frequencies, slop)
     )
-    index = write_index(table(spark, map(" ".join, texts)), out)
-    found = find_phrases(index, phrase_table(spark, map(" ".join, phrases)), slop=slop)
-    assert rows_of(found, "doc_id", "phrase_id", "start", "end", "exact") == expected
+    docs = table(spark, map(" ".join, texts))
+    index = write_index(docs, out)
+    for at_hand in (None, docs):
+        found = find_phrases(index, phrase_table(spark, map(" ".join, phrases)), slop=slop, docs=at_hand)
+        assert rows_of(found, "doc_id", "phrase_id", "start", "end", "exact") == expected
+
+
+def test_the_postings_are_read_at_most_twice(spark, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    def watched_index(docs, path):
+        index = write_index(docs, path)
+        return index.mapInArrow(counted, index.schema)
+
+    monkeypatch.setattr(decontamination, "write_index", watched_index)
+    docs = [(number, prose(number, 100)) for number in range(50)]
+    items = [(number, prose(number, 60)) for number in range(30, 70)]
+    found = find_contamination(table(spark, docs), benchmark(spark, items))
+    assert rows_of(found, *COLUMNS) == brute_force(docs, items) and 0 < read.value <= 2 * 50 * 100
 
 
 def test_odd_rows_and_the_exact_limit(spark):
