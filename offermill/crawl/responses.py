@@ -8,16 +8,16 @@ Failures travel in a ``reason`` column, null for a good row. An earlier reason i
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offermill.functions.dates import day_of
 from offermill.functions.html import Profile, select_elements
 from offermill.operators.fanout import file_count, use_all_cores
 from offermill.operators.records import keep_last
-from offermill.operators.skew import KeyLoad, lookup, measure_keys, prune
+from offermill.operators.skew import KeyLoad, lookup, measure_keys, measured, prune
 from offermill.session import materialize
-from offermill.sources.inputs import Inputs
+from offermill.sources.inputs import Data, Inputs
 from offermill.sources.schemas import FETCH_ORDER
 
 NO_RESPONSE = "no_response"
@@ -64,14 +64,23 @@ def wanted_captures(inputs: Inputs, name: str, wanted: DataFrame, load: KeyLoad
     load, archive = load or measure_keys(wanted, ["url"]), inputs.captures_by_file(name)
     if archive is None:
         return prune(inputs.captures(name), wanted, load)
-    attempts = prune(archive.select("url", *FETCH_ORDER, "file"), wanted, load)
-    winners = keep_last(attempts, ["url"], FETCH_ORDER).select("capture_id", "file")
+    winners = _latest_attempts(prune(archive, wanted, load))
     if file_count(archive) > 1:
         winners = materialize(winners)
-        files = [row.file for row in winners.select("file").distinct().take(_MAX_NAMED_FILES + 1)]
-        if len(files) <= _MAX_NAMED_FILES:
-            archive = archive.where(F.col("file").isin(files))
-    return prune(use_all_cores(archive.drop("file"), "capture_id"), winners, replace(load, keys=("capture_id",)))
+    return _read_attempts(archive, winners, replace(load, keys=("capture_id",)))
+
+
+def current_captures(spark: SparkSession, data: Data, name: str) -> DataFrame:
+    """The latest capture of every URL in an archive, and perhaps others, spread out for parsing.
+
+    Each crawl fetches the same pages again, so an old archive consists mostly of superseded captures. If the
+    narrow columns of a columnar one show that, those are not parsed, and files of nothing else are not read.
+    """
+    inputs = Inputs.of(spark, data)
+    archive = inputs.captures_by_file(name)
+    if archive is None or not _is_mostly_superseded(archive):
+        return inputs.captures(name)
+    return _read_attempts(archive, *measured(_latest_attempts(archive), ["capture_id"]))
 
 
 def parse_pages(captures: DataFrame, profile: Profile) -> DataFrame:
@@ -109,3 +118,22 @@ def attach_responses(tasks: DataFrame, responses: DataFrame, load: KeyLoad | Non
     earlier = F.col("reason") if "reason" in tasks.columns else F.lit(None)
     reason = F.coalesce(earlier, F.when(F.col("_answer").isNull(), NO_RESPONSE), F.col("_answer.reason"))
     return joined.withColumn("reason", reason).drop("_answer")
+
+
+def _is_mostly_superseded(archive: DataFrame) -> bool:
+    attempts, urls = archive.agg(F.count("*"), F.approx_count_distinct("url")).first()
+    return attempts > 2 * urls
+
+
+def _latest_attempts(archive: DataFrame) -> DataFrame:
+    """The ``capture_id`` and ``file`` of each URL's latest capture. No body is read for this."""
+    return keep_last(archive.select("url", *FETCH_ORDER, "file"), ["url"], FETCH_ORDER).select("capture_id", "file")
+
+
+def _read_attempts(archive: DataFrame, attempts: DataFrame, load: KeyLoad) -> DataFrame:
+    """The captures that ``attempts`` names, and perhaps others, from only the files that hold one."""
+    if file_count(archive) > 1:
+        files = [row.file for row in attempts.select("file").distinct().take(_MAX_NAMED_FILES + 1)]
+        if len(files) <= _MAX_NAMED_FILES:
+            archive = archive.where(F.col("file").isin(files))
+    return prune(use_all_cores(archive.drop("file"), "capture_id"), attempts, load)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offermill.config import DEFAULT_SITE, ListingSite
+from offermill.crawl.responses import current_captures
 from offermill.crawl.sections import linked_cards
 from offermill.functions.dates import day_of
 from offermill.functions.offers import publication_day
@@ -31,7 +32,8 @@ def time_on_market(spark: SparkSession, data: Data, *, site: ListingSite = DEFAU
     records = inputs.table("listing_store").select("url", *STORE_ORDER, "real_estate_type", "published_date")
     listings = keep_last(records, ["url"], STORE_ORDER, F.min(publication_day()).alias("first_day"))
     crawl_day = inputs.table("result_captures").agg(F.max(day_of("fetched_at", LOCAL_UTC_OFFSET))).scalar()
-    shown = linked_cards(inputs.captures("result_captures"), site).select("url", F.lit(True).alias("is_shown"))
+    cards = linked_cards(current_captures(spark, inputs, "result_captures"), site)
+    shown = cards.select("url", F.lit(True).alias("is_shown"))
     ages = (
         listings.select("url", "real_estate_type", F.date_diff(crawl_day, "first_day").alias("age_days"))
         .where(F.col("age_days") >= 0)

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from offermill.config import DEFAULT_API, AdApi
 from offermill.crawl import ads
-from offermill.crawl.responses import accepted, wanted_captures
+from offermill.crawl.responses import accepted, current_captures, wanted_captures
 from offermill.crawl.walks import query_failures
 from offermill.operators.records import keep_last
 from offermill.registry import job
 from offermill.session import materialize
-from offermill.sources.inputs import Data, Inputs, read_captures
+from offermill.sources.inputs import Data, Inputs
 from offermill.sources.schemas import AD_VERSION, FETCH_ORDER
 from offermill.sources.tables import new_batch_name
 from offermill.sources.workspace import Workspace
@@ -19,7 +19,7 @@ from offermill.sources.workspace import Workspace
 @job
 def api_page_scan(spark: SparkSession, data: Data) -> DataFrame:
     """Decode each captured list page into its total and its number of ads, or say why it is unusable."""
-    return ads.list_totals(read_captures(spark, data, "api_list_captures"))
+    return ads.list_totals(current_captures(spark, data, "api_list_captures"))
 
 
 @job
@@ -39,13 +39,13 @@ def offset_frontier(
 @job
 def ad_explode(spark: SparkSession, data: Data) -> DataFrame:
     """List the key of every valid entry of every captured list page."""
-    entries = ads.explode_entries(ads.list_pages(read_captures(spark, data, "api_list_captures")))
+    entries = ads.explode_entries(ads.list_pages(current_captures(spark, data, "api_list_captures")))
     return accepted(entries).select("page_url", "pos", *AD_VERSION)
 
 
 @job
 def status_gate(spark: SparkSession, data: Data) -> DataFrame:
     """Accept each ad's latest response if it is one JSON object under status 200, or give the reason."""
-    gated = ads.gate_ads(read_captures(spark, data, "api_ad_captures"))
+    gated = ads.gate_ads(current_captures(spark, data, "api_ad_captures"))
     verdicts = keep_last(gated.select("url", *FETCH_ORDER, "status", "reason"), ["url"], FETCH_ORDER)
     return verdicts.drop("fetched_at")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from offermill.config import DEFAULT_API, DEFAULT_SITE, AdApi, ListingSite
 from offermill.crawl.ads import QUERY
 from offermill.crawl.listings import DETAIL_ELEMENTS, listing_verdicts
-from offermill.crawl.responses import accepted, attach_responses, latest, parse_pages
+from offermill.crawl.responses import accepted, attach_responses, current_captures, latest, parse_pages
 from offermill.crawl.sections import explode_cards, linked_cards, split_page_url
 from offermill.crawl.versions import unseen
 from offermill.crawl.walks import ListWalk, SectionWalk
@@ -81,7 +81,7 @@ def result_page_overlap(spark: SparkSession, data: Data, *, site: ListingSite =
 
     A page that shows nothing first is a fetch that the crawl could save.
     """
-    cards = linked_cards(read_captures(spark, data, "result_captures"), site)
+    cards = linked_cards(current_captures(spark, data, "result_captures"), site)
     page = ["page_url", "seed_url", "page"]
     numbered = cards.withColumns(split_page_url(F.col("page_url"))).where(F.col("page").isNotNull())
     sightings = materialize(numbered.select(*page, F.struct(*LISTING_VERSION).alias("version")).distinct())
@@ -132,7 +132,7 @@ def delisting_candidates(spark: SparkSession, data: Data, *, site: ListingSite =
         F.min(publication_day()).alias("first_day"),
         F.max(publication_day()).alias("last_day"),
     )
-    cards = linked_cards(read_captures(spark, data, "result_captures"), site)
+    cards = linked_cards(current_captures(spark, data, "result_captures"), site)
     return listings.join(cards.select("url").distinct(), "url", "left_anti").select(
         "url",
         "real_estate_type",
@@ -147,9 +147,9 @@ def delisting_candidates(spark: SparkSession, data: Data, *, site: ListingSite =
 @job
 def related_link_depth(spark: SparkSession, data: Data, *, site: ListingSite = DEFAULT_SITE) -> DataFrame:
     """Follow related-listing links from the listings on result pages to those that no result page shows."""
-    cards = linked_cards(read_captures(spark, data, "result_captures"), site)
+    cards = linked_cards(current_captures(spark, data, "result_captures"), site)
     shown = materialize(cards.select(F.col("url").alias("node")).distinct())
-    details = parse_pages(read_captures(spark, data, "detail_captures"), site.profile("cards"))
+    details = parse_pages(current_captures(spark, data, "detail_captures"), site.profile("cards"))
     pages = materialize(latest(details, "cards", "reason"))
     links = accepted(explode_cards(pages, site)).select(F.col("page_url").alias("via"), F.col("url").alias("node"))
     reached = breadth_first(shown, links).toDF("url", "depth", "via_url")

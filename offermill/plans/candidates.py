@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from offermill.config import DEFAULT_API, DEFAULT_SITE, AdApi, ListingSite
 from offermill.crawl import ads, sections
 from offermill.crawl.listings import PAGE_FIELDS, TASK_FIELDS
-from offermill.crawl.responses import accepted, attach_responses, latest, timed_out
+from offermill.crawl.responses import accepted, attach_responses, current_captures, latest, timed_out
 from offermill.crawl.storing import store_ad_messages, store_listing_messages
 from offermill.crawl.tasks import ADS, LISTINGS, decode_tasks, pending_messages
 from offermill.crawl.versions import fetch_ads, unseen
@@ -37,7 +37,7 @@ def detail_urls(
     spark: SparkSession, data: Data, *, site: ListingSite = DEFAULT_SITE, api: AdApi = DEFAULT_API
 ) -> DataFrame:
     """List the distinct detail URLs that the captured cards and the queued ad tasks point to."""
-    cards = sections.linked_cards(read_captures(spark, data, "result_captures"), site)
+    cards = sections.linked_cards(current_captures(spark, data, "result_captures"), site)
     urls = {
         "listing": cards.select("url"),
         "ad": _tasks(spark, data, ADS).select(ads.ad_url(api).alias("url")),
@@ -48,7 +48,7 @@ def detail_urls(
 @job
 def already_seen(spark: SparkSession, data: Data, *, site: ListingSite = DEFAULT_SITE) -> DataFrame:
     """Report the cards and ad tasks that a crawl skips because their version is stored, and since when."""
-    cards = sections.linked_cards(read_captures(spark, data, "result_captures"), site)
+    cards = sections.linked_cards(current_captures(spark, data, "result_captures"), site)
     seen = {
         "listing": _seen(cards, read_table(spark, data, "listing_store"), LISTING_VERSION),
         "ad": _seen(_tasks(spark, data, ADS), read_table(spark, data, "ad_store"), AD_VERSION),

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from offermill.config import DEFAULT_SITE, ListingSite
 from offermill.crawl import listings
-from offermill.crawl.responses import accepted, latest, parse_pages
+from offermill.crawl.responses import accepted, current_captures, latest, parse_pages
 from offermill.functions import listing_text as text
 from offermill.registry import job
 from offermill.session import materialize
-from offermill.sources.inputs import Data, read_captures, read_table
+from offermill.sources.inputs import Data, read_table
 from offermill.sources.workspace import Workspace
 
 
@@ -146,7 +146,7 @@ def listing_validate(
     spark: SparkSession, data: Data, out: str | None = None, *, site: ListingSite = DEFAULT_SITE
 ) -> DataFrame:
     """Give each captured listing the first reason why it cannot be stored, and quarantine those with one."""
-    checked = listings.check_pages(read_captures(spark, data, "detail_captures"), site)
+    checked = listings.check_pages(current_captures(spark, data, "detail_captures"), site)
     is_rejected = F.col("reason").isNotNull()
     verdicts = materialize(latest(checked, "reason", "status", F.when(is_rejected, F.col("body")).alias("body")))
     Workspace(spark, out).snapshot("quarantined_pages").replace(verdicts.where(is_rejected))
@@ -158,12 +158,12 @@ def listing_assemble(
     spark: SparkSession, data: Data, out: str | None = None, *, site: ListingSite = DEFAULT_SITE
 ) -> DataFrame:
     """Rebuild a table of clean records from every valid page of the archive, for example after a rule change."""
-    records = listings.listing_records(read_captures(spark, data, "detail_captures"), site)
+    records = listings.listing_records(current_captures(spark, data, "detail_captures"), site)
     return Workspace(spark, out).snapshot("assembled_listings").replace(accepted(records))
 
 
 def _pages(spark: SparkSession, data: Data, site: ListingSite, *elements: str) -> DataFrame:
-    return parse_pages(read_captures(spark, data, "detail_captures"), site.profile(*elements))
+    return parse_pages(current_captures(spark, data, "detail_captures"), site.profile(*elements))
 
 
 def _facts(spark: SparkSession, data: Data, site: ListingSite) -> DataFrame:

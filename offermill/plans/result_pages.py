@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from offermill.config import DEFAULT_SITE, ListingSite
 from offermill.crawl import sections
 from offermill.crawl.listings import TASK_FIELDS
-from offermill.crawl.responses import accepted
+from offermill.crawl.responses import accepted, current_captures
 from offermill.crawl.tasks import LISTINGS
 from offermill.crawl.versions import unseen, unstored
 from offermill.crawl.walks import SectionWalk, probed_seeds
 from offermill.functions.json import to_json_object
 from offermill.registry import job
 from offermill.session import materialize
-from offermill.sources.inputs import Data, Inputs, read_captures, read_table
+from offermill.sources.inputs import Data, Inputs, read_table
 from offermill.sources.schemas import LISTING_VERSION
 from offermill.sources.tables import new_batch_name
 from offermill.sources.workspace import Workspace
@@ -48,21 +48,21 @@ def category_from_url(spark: SparkSession, data: Data, *, site: ListingSite = DE
 @job
 def empty_page_filter(spark: SparkSession, data: Data, *, site: ListingSite = DEFAULT_SITE) -> DataFrame:
     """List the fetched result pages that lack the no-results marker, with their number of cards."""
-    pages = accepted(sections.result_pages(read_captures(spark, data, "result_captures"), site))
+    pages = accepted(sections.result_pages(current_captures(spark, data, "result_captures"), site))
     return pages.where(~F.col("is_empty")).select(F.col("url").alias("page_url"), F.size("cards").alias("cards"))
 
 
 @job
 def card_explode(spark: SparkSession, data: Data, *, site: ListingSite = DEFAULT_SITE) -> DataFrame:
     """List every card of every result page in document order, with its listing URL and unparsed date."""
-    cards = sections.captured_cards(read_captures(spark, data, "result_captures"), site)
+    cards = sections.captured_cards(current_captures(spark, data, "result_captures"), site)
     return cards.select("page_url", "pos", "href", "url", "published_date")
 
 
 @job
 def new_listings(spark: SparkSession, data: Data, *, site: ListingSite = DEFAULT_SITE) -> DataFrame:
     """List the cards whose version the listing store lacks, repeats included."""
-    cards = materialize(sections.linked_cards(read_captures(spark, data, "result_captures"), site))
+    cards = materialize(sections.linked_cards(current_captures(spark, data, "result_captures"), site))
     return unseen(cards, read_table(spark, data, "listing_store"), LISTING_VERSION)
 
 

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offermill.config import DEFAULT_SITE, ListingSite
+from offermill.crawl.responses import current_captures
 from offermill.crawl.sections import linked_cards
 from offermill.functions.dates import month_of
 from offermill.functions.offers import is_priced, phone_key, places, unit_price
 from offermill.operators.bloom import build_filter, probe_filter
 from offermill.registry import job
-from offermill.sources.inputs import Data, read_captures, read_table
+from offermill.sources.inputs import Data, read_table
 from offermill.sources.schemas import LISTING_VERSION
 from offermill.sources.workspace import Workspace
 
@@ -73,7 +74,7 @@ def approx_seen_filter(
         bloom = build_filter(store, version_hash, store.count())
         # Parquet's minimum and maximum of the bitmaps would be as large as a small filter itself.
         table.replace_with(bloom.write.option("parquet.column.statistics.enabled", "false").parquet)
-    cards = linked_cards(read_captures(spark, data, "result_captures"), site)
+    cards = linked_cards(current_captures(spark, data, "result_captures"), site)
     versions = cards.select(*LISTING_VERSION).distinct()
     written = table.read()
     (shards,) = written.select("shards").first() or (1,)
