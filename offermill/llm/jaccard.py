@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from offermill.llm.corpus import ROW_KEY, keyed_rows, row_key
 from offermill.llm.jaccard_blocks import link_roots, link_sets
 from offermill.llm.shingles import shingle_set
-from offermill.operators.skew import lookup, measure_keys, prune
+from offermill.operators.skew import lookup, measure_keys, measured, prune
 from offermill.session import materialize
 
 _SET_KEY = ["digest", "check", "size"]
@@ -65,11 +65,17 @@ def jaccard_components(docs: DataFrame, rules: LinkRules = LinkRules()) -> DataF
 def drop_near_duplicates(docs: DataFrame, rules: LinkRules = LinkRules()) -> DataFrame:
     """Keep one row, with all its columns, of each component of ``jaccard_join``: the one with the smallest id.
 
-    Among equal ids a hash of the text decides, and of rows that repeat both, any one stays.
+    Among equal ids a hash of the text decides, and of rows that repeat both, any one stays. Texts without a link
+    pass from the scan to the result unshuffled, as long as ``prune`` can tell them from the others.
     """
-    members = _components(docs, rules, count_links=False)
-    firsts = members.where("id_hash = first.id_hash AND text_hash = first.text_hash")
-    return keyed_rows(docs).join(firsts.select(*ROW_KEY), ROW_KEY, "left_semi").dropDuplicates(ROW_KEY).select("row.*")
+    # A text without words has no link, but its row may still be repeated.
+    members = _components(docs, rules, count_links=False).where("n_links > 0 OR coalesce(size, 0) = 0")
+    is_first = F.expr("id_hash = first.id_hash AND text_hash = first.text_hash").alias("is_first")
+    contested, load = measured(members.select(*ROW_KEY, is_first).distinct(), ROW_KEY)
+    rows = keyed_rows(docs)
+    distinct = prune(rows, contested, load).dropDuplicates(ROW_KEY)
+    firsts = distinct.join(contested.where("NOT is_first"), ROW_KEY, "left_anti")
+    return prune(rows, contested, load, invert=True).unionByName(firsts).select("row.*")
 
 
 def _report(members: DataFrame, links: Column) -> DataFrame:

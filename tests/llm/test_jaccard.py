@@ -7,6 +7,8 @@ import pytest
 
 from offermill.llm import jaccard_blocks, jobs
 from offermill.llm.jaccard import LinkRules, drop_near_duplicates, jaccard_components, jaccard_join
+from offermill.operators.skew import BROADCAST_KEYS
+from offermill.session import setting
 from tests.llm.support import (
     LONG_TEXT,
     ODD_ROWS,
@@ -114,5 +116,14 @@ def test_odd_rows_and_the_exact_threshold(spark):
     assert rows_of(drop_near_duplicates(docs), "doc_id", "row") == ordered((number, "mine") for number in kept)
 
 
+@pytest.mark.parametrize("most_keys", [10_000, 8, 0], ids=["hashes", "overfilled_filter", "no_filter"])
+def test_the_first_of_each_component_stays_however_unlinked_texts_are_told_apart(spark, most_keys):
+    rows = [*tangled_texts(), *((-number, prose(f"alone {number}", 20)) for number in range(1, 200))]
+    with setting(spark, BROADCAST_KEYS[0], most_keys):
+        kept = rows_of(drop_near_duplicates(table(spark, rows + rows[::50])), "doc_id")
+    assert kept == ordered({(component,) for _, _, component, _ in brute_force(rows)})
+
+
 def test_no_rows(spark):
     assert jaccard_join(table(spark, [])).collect() == jaccard_components(table(spark, [])).collect() == []
+    assert drop_near_duplicates(table(spark, [])).collect() == []
