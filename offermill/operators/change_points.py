@@ -13,10 +13,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offermill.operators.ordered import next_row, over_groups, position, running_sum
+from offermill.operators.ordered import earlier_min, next_row, over_groups, position, running_sum
 from offermill.operators.skew import measured
 from offermill.session import ship_with_tasks, shuffle_partitions
 
@@ -44,17 +44,17 @@ def steady_stretches(events: DataFrame, group: str, order: str, hit: Column, cut
     narrow = events.select(F.col(group).alias("group"), F.col(order).alias("last"), hit.cast("int").alias("hit"))
     narrow, load = measured(narrow, ["group"])
     so_far = {"events": position(), "hits": running_sum(F.col("hit")), "next": next_row("hit", "last")}
-    counted = over_groups(narrow, ["group"], ["last"], so_far, load)
+    counted = over_groups(narrow, ["group"], ["last"], so_far | {"first": earlier_min(F.col("last"))}, load)
     run_ends = counted.where(~F.col("next.hit").eqNullSafe(F.col("hit")))
-    cuts = run_ends.select("group", "events", "hits", "last", F.col("next.last").alias("following"))
-    starts = narrow.groupBy("group").agg(F.min("last").alias("following"), F.count("*").alias("size"))
-    places = cuts.unionByName(starts, allowMissingColumns=True)
-    dealt = places.repartition(shuffle_partitions(events.sparkSession), "group")
+    cuts = run_ends.select("group", "events", "hits", "last", F.col("next.last").alias("following"), "first")
+    dealt = cuts.repartition(shuffle_partitions(events.sparkSession), "group")
+    # The search needs each group in one task. A window guarantees that, whereas Spark may drop a mere repartition.
+    whole_group = Window.partitionBy("group")
+    places = dealt.withColumns({"first": F.coalesce("first", "last"), "size": F.max("events").over(whole_group)})
 
     def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, found = (row for batch in batches for row in zip(*batch.to_pydict().values())), []
-        for name, own in groupby(rows, itemgetter(0)):
-            *_, first, size = next(own)
+        for (name, first, size), own in groupby(rows, itemgetter(0, 5, 6)):
             end = _search(_Cut(0, 0, None, first, []), (row[1:5] for row in own), cut_cost * math.log(size))
             found += [(name, number, *stretch) for number, stretch in enumerate(_stretches(end), 1)]
             if len(found) >= _BATCH_ROWS:
@@ -64,7 +64,7 @@ def steady_stretches(events: DataFrame, group: str, order: str, hit: Column, cut
             yield _as_batch(found)
 
     schema = "group string, segment_no long, first long, last long, events long, hits long"
-    return dealt.sortWithinPartitions("group", "events").mapInArrow(divide, schema)
+    return places.sortWithinPartitions("group", "events").mapInArrow(divide, schema)
 
 
 class _Cut(NamedTuple):

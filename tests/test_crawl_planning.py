@@ -13,7 +13,7 @@ from offermill.crawl import ads, sections
 from offermill.operators import change_points
 from offermill.operators.allocation import best_visits
 from offermill.plans.coverage import chapman
-from offermill.session import small_table
+from offermill.session import setting, small_table
 from tests.support.brute_force import best_cuts, stretch_cost
 from tests.support.expected import JOBS, assert_right
 from tests.support.markup import card, result_page
@@ -127,6 +127,13 @@ def test_long_logs_are_divided_as_without_pruning(spark, as_if_huge):
     assert found_cuts(spark, sequences) == list(map(best_cuts, sequences))
 
 
+def test_logs_stay_whole_when_spark_merges_small_partitions(spark, any_size):
+    rng = np.random.default_rng(0)
+    sequences = [rng.random(300) < np.repeat(rng.choice([0.05, 0.5, 0.9], 3), 100) for _ in range(40)]
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k"):
+        assert found_cuts(spark, sequences) == list(map(best_cuts, sequences))
+
+
 def test_few_cuts_of_a_long_steady_log_stay_candidates(monkeypatch):
     hits, sizes, prune = np.cumsum(np.random.default_rng(0).random(50_000) < 0.3), [], change_points._may_be_best
     monkeypatch.setattr(change_points, "_may_be_best", lambda state: sizes.append(state.shape[1]) or prune(state))
