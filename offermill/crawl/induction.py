@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from offermill.functions.html import Selector, select_elements
 from offermill.functions.text import strip
-from offermill.session import materialize
+from offermill.session import limit_arrow_batches, materialize
 
 # These patterns only propose candidates, so it does no harm that they also match inside comments and scripts.
 _START_TAG = r"<[a-zA-Z][^<>]*+>"
@@ -111,6 +111,7 @@ def learn_selectors(
 def first_readings(pages: DataFrame, profile: Mapping[str, Sequence[Selector]]) -> DataFrame:
     """Add a column per field: what the first of its selectors that matches reads from ``body``, else null."""
     flat = {f"{field}_{rank}": selector for field, own in profile.items() for rank, selector in enumerate(own)}
+    limit_arrow_batches(pages.sparkSession)
     parsed = pages.withColumn("_read", select_elements(F.col("body"), flat)) if flat else pages
     nothing = F.lit(None).cast("string")
     readings = {field: [f"_read.{field}_{rank}" for rank in range(len(own))] for field, own in profile.items()}
@@ -120,6 +121,7 @@ def first_readings(pages: DataFrame, profile: Mapping[str, Sequence[Selector]])
 def _closeness(examples: DataFrame, fields: Sequence[str], candidates: Sequence[Selector]) -> DataFrame:
     """A row per page and known ``field``, with each candidate's ``closeness``: null if unmatched, 0 if it disagrees."""
     profile = {f"candidate_{number}": selector for number, selector in enumerate(candidates)}
+    limit_arrow_batches(examples.sparkSession)
     read = examples.withColumn("read", select_elements(F.col("body"), profile))
     known = F.explode(F.map_from_arrays(F.lit(list(fields)), F.array(*fields))).alias("field", "known")
 

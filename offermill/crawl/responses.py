@@ -16,7 +16,7 @@ from offermill.functions.html import Profile, select_elements
 from offermill.operators.fanout import file_count, use_all_cores
 from offermill.operators.records import keep_last
 from offermill.operators.skew import KeyLoad, lookup, measure_keys, measured, prune
-from offermill.session import materialize
+from offermill.session import limit_arrow_batches, materialize
 from offermill.sources.inputs import Data, Inputs
 from offermill.sources.schemas import FETCH_ORDER
 
@@ -85,6 +85,7 @@ def current_captures(spark: SparkSession, data: Data, name: str) -> DataFrame:
 
 def parse_pages(captures: DataFrame, profile: Profile) -> DataFrame:
     """Every capture with a ``reason`` and one column per selector."""
+    limit_arrow_batches(captures.sparkSession)
     parsed = captures.withColumns({"reason": timed_out(), "page": select_elements(F.col("body"), profile)})
     return parsed.select(*captures.columns, "reason", "page.*")
 

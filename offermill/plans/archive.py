@@ -8,7 +8,7 @@ from offermill.operators.fanout import use_all_cores
 from offermill.operators.records import keep_last, labelled_union
 from offermill.operators.skew import measure_keys, prune
 from offermill.registry import job
-from offermill.session import materialize
+from offermill.session import limit_arrow_batches, materialize
 from offermill.sources.inputs import Data, Inputs, read_table
 from offermill.sources.schemas import FETCH_ORDER
 from offermill.sources.workspace import Workspace
@@ -65,6 +65,7 @@ def selector_extract(spark: SparkSession, data: Data, *, profile: Profile = LINK
         raise ValueError("the profile needs exactly one selector with many=True")
     (rows,) = repeated
     pages = use_all_cores(read_table(spark, data, "pages"), "page_id")
+    limit_arrow_batches(spark)
     parsed = pages.select("page_id", select_elements(F.col("html"), profile).alias("page"))
     matches = parsed.select("*", F.posexplode_outer(F.col("page")[rows]).alias("pos", rows))
     once_per_page = (F.col("page")[name].alias(name) for name in profile if name != rows)

@@ -38,6 +38,9 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Session setting and default: the most bytes that a task hands to its Python worker at once.
+ARROW_BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
 Action = Callable[[], object]
 Result = TypeVar("Result")
 
@@ -56,6 +59,17 @@ def ship_with_tasks(module: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module])
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Send long texts to Python in small batches from now on, unless the session already names a size.
+
+    A worker holds several copies of a batch, and by default that grows with the task's input, up to 64 MB.
+    """
+    key, size = ARROW_BATCH_BYTES
+    with _SESSION_LOCK:
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, size)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -2,9 +2,11 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from offermill.crawl import responses
 from offermill.functions.html import Selector, profile_from_dict, select_elements
 from tests.support import dom
 from tests.support.tables import rows_of
@@ -114,3 +116,18 @@ def test_selector_of_a_page_needs_a_tag(spark):
 @pytest.mark.parametrize("filler", ["<li></i>", "< ", "<a b='", "<!-"])
 def test_long_hostile_pages_are_read_to_their_end(spark, filler):
     assert read(spark, [filler * 200_000 + "'><p>end"], {"p": Selector("p")}) == [{"p": "end"}]
+
+
+@pytest.mark.parametrize(("chosen", "least", "most"), [(None, 1, 5_000_000), ("16m", 16_000_000, 18_000_000)])
+def test_python_gets_pages_in_batches_of_bounded_size(spark, monkeypatch, chosen, least, most):
+    @F.arrow_udf("struct<batch_bytes: bigint>")
+    def batch_bytes(bodies: pa.Array) -> pa.Array:
+        return pa.array([{"batch_bytes": bodies.nbytes}] * len(bodies))
+
+    session = spark.newSession()
+    if chosen:
+        session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", chosen)
+    monkeypatch.setattr(responses, "select_elements", lambda html, _: batch_bytes(html))
+    captures = session.range(3000, numPartitions=1).selectExpr("lpad(string(id), 10000, 'x') AS body")
+    pages, largest = responses.parse_pages(captures, {}).agg(F.count("batch_bytes"), F.max("batch_bytes")).first()
+    assert pages == 3000 and least <= largest <= most
