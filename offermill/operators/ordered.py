Shuffle the candidate lists of comparable_listings once

Symptom: comparable_listings shuffled twice as many bytes as its input holds.
Evidence: On 0.035 GB it wrote and read 71.7 MB of shuffle. The candidate lists were shuffled anew to be grouped, to mark cells, to number them and to be joined, and the join scattered each listing's pairs before they could be cut to five.
Fix: Gather the lists in the shuffle that ranks them, then number cells and read off the neighbours with windows over one shuffle. Only hot markets still join, and each join is salted by the load of its own key.
Effect: at 1 GB of input CPU 409 -> 366 s, shuffle 0.71 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 146 -> 109 MB; at 6 GB of input CPU 983 -> 703 s, shuffle 3.46 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 482 -> 218 MB; with hot keys, at 1 GB of input CPU 412 -> 355 s, shuffle 0.71 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 146 -> 109 MB.

@@ -46,6 +46,26 @@ def position() -> WindowColumn:
     return running_sum(F.lit(1))
 
 
+def running_distinct(value: Column) -> WindowColumn:
+    """The number of different non-null doubles up to and including the row. They must ascend in the sort order."""
+
+    def inherit(summary: Column, ranges: WindowSpec) -> Column:
+        before = ranges.rowsBetween(*_BEFORE)
+        high = F.max(summary["high"]).over(before)
+        # A value that goes on from an earlier range is counted there.
+        new = summary["count"] - F.when(summary["low"] == high, 1).otherwise(0)
+        return F.struct(high, F.sum(new).over(before))
+
+    def count(rows: WindowSpec, carry: Column) -> Column:
+        carry = carry.cast("struct<high: double, count: bigint>")
+        high = F.greatest(F.max(value).over(rows.rowsBetween(*_BEFORE)), carry["high"])
+        is_new = value.isNotNull() & ~value.eqNullSafe(high)
+        return running_sum(is_new.cast("int")).value(rows, carry["count"])
+
+    totals = F.min(value).alias("low"), F.max(value).alias("high"), F.count_distinct(value).alias("count")
+    return WindowColumn(summary=lambda _: F.struct(*totals), carry=inherit, value=count)
+
+
 def earlier_min(value: Column) -> WindowColumn:
     """The smallest value of all rows before the row."""
     return WindowColumn(

@@ -66,6 +66,22 @@ def test_comparables_go_by_gap_and_then_by_the_later_record(spark, tables):
     assert [row[3:] for row in rows if row[0] == "small"] == [(gap, pytest.approx(5)) for gap in (0.1, 0.1, 2, 3, 10)]
 
 
+def test_comparables_among_null_keys_and_repeated_records(spark, tables, any_size):
+    untyped = HOME | {"real_estate_type": None}
+    twice = untyped | {"record_id": 900, "url": "twice", "area": 40.0, "price": 10.0}
+    # Of records with one id and time, the one with the greatest address counts.
+    moved = twice | {"detail_location": "Phường 0, Quận 9, Vinh"}
+    priced = [twice, twice, moved, twice | {"url": None, "area": 64.0, "price": 8.0}]
+    priced += [HOME | {"url": "typed", "area": 50.0, "price": 1.0}]
+    priced += [untyped | {"url": "nowhere", "detail_location": None, "area": 50.0, "price": 1.0}]
+    priced += [untyped | {"url": "not a number", "area": 50.0, "price": float("nan")}]
+    areas = {"a": 50.0, "b": 50.0, "c": 50.0, "d": 50.0, "empty": 0.0, "unknown": None}
+    tables.add("listing_store", *priced, *(untyped | {"url": url, "area": area} for url, area in areas.items()))
+    assert tuples(JOBS["comparable_listings"](spark, tables.folder)) == [
+        (url, *comparable) for url in "abcd" for comparable in [(1, "twice", 10, 12.5), (2, None, 14, 6.25)]
+    ]
+
+
 def test_an_ad_matches_the_closest_listing_of_its_seller(spark, tables):
     seller = HOME | {"phone_number": "0901 234 567", "price": 2.0}
     listings = [("tie b", 50.2, None), ("tie a", 49.8, 2), ("edge", 50.5, 2), ("too far", 50.6, 2), ("rooms", 50.0, 3)]

@@ -67,6 +67,13 @@ def test_window_columns_equal_plain_windows(skewed, any_size):
     assert rows_of(result.sort("id")) == rows_of(skewed.withColumns(plain).sort("id"))
 
 
+def test_a_value_that_spans_ranges_is_counted_once(skewed, any_size):
+    step = F.when(F.col("value").isNotNull(), F.rint(F.col("id") / 70))
+    result = ordered.over_groups(skewed, ["key"], ["id"], {"steps": ordered.running_distinct(step)})
+    plain = F.size(F.collect_set(step).over(Window.partitionBy("key").orderBy("id")))
+    assert rows_of(result.sort("id")) == rows_of(skewed.withColumn("steps", plain).sort("id"))
+
+
 def test_hot_group_of_a_window_is_spread_over_tasks(many_partitions):
     numbered = ordered.over_groups(third_on_one_key(many_partitions), ["key"], ["id"], {"n": ordered.position()})
     assert largest_share(numbered, "n") < 0.12
@@ -175,6 +182,15 @@ def test_neighbours_include_every_tie_and_weights_count_the_whole_band(spark, an
     assert tuples(weight_within(subjects, candidates, 0.5, load)) == [("alone", 1.0, 0), *weights]
 
 
+@pytest.mark.parametrize(("copies", "wanted"), [(1, [8, 9, 10, 11, 12]), (2, [9, 10, 11]), (4, [10])])
+def test_neighbours_end_with_the_ties_of_the_last_place(spark, copies, wanted):
+    group, value = F.lit("g").alias("group"), F.col("id").cast("double").alias("value")
+    candidates = spark.range(20).select(group, value, F.col("id").alias("payload"))
+    subjects = spark.range(10, 11).select(group, value)
+    near = nearest_values(subjects, candidates, 4, measure_keys(candidates, ["group"]), copies)
+    assert tuples(near, "payload") == [(n,) for n in wanted]
+
+
 def test_components_of_long_chains_hubs_and_cycles(spark, any_size):
     chance = random.Random(2)
     shuffled = chance.sample(range(300), 300)
