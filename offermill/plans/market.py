@@ -1,15 +1,15 @@
 """Reports on the property market that the stored offers describe. All medians and quartiles are exact."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from offermill.functions.offers import phone_key, places, publication_day, unit_price
 from offermill.functions.text import non_empty
 from offermill.operators.quantiles import exact_quantiles
 from offermill.operators.records import commonest, join_groups, keep_last
-from offermill.operators.skew import lookup
+from offermill.operators.skew import HOT_KEY_ROWS, lookup, measure_keys
 from offermill.registry import job
-from offermill.session import materialize
+from offermill.session import materialize, setting
 from offermill.sources.inputs import Data, read_ad_store, read_table
 from offermill.sources.schemas import STORE_ORDER
 from offermill.sources.stores import current_listings, current_offers, listing_versions
@@ -155,26 +155,60 @@ def publisher_profile(spark: SparkSession, data: Data) -> DataFrame:
             publication_day().alias("day"),
         )
     )
-    reach = versions.groupBy("phone_key").agg(
+    # No table is copied for a hot phone, so any phone that would stand out in its task may count as one.
+    with setting(spark, HOT_KEY_ROWS[0], 0):
+        is_hot = measure_keys(versions, ["phone_key"]).is_hot()
+    return _profile_whole(versions.where(~is_hot)).unionByName(_profile_in_parts(versions.where(is_hot)))
+
+
+def _profile_whole(versions: DataFrame) -> DataFrame:
+    """Profile phones that fit one task. Their versions are shuffled once, and everything is counted there."""
+
+    def same(column: str) -> WindowSpec:
+        return Window.partitionBy("phone_key", column)
+
+    opens_listing = F.col("url").isNotNull() & (F.row_number().over(same("url").orderBy("day")) == 1)
+    counted = (
+        versions.repartition("phone_key")
+        .withColumn("opens_listing", opens_listing)
+        .withColumn("under_name", F.count("*").over(same("name")))
+        .withColumn("on_day", F.count("*").over(same("day")))
+    )
+    return counted.groupBy("phone_key").agg(
+        commonest(F.col("name"), F.col("under_name")).alias("usual_name"),
         F.count("*").alias("versions"),
-        F.count_distinct("url").alias("listings"),
-        F.count_distinct("real_estate_type").alias("categories"),
-        F.count_distinct("district").alias("districts"),
+        F.count_if("opens_listing").alias("listings"),
+        _count_few("real_estate_type").alias("categories"),
+        _count_few("district").alias("districts"),
+        *_day_totals(F.col("on_day")),
     )
-    names = (
-        versions.groupBy("phone_key", "name")
-        .count()
-        .groupBy("phone_key")
-        .agg(commonest(F.col("name"), F.col("count")).alias("usual_name"))
+
+
+def _profile_in_parts(versions: DataFrame) -> DataFrame:
+    """Profile hot phones. Each value of each column is counted on its own, so no task gets all of a phone."""
+    columns = ("url", "real_estate_type", "district", "name", "day")
+    counted = versions.groupingSets([["phone_key", column] for column in columns], "phone_key", *columns).agg(
+        F.count("*").alias("count"), (F.grouping("url") == 0).alias("by_url")
     )
-    days = (
-        versions.where(F.col("day").isNotNull())
-        .groupBy("phone_key", "day")
-        .count()
-        .groupBy("phone_key")
-        .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.max("count").alias("peak_versions"))
+    return counted.groupBy("phone_key").agg(
+        commonest(F.col("name"), F.col("count")).alias("usual_name"),
+        F.sum(F.when(F.col("by_url"), F.col("count"))).alias("versions"),
+        F.count("url").alias("listings"),
+        _count_few("real_estate_type").alias("categories"),
+        F.count("district").alias("districts"),
+        *_day_totals(F.col("count")),
     )
-    return names.join(reach, "phone_key").join(days, "phone_key", "left")
+
+
+def _count_few(column: str) -> Column:
+    """Count the distinct values of a column that has few, without the extra shuffle of ``count_distinct``."""
+    return F.size(F.collect_set(column)).cast("bigint")
+
+
+def _day_totals(on_day: Column) -> list[Column]:
+    """Aggregate counted values of ``day`` to the first, the last and the greatest count."""
+    peak = F.max(F.when(F.col("day").isNotNull(), on_day))
+    return [F.min("day").alias("first_day"), F.max("day").alias("last_day"), peak.alias("peak_versions")]
 
 
 def _current(spark: SparkSession, data: Data, *columns: str) -> DataFrame:

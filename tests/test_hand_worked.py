@@ -131,6 +131,24 @@ def test_a_publisher_is_known_by_the_digits_of_the_phone(spark, tables):
     ]
 
 
+@pytest.mark.parametrize("other_phones", [0, 400], ids=["hot", "one of many"])
+def test_a_publisher_among_null_keys_and_repeated_records(spark, tables, other_phones):
+    post = HOME | {"url": "a", "published_date": "01/03/2022", "published_by": "Lan", "phone_number": "0901234567"}
+    twice = post | {"record_id": 900}
+    # Of records with one id and time, the one with the smallest address counts.
+    posts = [twice, twice, twice | {"detail_location": "Phường 9, Quận 1, Huế", "phone_number": "0900000000"}]
+    posts += [post | {"url": None, "published_by": "An"}, post | {"published_date": None, "published_by": " "}]
+    posts += [dict.fromkeys(["real_estate_type", *post]) | {"url": url, "phone_number": "0901234567"} for url in "bcd"]
+    posts += [post | {"url": "masked first", "phone_number": phone} for phone in ("0901 234 ***", "0901234567")]
+    blank = {"url": None, "real_estate_type": None, "detail_location": None, "phone_number": "0907654321"}
+    posts += [blank, blank | {"published_date": "Hôm nay"}]
+    tables.add("listing_store", *posts, *({"url": str(n), "phone_number": f"{n:010d}"} for n in range(other_phones)))
+    assert tuples(JOBS["publisher_profile"](spark, tables.folder))[other_phones:] == [
+        ("0901234567", "An", 6, 4, 1, 1, date(2022, 3, 1), date(2022, 3, 1), 2),
+        ("0907654321", None, 2, 0, 0, 0, None, None, None),
+    ]
+
+
 def test_time_on_market_pools_ages_that_would_rise(spark, tables):
     days = {"a": "30/06/2023", "b": "21/06/2023", "c": "11/06/2023", "d": "01/06/2023", "later": "02/07/2023"}
     tables.add("listing_store", *({"url": f"{HOST}/{name}", "published_date": day} for name, day in days.items()))
