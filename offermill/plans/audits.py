Shuffle the stored records of delisting_candidates once

Symptom: delisting_candidates shuffled more bytes than its input holds.
Evidence: On 0.041 GB it wrote and read 47.7 MB of shuffle. The distinct count of dates sent the store through two shuffles, 20 MB by URL and date and then 17 MB by URL.
Fix: Count versions by ranking the dates within one shuffle of sorted URLs, which the latest record and the join share. Hot URLs are first cut to one record per version; finding them takes one more scan of the URL column.
Effect: at 1 GB of input CPU 345 -> 323 s, shuffle 0.53 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.19 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 149 -> 149 MB; at 6 GB of input CPU 866 -> 788 s, shuffle 3.19 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 1.16 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 310 -> 369 MB; with hot keys, at 1 GB of input CPU 303 -> 311 s, shuffle 0.53 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.19 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 149 -> 149 MB.

@@ -124,11 +124,19 @@ def selector_health(spark: SparkSession, data: Data, *, site: ListingSite = DEFA
 def delisting_candidates(spark: SparkSession, data: Data, *, site: ListingSite = DEFAULT_SITE) -> DataFrame:
     """Find stored listings that no result page shows any more, with how long they were advertised."""
     store = read_table(spark, data, "listing_store")
+    records = store.select(*LISTING_VERSION, *STORE_ORDER, "real_estate_type", "price")
+    load = measure_keys(records, ["url"])
+    if load.hot_buckets:
+        # Only the last record of each version matters, and the calendar bounds a listing's versions.
+        thinned = keep_last(records.where(load.is_hot()), LISTING_VERSION, STORE_ORDER)
+        records = records.where(~load.is_hot()).unionByName(thinned)
+    # Ranking the dates, picking the last record and the join share one shuffle. Sorted URLs compress better in it.
+    version = F.dense_rank().over(Window.partitionBy("url").orderBy("published_date"))
     listings = keep_last(
-        store.select(*LISTING_VERSION, *STORE_ORDER, "real_estate_type", "price"),
+        records.sortWithinPartitions("url").withColumn("version", version),
         ["url"],
         STORE_ORDER,
-        F.count_distinct(F.struct("published_date")).alias("versions"),
+        F.max("version").cast("bigint").alias("versions"),
         F.min(publication_day()).alias("first_day"),
         F.max(publication_day()).alias("last_day"),
     )

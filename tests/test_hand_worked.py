@@ -149,6 +149,21 @@ def test_a_publisher_among_null_keys_and_repeated_records(spark, tables, other_p
     ]
 
 
+def test_delisted_among_null_keys_and_repeated_records(spark, tables, any_size):
+    dates = ["09/03/2022", "01/04/2022", "09/03/2022", None, None, "", "31/02/2022"]
+    last = {"url": "gone", "published_date": "09/03/2022", "record_id": 900, "price": 2.0}
+    # Of records with one id and time, the one with the greatest date text counts, then the greatest price.
+    records = [last, last, last | {"price": 1.0}, last | {"published_date": "01/04/2022", "price": 7.0}]
+    records += [{"url": "gone", "published_date": day, "price": 9.0} for day in dates]
+    records += [{"url": None, "stored_at": None, "real_estate_type": None}] * 4 + [{"url": f"{HOST}/shown"}]
+    tables.add("listing_store", *records)
+    tables.add("result_captures", {"url": "p", "body": result_page(card("/shown"), card("/shown"))})
+    assert tuples(JOBS["delisting_candidates"](spark, tables.folder)) == [
+        (None, None, None, 1, None, None, None),
+        ("gone", "nha_rieng", 2, 5, date(2022, 3, 9), date(2022, 4, 1), 24),
+    ]
+
+
 def test_time_on_market_pools_ages_that_would_rise(spark, tables):
     days = {"a": "30/06/2023", "b": "21/06/2023", "c": "11/06/2023", "d": "01/06/2023", "later": "02/07/2023"}
     tables.add("listing_store", *({"url": f"{HOST}/{name}", "published_date": day} for name, day in days.items()))
